@@ -40,6 +40,15 @@ def all_present(*columns: str) -> str:
     return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
 
 
+def computed_once(expression: str) -> str:
+    """The same value, for a costly expression that is filtered on. One per `selectExpr`.
+
+    The optimizer copies an expression into every filter that mentions its column, once for each
+    mention. It cannot do that to the output of a generator.
+    """
+    return f"explode(array({expression}))"
+
+
 def struct_of(**fields: str) -> str:
     """A struct with one field per keyword."""
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"

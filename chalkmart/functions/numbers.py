@@ -1,6 +1,7 @@
 """Reading numbers out of text, and arithmetic that gives the same answer on every run."""
 
 import re
+from string import digits
 
 
 def to_number(text: str, data_type: str, strip: str = "") -> str:
@@ -10,14 +11,23 @@ def to_number(text: str, data_type: str, strip: str = "") -> str:
     spaces are ignored and halves round away from zero. Anything else is null, and so is overflow.
 
     `try_cast` alone would also take exponents, tabs and other scripts' digits, and it raises and
-    catches an exception for every blank or withheld cell. The pattern keeps all of those from it.
+    catches an exception for every blank or withheld cell. A pattern keeps all of those from it.
+    The pattern costs more than the cast, so the usual cell gets past it on a few byte comparisons.
     """
-    marks = re.escape(strip) + (" " if data_type == "int" else " .")
     bare = text
     for character in strip:
         bare = f"replace({bare}, '{character}', '')"
-    pattern = rf"\A[{marks}+-]*+[0-9][0-9{marks}]*+\z"
-    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({bare} AS {data_type}) END"
+    starts_with_digit = f"{text} >= '0' AND {text} < ':'"
+    if data_type == "int":
+        marks = f"{re.escape(strip)} "
+        is_usual = f"{starts_with_digit} AND contains('{digits}', substring({text}, -1))"
+    else:
+        marks = f"{re.escape(strip)} ."
+        is_usual = f"{starts_with_digit} AND length({text}) = octet_length({text})"
+        # With an exponent added, text that ends in one already, or in a tab, no longer casts.
+        bare = f"concat(rtrim({bare}), 'e0')"
+    fits_pattern = rf"{text} RLIKE r'\A[{marks}+-]*+[0-9][0-9{marks}]*+\z'"
+    return f"IF({is_usual} OR {fits_pattern}, try_cast({bare} AS {data_type}), NULL)"
 
 
 def mean(value: str) -> str:

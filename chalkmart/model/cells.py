@@ -26,11 +26,5 @@ AMOUNT = NumberFormat("decimal(18,2)", ",")
 ANY_NUMBER = NumberFormat("decimal(18,2)", ",%")
 
 SCHOOL_YEAR = to_number("sy", "int")
-
-
-def grade_count(column: str) -> str:
-    """A grade cell as an int. Most are a plain zero, for a grade that the school doesn't teach."""
-    return f"IF({column} = '0', 0, {COUNT.read(column)})"
-
-
-HAS_GRADE_CELL = f"(coalesce({', '.join(map(grade_count, GRADE_COLUMNS))}) IS NOT NULL)"
+GRADE_CELLS = f"array({', '.join(GRADE_COLUMNS)})"
+HAS_GRADE_CELL = f"exists({GRADE_CELLS}, cell -> {COUNT.read('cell')} IS NOT NULL)"

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from chalkmart.functions.dates import year_label
-from chalkmart.functions.expressions import all_present, array_of
+from chalkmart.functions.expressions import all_present, array_of, computed_once
 from chalkmart.model.cells import SCHOOL_YEAR
 from chalkmart.operators.checks import RowRule, Rule, UniqueRule
 from chalkmart.operators.reshape import constant_table, first_per_key, stack
@@ -74,7 +74,8 @@ def org_rows(staging: Staging, *columns: str) -> DataFrame:
 
 
 def _years(staging: Staging) -> DataFrame:
-    years = stack(table.selectExpr(f"{SCHOOL_YEAR} AS school_year") for table in staging.values())
+    texts = stack(table.selectExpr("sy") for table in staging.values())
+    years = texts.selectExpr(f"{computed_once(SCHOOL_YEAR)} AS school_year")
     return years.where("school_year IS NOT NULL").distinct()
 
 

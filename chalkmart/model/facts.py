@@ -9,8 +9,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from chalkmart.functions.expressions import all_present
-from chalkmart.model.cells import AMOUNT, DAYS, FTE, PERCENT, SCHOOL_YEAR, grade_count
+from chalkmart.functions.expressions import all_present, computed_once
+from chalkmart.model.cells import AMOUNT, COUNT, DAYS, FTE, PERCENT, SCHOOL_YEAR
 from chalkmart.model.dimensions import DATE, GRADE, JOBCLASS, SCHOOL, STUDENT_GROUP, Dimension
 from chalkmart.operators.checks import ForeignKeyRule, Rule
 from chalkmart.sources.layouts import GRADES, TOTAL_SPEND
@@ -36,6 +36,7 @@ class Fact:
 
     subject: str
     dimensions: tuple[Dimension, ...]
+    measures: tuple[str, ...]
     clean: Callable[[DataFrame, Sequence[str]], DataFrame]
     lineage: Mapping[str, str] = field(default_factory=dict)
 
@@ -63,15 +64,32 @@ class Fact:
 
     def rows(self, staged: DataFrame, where: str = "true", carry: Sequence[str] = ()) -> DataFrame:
         """The cleaned rows that meet `where` and have all their natural keys."""
-        return self.clean(staged, carry).where(f"({where}) AND {self.has_keys}")
+        rows = self.clean(staged, carry)
+        for tested in (measure for measure in self.measures if measure in where):
+            once = f"{computed_once(tested)} AS {tested}"
+            rows = rows.selectExpr(*(once if name == tested else name for name in rows.columns))
+        return rows.where(f"({where}) AND {self.has_keys}")
+
+
+def with_year(staged: DataFrame) -> DataFrame:
+    """Staged rows with their `school_year`, null where it cannot be read."""
+    return staged.selectExpr("*", f"{SCHOOL_YEAR} AS school_year")
+
+
+def org_year_rows(staged: DataFrame) -> DataFrame:
+    """The staged rows that have an org code and a `school_year`, otherwise still as text."""
+    return with_year(staged).where(all_present(*ORG_YEAR))
 
 
 def _clean_enrollment(staged: DataFrame, carry: Sequence[str]) -> DataFrame:
     """One row per readable grade cell. A zero is a figure; a blank or a marker is not."""
-    cells = (f"{grade_count(grade.column)} AS {grade.code}" for grade in GRADES)
-    wide = staged.selectExpr("org_code", f"{SCHOOL_YEAR} AS school_year", *carry, *cells)
-    long = wide.unpivot([*ORG_YEAR, *carry], None, "grade_code", "enrolled")
-    return long.where("enrolled IS NOT NULL")
+    cells = (f"{grade.column} AS {grade.code}" for grade in GRADES)
+    return (
+        staged.selectExpr("org_code", f"{SCHOOL_YEAR} AS school_year", *carry, *cells)
+        .unpivot([*ORG_YEAR, *carry], None, "grade_code", "cell")
+        .selectExpr("* EXCEPT (cell)", f"{computed_once(COUNT.read('cell'))} AS enrolled")
+        .where("enrolled IS NOT NULL")
+    )
 
 
 def _clean_attendance(staged: DataFrame, carry: Sequence[str]) -> DataFrame:
@@ -110,13 +128,31 @@ def _clean_expenditures(staged: DataFrame, carry: Sequence[str]) -> DataFrame:
 
 
 ENROLLMENT = Fact(
-    "enrollment", (SCHOOL, DATE, GRADE), _clean_enrollment, {"released_at": "timestamp"}
+    subject="enrollment",
+    dimensions=(SCHOOL, DATE, GRADE),
+    measures=("enrolled",),
+    clean=_clean_enrollment,
+    lineage={"released_at": "timestamp"},
 )
 ATTENDANCE = Fact(
-    "attendance", (SCHOOL, DATE, STUDENT_GROUP), _clean_attendance, {"update_id": "bigint"}
+    subject="attendance",
+    dimensions=(SCHOOL, DATE, STUDENT_GROUP),
+    measures=tuple(ATTENDANCE_MEASURES),
+    clean=_clean_attendance,
+    lineage={"update_id": "bigint"},
+)
+STAFFING = Fact(
+    subject="staffing",
+    dimensions=(SCHOOL, DATE, JOBCLASS),
+    measures=("fte_total",),
+    clean=_clean_staffing,
+)
+EXPENDITURES = Fact(
+    subject="expenditures",
+    dimensions=(SCHOOL, DATE),
+    measures=("ind_value",),
+    clean=_clean_expenditures,
 )
-STAFFING = Fact("staffing", (SCHOOL, DATE, JOBCLASS), _clean_staffing)
-EXPENDITURES = Fact("expenditures", (SCHOOL, DATE), _clean_expenditures)
 
 FACTS = (ENROLLMENT, ATTENDANCE, STAFFING, EXPENDITURES)
 

@@ -8,29 +8,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chalkmart.functions.expressions import all_present, array_of, named
-from chalkmart.model.cells import SCHOOL_YEAR, grade_count
-from chalkmart.model.facts import ORG_YEAR
+from chalkmart.functions.expressions import array_of, named
+from chalkmart.model.cells import COUNT
 from chalkmart.sources.layouts import GRADE_CODES, GRADE_COLUMNS
 
-GRADE_SUM = "(" + " + ".join(f"coalesce({column}, 0L)" for column in GRADE_COLUMNS) + ")"
-
-
-def grade_cells(staged: DataFrame, *carry: str) -> DataFrame:
-    """The staged rows that have an org and a year, with their grade cells as ints."""
-    cells = (f"{grade_count(column)} AS {column}" for column in GRADE_COLUMNS)
-    typed = staged.selectExpr("org_code", f"{SCHOOL_YEAR} AS school_year", *cells, *carry)
-    return typed.where(all_present(*ORG_YEAR))
-
 
 def grade_sums(where: str = "true") -> str:
-    """An aggregate over `grade_cells`: the array of sums in grade order, null without a cell."""
-    sums = (f"sum(IF({where}, {column}, NULL))" for column in GRADE_COLUMNS)
+    """An aggregate over staged rows: the array of sums in grade order, null without a cell."""
+    sums = (f"sum(IF({where}, {COUNT.read(column)}, NULL))" for column in GRADE_COLUMNS)
     return f"array({', '.join(sums)})"
 
 
-def compare_by_grade(cells: DataFrame, keys: Sequence[str], **sides: str) -> DataFrame:
+def compare_by_grade(staged: DataFrame, keys: Sequence[str], **sides: str) -> DataFrame:
     """One row per key and grade, with a sum for each named side: the rows that meet its test."""
     sums = {name: grade_sums(test) for name, test in sides.items()}
-    wide = cells.groupBy(*keys).agg(*named(grade_code=array_of(GRADE_CODES), **sums))
+    wide = staged.groupBy(*keys).agg(*named(grade_code=array_of(GRADE_CODES), **sums))
     return wide.selectExpr(*keys, f"inline(arrays_zip(grade_code, {', '.join(sides)}))")

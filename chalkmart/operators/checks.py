@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from chalkmart.functions.expressions import all_present, literal, named
-from chalkmart.operators.reshape import constant_table, stack, summarize_groups, unpivot_groups
+from chalkmart.functions.expressions import literal, named
+from chalkmart.operators.reshape import stack, summarize_groups, unpivot_groups
 
 ReadTable = Callable[[str], DataFrame]
 
@@ -24,6 +24,10 @@ class RowRule:
     table: str
     fails: str
 
+    @property
+    def fail_count(self) -> str:
+        return f"count_if({self.fails})"
+
 
 @dataclass(frozen=True)
 class UniqueRule:
@@ -33,6 +37,10 @@ class UniqueRule:
     table: str
     columns: tuple[str, ...]
 
+    @property
+    def fail_count(self) -> str:
+        return f"least(count(*) - count(DISTINCT {', '.join(self.columns)}), 1)"
+
 
 @dataclass(frozen=True)
 class ForeignKeyRule:
@@ -55,30 +63,16 @@ def pass_fail(fail_count: str) -> str:
 def run_checks(read: ReadTable, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule, with `check_name`, `fail_count` and `pass_fail`.
 
-    A table's row rules share one scan, and so do its foreign keys of one type.
+    A table's foreign keys of one type share a scan, and so do all its other rules.
     """
-    if len({rule.name for rule in rules}) < len(rules):
-        raise ValueError("every rule needs a name of its own")
-    row_rules, foreign_keys, failures = defaultdict(list), defaultdict(list), []
+    own_rules, foreign_keys = defaultdict(list), defaultdict(list)
     for rule in rules:
-        table = read(rule.table)
-        match rule:
-            case RowRule():
-                row_rules[rule.table].append(rule)
-            case ForeignKeyRule():
-                foreign_keys[rule.table, table.schema[rule.column].dataType].append(rule)
-            case UniqueRule():
-                failures.append(_broken_key(table, rule))
-    failures += [_failing_rows(read(name), group) for name, group in row_rules.items()]
-    failures += [_orphans(read, group) for group in foreign_keys.values()]
-    no_failures = constant_table(
-        failures[0].sparkSession, ("check_name", "failures"), [(rule.name, 0) for rule in rules]
-    )
-    return (
-        stack([*failures, no_failures])
-        .groupBy("check_name")
-        .agg(*named(fail_count="sum(failures)", pass_fail=pass_fail("sum(failures)")))
-    )
+        if isinstance(rule, ForeignKeyRule):
+            foreign_keys[rule.table, read(rule.table).schema[rule.column].dataType].append(rule)
+        else:
+            own_rules[rule.table].append(_verdict(rule.name, rule.fail_count))
+    results = [summarize_groups(read(table), verdicts) for table, verdicts in own_rules.items()]
+    return stack(results + [_check_foreign_keys(read, group) for group in foreign_keys.values()])
 
 
 def enforce(read: ReadTable, rules: Sequence[Rule]) -> None:
@@ -90,28 +84,20 @@ def enforce(read: ReadTable, rules: Sequence[Rule]) -> None:
         )
 
 
-def _failing_rows(table: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
-    counts = [
-        {"check_name": literal(rule.name), "failures": f"count_if({rule.fails})"} for rule in rules
-    ]
-    return summarize_groups(table, counts)
+def _verdict(name: str, fail_count: str) -> dict[str, str]:
+    verdict = pass_fail(fail_count)
+    return {"check_name": literal(name), "fail_count": fail_count, "pass_fail": verdict}
 
 
-def _broken_key(table: DataFrame, rule: UniqueRule) -> DataFrame:
-    keys = table.groupBy(*rule.columns).count()
-    broken = keys.where(f"count > 1 OR NOT {all_present(*rule.columns)}")
-    return broken.selectExpr(f"{literal(rule.name)} AS check_name", "1L AS failures").limit(1)
-
-
-def _orphans(read: ReadTable, rules: Sequence[ForeignKeyRule]) -> DataFrame:
+def _check_foreign_keys(read: ReadTable, rules: Sequence[ForeignKeyRule]) -> DataFrame:
     """Count per key value before the join, so that a hot key is one row in it."""
-    columns = [{"check_name": literal(rule.name), "value": rule.column} for rule in rules]
-    used = (
-        unpivot_groups(read(rules[0].table), (), columns)
-        .groupBy("check_name", "value")
-        .agg(*named(failures="count(*)"))
-    )
+    columns = [{"rule": literal(index), "value": rule.column} for index, rule in enumerate(rules)]
+    used = unpivot_groups(read(rules[0].table), (), columns).groupBy("rule", "value").count()
     known = stack(
         read(rule.parent).select(*named(**column)) for rule, column in zip(rules, columns)
     )
-    return used.join(known, ["check_name", "value"], "left_anti").drop("value")
+    verdicts = [
+        _verdict(rule.name, f"coalesce(sum(count) FILTER (WHERE rule = {index}), 0)")
+        for index, rule in enumerate(rules)
+    ]
+    return summarize_groups(used.join(known, ["rule", "value"], "left_anti"), verdicts)

@@ -27,20 +27,19 @@ def refine_groups(
     group_count: int,
     settled_share: float = SETTLED_SHARE,
 ) -> DataFrame:
-    """Move points to their nearest group mean until no more than `settled_share` of them move.
+    """Regroup the points until at most `settled_share` of them lie nearer another group's mean.
 
     `points` should be pinned, as each step scans it once. `group` holds 0 to `group_count - 1`.
     All groups are used if that many points differ.
     """
-    centres, _ = _step(points, features, group, group)
     assignment = group
-    while centres:
-        centres = _fill_empty_groups(points, features, centres, group_count)
-        previous, assignment = assignment, _nearest(features, centres)
-        means, moved_share = _step(points, features, assignment, previous)
-        if moved_share == 0 or (moved_share <= settled_share and len(means) == group_count):
+    means, _ = _step(points, features, assignment, assignment)
+    while means:
+        improved = _nearest(features, _fill_empty_groups(points, features, means, group_count))
+        improved_means, moved_share = _step(points, features, improved, assignment)
+        if moved_share <= (settled_share if len(means) == group_count else 0):
             break
-        centres = means
+        assignment, means = improved, improved_means
     return points.withColumn(group, F.expr(assignment))
 
 

@@ -1,27 +1,29 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chalkmart.functions.expressions import named
 from chalkmart.operators.lookup import Lookup
-from chalkmart.operators.reshape import unpivot_groups
 from chalkmart.sources.folders import pin
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the edges (`a`, `b`) with one node of its `component`.
 
-    In every pass each node joins the neighbour that a fresh hash puts first, and the graph shrinks
-    to the edges between those leaders. A pass removes a steady share of the nodes, so a chain of
-    any length takes logarithmically many, and each is cheaper than the one before.
+    In every pass each node joins a leader near it, which a fresh hash picks, and the graph shrinks
+    to the edges between leaders. A pass removes a steady share of the nodes, so a chain of any
+    length takes logarithmically many, and each is cheaper than the one before.
     """
-    edges = pin(edges)
     merges = []
+    edges = _pin_in_order(edges)
     for seed in count():
         merges.append(pin(_leaders(edges, seed)))
-        edges = pin(_contract(edges, merges[-1]))
+        edges = _pin_in_order(_between_leaders(edges, merges[-1]))
         if edges.isEmpty():
             break
     labels = merges.pop()
@@ -33,22 +35,55 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def star_edges(members: DataFrame, key: str, node: str) -> DataFrame:
-    """Edges that connect all nodes sharing a key: each to the first, rather than every pair."""
-    members = pin(members.selectExpr(key, node).distinct())
-    hubs = members.groupBy(key).agg(*named(a=f"min({node})", size="count(*)")).where("size > 1")
-    linked = Lookup(pin(hubs), (key,)).join(members)
+    """Edges that connect all nodes sharing a key: each to the first, rather than every pair.
+
+    `members` is read twice, so it should come from a pinned or stored table.
+    """
+    hubs = members.groupBy(key).agg(*named(a=f"min({node})", last=f"max({node})"))
+    linked = Lookup(pin(hubs.where("a < last").drop("last")), (key,)).join(members)
     return linked.selectExpr("a", f"{node} AS b").where("a <> b")
 
 
+def _pin_in_order(edges: DataFrame) -> DataFrame:
+    """Sorting on both ends keeps related nodes together, yet splits a hub over many tasks."""
+    once = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return pin(once.orderBy("a", "b"))
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    offers = unpivot_groups(edges, (f"{first_end} AS offer",), [{"node": "a"}, {"node": "b"}])
-    return offers.groupBy("node").agg(*named(leader=f"min_by(offer, xxhash64({seed}, offer))"))
+    """For each node, the lowest-hashed one that a single batch of edges connects it to.
+
+    That is at worst its best neighbour, and mostly the best of its whole component.
+    """
+
+    def connect_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays([batch["a"], batch["b"]])
+            by_hash = np.argsort(np.concatenate([batch["hash_a"], batch["hash_b"]]), kind="stable")
+            encoded = ends.take(by_hash).dictionary_encode()
+            numbers = np.empty(len(ends), dtype=np.int64)
+            numbers[by_hash] = encoded.indices
+            a, b = np.split(numbers, 2)
+            root = np.arange(len(encoded.dictionary))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            nodes = encoded.dictionary
+            yield pa.record_batch([nodes, nodes.take(root)], names=["node", "offer"])
+
+    node_type = dict(edges.dtypes)["a"]
+    hashes = (f"xxhash64({seed}, {end}) AS hash_{end}" for end in "ab")
+    offers = edges.selectExpr("*", *hashes).mapInArrow(
+        connect_batch, f"node {node_type}, offer {node_type}"
+    )
+    best = f"min(struct(xxhash64({seed}, offer), offer)).offer"
+    return offers.groupBy("node").agg(*named(leader=best))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     lookup = Lookup(leaders, ("node",))
-    for end in ("a", "b"):
+    for end in "ab":
         led = lookup.join(edges.withColumnRenamed(end, "node"))
         edges = led.drop("node").withColumnRenamed("leader", end)
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return edges.where("a <> b")

@@ -13,7 +13,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _SAMPLED_SHARE = 0.01
 _HOT_SAMPLED_ROWS = 50
 _HOT_KEYS = 1000
-_MAX_SALTS = 1024
+_SALTS_PER_PARTITION = 4
+_MAX_SALTS = 8192
 
 
 class Lookup:
@@ -34,7 +35,8 @@ class Lookup:
         """Join `rows` to the table; `how` is inner, left, left_semi or left_anti."""
         if self.is_small:
             return self._equi_join(rows, F.broadcast(self.table), self.on, how)
-        salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
         is_hot = self._hot_key_test(rows)
         # Salting by task spreads even identical rows, and a retried task picks the same salt.
         salted = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")

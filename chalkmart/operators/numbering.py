@@ -16,9 +16,17 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     """
     positions = ("spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
     ranged = pin(rows.orderBy(*order).selectExpr("*", *positions))
-    ranges = sorted(ranged.groupBy("_range").agg(*named(first="min(_id)", n="count(*)")).collect())
-    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
-    for index, first_id, size in ranges:
-        shifts[index] = after + 1 - first_id
-        after += size
-    return ranged.selectExpr(f"_id + {array_of(shifts)}[_range] AS {name}", *rows.columns)
+    number = f"{after} + 1 + _id + {array_of(_shifts(ranged))}[_range]"
+    return ranged.selectExpr(f"{number} AS {name}", *rows.columns)
+
+
+def _shifts(ranged: DataFrame) -> list[int]:
+    """For each range, what turns its ids into positions among all rows."""
+    shifts = [0] * max(ranged.rdd.getNumPartitions(), 1)
+    if len(shifts) > 1:
+        ranges = ranged.groupBy("_range").agg(*named(first_id="min(_id)", size="count(*)"))
+        position = 0
+        for index, first_id, size in sorted(ranges.collect()):
+            shifts[index] = position - first_id
+            position += size
+    return shifts

@@ -49,26 +49,20 @@ def summarize_groups(
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first values of the `order` columns per key: ascending, nulls first, from one row.
-
-    Texts repeat a lot, so a hash aggregate thins them out before anything is sorted.
-    """
-    distinct = rows.selectExpr(*keys, *order).distinct()
-    return _extreme_per_key(distinct, keys, order, "min")
+    """Each key's first row in ascending `order`, nulls first. The other columns break ties."""
+    return _one_per_key(rows, keys, order, "min")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row that is last per key in ascending `order`, where null comes first."""
-    others = [column for column in rows.columns if column not in (*keys, *order)]
-    return _extreme_per_key(rows, keys, (*order, *others), "max")
+    """Each key's last row in ascending `order`, nulls first. The other columns break ties."""
+    return _one_per_key(rows, keys, order, "max")
 
 
-def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], extreme: str
-) -> DataFrame:
-    # An aggregate, unlike a window, sends only one row per task for a hot key.
-    winners = rows.groupBy(*keys).agg(*named(winner=f"{extreme}(struct({', '.join(columns)}))"))
-    return winners.selectExpr(*keys, "winner.*")
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], end: str) -> DataFrame:
+    """An aggregate rather than a window: a task sends one row per key, however hot the key is."""
+    others = [column for column in rows.columns if column not in (*keys, *order)]
+    winner = f"{end}(struct({', '.join([*order, *others])}))"
+    return rows.groupBy(*keys).agg(*named(winner=winner)).selectExpr(*keys, "winner.*")
 
 
 def _array_of_structs(groups: Iterable[Mapping[str, str]]) -> str:

@@ -6,8 +6,8 @@ from chalkmart.functions.dates import year_before
 from chalkmart.functions.expressions import array_of, named
 from chalkmart.functions.numbers import ratio
 from chalkmart.model.dimensions import IS_DISTRICT
-from chalkmart.model.facts import ORG_YEAR
-from chalkmart.model.grade_totals import grade_cells, grade_sums
+from chalkmart.model.facts import ORG_YEAR, org_year_rows
+from chalkmart.model.grade_totals import grade_sums
 from chalkmart.model.org_years import with_latest_year
 from chalkmart.sources.folders import pin
 from chalkmart.sources.layouts import GRADE_CODES
@@ -66,7 +66,7 @@ def projection(
 
 
 def _grades_per_year(enrollment: DataFrame) -> DataFrame:
-    return grade_cells(enrollment).groupBy(*ORG_YEAR).agg(*named(grades=grade_sums()))
+    return org_year_rows(enrollment).groupBy(*ORG_YEAR).agg(*named(grades=grade_sums()))
 
 
 def _recent_years(enrollment: DataFrame, evidence: int) -> DataFrame:

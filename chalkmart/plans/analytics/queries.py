@@ -59,3 +59,9 @@ def chronic_absence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the latest year's chronic absence from earlier years; store it with its error."""
     with Warehouse.scratch(spark).update() as draft:
         return absence_forecast.write_forecast(draft, LiveStar.over(spark, data_dir))
+
+
+def chronic_absence_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast's error on the latest year, beside that of repeating the year before."""
+    forecasts = absence_forecast.forecast(LiveStar.over(spark, data_dir))
+    return absence_forecast.forecast_error(forecasts)

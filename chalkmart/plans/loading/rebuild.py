@@ -18,6 +18,7 @@ from chalkmart.sources.warehouse import Warehouse
 
 def rebuild(warehouse: Warehouse, staging: Staging) -> DataFrame:
     """Replace all dimensions and facts at once, define the views, and count the written rows."""
+    warehouse.create_layers()
     with warehouse.update() as draft:
         star = load_star(draft, staging)
         if SUMMARY in draft:

@@ -5,14 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from chalkmart.functions.expressions import all_present, literal, named
-from chalkmart.model.cells import HAS_GRADE_CELL, SCHOOL_YEAR
+from chalkmart.model.cells import HAS_GRADE_CELL
 from chalkmart.model.dimensions import org_rows
+from chalkmart.model.facts import with_year
 from chalkmart.operators.lookup import Lookup
 from chalkmart.operators.reshape import stack
 from chalkmart.operators.together import run_together
 from chalkmart.sources.folders import pin
 from chalkmart.sources.inputs import Staging
-from chalkmart.sources.layouts import SUBGROUP_COLUMNS
+from chalkmart.sources.layouts import STAGING_COLUMNS, SUBGROUP_COLUMNS
 from chalkmart.sources.warehouse import Draft
 
 OUTCOME_COUNTS = "verify.load_outcomes"
@@ -48,11 +49,8 @@ def with_outcome(staging: Staging, subject: str) -> DataFrame:
     else:
         reasons["no subgroup"] = f"NOT {all_present(*SUBGROUP_COLUMNS[subject])}"
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in reasons.items())
-    return (
-        rows.selectExpr("*", f"{SCHOOL_YEAR} AS school_year")
-        .selectExpr("*", f"CASE {cases} ELSE 'loaded' END AS outcome")
-        .drop("is_known")
-    )
+    outcome = f"CASE {cases} ELSE 'loaded' END AS outcome"
+    return with_year(rows).selectExpr(*STAGING_COLUMNS[subject], "school_year", outcome)
 
 
 def unmatched_enrollment(staged: DataFrame, orgs: DataFrame) -> DataFrame:

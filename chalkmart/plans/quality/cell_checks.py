@@ -1,4 +1,4 @@
-"""Checks on staged cells: their length, what cleaning loses, and whether totals add up."""
+"""Checks on staged cells: their length, and what cleaning loses."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame
 from chalkmart.functions.expressions import literal
 from chalkmart.functions.text import is_missing
 from chalkmart.model.cells import AMOUNT, ANY_NUMBER, COUNT, DAYS, FTE, PERCENT, NumberFormat
-from chalkmart.model.dimensions import IS_DISTRICT, IS_SCHOOL
-from chalkmart.model.grade_totals import GRADE_SUM, compare_by_grade, grade_cells
 from chalkmart.operators.checks import pass_fail
 from chalkmart.operators.reshape import stack, summarize_groups, unpivot_columns
 from chalkmart.sources.inputs import Staging
@@ -63,36 +61,6 @@ def cast_loss(staging: Staging) -> DataFrame:
     )
 
 
-def grade_sum_mismatch(enrollment: DataFrame) -> DataFrame:
-    """Staged rows whose published total isn't the sum of their grades, which reports show."""
-    left_out = " + ".join(f"int({is_missing(column)})" for column in GRADE_COLUMNS)
-    unread = " + ".join(f"int({column} IS NULL)" for column in GRADE_COLUMNS)
-    cells = grade_cells(
-        enrollment, f"{COUNT.read('total_cnt')} AS stated_total", f"{left_out} AS left_out"
-    )
-    sums = cells.selectExpr("*", f"{GRADE_SUM} AS grade_sum")
-    return sums.where("stated_total <> grade_sum").selectExpr(
-        "org_code",
-        "school_year",
-        "stated_total",
-        "grade_sum",
-        "stated_total - grade_sum AS difference",
-        f"{unread} - left_out AS unreadable_cells",
-    )
-
-
-def district_rollup_mismatch(enrollment: DataFrame) -> DataFrame:
-    """The grades in which a district's own row differs from the sum of its schools."""
-    sums = compare_by_grade(
-        grade_cells(enrollment.where("dist_code IS NOT NULL"), "dist_code", "org_type"),
-        ("dist_code", "school_year"),
-        district_enrolled=IS_DISTRICT,
-        school_enrolled=IS_SCHOOL,
-    )
-    difference = "coalesce(district_enrolled, 0) - coalesce(school_enrolled, 0)"
-    return sums.selectExpr("*", f"{difference} AS difference").where("difference <> 0")
-
-
 def _cell_fates(
     table: DataFrame, measure: str, columns: Sequence[str], number_format: NumberFormat
 ) -> DataFrame:

@@ -9,7 +9,13 @@ from chalkmart.model.dimensions import ORG_SUBJECTS, org_rows
 from chalkmart.operators.checks import pass_fail
 from chalkmart.operators.reshape import stack, summarize_groups, unpivot_columns
 from chalkmart.sources.inputs import Staging
-from chalkmart.sources.layouts import GRAIN, ORG_COLUMN, STAGING_COLUMNS, SUBGROUP_COLUMNS
+from chalkmart.sources.layouts import (
+    GRAIN,
+    KEY_TEXTS,
+    ORG_COLUMN,
+    STAGING_COLUMNS,
+    SUBGROUP_COLUMNS,
+)
 
 
 def required_columns(staging: Staging) -> DataFrame:
@@ -54,7 +60,7 @@ def orphan_codes(staging: Staging, grants: DataFrame) -> DataFrame:
 def key_variants(staging: Staging) -> DataFrame:
     """Key texts that differ only in case or trailing spaces, each with its commonest spelling."""
     cells = stack(
-        unpivot_columns(staging[subject], [column for column in GRAIN[subject] if column != "sy"])
+        unpivot_columns(staging[subject], [name for name in GRAIN[subject] if name in KEY_TEXTS])
         for subject in ORG_SUBJECTS
     )
     counts = cells.where("value IS NOT NULL").groupBy("column_name", "value").count()

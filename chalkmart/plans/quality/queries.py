@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkmart.model.star import LiveStar
 from chalkmart.plans.loading.star_load import load_star
-from chalkmart.plans.quality import cell_checks, key_checks, rule_table, star_checks
+from chalkmart.plans.quality import cell_checks, key_checks, rule_table, star_checks, total_checks
 from chalkmart.sources.inputs import StagingFolder, read_input
 from chalkmart.sources.warehouse import Warehouse
 
@@ -31,6 +31,11 @@ def dq_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_checks.flagged_rows(LiveStar.over(spark, data_dir))
 
 
+def dq_failing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values behind all five value checks, with the org's code, so that they can be fixed."""
+    return star_checks.failing_values(LiveStar.over(spark, data_dir))
+
+
 def dq_grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staging table is unique on its key, and whether its repeats agree."""
     return key_checks.grain_duplicates(StagingFolder(spark, data_dir))
@@ -69,12 +74,22 @@ def dq_cast_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_grade_sum_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollment rows whose total differs from the sum of their grades."""
-    return cell_checks.grade_sum_mismatch(read_input(spark, data_dir, "stg_enrollment"))
+    return total_checks.grade_sum_mismatch(read_input(spark, data_dir, "stg_enrollment"))
 
 
 def dq_district_rollup_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grades in which a district differs from the sum of its schools."""
-    return cell_checks.district_rollup_mismatch(read_input(spark, data_dir, "stg_enrollment"))
+    return total_checks.district_rollup_mismatch(read_input(spark, data_dir, "stg_enrollment"))
+
+
+def dq_staffing_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff totals that differ from the sum of their job classes."""
+    return total_checks.staffing_total_mismatch(LiveStar.over(spark, data_dir))
+
+
+def dq_spend_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending totals that differ from the sum of their purposes."""
+    return total_checks.spend_total_mismatch(LiveStar.over(spark, data_dir))
 
 
 def dq_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Range rules that are kept in a table, so that a new check needs no new code.
 
-However many rules there are, each staging table is scanned once. The scan keeps only the cells that
-break the tightest bounds on their column, and those few are then joined to the rules themselves.
+However many rules there are, each staging table is scanned once, and only in the columns that rules
+name. The cells are then joined to the rules, which stay in Spark.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from chalkmart.functions.expressions import is_in, literal, named
+from chalkmart.functions.expressions import array_of, computed_once, is_in, literal
 from chalkmart.model.cells import ANY_NUMBER
 from chalkmart.operators.checks import pass_fail
 from chalkmart.operators.lookup import Lookup
@@ -16,9 +16,10 @@ from chalkmart.operators.reshape import stack, unpivot_groups
 from chalkmart.sources.inputs import Staging
 from chalkmart.sources.layouts import ORG_COLUMN, STAGING_COLUMNS
 
-_TARGET = ("subject", "column_name", "filter_column")
+# What a rule looks at: "subject.column" or "subject.column.filter_column".
+_TARGET = "concat_ws('.', subject, column_name, filter_column)"
 _FAILS = "value < min_value OR (min_exclusive AND value = min_value) OR value > max_value"
-_NO_TARGET = Row(column_name="sy", filter_column=None, low=None, open_low=None, high=None)
+_VIOLATIONS = "rule_id bigint, sy string, org_code string, raw_value string, bad_value decimal(18,2)"
 
 
 def rule_results(staging: Staging, rules: DataFrame) -> DataFrame:
@@ -35,19 +36,25 @@ def rule_results(staging: Staging, rules: DataFrame) -> DataFrame:
 
 def rule_violations(staging: Staging, rules: DataFrame) -> DataFrame:
     """One row per valid rule and staged row that breaks it."""
-    in_force = rules.where(
-        f"{_is_valid(staging)} AND (filter_column IS NULL OR filter_text IS NOT NULL)"
-    ).selectExpr(
-        "* EXCEPT (filter_text)", "IF(filter_column IS NULL, NULL, filter_text) AS filter_text"
-    )
-    targets = _tightest_bounds(in_force)
-    suspects = stack(
-        _suspects(table, subject, [target for target in targets if target.subject == subject])
-        for subject, table in staging.items()
+    in_force = rules.where(f"{_is_valid(staging)} AND coalesce(min_value, max_value) IS NOT NULL")
+    # Valid targets are pairs of a table's columns, so the layouts bound their number.
+    targets = sorted(row[0] for row in in_force.selectExpr(_TARGET).distinct().collect())
+    if not targets:
+        return rules.sparkSession.createDataFrame([], _VIOLATIONS)
+    by_target = in_force.selectExpr(
+        f"array_position({array_of(targets)}, {_TARGET}) AS target",
+        "IF(filter_column IS NULL, '', filter_text) AS filter_text",
+        "rule_id",
+        "min_value",
+        "max_value",
+        "min_exclusive",
     )
-    covered = Lookup(in_force, (*_TARGET, "filter_text"), null_matches=True).join(suspects)
-    return covered.where(_FAILS).selectExpr(
-        "rule_id", "sy", "org_code", "raw_value", "value AS bad_value"
+    return (
+        Lookup(by_target, ("target", "filter_text"))
+        .join(_target_cells(staging, targets))
+        .selectExpr("*", f"{computed_once(ANY_NUMBER.read('raw_value'))} AS value")
+        .where(_FAILS)
+        .selectExpr("rule_id", "sy", "org_code", "raw_value", "value AS bad_value")
     )
 
 
@@ -60,37 +67,16 @@ def _is_valid(staging: Staging) -> str:
     return "(" + " OR ".join(map(names_columns_of, staging)) + ")"
 
 
-def _tightest_bounds(rules: DataFrame) -> list[Row]:
-    """One row per checked column and filter column. The layouts bound their number."""
-    bounds = named(
-        low="CAST(max(min_value) AS string)",
-        open_low="CAST(max(min_value) FILTER (WHERE min_exclusive) AS string)",
-        high="CAST(min(max_value) AS string)",
-    )
-    bounded = rules.where("min_value IS NOT NULL OR max_value IS NOT NULL")
-    return bounded.groupBy(*_TARGET).agg(*bounds).collect()
-
-
-def _suspects(table: DataFrame, subject: str, targets: Sequence[Row]) -> DataFrame:
-    """The cells outside their target's bounds, each with the row's text in the filter column."""
-    if not targets:
-        table, targets = table.limit(0), [_NO_TARGET]
-    cells = [
-        {
-            "column_name": literal(target.column_name),
-            "filter_column": f"CAST({literal(target.filter_column)} AS string)",
-            "filter_text": target.filter_column or "CAST(NULL AS string)",
-            "raw_value": target.column_name,
-            **{
-                bound: f"CAST({literal(target[bound])} AS {ANY_NUMBER.data_type})"
-                for bound in ("low", "open_low", "high")
-            },
-        }
-        for target in targets
-    ]
-    row = (f"'{subject}' AS subject", "sy", f"{ORG_COLUMN[subject]} AS org_code")
-    return (
-        unpivot_groups(table, row, cells)
-        .selectExpr("*", f"{ANY_NUMBER.read('raw_value')} AS value")
-        .where("value < low OR value <= open_low OR value > high")
+def _target_cells(staging: Staging, targets: list[str]) -> DataFrame:
+    """Each row's cell for each target, counted from 1, with its text in the filter column."""
+    cells = defaultdict(list)
+    for number, target in enumerate(targets, start=1):
+        subject, column, *filter_column = target.split(".")
+        filter_text = filter_column[0] if filter_column else "''"
+        cells[subject].append(
+            {"target": literal(number), "filter_text": filter_text, "raw_value": column}
+        )
+    return stack(
+        unpivot_groups(staging[subject], ("sy", f"{ORG_COLUMN[subject]} AS org_code"), groups)
+        for subject, groups in cells.items()
     )

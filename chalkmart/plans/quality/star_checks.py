@@ -1,7 +1,7 @@
-"""The four datasets behind the data-quality page."""
+"""The datasets behind the data-quality page."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +23,7 @@ from chalkmart.operators.reshape import stack
 
 @dataclass(frozen=True)
 class MeasureCheck:
-    """A check on one measure. With an `issue`, its failing rows are listed for drill-down too."""
+    """A check on one measure. With an `issue`, the dashboard also lists its failing rows."""
 
     name: str
     fact: Fact
@@ -75,20 +75,26 @@ def named_checks(star: Star, checks: Sequence[MeasureCheck] = MEASURE_CHECKS) ->
     return run_checks(tables.__getitem__, rules)
 
 
-def flagged_rows(star: Star, checks: Sequence[MeasureCheck] = MEASURE_CHECKS) -> DataFrame:
-    """Each value that fails a check with an issue, with its school and year."""
+def failing_values(star: Star, checks: Sequence[MeasureCheck] = MEASURE_CHECKS) -> DataFrame:
+    """Each value that a check counts as a failure, with its org and year."""
     return stack(
         star.described(check.fact, check.fails).selectExpr(
-            f"{literal(check.issue)} AS issue",
+            f"{literal(check.name)} AS check_name",
+            "org_code",
             "org_name AS school_name",
             "school_year",
             f"CAST({check.measure} AS string) AS bad_value",
         )
         for check in checks
-        if check.issue
     )
 
 
+def flagged_rows(star: Star) -> DataFrame:
+    """The dashboard's drill-down: the failing values of the checks that have an issue."""
+    issues = [replace(check, name=check.issue) for check in MEASURE_CHECKS if check.issue]
+    return failing_values(star, issues).withColumnRenamed("check_name", "issue").drop("org_code")
+
+
 def row_reconciliation(star: Star) -> DataFrame:
     """Rows on either side of the load. Enrollment grows by its grades; the rest can only shrink."""
     return stack(

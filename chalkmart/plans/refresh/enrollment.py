@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from chalkmart.functions.expressions import named
-from chalkmart.model.cells import SCHOOL_YEAR
-from chalkmart.model.facts import ENROLLMENT, ORG_YEAR
-from chalkmart.model.grade_totals import compare_by_grade, grade_cells
+from chalkmart.model.facts import ENROLLMENT, ORG_YEAR, org_year_rows, with_year
+from chalkmart.model.grade_totals import compare_by_grade
 from chalkmart.model.org_years import years_in
 from chalkmart.operators.lookup import Lookup
 from chalkmart.operators.reshape import stack
@@ -21,7 +20,7 @@ def apply_releases(draft: Draft, releases: DataFrame, keys: Keys) -> list[int]:
 
     The ledger knows what was applied, so an old or repeated release rewrites nothing.
     """
-    due = _latest_releases(_with_year(releases))
+    due = _latest_releases(with_year(releases))
     if ENROLLMENT.ledger in draft:
         applied = _latest_releases(draft.read(ENROLLMENT.ledger))
         due = (
@@ -32,7 +31,7 @@ def apply_releases(draft: Draft, releases: DataFrame, keys: Keys) -> list[int]:
     due = pin(due)
     years = years_in(due)
     if years:
-        released = Lookup(due, _RELEASE).join(_with_year(releases), "left_semi")
+        released = Lookup(due, _RELEASE).join(with_year(releases), "left_semi")
         rows = ENROLLMENT.rows(released, carry=("released_at",))
         replace_fact_years(draft, ENROLLMENT, with_keys(rows, ENROLLMENT, keys), years)
         draft.append(ENROLLMENT.ledger, due)
@@ -41,11 +40,15 @@ def apply_releases(draft: Draft, releases: DataFrame, keys: Keys) -> list[int]:
 
 def release_diff(staged: DataFrame, releases: DataFrame) -> DataFrame:
     """The figures that the latest releases would add, remove or change."""
-    latest = pin(_latest_releases(_with_year(releases)))
-    old = Lookup(latest, ("school_year",)).join(_with_year(staged), "left_semi")
-    new = Lookup(latest, _RELEASE).join(_with_year(releases), "left_semi")
-    cells = stack([grade_cells(old, "false AS is_new"), grade_cells(new, "true AS is_new")])
-    sums = compare_by_grade(cells, ORG_YEAR, old_enrolled="NOT is_new", new_enrolled="is_new")
+    latest = pin(_latest_releases(with_year(releases)))
+    old = Lookup(latest, ("school_year",)).join(org_year_rows(staged), "left_semi")
+    new = Lookup(latest, _RELEASE).join(org_year_rows(releases), "left_semi")
+    sums = compare_by_grade(
+        stack([old, new]),
+        ORG_YEAR,
+        old_enrolled="released_at IS NULL",
+        new_enrolled="released_at IS NOT NULL",
+    )
     change_type = """CASE
         WHEN old_enrolled IS NULL THEN 'added'
         WHEN new_enrolled IS NULL THEN 'removed'
@@ -54,10 +57,6 @@ def release_diff(staged: DataFrame, releases: DataFrame) -> DataFrame:
     return changed.selectExpr("*", f"{change_type} AS change_type")
 
 
-def _with_year(staged: DataFrame) -> DataFrame:
-    return staged.selectExpr("*", f"{SCHOOL_YEAR} AS school_year")
-
-
 def _latest_releases(releases: DataFrame) -> DataFrame:
     dated = releases.where("school_year IS NOT NULL")
     return dated.groupBy("school_year").agg(*named(released_at="max(released_at)"))

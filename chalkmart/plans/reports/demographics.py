@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from chalkmart.functions.expressions import all_present, literal, named
 from chalkmart.functions.numbers import ratio, rounded_mean
-from chalkmart.model.cells import COUNT, FTE, PERCENT, SCHOOL_YEAR
+from chalkmart.model.cells import COUNT, FTE, PERCENT
 from chalkmart.model.dimensions import IS_ALL_JOBS, IS_ALL_STUDENTS, IS_SCHOOL
-from chalkmart.model.facts import ATTENDANCE, ORG_YEAR, STAFFING
+from chalkmart.model.facts import ATTENDANCE, ORG_YEAR, STAFFING, org_year_rows
 from chalkmart.model.star import Star
 from chalkmart.operators.reshape import summarize_groups, unpivot_groups
 from chalkmart.sources.layouts import PUPIL_GROUPS, PUPIL_NEEDS, STAFF_GROUPS
@@ -17,13 +17,15 @@ def pupil_groups(enrollment: DataFrame) -> DataFrame:
     groups = [
         {
             "group_code": literal(group.upper()),
-            "pupils": COUNT.read(f"{group}_cnt") if group in PUPIL_NEEDS else "CAST(NULL AS int)",
-            "pct": PERCENT.read(f"{group}_pct"),
+            "count_cell": f"{group}_cnt" if group in PUPIL_NEEDS else "''",
+            "share_cell": f"{group}_pct",
         }
         for group in (*PUPIL_GROUPS, *PUPIL_NEEDS)
     ]
-    rows = enrollment.selectExpr("*", f"{SCHOOL_YEAR} AS school_year").where(all_present(*ORG_YEAR))
-    return unpivot_groups(rows, ORG_YEAR, groups).where("pupils IS NOT NULL OR pct IS NOT NULL")
+    typed = {"pupils": COUNT.read("count_cell"), "pct": PERCENT.read("share_cell")}
+    cells = unpivot_groups(org_year_rows(enrollment), ORG_YEAR, groups)
+    figures = unpivot_groups(cells, (*ORG_YEAR, "group_code"), [typed])
+    return figures.where("pupils IS NOT NULL OR pct IS NOT NULL")
 
 
 def staff_groups(staffing: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkmart.model.dimensions import ORG_SUBJECTS
 from chalkmart.model.org_years import HEADLINE_COLUMNS, operations_figures
 from chalkmart.model.star import LiveStar
+from chalkmart.plans.quality.key_checks import key_variants
 from chalkmart.plans.reports import access, dashboard, demographics, finance, operations
-from chalkmart.plans.staging.key_repair import repair_keys
+from chalkmart.plans.staging.key_repair import merge_spellings, repair_keys
 from chalkmart.sources.inputs import StagingFolder, read_input
 
 
@@ -96,6 +98,13 @@ def operations_summary_repaired_keys(spark: SparkSession, data_dir: str) -> Data
     return operations_figures(LiveStar(spark, staging)).selectExpr(*HEADLINE_COLUMNS)
 
 
+def attendance_group_toggle_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District attendance by student group, with case and trailing spaces in keys ignored."""
+    staging = StagingFolder(spark, data_dir, ORG_SUBJECTS)
+    merged = merge_spellings(staging, key_variants(staging))
+    return operations.attendance_by_group(LiveStar(spark, merged))
+
+
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of all three pages under every setting of their filters."""
     return dashboard.measures(LiveStar.over(spark, data_dir))

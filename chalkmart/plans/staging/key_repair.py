@@ -1,4 +1,4 @@
-"""An optional step between staging and the star that mends key texts.
+"""Optional steps between staging and the star that mend key texts.
 
 The warehouse compares text exactly, so a padded code, or one that lost its leading zeros, is an org
 of its own unless it is repaired first.
@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkmart.functions.text import repair_code, repair_label
+from chalkmart.operators.lookup import Lookup
+from chalkmart.sources.folders import pin
 from chalkmart.sources.inputs import Staging
-from chalkmart.sources.layouts import ALL_JOBS, ALL_STUDENTS, TOTAL_SPEND
+from chalkmart.sources.layouts import ALL_JOBS, ALL_STUDENTS, KEY_TEXTS, TOTAL_SPEND
 
 _REPAIRS = {
     "org_code": repair_code("org_code"),
@@ -26,6 +28,25 @@ def repair_keys(staging: Staging) -> Staging:
     return {subject: _repaired(table) for subject, table in staging.items()}
 
 
+def merge_spellings(staging: Staging, variants: DataFrame) -> Staging:
+    """The same tables with each `variant` of a `column_name` spelled in its `preferred` way.
+
+    Given the key variants of staging, rows then group and join as they would in a database that
+    ignores case and trailing spaces.
+    """
+    variants = pin(variants.where("variant <> preferred"))
+    tables = dict(staging)
+    for column in KEY_TEXTS:
+        own = variants.where(f"column_name = '{column}'")
+        spellings = Lookup(own.selectExpr(f"variant AS {column}", "preferred"), (column,))
+        respelled = F.expr(f"coalesce(preferred, {column})")
+        for subject, table in tables.items():
+            if column in table.columns:
+                joined = spellings.join(table, "left").withColumn(column, respelled)
+                tables[subject] = joined.drop("preferred")
+    return tables
+
+
 def _repaired(table: DataFrame) -> DataFrame:
     return table.withColumns(
         {column: F.expr(repair) for column, repair in _REPAIRS.items() if column in table.columns}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkmart.plans.staging import verification
-from chalkmart.plans.staging.deliveries import load_deliveries
+from chalkmart.plans.staging.deliveries import REJECTED_LINES, load_deliveries
 from chalkmart.sources.inputs import StagingFolder, read_landing
 from chalkmart.sources.warehouse import Warehouse
 
@@ -22,6 +22,13 @@ def staging_csv_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     return draft.read("stg.attendance")
 
 
+def staging_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all deliveries, and return the quarantined lines with the reason for each."""
+    with Warehouse.scratch(spark).update() as draft:
+        load_deliveries(draft, *read_landing(spark, data_dir))
+    return draft.read(REJECTED_LINES)
+
+
 def staging_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and store all checks that follow a staging load, and sum them up per table."""
     with Warehouse.scratch(spark).update() as draft:

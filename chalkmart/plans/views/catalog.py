@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from chalkmart.model.facts import dimensions_of
 from chalkmart.model.star import Star
 from chalkmart.operators.together import run_together
 from chalkmart.plans.loading.star_load import row_counts
@@ -38,6 +39,15 @@ def define_views(star: Star) -> None:
     run_together(star.spark, [partial(define_view, star, name) for name in VIEWS])
 
 
+def define_tables(star: Star) -> None:
+    """Name the tables under the views for SQL too, as `stg_...`, `dim_...` and `fact_...`."""
+    for fact in star.facts:
+        star.staging[fact.subject].createOrReplaceTempView(f"stg_{fact.subject}")
+        star.fact(fact).createOrReplaceTempView(f"fact_{fact.subject}")
+    for dimension in dimensions_of(star.facts):
+        star.dimension(dimension).createOrReplaceTempView(f"dim_{dimension.name}")
+
+
 def publish_datasets(draft: Draft, star: Star) -> DataFrame:
     """Write every view of one star to the `report` layer, and count the written rows.
 

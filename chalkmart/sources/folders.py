@@ -16,6 +16,10 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> None:
+        """Make the folder if it is missing."""
+        self._files.mkdirs(self._to_path(self.path))
+
     def names(self) -> list[str]:
         """The names of the entries, none if the folder doesn't exist."""
         folder = self._to_path(self.path)

@@ -112,6 +112,9 @@ GRAIN = {
     "expenditures": ("sy", "dist_code", "ind_cat", "ind_subcat"),
 }
 
+# The key columns of the org subjects in which spelling matters.
+KEY_TEXTS = ("org_code", "stu_grp", "attend_period", "jobclass_cat", "jobclass")
+
 # Declared lengths of the staged columns, in characters.
 DEFAULT_MAX_LENGTH = 20
 MAX_LENGTHS = {

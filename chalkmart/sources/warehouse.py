@@ -19,6 +19,7 @@ from chalkmart.functions.expressions import is_in
 from chalkmart.operators.reshape import stack
 from chalkmart.sources.folders import Folder, new_shared_folder
 
+LAYERS = ("stg", "dim", "fact")
 YEAR = "school_year"
 
 
@@ -131,6 +132,11 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, new_shared_folder(spark, "warehouse"))
 
+    def create_layers(self) -> None:
+        """Make the folders of the three main layers, where they are missing."""
+        for layer in LAYERS:
+            Folder(self.spark, f"{self.root}/{layer}").create()
+
     def current(self) -> Snapshot:
         """The tables as last published."""
         versions = self._versions()

@@ -2,42 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkmart.model.facts import ATTENDANCE_MEASURES
+from chalkmart.model.facts import ATTENDANCE
 from chalkmart.plans.refresh.attendance import FIGURE
-from chalkmart.sources.inputs import read_input, stream_input
-from chalkmart.sources.warehouse import Draft, Warehouse
+from chalkmart.sources.warehouse import Warehouse
 from chalkmart.streaming import attendance_feed as feed
-from chalkmart.streaming.file_ingest import DAILY_LOADS, ingest_files
-from chalkmart.streaming.runner import ApplyBatch, catch_up
+from chalkmart.streaming.feeds import catch_up_on_files, catch_up_on_updates
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every delivered file as it arrives, and return the load log per subject and day."""
-
-    def ingest(draft: Draft, files: DataFrame) -> None:
-        ingest_files(draft, files, read_input(draft.spark, data_dir, "landing_lines"))
-
-    deliveries = stream_input(spark, data_dir, "landing_files")
-    return catch_up(Warehouse.scratch(spark), DAILY_LOADS, deliveries, ingest)
+    return catch_up_on_files(Warehouse.scratch(spark), data_dir)
 
 
 def stream_attendance_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current revision of every attendance figure in the feed."""
-    current = _follow_feed(spark, data_dir, feed.CURRENT_REVISIONS, feed.keep_current_revisions)
+    current = catch_up_on_updates(Warehouse.scratch(spark), data_dir, feed.CURRENT_REVISIONS)
     revision = ("update_id", "revised_at", "is_withdrawn")
-    return current.selectExpr(*FIGURE, *revision, *ATTENDANCE_MEASURES)
+    return current.selectExpr(*FIGURE, *revision, *ATTENDANCE.measures)
 
 
 def stream_attendance_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late arrivals and failed checks in the feed, per day of revision."""
-    return _follow_feed(spark, data_dir, feed.DAILY_QUALITY, feed.keep_daily_quality)
+    return catch_up_on_updates(Warehouse.scratch(spark), data_dir, feed.DAILY_QUALITY)
 
 
 def stream_district_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance per district, year and period, as the feed has it now."""
-    return _follow_feed(spark, data_dir, feed.DISTRICT_ATTENDANCE, feed.keep_district_attendance)
-
-
-def _follow_feed(spark: SparkSession, data_dir: str, table: str, keep: ApplyBatch) -> DataFrame:
-    updates = stream_input(spark, data_dir, "attendance_updates")
-    return catch_up(Warehouse.scratch(spark), table, updates, keep)
+    return catch_up_on_updates(Warehouse.scratch(spark), data_dir, feed.DISTRICT_ATTENDANCE)

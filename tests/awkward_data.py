@@ -14,12 +14,12 @@ _PLAIN_NUMBERS = "0 0 1 2 7 12 45 80 88 91 93 95 99 100".split()
 _ODD_NUMBERS = [
     *"-4 +7 007 101 -0 1,204 1,2,3 12.5 12.345 -0.004 99.995 999.995 .5 5. 94.945% 1000%".split(),
     *"94,2% % , . - * N/A <6 $5 (12) 1e1 1.2E+07 0x10 1_0 --1 1-2 1.2.3 NaN 5d ١٢".split(),
-    *("2147483647", "2147483648", "-2147483648", " 12 ", "1 204", "\t12", "12\n", " 12"),
+    *("2147483647", "2147483648", "-2147483648", " 12 ", "1 204", "\t12", "12\n", "\u00a012"),
     *("", " ", None),
 ]
 _CODES = ["01000000", "01000001", "01000002", "01000003", "02000000", "02000001", "03000000"]
 _ODD_CODES = ["1000001", "01000001 ", " 01000002", "", " ", "0", "ab", "AB", "012345678", None]
-_NAMES = ["Alder", "alder ", " ALDER", "Birch", "Élan", "élan", 'Oak, "Old"\\', "￿", "𝒜", ""]
+_NAMES = ["Alder", "alder ", " ALDER", "Birch", "Élan", "élan", 'Oak, "Old"\\', "\uffff", "𝒜", ""]
 
 # For each text column, its usual values and its odd ones.
 _TEXTS = {
@@ -162,7 +162,7 @@ def _lines(draw: random.Random, files: list[dict]) -> list[dict]:
     for file in [*files[1:], {"file_id": 999, "subject": "attendance"}]:
         subject = file["subject"] if file["subject"] in SUBJECTS else "attendance"
         names = [draw.choice([name, name.upper()]) for name in STAGING_COLUMNS[subject]]
-        header = draw.choice(["", "﻿"]) + _record(draw, names)
+        header = draw.choice(["", "\ufeff"]) + _record(draw, names)
         records = [_record(draw, row.values()) for row in _rows(draw, subject, 15)]
         for number, text in enumerate([header, *records, header], start=1):
             spoiled = ["", f"{text},", f'{text}"', f'"{text}', text[:-9], text.replace(",", ";")]

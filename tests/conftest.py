@@ -8,7 +8,8 @@ import pytest
 from chalkmart.operators.lookup import BROADCAST_LIMIT_SETTING
 from chalkmart.session import build_session
 from chalkmart.sources.warehouse import Warehouse
-from tests.support import settings
+from tests.awkward_data import awkward_tables
+from tests.support import settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

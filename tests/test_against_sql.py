@@ -4,22 +4,11 @@ import pytest
 
 from chalkmart.catalog import QUERIES
 from chalkmart.plain_sql import statement_for
-from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_plain_sql, write_data_folder
+from tests.support import assert_matches_plain_sql
 
 STATED = [name for name, query in QUERIES.items() if statement_for(query)]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"))
-
-
 def check(spark, name, data_dir):
     assert_matches_plain_sql(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
 
