@@ -1,6 +1,7 @@
 """Build, check, refresh and query a school reporting warehouse."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ Options = argparse.Namespace
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show its result or write it to `--output`."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig()
+    logging.getLogger("chalkmart").setLevel(logging.INFO)
     result = options.run(SparkSession.getActiveSession() or build_session(), options)
     if options.output:
         result.write.parquet(options.output)

@@ -12,7 +12,10 @@ _FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 
 def is_record(line: str, field_count: int) -> str:
     """True if the line is one well-formed record of exactly `field_count` fields."""
-    return rf"({line} RLIKE r'\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z')"
+    separators = field_count - 1
+    fits_pattern = rf"{line} RLIKE r'\A{_FIELD}(?:,{_FIELD}){{{separators}}}\z'"
+    commas = f"octet_length({line}) - octet_length(replace({line}, ',', ''))"
+    return f"""IF(contains({line}, '"'), {fits_pattern}, {commas} = {separators})"""
 
 
 def is_header(line: str, columns: Sequence[str]) -> str:

@@ -17,13 +17,12 @@ def to_number(text: str, data_type: str, strip: str = "") -> str:
     bare = text
     for character in strip:
         bare = f"replace({bare}, '{character}', '')"
-    starts_with_digit = f"{text} >= '0' AND {text} < ':'"
-    if data_type == "int":
-        marks = f"{re.escape(strip)} "
-        is_usual = f"{starts_with_digit} AND contains('{digits}', substring({text}, -1))"
-    else:
-        marks = f"{re.escape(strip)} ."
-        is_usual = f"{starts_with_digit} AND length({text}) = octet_length({text})"
+    endings = digits if data_type == "int" else strip + digits
+    is_usual = f"{text} >= '0' AND {text} < ':' AND contains('{endings}', substring({text}, -1))"
+    marks = f"{re.escape(strip)} "
+    if data_type != "int":
+        is_usual += f" AND length({text}) = octet_length({text})"
+        marks += "."
         # With an exponent added, text that ends in one already, or in a tab, no longer casts.
         bare = f"concat(rtrim({bare}), 'e0')"
     fits_pattern = rf"{text} RLIKE r'\A[{marks}+-]*+[0-9][0-9{marks}]*+\z'"
@@ -37,7 +36,8 @@ def mean(value: str) -> str:
 
 def rounded_mean(value: str, data_type: str) -> str:
     """Mean of decimals in `data_type`; `avg` would round once before the cast rounds again."""
-    return f"CAST(try_divide(sum({value}), count({value})) AS {data_type})"
+    total, count = f"sum({value})", f"count({value})"
+    return f"IF({count} > 1, CAST({total} / {count} AS {data_type}), CAST({total} AS {data_type}))"
 
 
 def ratio(part: str, whole: str) -> str:

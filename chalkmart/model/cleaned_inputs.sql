@@ -8,7 +8,8 @@ delivered AS NOT MATERIALIZED (
     SELECT 'enrollment' AS subject, * FROM stg_enrollment
     UNION ALL BY NAME SELECT 'attendance' AS subject, * FROM stg_attendance
     UNION ALL BY NAME SELECT 'staffing' AS subject, * FROM stg_staffing
-    UNION ALL BY NAME SELECT 'expenditures' AS subject, dist_code AS org_code, * FROM stg_expenditures
+    UNION ALL BY NAME SELECT 'expenditures' AS subject, dist_code AS org_code, *
+    FROM stg_expenditures
     UNION ALL BY NAME SELECT 'release' AS subject, * FROM enrollment_releases
     UNION ALL BY NAME SELECT 'update' AS subject, * FROM attendance_updates
 ),
@@ -220,7 +221,8 @@ csv_lines AS (
             FOR field IN regexp_extract_all(text, ',("([^"]|"")*"|[^",]*)', 1)
         ] END AS fields
     FROM (
-        SELECT *, ',' || IF(line_no = 1, regexp_replace(line_text, '^\x{FEFF}', ''), line_text) AS text
+        SELECT *, ',' || IF(line_no = 1, regexp_replace(line_text, '^\x{FEFF}', ''), line_text)
+            AS text
         FROM landing_lines
     )
 ),

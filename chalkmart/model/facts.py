@@ -13,6 +13,7 @@ from chalkmart.functions.expressions import all_present, computed_once
 from chalkmart.model.cells import AMOUNT, COUNT, DAYS, FTE, PERCENT, SCHOOL_YEAR
 from chalkmart.model.dimensions import DATE, GRADE, JOBCLASS, SCHOOL, STUDENT_GROUP, Dimension
 from chalkmart.operators.checks import ForeignKeyRule, Rule
+from chalkmart.operators.lookup import Lookup
 from chalkmart.sources.layouts import GRADES, TOTAL_SPEND
 
 ORG_YEAR = ("org_code", "school_year")
@@ -70,6 +71,15 @@ class Fact:
             rows = rows.selectExpr(*(once if name == tested else name for name in rows.columns))
         return rows.where(f"({where}) AND {self.has_keys}")
 
+    def rows_with_org(
+        self, staged: DataFrame, orgs: Lookup, carry: Sequence[str] = ()
+    ) -> DataFrame:
+        """All `rows`, joined to their org. A wide row is joined once, before it becomes fifteen."""
+        if GRADE in self.dimensions:
+            joined = orgs.join(staged.drop(*orgs.added_columns))
+            return self.rows(joined, carry=(*carry, *orgs.added_columns))
+        return orgs.join(self.rows(staged, carry=carry))
+
 
 def with_year(staged: DataFrame) -> DataFrame:
     """Staged rows with their `school_year`, null where it cannot be read."""

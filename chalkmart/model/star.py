@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkmart.model.dimensions import Dimension, org_rows
+from chalkmart.model.dimensions import SCHOOL, Dimension, org_rows
 from chalkmart.model.facts import EXPENDITURES, FACTS, Fact
 from chalkmart.operators.lookup import Lookup
 from chalkmart.sources.folders import pin
@@ -75,10 +75,6 @@ class LiveStar(Star):
     There are no surrogate keys, and only the tables and columns that a query uses are read.
     """
 
-    def __init__(self, spark: SparkSession, staging: Staging):
-        super().__init__(spark, staging)
-        self._lookups: dict[Dimension, Lookup] = {}
-
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> "LiveStar":
         """The star over the staging tables of a data folder."""
@@ -96,19 +92,19 @@ class LiveStar(Star):
         return self._known_orgs.join(rows, "left_semi") if fact is EXPENDITURES else rows
 
     def described(self, fact: Fact, where: str = "true") -> DataFrame:
-        rows = fact.rows(self.staging[fact.subject], where)
+        staged = self.staging[fact.subject]
+        if where == "true":
+            rows = fact.rows_with_org(staged, self._orgs)
+        else:
+            rows = self._orgs.join(fact.rows(staged, where))
         for dimension in fact.dimensions:
-            if dimension.reported:
-                rows = self._lookup(dimension).join(rows)
-            else:
-                rows = dimension.with_derived(rows)
+            rows = dimension.with_derived(rows)
         return rows
 
-    def _lookup(self, dimension: Dimension) -> Lookup:
-        if dimension not in self._lookups:
-            self._lookups[dimension] = Lookup(pin(self.dimension(dimension)), dimension.natural_key)
-        return self._lookups[dimension]
+    @cached_property
+    def _orgs(self) -> Lookup:
+        return Lookup(pin(self.dimension(SCHOOL)), SCHOOL.natural_key)
 
     @cached_property
     def _known_orgs(self) -> Lookup:
-        return Lookup(pin(org_rows(self.staging).distinct()), ("org_code",))
+        return Lookup(pin(org_rows(self.staging).distinct()), SCHOOL.natural_key)

@@ -7,9 +7,8 @@ looser than it, and that it doesn't hang on a random seed or on how the rows are
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chalkmart.functions.expressions import array_of, named
+from chalkmart.functions.expressions import array_of, computed_once, named
 
 Centres = dict[int, tuple[float, ...]]
 
@@ -32,30 +31,30 @@ def refine_groups(
     `points` should be pinned, as each step scans it once. `group` holds 0 to `group_count - 1`.
     All groups are used if that many points differ.
     """
-    assignment = group
-    means, _ = _step(points, features, assignment, assignment)
+    ungrouped = points.drop(group)
+    means, _ = _group_means(points, features, group, group)
     while means:
-        improved = _nearest(features, _fill_empty_groups(points, features, means, group_count))
-        improved_means, moved_share = _step(points, features, improved, assignment)
+        centres = _fill_empty_groups(points, features, means, group_count)
+        regrouped = _with_nearest(points, features, centres)
+        next_means, moved_share = _group_means(regrouped, features, "_nearest", group)
         if moved_share <= (settled_share if len(means) == group_count else 0):
             break
-        assignment, means = improved, improved_means
-    return points.withColumn(group, F.expr(assignment))
+        # The new groups depend on the centres alone, so the plan doesn't grow from step to step.
+        nearest = _with_nearest(ungrouped, features, centres)
+        points, means = nearest.selectExpr(*ungrouped.columns, f"_nearest AS {group}"), next_means
+    return points
 
 
-def _step(
-    points: DataFrame, features: Sequence[str], assignment: str, previous: str
+def _group_means(
+    points: DataFrame, features: Sequence[str], group: str, earlier_group: str
 ) -> tuple[Centres, float]:
-    """The means of the assigned groups, and the share of points that were elsewhere before."""
+    """The mean of each group, and the share of points that were in another one before."""
     means = ", ".join(f"round(avg({feature}), {_CENTRE_DECIMALS})" for feature in features)
-    groups = (
-        points.selectExpr(*features, f"{assignment} AS _now", f"{previous} AS _before")
-        .groupBy("_now")
-        .agg(*named(centre=f"array({means})", size="count(*)", moved="count_if(_now <> _before)"))
-        .collect()
-    )
+    moved = f"count_if({group} <> {earlier_group})"
+    figures = named(centre=f"array({means})", size="count(*)", moved=moved)
+    groups = points.groupBy(group).agg(*figures).collect()
     moved_share = sum(row.moved for row in groups) / max(sum(row.size for row in groups), 1)
-    return {row["_now"]: tuple(row.centre) for row in groups}, moved_share
+    return {row[group]: tuple(row.centre) for row in groups}, moved_share
 
 
 def _fill_empty_groups(
@@ -64,26 +63,29 @@ def _fill_empty_groups(
     """Restart each group without a centre of its own at the point farthest from all centres."""
     first_at = {centre: group for group, centre in sorted(centres.items(), reverse=True)}
     centres = {group: centre for centre, group in first_at.items()}
+    farthest = f"max(struct(_distance, {', '.join(features)}))"
     for group in sorted(set(range(group_count)) - set(centres)):
-        distance = f"array_min({_distances(features, centres)})"
-        farthest = points.selectExpr(f"max(struct({distance}, {', '.join(features)}))")
-        gap, *point = farthest.collect()[0][0]
+        gap, *point = _with_nearest(points, features, centres).selectExpr(farthest).collect()[0][0]
         if gap <= _SAME_POINT:
             break
         centres[group] = tuple(point)
     return centres
 
 
-def _nearest(features: Sequence[str], centres: Centres) -> str:
-    distances = _distances(features, centres)
-    position = f"CAST(array_position({distances}, array_min({distances})) AS int)"
-    return f"element_at({array_of(sorted(centres))}, {position})"
-
+def _with_nearest(points: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
+    """Add the group of the `_nearest` centre, and the squared `_distance` to it.
 
-def _distances(features: Sequence[str], centres: Centres) -> str:
-    """The squared distance to each centre, in the order of the groups."""
-    squares = (
-        " + ".join(f"power({name} - ({at!r}D), 2)" for name, at in zip(features, centres[group]))
-        for group in sorted(centres)
+    The centres enter as a column, not as constants, so that all steps share their compiled code.
+    """
+    groups = sorted(centres)
+    table = f"array({', '.join(array_of(centres[group]) for group in groups)})"
+    squares = ", ".join(
+        " + ".join(f"power({name} - _at[{row}][{axis}], 2)" for axis, name in enumerate(features))
+        for row in range(len(groups))
+    )
+    nearest = f"element_at({array_of(groups)}, int(array_position(_squares, array_min(_squares))))"
+    return (
+        points.selectExpr("*", f"{computed_once(table)} AS _at")
+        .selectExpr("*", f"array({squares}) AS _squares")
+        .selectExpr(*points.columns, f"{nearest} AS _nearest", "array_min(_squares) AS _distance")
     )
-    return f"array({', '.join(squares)})"

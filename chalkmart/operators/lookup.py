@@ -11,7 +11,7 @@ BROADCAST_LIMIT_SETTING = "spark.chalkmart.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _SAMPLED_SHARE = 0.01
-_HOT_SAMPLED_ROWS = 50
+_HOT_SAMPLED_ROWS = 10
 _HOT_KEYS = 1000
 _SALTS_PER_PARTITION = 4
 _MAX_SALTS = 8192
@@ -28,6 +28,7 @@ class Lookup:
         self.table = table
         self.on = tuple(on)
         self.null_matches = null_matches
+        self.added_columns = tuple(name for name in table.columns if name not in on)
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.is_small = bytes_in_memory(table) <= int(limit)
 

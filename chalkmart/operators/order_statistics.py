@@ -18,7 +18,9 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.groupBy(*keys, value).agg(*named(frequency="count(*)"))
 
 
-def with_quantiles(counts: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
+def with_quantiles(
+    counts: DataFrame, keys: Sequence[str], value: str, **percents: int
+) -> DataFrame:
     """Add the named quantiles of its group to each row of a histogram.
 
     A quantile is the lowest value with that percentage of the group at or below it, so the median

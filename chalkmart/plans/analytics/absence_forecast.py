@@ -8,6 +8,7 @@ Rates are taken relative to their year's mean. A year that was bad everywhere th
 no drift.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,8 @@ RIDGE_PENALTY = 500.0
 
 _WEIGHT_DECIMALS = 6
 
+_log = logging.getLogger(__name__)
+
 
 class Pulls(NamedTuple):
     """The share of the way from last year's standing that the forecast goes to each anchor."""
@@ -72,7 +75,8 @@ def forecast_error(forecasts: DataFrame) -> DataFrame:
 def write_forecast(draft: Draft, star: Star) -> DataFrame:
     """Store the forecast with its error report, and return the forecast."""
     forecasts = draft.replace(FORECAST, forecast(star))
-    draft.replace(FORECAST_ERROR, forecast_error(forecasts))
+    for error in draft.replace(FORECAST_ERROR, forecast_error(forecasts)).take(1):
+        _log.info("year %d, %d orgs: error %.3f, against %.3f for repeating last year", *error)
     return forecasts
 
 

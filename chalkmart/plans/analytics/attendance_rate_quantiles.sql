@@ -1,5 +1,6 @@
 WITH spreads AS (
-    SELECT school_year, student_group, count(*) AS n, list(attend_rate ORDER BY attend_rate) AS rates
+    SELECT
+        school_year, student_group, count(*) AS n, list(attend_rate ORDER BY attend_rate) AS rates
     FROM attendance WHERE own_type = 'School' AND attend_rate BETWEEN 0 AND 100
     GROUP BY ALL
 )

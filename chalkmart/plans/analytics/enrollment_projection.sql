@@ -1,5 +1,7 @@
 WITH RECURSIVE classes AS (
-    SELECT org_code, school_year, grade_order, sum(enrolled) AS size, max(school_year) OVER () AS latest
+    SELECT
+        org_code, school_year, grade_order, sum(enrolled) AS size,
+        max(school_year) OVER () AS latest
     FROM enrollment WHERE own_type = 'District'
     GROUP BY org_code, school_year, grade_order HAVING size > 0
 ),
@@ -21,7 +23,9 @@ steps(org_code, latest, ahead, grade_order, projected) AS (
     UNION ALL
     SELECT
         org_code, latest, ahead + 1, grade_order,
-        coalesce(ratio * lag(projected) OVER (PARTITION BY org_code ORDER BY grade_order), projected)
+        coalesce(
+            ratio * lag(projected) OVER (PARTITION BY org_code ORDER BY grade_order), projected
+        )
     FROM steps LEFT JOIN ratios USING (org_code, grade_order)
     WHERE ahead < 5
 )

@@ -21,8 +21,9 @@ rates AS (
         fields[5] AS org_code,
         school_year,
         avg(TRY_CAST(
-            regexp_extract(replace(fields[9], '%', ''), '^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)) *$', 1)
-            AS DECIMAL(5, 2)
+            regexp_extract(
+                replace(fields[9], '%', ''), '^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)) *$', 1
+            ) AS DECIMAL(5, 2)
         )) AS attend_rate
     FROM records WHERE subject = 'attendance' AND fields[8] = 'All Students' GROUP BY ALL
 )

@@ -21,16 +21,16 @@ OUTCOME_COUNTS = "verify.load_outcomes"
 
 def reconcile_load(draft: Draft, staging: Staging) -> DataFrame:
     """Count staged rows per subject, year and outcome, and quarantine those that don't load."""
-    judged = {subject: with_outcome(staging, subject) for subject in staging}
+    outcomes = {subject: with_outcome(staging, subject) for subject in staging}
     tables = {
         f"quarantine.{subject}": rows.where("outcome <> 'loaded'").drop("school_year")
-        for subject, rows in judged.items()
+        for subject, rows in outcomes.items()
     }
     tables[OUTCOME_COUNTS] = stack(
         rows.groupBy("school_year", "outcome").agg(
             *named(subject=literal(subject), row_count="count(*)")
         )
-        for subject, rows in judged.items()
+        for subject, rows in outcomes.items()
     ).selectExpr("subject", "school_year", "outcome", "row_count")
     run_together(draft.spark, [partial(draft.replace, *table) for table in tables.items()])
     return draft.read(OUTCOME_COUNTS)

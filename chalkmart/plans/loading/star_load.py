@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chalkmart.model.dimensions import Dimension
+from chalkmart.model.dimensions import SCHOOL, Dimension
 from chalkmart.model.facts import FACTS, Fact, dimensions_of
 from chalkmart.model.star import StoredStar
 from chalkmart.operators.checks import enforce
@@ -50,16 +50,23 @@ def key_lookup(stored: DataFrame, dimension: Dimension) -> Lookup:
     return Lookup(stored.selectExpr(*dimension.natural_key, dimension.key), dimension.natural_key)
 
 
+def keyed_rows(staged: DataFrame, fact: Fact, keys: Keys) -> DataFrame:
+    """Staged rows, cleaned and in the layout of the stored fact."""
+    lineage = [name for name in fact.lineage if name in staged.columns]
+    return with_keys(fact.rows_with_org(staged, keys[SCHOOL], lineage), fact, keys)
+
+
 def with_keys(rows: DataFrame, fact: Fact, keys: Keys) -> DataFrame:
     """Cleaned rows in the layout of the stored fact. A row of an unknown member is dropped."""
+    surrogates = [dimension.key for dimension in fact.dimensions]
+    cleaned = [name for name in rows.columns if name not in (*surrogates, *fact.lineage)]
     lineage = [
         name if name in rows.columns else f"CAST(NULL AS {data_type}) AS {name}"
         for name, data_type in fact.lineage.items()
     ]
-    cleaned = [name for name in rows.columns if name not in fact.lineage]
-    for dimension in fact.dimensions:
+    for dimension in [each for each in fact.dimensions if each.key not in rows.columns]:
         rows = keys[dimension].join(rows)
-    return rows.selectExpr(*(dimension.key for dimension in fact.dimensions), *cleaned, *lineage)
+    return rows.selectExpr(*surrogates, *cleaned, *lineage)
 
 
 def replace_fact_years(draft: Draft, fact: Fact, rows: DataFrame, years: Collection[int]) -> None:
@@ -87,6 +94,5 @@ def _write_dimension(draft: Draft, dimension: Dimension, staging: Staging) -> Da
 
 
 def _load_fact(draft: Draft, fact: Fact, staging: Staging, keys: Keys) -> None:
-    rows = with_keys(fact.rows(staging[fact.subject]), fact, keys)
-    draft.replace(fact.table, rows, by_year=True)
+    draft.replace(fact.table, keyed_rows(staging[fact.subject], fact, keys), by_year=True)
     enforce(draft.read, fact.constraints)

@@ -6,7 +6,8 @@ WITH counts AS (
         (SELECT count(*) FROM attendance WHERE pct_chronic_abs_10 NOT BETWEEN 0 AND 100)
             AS "Chronic absence 0-100",
         (SELECT count(*) FROM staffing WHERE fte_total < 0) AS "Staffing FTE non-negative",
-        (SELECT count(*) FROM expenditures WHERE ind_subcat = 'Total Expenditures' AND ind_value <= 0)
+        (SELECT count(*) FROM expenditures
+            WHERE ind_subcat = 'Total Expenditures' AND ind_value <= 0)
             AS "Per-pupil spend positive",
         (SELECT count(*) FROM enrollment ANTI JOIN orgs USING (org_code))
             AS "Enrollment school FK valid",

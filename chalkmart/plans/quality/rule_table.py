@@ -19,7 +19,7 @@ from chalkmart.sources.layouts import ORG_COLUMN, STAGING_COLUMNS
 # What a rule looks at: "subject.column" or "subject.column.filter_column".
 _TARGET = "concat_ws('.', subject, column_name, filter_column)"
 _FAILS = "value < min_value OR (min_exclusive AND value = min_value) OR value > max_value"
-_VIOLATIONS = "rule_id bigint, sy string, org_code string, raw_value string, bad_value decimal(18,2)"
+_VIOLATION = "rule_id bigint, sy string, org_code string, raw_value string, bad_value decimal(18,2)"
 
 
 def rule_results(staging: Staging, rules: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def rule_violations(staging: Staging, rules: DataFrame) -> DataFrame:
     # Valid targets are pairs of a table's columns, so the layouts bound their number.
     targets = sorted(row[0] for row in in_force.selectExpr(_TARGET).distinct().collect())
     if not targets:
-        return rules.sparkSession.createDataFrame([], _VIOLATIONS)
+        return rules.sparkSession.createDataFrame([], _VIOLATION)
     by_target = in_force.selectExpr(
         f"array_position({array_of(targets)}, {_TARGET}) AS target",
         "IF(filter_column IS NULL, '', filter_text) AS filter_text",

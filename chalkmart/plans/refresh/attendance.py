@@ -15,11 +15,14 @@ from chalkmart.model.org_years import years_in
 from chalkmart.operators.lookup import Lookup
 from chalkmart.operators.reshape import last_per_key
 from chalkmart.plans.loading.star_load import Keys, replace_fact_years, with_keys
+from chalkmart.sources.folders import pin
 from chalkmart.sources.warehouse import Draft
 
 FIGURE = (*ORG_YEAR, "student_group", "attend_period")
 UNUSABLE_UPDATES = "quarantine.attendance_updates"
 
+_RECENCY = ("revised_at", "update_id")
+
 
 def revisions(updates: DataFrame, where: str = "true", carry: Sequence[str] = ()) -> DataFrame:
     """The updates with usable keys, cleaned like the attendance fact."""
@@ -30,12 +33,16 @@ def revisions(updates: DataFrame, where: str = "true", carry: Sequence[str] = ()
 def upsert_revisions(draft: Draft, table: str, incoming: DataFrame) -> list[int]:
     """Keep the current revision of each figure in `table`, and return the years rewritten."""
     years = years_in(incoming)
-    if table in draft:
-        if not years:
-            return years
-        incoming = incoming.unionByName(draft.read_years(table, years))
-    current = last_per_key(incoming, FIGURE, ("revised_at", "update_id"))
-    draft.replace_years(table, current, years)
+    if table not in draft:
+        draft.replace(table, last_per_key(incoming, FIGURE, _RECENCY), by_year=True)
+    elif years:
+        # Only the figures that a batch mentions are ranked again; the rest are just copied.
+        incoming = pin(last_per_key(incoming, FIGURE, _RECENCY))
+        mentioned, stored = _figures_in(incoming), draft.read_years(table, years)
+        rivals = incoming.unionByName(mentioned.join(stored, "left_semi"))
+        others = mentioned.join(stored, "left_anti")
+        current = last_per_key(rivals, FIGURE, _RECENCY).unionByName(others)
+        draft.replace_years(table, current, years)
     return years
 
 
@@ -44,8 +51,7 @@ def merge_updates(draft: Draft, updates: DataFrame, keys: Keys) -> list[int]:
     years = upsert_revisions(draft, ATTENDANCE.ledger, revisions(updates))
     if years:
         current = draft.read_years(ATTENDANCE.ledger, years)
-        revised = Lookup(current.selectExpr(*FIGURE), FIGURE, null_matches=True)
-        kept = revised.join(draft.read_years(ATTENDANCE.table, years), "left_anti")
+        kept = _figures_in(current).join(draft.read_years(ATTENDANCE.table, years), "left_anti")
         standing = current.where("NOT is_withdrawn").drop("revised_at", "is_withdrawn")
         merged = kept.unionByName(with_keys(standing, ATTENDANCE, keys))
         replace_fact_years(draft, ATTENDANCE, merged, years)
@@ -58,3 +64,7 @@ def set_aside_unusable(draft: Draft, updates: DataFrame) -> None:
     if UNUSABLE_UPDATES in draft:
         unusable = unusable.join(draft.read(UNUSABLE_UPDATES), "update_id", "left_anti")
     draft.append(UNUSABLE_UPDATES, unusable)
+
+
+def _figures_in(rows: DataFrame) -> Lookup:
+    return Lookup(rows.selectExpr(*FIGURE), FIGURE, null_matches=True)

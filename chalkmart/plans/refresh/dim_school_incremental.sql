@@ -6,7 +6,8 @@ WITH upserted AS (
 SELECT
     coalesce(
         o.school_key,
-        (SELECT count(*) FROM orgs) + row_number() OVER (PARTITION BY o.school_key ORDER BY org_code)
+        (SELECT count(*) FROM orgs)
+        + row_number() OVER (PARTITION BY o.school_key ORDER BY org_code)
     ) AS school_key,
     u.*,
     CASE

@@ -8,7 +8,7 @@ from chalkmart.model.grade_totals import compare_by_grade
 from chalkmart.model.org_years import years_in
 from chalkmart.operators.lookup import Lookup
 from chalkmart.operators.reshape import stack
-from chalkmart.plans.loading.star_load import Keys, replace_fact_years, with_keys
+from chalkmart.plans.loading.star_load import Keys, keyed_rows, replace_fact_years
 from chalkmart.sources.folders import pin
 from chalkmart.sources.warehouse import Draft
 
@@ -32,8 +32,7 @@ def apply_releases(draft: Draft, releases: DataFrame, keys: Keys) -> list[int]:
     years = years_in(due)
     if years:
         released = Lookup(due, _RELEASE).join(with_year(releases), "left_semi")
-        rows = ENROLLMENT.rows(released, carry=("released_at",))
-        replace_fact_years(draft, ENROLLMENT, with_keys(rows, ENROLLMENT, keys), years)
+        replace_fact_years(draft, ENROLLMENT, keyed_rows(released, ENROLLMENT, keys), years)
         draft.append(ENROLLMENT.ledger, due)
     return years
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from chalkmart.functions.expressions import all_present, literal, named
+from chalkmart.functions.expressions import literal, named
 from chalkmart.functions.numbers import ratio, rounded_mean
 from chalkmart.model.cells import COUNT, FTE, PERCENT
 from chalkmart.model.dimensions import IS_ALL_JOBS, IS_ALL_STUDENTS, IS_SCHOOL
@@ -33,19 +33,19 @@ def staff_groups(staffing: DataFrame) -> DataFrame:
 
     A row whose cell for a group is withheld is also left out of that group's base.
     """
-    cells = [f"{FTE.read(f'{group}_cnt')} AS {group}_cnt" for group in STAFF_GROUPS]
+    cells = {group.upper(): f"{group}_cnt" for group in STAFF_GROUPS}
     rows = STAFFING.rows(
         staffing.where(IS_SCHOOL),
         where=f"NOT {IS_ALL_JOBS} AND fte_total IS NOT NULL",
-        carry=("dist_code", *cells),
+        carry=("dist_code", *cells.values()),
     )
     sums = [
         {
-            "group_code": literal(group.upper()),
-            "group_fte": f"sum({group}_cnt)",
-            "base_fte": f"sum(IF({group}_cnt IS NULL, NULL, fte_total))",
+            "group_code": literal(group_code),
+            "group_fte": f"sum({FTE.read(cell)})",
+            "base_fte": f"sum(IF({FTE.read(cell)} IS NULL, NULL, fte_total))",
         }
-        for group in STAFF_GROUPS
+        for group_code, cell in cells.items()
     ]
     groups = summarize_groups(rows, sums, by=("dist_code", "school_year", "jobclass_cat"))
     share = ratio("group_fte", "base_fte")

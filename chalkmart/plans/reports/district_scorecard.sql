@@ -6,7 +6,8 @@ rates AS (
     SELECT org_code, school_year, avg(attend_rate) AS attend_rate FROM all_students GROUP BY ALL
 ),
 staff AS (
-    SELECT org_code, school_year, avg(fte_total) AS fte_total FROM staffing WHERE is_all GROUP BY ALL
+    SELECT org_code, school_year, avg(fte_total) AS fte_total
+    FROM staffing WHERE is_all GROUP BY ALL
 ),
 spending AS (
     SELECT org_code AS spender, school_year AS spend_year, avg(ind_value) AS per_pupil_spend

@@ -1,5 +1,6 @@
 WITH districts AS (
-    SELECT dist_code, school_year, count(*) AS schools, sum(total_enrolled)::BIGINT AS total_enrolled
+    SELECT
+        dist_code, school_year, count(*) AS schools, sum(total_enrolled)::BIGINT AS total_enrolled
     FROM org_years JOIN schools USING (org_code)
     GROUP BY ALL
 )

@@ -1,7 +1,7 @@
 """Loading delivered CSV files into staging, so that every file and line is accounted for.
 
 A delivery is a row of `files` (file_id, file_name, subject, received_at) and its rows of `lines`
-(file_id, line_no, line_text). Lines are judged one by one, so no task ever holds a whole file.
+(file_id, line_no, line_text). Lines are checked one by one, so no task ever holds a whole file.
 """
 
 from collections.abc import Callable, Sequence

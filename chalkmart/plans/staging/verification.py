@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chalkmart.functions.expressions import is_in, literal, named
+from chalkmart.functions.expressions import computed_once, is_in, literal, named
 from chalkmart.functions.numbers import to_number
 from chalkmart.functions.text import is_well_formed_code
 from chalkmart.operators.reshape import constant_table, stack, unpivot_columns
@@ -76,7 +76,7 @@ def rows_by_year(counts: DataFrame) -> DataFrame:
 
 def cast_failures(counts: DataFrame) -> DataFrame:
     """The values of the leading measures that aren't numbers as they stand."""
-    failures = counts.where(_is_uncastable())
+    failures = counts.selectExpr("*", f"{computed_once(_is_uncastable())} AS fails").where("fails")
     return failures.selectExpr("column_name", "value AS raw_value", "row_count")
 
 

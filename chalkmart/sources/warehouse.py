@@ -8,6 +8,7 @@ One job writes to a warehouse at a time. Nothing here deletes data; see `unused_
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ from chalkmart.sources.folders import Folder, new_shared_folder
 LAYERS = ("stg", "dim", "fact")
 YEAR = "school_year"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -154,6 +157,7 @@ class Warehouse:
         if draft.tables != before.tables:
             manifest = {name: asdict(table) for name, table in draft.tables.items()}
             self._manifests.create_text(f"{draft.version}.json", json.dumps(manifest, indent=1))
+            _log.info("published version %d of %s", draft.version, self.root)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that the newest manifests don't name. They can go while no job is writing."""

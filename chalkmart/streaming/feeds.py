@@ -1,4 +1,4 @@
-"""The four streams of a data folder. Each catches up from where it stopped and returns its table."""
+"""The four streams of a data folder. Each resumes where it stopped and returns its table."""
 
 from pyspark.sql import DataFrame
 

@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from chalkmart.operators.lookup import BROADCAST_LIMIT_SETTING
 from chalkmart.session import build_session
 from chalkmart.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import settings, write_data_folder
+from tests.support import AS_IF_LARGE, settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The tests run many small plans once each, which the optimizing compiler only slows.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -52,11 +53,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def large_tables(spark):
-    """Plan as for tables too large to broadcast or to fit one shuffle partition."""
-    as_if_large = {
-        BROADCAST_LIMIT_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         yield

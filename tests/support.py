@@ -10,9 +10,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkmart.operators.lookup import BROADCAST_LIMIT_SETTING
 from chalkmart.plain_sql import statement_for
 from chalkmart.sources.layouts import INPUT_SCHEMAS
 
+# Plan as for tables too large to broadcast or to fit one shuffle partition.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -1,28 +1,55 @@
 """Every query against its plain SQL statement: on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chalkmart.catalog import QUERIES
 from chalkmart.plain_sql import statement_for
-from tests.support import assert_matches_plain_sql
+from tests.support import AS_IF_LARGE, assert_matches_plain_sql, settings
 
 STATED = [name for name, query in QUERIES.items() if statement_for(query)]
 
 
-def check(spark, name, data_dir):
+def compare(spark, name, data_dir):
     assert_matches_plain_sql(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, data_root, name):
-    check(spark, name, str(data_root / "sf0.01"))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_without_any_broadcast(spark, awkward_dir, large_tables, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.fixture(scope="class", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, data_root, awkward_dir, empty_dir):
+    """The selected comparisons on one data folder, several at a time as each is mostly waiting.
+
+    The awkward tables are planned as if they were large, so that both ways to join are covered.
+    """
+    data_dir, planning = {
+        "sample": (str(data_root / "sf0.01"), {}),
+        "awkward": (awkward_dir, AS_IF_LARGE),
+        "empty": (empty_dir, {}),
+    }[request.param]
+    selected = (item.callspec.params for item in request.session.items if item.cls is request.cls)
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+    with settings(spark, planning), ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(compare, spark, name, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestQueries:
+    @pytest.mark.parametrize("name", STATED)
+    def test_rows_and_types_match(self, comparisons, name):
+        comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda rows: rows.offset(1),
+        lambda rows: rows.union(rows.limit(1)),
+        lambda rows: rows.withColumn("students_per_fte", rows.students_per_fte * 1.000001),
+        lambda rows: rows.withColumn("school_year", rows.school_year.cast("bigint")),
+    ],
+    ids=["lost row", "repeated row", "wrong value", "wrong type"],
+)
+def test_the_comparison_notices_a_wrong_result(spark, awkward_dir, spoil):
+    query = QUERIES["students_per_fte"]
+    with pytest.raises(AssertionError):
+        assert_matches_plain_sql(spoil(query(spark, awkward_dir)), query, awkward_dir)

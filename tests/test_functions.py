@@ -131,7 +131,8 @@ def test_halves_go_away_from_zero_and_no_values_give_null(spark):
 
 
 def test_the_year_before_is_null_across_a_gap(spark):
-    years = spark.sql("VALUES (1, 2020, 'a'), (1, 2021, 'b'), (1, 2023, 'c') t(org, school_year, v)")
+    rows = [(1, 2020, "a"), (1, 2021, "b"), (1, 2023, "c")]
+    years = spark.createDataFrame(rows, "org int, school_year int, v string")
     assert rows_of(years, "v", year_before("v", "org")) == [("a", None), ("b", "a"), ("c", None)]
 
 

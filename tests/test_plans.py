@@ -9,7 +9,7 @@ from chalkmart.model.dimensions import SCHOOL
 from chalkmart.model.facts import ATTENDANCE, ENROLLMENT
 from chalkmart.model.org_years import operations_figures
 from chalkmart.model.star import LiveStar
-from chalkmart.plans.loading.star_load import key_lookup, load_star, with_keys
+from chalkmart.plans.loading.star_load import key_lookup, keyed_rows, load_star
 from chalkmart.plans.quality.star_checks import named_checks
 from chalkmart.plans.reports import demographics, finance, operations
 from chalkmart.plans.views.catalog import VIEWS
@@ -60,7 +60,7 @@ def test_reports_are_native_and_the_same_on_the_stored_star(spark, stored, plan_
 
 def test_a_fact_is_keyed_and_described_without_a_shuffle(stored, plan_of):
     keys = {each: key_lookup(stored.dimension(each), each) for each in ENROLLMENT.dimensions}
-    keyed = with_keys(ENROLLMENT.rows(stored.staging["enrollment"]), ENROLLMENT, keys)
+    keyed = keyed_rows(stored.staging["enrollment"], ENROLLMENT, keys)
     assert " Exchange " not in plan_of(keyed)
     assert " Exchange " not in plan_of(stored.described(ATTENDANCE))
 
