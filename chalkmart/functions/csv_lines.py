@@ -25,12 +25,8 @@ def is_header(line: str, columns: Sequence[str]) -> str:
 
 
 def split_record(line: str) -> str:
-    """The fields of a well-formed record, without their enclosing quotes."""
+    """The texts in a well-formed record. Quoting is undone, and an empty field is null."""
     field = f',"?((?<="){_QUOTED_TEXT}|[^,]*+)'
     quoted = f"regexp_extract_all(concat(',', {line}), r'{field}', 1)"
-    return f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))"""
-
-
-def field_text(field: str) -> str:
-    """The text of a field from `split_record`: doubled quotes become one, and empty is null."""
-    return f"""IF({field} = '', NULL, replace({field}, '""', '"'))"""
+    fields = f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))"""
+    return f"""transform({fields}, field -> IF(field = '', NULL, replace(field, '""', '"')))"""

@@ -9,7 +9,7 @@ from chalkmart.functions.dates import year_label
 from chalkmart.functions.expressions import all_present, array_of, computed_once
 from chalkmart.model.cells import SCHOOL_YEAR
 from chalkmart.operators.checks import RowRule, Rule, UniqueRule
-from chalkmart.operators.reshape import constant_table, first_per_key, stack
+from chalkmart.operators.reshape import constant_table, distinct_texts, first_per_key, stack
 from chalkmart.sources.inputs import Staging
 from chalkmart.sources.layouts import ALL_JOBS, ALL_STUDENTS, GRADE_CODES, GRADES
 
@@ -81,7 +81,8 @@ def _years(staging: Staging) -> DataFrame:
 
 def _orgs(staging: Staging) -> DataFrame:
     """Each code with the attributes of its alphabetically first row, not of its newest."""
-    return first_per_key(org_rows(staging, *ORG_ATTRIBUTES), ("org_code",), ORG_ATTRIBUTES)
+    versions = distinct_texts(org_rows(staging, *ORG_ATTRIBUTES))
+    return first_per_key(versions, ("org_code",), ORG_ATTRIBUTES)
 
 
 def _grades(staging: Staging) -> DataFrame:

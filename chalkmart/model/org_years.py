@@ -47,4 +47,5 @@ def with_latest_year(rows: DataFrame, among: DataFrame | None = None) -> DataFra
 
 def years_in(rows: DataFrame) -> list[int]:
     """The school years that occur: the partitions that the rows belong to."""
-    return sorted(row.school_year for row in rows.selectExpr("school_year").distinct().collect())
+    years = rows.selectExpr("school_year").distinct().collect()
+    return sorted(year for (year,) in years if year is not None)

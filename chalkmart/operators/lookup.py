@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chalkmart.functions.expressions import is_in
 
 BROADCAST_LIMIT_SETTING = "spark.chalkmart.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 _SAMPLED_SHARE = 0.01
 _HOT_SAMPLED_ROWS = 10

@@ -49,20 +49,18 @@ def summarize_groups(
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row in ascending `order`, nulls first. The other columns break ties."""
-    return _one_per_key(rows, keys, order, "min")
+    """Each key's first row in `order`, which must tell apart any rows that differ.
 
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row in ascending `order`, nulls first. The other columns break ties."""
-    return _one_per_key(rows, keys, order, "max")
+    Spark keeps one row per key and task before it shuffles, so a hot key does no harm.
+    """
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    placed = rows.selectExpr("*", f"row_number() OVER ({window}) AS _place")
+    return placed.where("_place = 1").drop("_place")
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], end: str) -> DataFrame:
-    """An aggregate rather than a window: a task sends one row per key, however hot the key is."""
-    others = [column for column in rows.columns if column not in (*keys, *order)]
-    winner = f"{end}(struct({', '.join([*order, *others])}))"
-    return rows.groupBy(*keys).agg(*named(winner=winner)).selectExpr(*keys, "winner.*")
+def distinct_texts(rows: DataFrame) -> DataFrame:
+    """`distinct` for rows of several long texts, which Spark hashes faster as one struct."""
+    return rows.selectExpr("struct(*) AS texts").distinct().selectExpr("texts.*")
 
 
 def _array_of_structs(groups: Iterable[Mapping[str, str]]) -> str:

@@ -9,7 +9,7 @@ from chalkmart.model.dimensions import org_rows
 from chalkmart.model.facts import ORG_YEAR
 from chalkmart.operators.components import connected_components, star_edges
 from chalkmart.operators.lookup import Lookup
-from chalkmart.operators.reshape import first_per_key, unpivot_groups
+from chalkmart.operators.reshape import distinct_texts, first_per_key, unpivot_groups
 from chalkmart.sources.folders import pin
 from chalkmart.sources.inputs import Staging
 
@@ -19,7 +19,7 @@ _VERSION = ("org_name", "org_type", "dist_code")
 def attribute_history(staging: Staging) -> DataFrame:
     """One row per org and stretch of reported years with the same name, type and district."""
     rows = org_rows(staging, f"{SCHOOL_YEAR} AS school_year", *_VERSION)
-    years = first_per_key(rows.where("school_year IS NOT NULL"), ORG_YEAR, _VERSION)
+    years = first_per_key(distinct_texts(rows.where("school_year IS NOT NULL")), ORG_YEAR, _VERSION)
     version = f"struct({', '.join(_VERSION)})"
     in_order = "OVER (PARTITION BY org_code ORDER BY school_year)"
     starts = years.selectExpr(
@@ -44,7 +44,7 @@ def identity_groups(staging: Staging) -> DataFrame:
     same name in the same district. A group is all that any chain of links connects.
     """
     rows = org_rows(staging, "dist_code", "org_name").where(f"NOT {is_blank('org_code')}")
-    names = pin(rows.distinct())
+    names = pin(distinct_texts(rows))
     name = fold_case("nullif(trim(org_name), '')")
     links = [
         {"link": "concat('code ', trim(LEADING '0' FROM trim(org_code)))"},

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame
 
-from chalkmart.functions.expressions import array_of, computed_once, is_in, literal
+from chalkmart.functions.expressions import array_of, computed_once, is_in, literal, named
 from chalkmart.model.cells import ANY_NUMBER
 from chalkmart.operators.checks import pass_fail
 from chalkmart.operators.lookup import Lookup
@@ -19,43 +19,28 @@ from chalkmart.sources.layouts import ORG_COLUMN, STAGING_COLUMNS
 # What a rule looks at: "subject.column" or "subject.column.filter_column".
 _TARGET = "concat_ws('.', subject, column_name, filter_column)"
 _FAILS = "value < min_value OR (min_exclusive AND value = min_value) OR value > max_value"
-_VIOLATION = "rule_id bigint, sy string, org_code string, raw_value string, bad_value decimal(18,2)"
+_CELL = "sy string, org_code string, target int, filter_text string, raw_value string"
 
 
 def rule_results(staging: Staging, rules: DataFrame) -> DataFrame:
     """Failures and verdict per rule. One that names no existing column is 'INVALID'."""
-    failures = rule_violations(staging, rules).groupBy("rule_id").count()
     is_valid = _is_valid(staging)
+    cells, by_target = _cells_and_rules(staging, rules.where(is_valid))
+    # Cells repeat a great deal, so they are counted first and each text is read only once.
+    texts = cells.groupBy("target", "filter_text", "raw_value").count()
+    failures = _breaches(texts, by_target).groupBy("rule_id").agg(*named(failed="sum(count)"))
     return rules.join(failures, "rule_id", "left").selectExpr(
         "rule_id",
         "check_name",
-        f"IF({is_valid}, coalesce(count, 0), NULL) AS fail_count",
-        f"IF({is_valid}, {pass_fail('coalesce(count, 0)')}, 'INVALID') AS pass_fail",
+        f"IF({is_valid}, coalesce(failed, 0), NULL) AS fail_count",
+        f"IF({is_valid}, {pass_fail('coalesce(failed, 0)')}, 'INVALID') AS pass_fail",
     )
 
 
 def rule_violations(staging: Staging, rules: DataFrame) -> DataFrame:
     """One row per valid rule and staged row that breaks it."""
-    in_force = rules.where(f"{_is_valid(staging)} AND coalesce(min_value, max_value) IS NOT NULL")
-    # Valid targets are pairs of a table's columns, so the layouts bound their number.
-    targets = sorted(row[0] for row in in_force.selectExpr(_TARGET).distinct().collect())
-    if not targets:
-        return rules.sparkSession.createDataFrame([], _VIOLATION)
-    by_target = in_force.selectExpr(
-        f"array_position({array_of(targets)}, {_TARGET}) AS target",
-        "IF(filter_column IS NULL, '', filter_text) AS filter_text",
-        "rule_id",
-        "min_value",
-        "max_value",
-        "min_exclusive",
-    )
-    return (
-        Lookup(by_target, ("target", "filter_text"))
-        .join(_target_cells(staging, targets))
-        .selectExpr("*", f"{computed_once(ANY_NUMBER.read('raw_value'))} AS value")
-        .where(_FAILS)
-        .selectExpr("rule_id", "sy", "org_code", "raw_value", "value AS bad_value")
-    )
+    breaches = _breaches(*_cells_and_rules(staging, rules.where(_is_valid(staging))))
+    return breaches.selectExpr("rule_id", "sy", "org_code", "raw_value", "value AS bad_value")
 
 
 def _is_valid(staging: Staging) -> str:
@@ -67,8 +52,25 @@ def _is_valid(staging: Staging) -> str:
     return "(" + " OR ".join(map(names_columns_of, staging)) + ")"
 
 
-def _target_cells(staging: Staging, targets: list[str]) -> DataFrame:
-    """Each row's cell for each target, counted from 1, with its text in the filter column."""
+def _cells_and_rules(staging: Staging, rules: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The cells that valid rules look at, and the lookup from a cell to the rules that cover it."""
+    bounded = rules.where("min_value IS NOT NULL OR max_value IS NOT NULL")
+    # Valid targets are pairs of a table's columns, so the layouts bound their number.
+    targets = sorted(row[0] for row in bounded.selectExpr(_TARGET).distinct().collect())
+    by_target = bounded.selectExpr(
+        f"array_position({array_of(targets)}, {_TARGET}) AS target",
+        "IF(filter_column IS NULL, '', filter_text) AS filter_text",
+        "rule_id",
+        "min_value",
+        "max_value",
+        "min_exclusive",
+    )
+    cells = _target_cells(staging, targets) or [rules.sparkSession.createDataFrame([], _CELL)]
+    return stack(cells), Lookup(by_target, ("target", "filter_text"))
+
+
+def _target_cells(staging: Staging, targets: list[str]) -> list[DataFrame]:
+    """Per table, each row's cell for each target, counted from 1, with its text to filter on."""
     cells = defaultdict(list)
     for number, target in enumerate(targets, start=1):
         subject, column, *filter_column = target.split(".")
@@ -76,7 +78,12 @@ def _target_cells(staging: Staging, targets: list[str]) -> DataFrame:
         cells[subject].append(
             {"target": literal(number), "filter_text": filter_text, "raw_value": column}
         )
-    return stack(
+    return [
         unpivot_groups(staging[subject], ("sy", f"{ORG_COLUMN[subject]} AS org_code"), groups)
         for subject, groups in cells.items()
-    )
+    ]
+
+
+def _breaches(cells: DataFrame, by_target: Lookup) -> DataFrame:
+    value = computed_once(ANY_NUMBER.read("raw_value"))
+    return by_target.join(cells).selectExpr("*", f"{value} AS value").where(_FAILS)

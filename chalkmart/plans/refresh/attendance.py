@@ -13,15 +13,14 @@ from chalkmart.model.cells import SCHOOL_YEAR
 from chalkmart.model.facts import ATTENDANCE, ORG_YEAR
 from chalkmart.model.org_years import years_in
 from chalkmart.operators.lookup import Lookup
-from chalkmart.operators.reshape import last_per_key
+from chalkmart.operators.reshape import first_per_key
 from chalkmart.plans.loading.star_load import Keys, replace_fact_years, with_keys
 from chalkmart.sources.folders import pin
 from chalkmart.sources.warehouse import Draft
 
 FIGURE = (*ORG_YEAR, "student_group", "attend_period")
 UNUSABLE_UPDATES = "quarantine.attendance_updates"
-
-_RECENCY = ("revised_at", "update_id")
+LATEST_FIRST = ("revised_at DESC NULLS LAST", "update_id DESC")
 
 
 def revisions(updates: DataFrame, where: str = "true", carry: Sequence[str] = ()) -> DataFrame:
@@ -34,14 +33,14 @@ def upsert_revisions(draft: Draft, table: str, incoming: DataFrame) -> list[int]
     """Keep the current revision of each figure in `table`, and return the years rewritten."""
     years = years_in(incoming)
     if table not in draft:
-        draft.replace(table, last_per_key(incoming, FIGURE, _RECENCY), by_year=True)
+        draft.replace(table, first_per_key(incoming, FIGURE, LATEST_FIRST), by_year=True)
     elif years:
         # Only the figures that a batch mentions are ranked again; the rest are just copied.
-        incoming = pin(last_per_key(incoming, FIGURE, _RECENCY))
+        incoming = pin(first_per_key(incoming, FIGURE, LATEST_FIRST))
         mentioned, stored = _figures_in(incoming), draft.read_years(table, years)
         rivals = incoming.unionByName(mentioned.join(stored, "left_semi"))
         others = mentioned.join(stored, "left_anti")
-        current = last_per_key(rivals, FIGURE, _RECENCY).unionByName(others)
+        current = first_per_key(rivals, FIGURE, LATEST_FIRST).unionByName(others)
         draft.replace_years(table, current, years)
     return years
 

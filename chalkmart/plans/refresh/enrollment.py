@@ -12,7 +12,7 @@ from chalkmart.plans.loading.star_load import Keys, keyed_rows, replace_fact_yea
 from chalkmart.sources.folders import pin
 from chalkmart.sources.warehouse import Draft
 
-_RELEASE = ("school_year", "released_at")
+RELEASE = ("school_year", "released_at")
 
 
 def apply_releases(draft: Draft, releases: DataFrame, keys: Keys) -> list[int]:
@@ -20,9 +20,9 @@ def apply_releases(draft: Draft, releases: DataFrame, keys: Keys) -> list[int]:
 
     The ledger knows what was applied, so an old or repeated release rewrites nothing.
     """
-    due = _latest_releases(with_year(releases))
+    due = latest_releases(with_year(releases))
     if ENROLLMENT.ledger in draft:
-        applied = _latest_releases(draft.read(ENROLLMENT.ledger))
+        applied = latest_releases(draft.read(ENROLLMENT.ledger))
         due = (
             due.join(applied.withColumnRenamed("released_at", "applied_at"), "school_year", "left")
             .where("applied_at IS NULL OR released_at > applied_at")
@@ -31,7 +31,7 @@ def apply_releases(draft: Draft, releases: DataFrame, keys: Keys) -> list[int]:
     due = pin(due)
     years = years_in(due)
     if years:
-        released = Lookup(due, _RELEASE).join(with_year(releases), "left_semi")
+        released = Lookup(due, RELEASE).join(with_year(releases), "left_semi")
         replace_fact_years(draft, ENROLLMENT, keyed_rows(released, ENROLLMENT, keys), years)
         draft.append(ENROLLMENT.ledger, due)
     return years
@@ -39,9 +39,9 @@ def apply_releases(draft: Draft, releases: DataFrame, keys: Keys) -> list[int]:
 
 def release_diff(staged: DataFrame, releases: DataFrame) -> DataFrame:
     """The figures that the latest releases would add, remove or change."""
-    latest = pin(_latest_releases(with_year(releases)))
+    latest = pin(latest_releases(with_year(releases)))
     old = Lookup(latest, ("school_year",)).join(org_year_rows(staged), "left_semi")
-    new = Lookup(latest, _RELEASE).join(org_year_rows(releases), "left_semi")
+    new = Lookup(latest, RELEASE).join(org_year_rows(releases), "left_semi")
     sums = compare_by_grade(
         stack([old, new]),
         ORG_YEAR,
@@ -56,6 +56,7 @@ def release_diff(staged: DataFrame, releases: DataFrame) -> DataFrame:
     return changed.selectExpr("*", f"{change_type} AS change_type")
 
 
-def _latest_releases(releases: DataFrame) -> DataFrame:
+def latest_releases(releases: DataFrame) -> DataFrame:
+    """The latest `released_at` of each `school_year`."""
     dated = releases.where("school_year IS NOT NULL")
     return dated.groupBy("school_year").agg(*named(released_at="max(released_at)"))

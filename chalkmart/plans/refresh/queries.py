@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkmart.model.dimensions import SCHOOL
 from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, Fact
 from chalkmart.model.org_years import HEADLINE_COLUMNS
+from chalkmart.model.star import LiveStar
 from chalkmart.plans.loading.star_load import load_dimension, load_star
 from chalkmart.plans.refresh.changes import apply_changes
 from chalkmart.plans.refresh.dimensions import upsert_dimension, with_change_type
 from chalkmart.plans.refresh.enrollment import release_diff
-from chalkmart.plans.refresh.summary import SUMMARY, write_summary
+from chalkmart.plans.refresh.summary import SUMMARY, amend_summary, write_summary
 from chalkmart.sources.inputs import StagingFolder, read_input
 from chalkmart.sources.warehouse import Warehouse
 
@@ -43,15 +44,12 @@ def dim_school_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def operations_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary after both feeds, computed again only for the years that they touch."""
     warehouse = Warehouse.scratch(spark)
-    staging = StagingFolder(spark, data_dir, ("enrollment", "attendance"))
+    staging = StagingFolder(spark, data_dir)
     with warehouse.update() as draft:
-        write_summary(draft, load_star(draft, staging, (ENROLLMENT, ATTENDANCE)))
+        write_summary(draft, LiveStar(spark, staging))
+    releases = read_input(spark, data_dir, "enrollment_releases")
     with warehouse.update() as draft:
-        apply_changes(
-            draft,
-            releases=read_input(spark, data_dir, "enrollment_releases"),
-            updates=read_input(spark, data_dir, "attendance_updates"),
-        )
+        amend_summary(draft, staging, releases, read_input(spark, data_dir, "attendance_updates"))
     return draft.read(SUMMARY).selectExpr(*HEADLINE_COLUMNS)
 
 

@@ -1,10 +1,17 @@
-"""The operations figures as a stored table, kept in step with the facts year by year."""
+"""The operations figures as a stored table, brought up to date year by year."""
 
 from collections.abc import Collection
 
+from pyspark.sql import DataFrame
+
 from chalkmart.functions.expressions import is_in
-from chalkmart.model.org_years import operations_figures
-from chalkmart.model.star import Star
+from chalkmart.model.facts import with_year
+from chalkmart.model.org_years import operations_figures, years_in
+from chalkmart.model.star import LiveStar, Star
+from chalkmart.operators.reshape import stack
+from chalkmart.plans.refresh.amended import amended_attendance, amended_enrollment
+from chalkmart.sources.inputs import Staging
+from chalkmart.sources.layouts import ALL_STUDENTS
 from chalkmart.sources.warehouse import Draft
 
 SUMMARY = "report.operations_figures"
@@ -18,3 +25,14 @@ def write_summary(draft: Draft, star: Star) -> None:
 def refresh_summary(draft: Draft, star: Star, years: Collection[int]) -> None:
     """Compute the given years again, and leave the others' files alone."""
     draft.replace_years(SUMMARY, operations_figures(star, is_in("school_year", years)), years)
+
+
+def amend_summary(draft: Draft, staging: Staging, releases: DataFrame, updates: DataFrame) -> None:
+    """Refresh a summary that has no stored facts under it, from all deliveries since staging."""
+    updates = updates.where(f"stu_grp = '{ALL_STUDENTS}'")
+    amended = {
+        "enrollment": amended_enrollment(staging["enrollment"], releases),
+        "attendance": amended_attendance(staging["attendance"], updates),
+    }
+    touched = years_in(with_year(stack(rows.selectExpr("sy") for rows in (releases, updates))))
+    refresh_summary(draft, LiveStar(draft.spark, amended), touched)

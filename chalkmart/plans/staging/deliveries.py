@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chalkmart.functions.csv_lines import field_text, is_header, is_record, split_record
+from chalkmart.functions.csv_lines import is_header, is_record, split_record
 from chalkmart.functions.expressions import array_of, is_in, named
 from chalkmart.operators.checks import RowRule, enforce
 from chalkmart.operators.lookup import Lookup
@@ -142,10 +142,7 @@ def _route_lines(reviewed: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _records(lines: DataFrame, subject: str) -> DataFrame:
     """Well-formed lines as rows of the subject's all-text schema."""
-    columns = (
-        f"{field_text(f'fields[{index}]')} AS {column}"
-        for index, column in enumerate(STAGING_COLUMNS[subject])
-    )
+    columns = (f"fields[{at}] AS {name}" for at, name in enumerate(STAGING_COLUMNS[subject]))
     split = lines.selectExpr("file_id", "line_no", f"{split_record('line_text')} AS fields")
     return split.selectExpr("file_id", "line_no", *columns)
 

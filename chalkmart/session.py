@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task then keeps one file open per school year, and need not sort its rows to write them.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # A load runs a few hundred small stages, far more than the default of 100 compiled ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every column costs several calls to the JVM each.

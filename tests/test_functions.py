@@ -9,7 +9,7 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
-from chalkmart.functions.csv_lines import field_text, is_header, is_record, split_record
+from chalkmart.functions.csv_lines import is_header, is_record, split_record
 from chalkmart.functions.dates import utc_day, year_before, year_label
 from chalkmart.functions.expressions import computed_once, is_in, literal
 from chalkmart.functions.numbers import mean, rounded_mean, to_number
@@ -73,7 +73,7 @@ def python_record(line: str) -> list[str | None] | None:
 @pytest.mark.parametrize("width", [1, 2, 3])
 def test_records_agree_with_the_csv_module_for_every_short_line(spark, width):
     lines = all_texts('a,"', 8) + all_texts(' ,"\\\r\ufeff\uffff', 4)
-    fields = f"transform({split_record('text')}, field -> {field_text('field')})"
+    fields = split_record("text")
     records = evaluate(spark, f"IF({is_record('text', width)}, {fields}, NULL)", list(set(lines)))
     expected = {line: python_record(line) for line in lines}
     assert records == {
@@ -85,7 +85,7 @@ def test_records_agree_with_the_csv_module_for_every_short_line(spark, width):
 def test_a_very_long_quoted_field_is_kept_whole(spark):
     field = 'say "hi", ' * 100_000
     line = '"' + field.replace('"', '""') + '",x'
-    first = f"IF({is_record('text', 2)}, {field_text(split_record('text') + '[0]')}, NULL)"
+    first = f"IF({is_record('text', 2)}, {split_record('text')}[0], NULL)"
     assert evaluate(spark, first, [line]) == {line: field}
 
 

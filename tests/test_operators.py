@@ -20,7 +20,7 @@ from chalkmart.operators.components import connected_components, star_edges
 from chalkmart.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from chalkmart.operators.numbering import number_rows
 from chalkmart.operators.order_statistics import histogram, with_quantiles, with_rank
-from chalkmart.operators.reshape import first_per_key, last_per_key
+from chalkmart.operators.reshape import distinct_texts, first_per_key
 from chalkmart.operators.together import run_together
 from tests.support import rows_of, settings
 
@@ -73,10 +73,11 @@ def test_numbering_no_rows(spark):
     assert rows_of(number_rows(spark.range(0), ("id",), "key")) == []
 
 
-def test_first_and_last_rows_keep_their_columns_together(spark):
-    rows = frame(spark, key=[1, 1, 1, 2], a=["b", None, "b", "z"], b=[1, 9, 2, None])
-    assert rows_of(first_per_key(rows, ("key",), ("a", "b"))) == [(1, None, 9), (2, "z", None)]
-    assert rows_of(last_per_key(rows, ("key",), ("a",))) == [(1, "b", 2), (2, "z", None)]
+def test_the_first_row_keeps_its_columns_together(spark):
+    rows = frame(spark, key=[1, 1, 1, 1, None], a=["b", None, "b", "b", "z"], b=[1, 9, 2, 2, None])
+    assert rows_of(distinct_texts(rows)) == rows_of(rows.distinct())
+    assert rows_of(first_per_key(rows, ("key",), ("a", "b"))) == [(None, "z", None), (1, None, 9)]
+    assert rows_of(first_per_key(rows, ("key",), ("a DESC", "b DESC")))[1] == (1, "b", 2)
 
 
 @pytest.fixture

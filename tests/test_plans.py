@@ -93,8 +93,9 @@ def test_sixty_rules_scan_each_table_once(spark, awkward_dir, plan_of):
 
 def test_orgs_are_thinned_out_before_their_shuffle(spark, awkward_dir, plan_of):
     plan = plan_of(LiveStar.over(spark, awkward_dir).dimension(SCHOOL))
-    _, before_shuffle = plan.split(" Exchange ")
-    assert "partial_min" in before_shuffle
+    _, before_second_shuffle, before_first_shuffle = plan.split(" Exchange ")
+    assert "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
+    assert re.search("WindowGroupLimit.*Partial", before_second_shuffle)
 
 
 def test_top_schools_are_cut_down_before_their_shuffle(stored, plan_of):

@@ -2,6 +2,8 @@
 
 from datetime import UTC, datetime
 
+from typing import NamedTuple
+
 import pytest
 
 from chalkmart.model.dimensions import DATE, SCHOOL, STUDENT_GROUP
@@ -9,19 +11,26 @@ from chalkmart.model.facts import ATTENDANCE, ENROLLMENT
 from chalkmart.model.org_years import HEADLINE_COLUMNS
 from chalkmart.plans.loading.star_load import load_star
 from chalkmart.plans.refresh import changes, queries
+from chalkmart.plans.refresh.amended import amended_attendance, amended_enrollment
 from chalkmart.plans.refresh.attendance import UNUSABLE_UPDATES
 from chalkmart.plans.refresh.changes import apply_changes
 from chalkmart.plans.refresh.summary import SUMMARY, write_summary
 from chalkmart.sources.inputs import StagingFolder, read_input
-from chalkmart.sources.warehouse import Warehouse
+from chalkmart.sources.warehouse import Snapshot, Warehouse
 from tests.support import assert_matches_plain_sql, input_frame, rows_of
 
 SURROGATE_KEYS = ("school_key", "date_key", "grade_key", "student_group_key")
 
 
+class History(NamedTuple):
+    warehouse: Warehouse
+    loaded: Snapshot
+    refreshed: Snapshot
+
+
 @pytest.fixture(scope="module")
 def history(spark, awkward_dir):
-    """A warehouse that got the newer changes first and then all, with its first snapshot."""
+    """A warehouse that got the newer changes first, and then the older ones and some again."""
     warehouse = Warehouse.scratch(spark)
     staging = StagingFolder(spark, awkward_dir, ("enrollment", "attendance"))
     with warehouse.update() as draft:
@@ -39,29 +48,43 @@ def history(spark, awkward_dir):
         apply_changes(
             draft, releases.where(f"NOT released_at {newer}"), updates.where(older_or_repeated)
         )
-    return warehouse, loaded, warehouse.current()
+    return History(warehouse, loaded, warehouse.current())
 
 
 def test_older_releases_after_newer_ones_change_nothing(history, awkward_dir):
-    fact = history[2].read(ENROLLMENT.table).drop(*SURROGATE_KEYS)
+    fact = history.refreshed.read(ENROLLMENT.table).drop(*SURROGATE_KEYS)
     assert_matches_plain_sql(fact, queries.fact_enrollment_year_refresh, awkward_dir)
 
 
 def test_late_and_repeated_updates_give_the_same_fact(history, awkward_dir):
-    fact = history[2].read(ATTENDANCE.table).drop(*SURROGATE_KEYS)
+    fact = history.refreshed.read(ATTENDANCE.table).drop(*SURROGATE_KEYS)
     assert_matches_plain_sql(fact, queries.fact_attendance_merge, awkward_dir)
 
 
 def test_the_stored_summary_equals_a_full_rebuild(history, awkward_dir):
-    summary = history[2].read(SUMMARY).select(*HEADLINE_COLUMNS)
+    summary = history.refreshed.read(SUMMARY).select(*HEADLINE_COLUMNS)
     assert_matches_plain_sql(summary, queries.operations_summary_refresh, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("fact", "amend", "deliveries"),
+    [
+        (ENROLLMENT, amended_enrollment, "enrollment_releases"),
+        (ATTENDANCE, amended_attendance, "attendance_updates"),
+    ],
+)
+def test_amended_staging_loads_as_the_refreshed_fact(history, awkward_dir, fact, amend, deliveries):
+    spark = history.warehouse.spark
+    staged = StagingFolder(spark, awkward_dir)[fact.subject]
+    rows = fact.rows(amend(staged, read_input(spark, awkward_dir, deliveries)))
+    assert rows_of(rows) == rows_of(history.refreshed.read(fact.table), *rows.columns)
+
+
 @pytest.mark.parametrize("dimension", [SCHOOL, DATE, STUDENT_GROUP], ids=lambda each: each.name)
 def test_old_members_keep_their_keys_and_new_ones_follow(history, dimension):
     before, after = (
         rows_of(snapshot.read(dimension.table), dimension.key, *dimension.natural_key)
-        for snapshot in history[1:]
+        for snapshot in (history.loaded, history.refreshed)
     )
     assert len(after) > len(before)
     assert after[: len(before)] == before
@@ -72,11 +95,11 @@ def test_unusable_updates_are_set_aside_once(spark, history, awkward_dir):
     unusable = read_input(spark, awkward_dir, "attendance_updates").where(
         "org_code IS NULL OR stu_grp IS NULL OR try_cast(sy AS int) IS NULL"
     )
-    assert rows_of(history[2].read(UNUSABLE_UPDATES)) == rows_of(unusable.distinct())
+    assert rows_of(history.refreshed.read(UNUSABLE_UPDATES)) == rows_of(unusable.distinct())
 
 
 def test_only_the_touched_years_are_rewritten_and_a_stop_undoes_all(spark, history, monkeypatch):
-    warehouse, _, before = history
+    warehouse, before = history.warehouse, history.refreshed
     later = datetime(2027, 1, 1, tzinfo=UTC)
     without_figures = input_frame(
         spark, "enrollment_releases", [{"released_at": later, "sy": "2024", "org_code": "01000001"}]
