@@ -18,7 +18,7 @@ from chalkmart.plans.views.catalog import define_tables, define_views, publish_d
 from chalkmart.session import build_session
 from chalkmart.sources.csv_folder import read_csv_folder
 from chalkmart.sources.inputs import Staging, StagingFolder, read_input
-from chalkmart.sources.warehouse import Snapshot, Warehouse
+from chalkmart.sources.warehouse import MissingTable, Snapshot, Warehouse
 from chalkmart.streaming.feeds import FEED_TABLES, catch_up_on_files, catch_up_on_updates
 
 Options = argparse.Namespace
@@ -29,7 +29,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("chalkmart").setLevel(logging.INFO)
-    result = options.run(SparkSession.getActiveSession() or build_session(), options)
+    try:
+        result = options.run(SparkSession.getActiveSession() or build_session(), options)
+    except MissingTable as error:
+        raise SystemExit(f"{error}: run 'rebuild' first") from error
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 Constant = str | int | float | None
 
+EVERY_ROW = "true"
+
 
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for `agg` and `select`."""

@@ -4,12 +4,13 @@ A fact holds its natural keys beside the surrogate ones. They cost little in Par
 reports group, and refreshes match, without a join.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chalkmart.functions.expressions import all_present, computed_once
+from chalkmart.functions.expressions import EVERY_ROW, all_present, computed_once
 from chalkmart.model.cells import AMOUNT, COUNT, DAYS, FTE, PERCENT, SCHOOL_YEAR
 from chalkmart.model.dimensions import DATE, GRADE, JOBCLASS, SCHOOL, STUDENT_GROUP, Dimension
 from chalkmart.operators.checks import ForeignKeyRule, Rule
@@ -19,7 +20,7 @@ from chalkmart.sources.layouts import GRADES, TOTAL_SPEND
 ORG_YEAR = ("org_code", "school_year")
 IS_TOTAL_SPEND = f"(ind_subcat = '{TOTAL_SPEND}')"
 
-ATTENDANCE_MEASURES = {
+_ATTENDANCE_CELLS = {
     "attend_rate": PERCENT.read("attend_rate"),
     "avg_days_absent": DAYS.read("cnt_avg_abs"),
     "pct_chronic_abs_10": PERCENT.read("pct_chron_abs_10"),
@@ -31,15 +32,13 @@ ATTENDANCE_MEASURES = {
 class Fact:
     """A table of measures, stored by school year.
 
-    `clean` types the staged rows and carries the given columns along. `lineage` holds the types of
-    the columns that tell which later delivery a row came from; they are null for staged rows.
+    `clean` turns staged rows into natural keys and `measures`, and carries given columns along.
     """
 
     subject: str
     dimensions: tuple[Dimension, ...]
     measures: tuple[str, ...]
     clean: Callable[[DataFrame, Sequence[str]], DataFrame]
-    lineage: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def table(self) -> str:
@@ -63,12 +62,15 @@ class Fact:
             for each in self.dimensions
         ]
 
-    def rows(self, staged: DataFrame, where: str = "true", carry: Sequence[str] = ()) -> DataFrame:
+    def rows(
+        self, staged: DataFrame, where: str = EVERY_ROW, carry: Sequence[str] = ()
+    ) -> DataFrame:
         """The cleaned rows that meet `where` and have all their natural keys."""
         rows = self.clean(staged, carry)
-        for tested in (measure for measure in self.measures if measure in where):
-            once = f"{computed_once(tested)} AS {tested}"
-            rows = rows.selectExpr(*(once if name == tested else name for name in rows.columns))
+        for measure in self.measures:
+            # A measure that is filtered on would otherwise be parsed again for every comparison.
+            if measure in where:
+                rows = rows.withColumn(measure, F.expr(computed_once(measure)))
         return rows.where(f"({where}) AND {self.has_keys}")
 
     def rows_with_org(
@@ -108,7 +110,7 @@ def _clean_attendance(staged: DataFrame, carry: Sequence[str]) -> DataFrame:
         f"{SCHOOL_YEAR} AS school_year",
         "stu_grp AS student_group",
         "attend_period",
-        *(f"{cell} AS {name}" for name, cell in ATTENDANCE_MEASURES.items()),
+        *(f"{cell} AS {name}" for name, cell in _ATTENDANCE_CELLS.items()),
         *carry,
     )
 
@@ -137,32 +139,12 @@ def _clean_expenditures(staged: DataFrame, carry: Sequence[str]) -> DataFrame:
     )
 
 
-ENROLLMENT = Fact(
-    subject="enrollment",
-    dimensions=(SCHOOL, DATE, GRADE),
-    measures=("enrolled",),
-    clean=_clean_enrollment,
-    lineage={"released_at": "timestamp"},
-)
+ENROLLMENT = Fact("enrollment", (SCHOOL, DATE, GRADE), ("enrolled",), _clean_enrollment)
 ATTENDANCE = Fact(
-    subject="attendance",
-    dimensions=(SCHOOL, DATE, STUDENT_GROUP),
-    measures=tuple(ATTENDANCE_MEASURES),
-    clean=_clean_attendance,
-    lineage={"update_id": "bigint"},
-)
-STAFFING = Fact(
-    subject="staffing",
-    dimensions=(SCHOOL, DATE, JOBCLASS),
-    measures=("fte_total",),
-    clean=_clean_staffing,
-)
-EXPENDITURES = Fact(
-    subject="expenditures",
-    dimensions=(SCHOOL, DATE),
-    measures=("ind_value",),
-    clean=_clean_expenditures,
+    "attendance", (SCHOOL, DATE, STUDENT_GROUP), tuple(_ATTENDANCE_CELLS), _clean_attendance
 )
+STAFFING = Fact("staffing", (SCHOOL, DATE, JOBCLASS), ("fte_total",), _clean_staffing)
+EXPENDITURES = Fact("expenditures", (SCHOOL, DATE), ("ind_value",), _clean_expenditures)
 
 FACTS = (ENROLLMENT, ATTENDANCE, STAFFING, EXPENDITURES)
 

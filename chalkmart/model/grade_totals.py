@@ -8,12 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chalkmart.functions.expressions import array_of, named
+from chalkmart.functions.expressions import EVERY_ROW, array_of, named
 from chalkmart.model.cells import COUNT
 from chalkmart.sources.layouts import GRADE_CODES, GRADE_COLUMNS
 
 
-def grade_sums(where: str = "true") -> str:
+def grade_sums(where: str = EVERY_ROW) -> str:
     """An aggregate over staged rows: the array of sums in grade order, null without a cell."""
     sums = (f"sum(IF({where}, {COUNT.read(column)}, NULL))" for column in GRADE_COLUMNS)
     return f"array({', '.join(sums)})"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from chalkmart.functions.expressions import named
+from chalkmart.functions.expressions import EVERY_ROW, named
 from chalkmart.functions.numbers import mean
 from chalkmart.model.dimensions import IS_ALL_STUDENTS, IS_SCHOOL, SCHOOL
 from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, ORG_YEAR
@@ -17,7 +17,7 @@ def enrollment_totals(enrollment: DataFrame) -> DataFrame:
     return enrollment.groupBy(*ORG_YEAR).agg(*named(total_enrolled="sum(enrolled)"))
 
 
-def operations_figures(star: Star, where: str = "true") -> DataFrame:
+def operations_figures(star: Star, where: str = EVERY_ROW) -> DataFrame:
     """Total enrollment beside All Students attendance averaged over the periods.
 
     There is a row for every org and year with enrollment. Both sides are grouped on the keys of

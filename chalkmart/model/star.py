@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkmart.functions.expressions import EVERY_ROW
 from chalkmart.model.dimensions import SCHOOL, Dimension, org_rows
 from chalkmart.model.facts import EXPENDITURES, FACTS, Fact
 from chalkmart.operators.lookup import Lookup
@@ -34,11 +35,11 @@ class Star(ABC):
         """The columns by which facts refer to a dimension."""
 
     @abstractmethod
-    def fact(self, fact: Fact, where: str = "true") -> DataFrame:
+    def fact(self, fact: Fact, where: str = EVERY_ROW) -> DataFrame:
         """A fact's natural keys and measures."""
 
     @abstractmethod
-    def described(self, fact: Fact, where: str = "true") -> DataFrame:
+    def described(self, fact: Fact, where: str = EVERY_ROW) -> DataFrame:
         """A fact with the attributes of all its dimensions. `where` sees the fact's columns."""
 
 
@@ -48,7 +49,7 @@ class StoredStar(Star):
     def __init__(self, staging: Staging, snapshot: Snapshot):
         super().__init__(snapshot.spark, staging)
         self.snapshot = snapshot
-        self._lookups: dict[Dimension, Lookup] = {}
+        self._lookups: dict[DataFrame, Lookup] = {}
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self.snapshot.read(dimension.table)
@@ -56,18 +57,22 @@ class StoredStar(Star):
     def join_key(self, dimension: Dimension) -> tuple[str, ...]:
         return (dimension.key,)
 
-    def fact(self, fact: Fact, where: str = "true") -> DataFrame:
+    def fact(self, fact: Fact, where: str = EVERY_ROW) -> DataFrame:
         return self.snapshot.read(fact.table).where(where)
 
-    def described(self, fact: Fact, where: str = "true") -> DataFrame:
+    def described(self, fact: Fact, where: str = EVERY_ROW) -> DataFrame:
         rows = self.fact(fact, where)
         for dimension in fact.dimensions:
-            if dimension not in self._lookups:
-                attributes = self.dimension(dimension).drop(*dimension.natural_key)
-                self._lookups[dimension] = Lookup(attributes, self.join_key(dimension))
-            rows = self._lookups[dimension].join(rows)
+            rows = self._attributes_by_key(dimension).join(rows)
         return rows
 
+    def _attributes_by_key(self, dimension: Dimension) -> Lookup:
+        """Measured once for each state of the table, which in a draft can still change."""
+        table = self.dimension(dimension)
+        if table not in self._lookups:
+            self._lookups[table] = Lookup(table.drop(*dimension.natural_key), (dimension.key,))
+        return self._lookups[table]
+
 
 class LiveStar(Star):
     """The same rows computed from staging on demand, for a question that isn't worth a load.
@@ -86,14 +91,14 @@ class LiveStar(Star):
     def join_key(self, dimension: Dimension) -> tuple[str, ...]:
         return dimension.natural_key
 
-    def fact(self, fact: Fact, where: str = "true") -> DataFrame:
+    def fact(self, fact: Fact, where: str = EVERY_ROW) -> DataFrame:
         rows = fact.rows(self.staging[fact.subject], where)
         # The other facts supply the org dimension, so only finances can name an unknown org.
         return self._known_orgs.join(rows, "left_semi") if fact is EXPENDITURES else rows
 
-    def described(self, fact: Fact, where: str = "true") -> DataFrame:
+    def described(self, fact: Fact, where: str = EVERY_ROW) -> DataFrame:
         staged = self.staging[fact.subject]
-        if where == "true":
+        if where == EVERY_ROW:
             rows = fact.rows_with_org(staged, self._orgs)
         else:
             rows = self._orgs.join(fact.rows(staged, where))

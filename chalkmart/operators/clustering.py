@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chalkmart.functions.expressions import array_of, computed_once, named
+from chalkmart.functions.expressions import array_of, computed_once, literal, named, struct_of
 
 Centres = dict[int, tuple[float, ...]]
 
@@ -78,14 +78,18 @@ def _with_nearest(points: DataFrame, features: Sequence[str], centres: Centres)
     The centres enter as a column, not as constants, so that all steps share their compiled code.
     """
     groups = sorted(centres)
-    table = f"array({', '.join(array_of(centres[group]) for group in groups)})"
+    coordinates = {
+        f"{feature}_{group}": literal(coordinate)
+        for group in groups
+        for feature, coordinate in zip(features, centres[group])
+    }
     squares = ", ".join(
-        " + ".join(f"power({name} - _at[{row}][{axis}], 2)" for axis, name in enumerate(features))
-        for row in range(len(groups))
+        " + ".join(f"power({feature} - _at.{feature}_{group}, 2)" for feature in features)
+        for group in groups
     )
     nearest = f"element_at({array_of(groups)}, int(array_position(_squares, array_min(_squares))))"
     return (
-        points.selectExpr("*", f"{computed_once(table)} AS _at")
+        points.selectExpr("*", f"{computed_once(struct_of(**coordinates))} AS _at")
         .selectExpr("*", f"array({squares}) AS _squares")
         .selectExpr(*points.columns, f"{nearest} AS _nearest", "array_min(_squares) AS _distance")
     )

@@ -83,4 +83,4 @@ def _loaded_dimension(spark: SparkSession, data_dir: str, dimension: Dimension)
 def _loaded_fact(spark: SparkSession, data_dir: str, fact: Fact) -> DataFrame:
     with Warehouse.scratch(spark).update() as draft:
         star = load_star(draft, StagingFolder(spark, data_dir), (fact,))
-    return star.fact(fact).drop(*fact.lineage)
+    return star.fact(fact).drop("released_at", "update_id")

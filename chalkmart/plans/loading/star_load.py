@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from chalkmart.model.dimensions import SCHOOL, Dimension
 from chalkmart.model.facts import FACTS, Fact, dimensions_of
+from chalkmart.model.schemas import in_layout_of
 from chalkmart.model.star import StoredStar
 from chalkmart.operators.checks import enforce
 from chalkmart.operators.lookup import Lookup
@@ -50,23 +51,17 @@ def key_lookup(stored: DataFrame, dimension: Dimension) -> Lookup:
     return Lookup(stored.selectExpr(*dimension.natural_key, dimension.key), dimension.natural_key)
 
 
-def keyed_rows(staged: DataFrame, fact: Fact, keys: Keys) -> DataFrame:
+def keyed_rows(staged: DataFrame, fact: Fact, keys: Keys, carry: Sequence[str] = ()) -> DataFrame:
     """Staged rows, cleaned and in the layout of the stored fact."""
-    lineage = [name for name in fact.lineage if name in staged.columns]
-    return with_keys(fact.rows_with_org(staged, keys[SCHOOL], lineage), fact, keys)
+    return with_keys(fact.rows_with_org(staged, keys[SCHOOL], carry), fact, keys)
 
 
 def with_keys(rows: DataFrame, fact: Fact, keys: Keys) -> DataFrame:
     """Cleaned rows in the layout of the stored fact. A row of an unknown member is dropped."""
-    surrogates = [dimension.key for dimension in fact.dimensions]
-    cleaned = [name for name in rows.columns if name not in (*surrogates, *fact.lineage)]
-    lineage = [
-        name if name in rows.columns else f"CAST(NULL AS {data_type}) AS {name}"
-        for name, data_type in fact.lineage.items()
-    ]
-    for dimension in [each for each in fact.dimensions if each.key not in rows.columns]:
-        rows = keys[dimension].join(rows)
-    return rows.selectExpr(*surrogates, *cleaned, *lineage)
+    for dimension in fact.dimensions:
+        if dimension.key not in rows.columns:
+            rows = keys[dimension].join(rows)
+    return in_layout_of(fact.table, rows)
 
 
 def replace_fact_years(draft: Draft, fact: Fact, rows: DataFrame, years: Collection[int]) -> None:
@@ -90,7 +85,7 @@ def _write_dimension(draft: Draft, dimension: Dimension, staging: Staging) -> Da
             draft.forget(fact.table)
             draft.forget(fact.ledger)
     members = number_rows(dimension.members(staging), dimension.natural_key, dimension.key)
-    return draft.replace(dimension.table, members)
+    return draft.replace(dimension.table, in_layout_of(dimension.table, members))
 
 
 def _load_fact(draft: Draft, fact: Fact, staging: Staging, keys: Keys) -> None:

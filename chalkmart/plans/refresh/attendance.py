@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chalkmart.functions.expressions import all_present
+from chalkmart.functions.expressions import EVERY_ROW, all_present
 from chalkmart.model.cells import SCHOOL_YEAR
 from chalkmart.model.facts import ATTENDANCE, ORG_YEAR
 from chalkmart.model.org_years import years_in
@@ -23,7 +23,7 @@ UNUSABLE_UPDATES = "quarantine.attendance_updates"
 LATEST_FIRST = ("revised_at DESC NULLS LAST", "update_id DESC")
 
 
-def revisions(updates: DataFrame, where: str = "true", carry: Sequence[str] = ()) -> DataFrame:
+def revisions(updates: DataFrame, where: str = EVERY_ROW, carry: Sequence[str] = ()) -> DataFrame:
     """The updates with usable keys, cleaned like the attendance fact."""
     revision = ("update_id", "revised_at", "is_withdrawn IS TRUE AS is_withdrawn")
     return ATTENDANCE.rows(updates, where, carry=(*revision, *carry))

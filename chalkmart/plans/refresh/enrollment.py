@@ -32,7 +32,8 @@ def apply_releases(draft: Draft, releases: DataFrame, keys: Keys) -> list[int]:
     years = years_in(due)
     if years:
         released = Lookup(due, RELEASE).join(with_year(releases), "left_semi")
-        replace_fact_years(draft, ENROLLMENT, keyed_rows(released, ENROLLMENT, keys), years)
+        rows = keyed_rows(released, ENROLLMENT, keys, carry=("released_at",))
+        replace_fact_years(draft, ENROLLMENT, rows, years)
         draft.append(ENROLLMENT.ledger, due)
     return years
 

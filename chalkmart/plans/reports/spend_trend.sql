@@ -1,11 +1,15 @@
-WITH spending AS (
+WITH totals AS (
+    SELECT org_code, school_year, (sum(ind_value) * 100)::HUGEINT AS cents, count(*) AS n
+    FROM expenditures WHERE ind_subcat = 'Total Expenditures' AND ind_value IS NOT NULL
+    GROUP BY ALL
+),
+spending AS (
     SELECT
         org_code AS dist_code,
         school_year,
-        (round(avg((ind_value::DECIMAL(28, 2) * 100)::BIGINT))::BIGINT * 0.01)::DECIMAL(18, 2)
+        (((2 * cents + sign(cents) * n) // (2 * n))::BIGINT * 0.01)::DECIMAL(18, 2)
             AS per_pupil_spend
-    FROM expenditures WHERE ind_subcat = 'Total Expenditures' AND ind_value IS NOT NULL
-    GROUP BY ALL
+    FROM totals
 )
 SELECT
     now.*,

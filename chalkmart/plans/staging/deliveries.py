@@ -37,7 +37,8 @@ def load_deliveries(
 ) -> DataFrame:
     """Replace the subjects' staging tables with the newest delivery of each file name.
 
-    Files of the other subjects are left alone. Returns the file log.
+    Other subjects' files and tables are left alone. The quarantine and the file log, which is
+    returned, tell of this load only.
     """
     other_subjects = [subject for subject in SUBJECTS if subject not in subjects]
     wanted = mark_superseded(files).where(f"{is_in('subject', other_subjects)} IS NOT TRUE")

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame
 
 from chalkmart.model.dimensions import DATE, SCHOOL
-from chalkmart.model.facts import (
-    ATTENDANCE,
-    ATTENDANCE_MEASURES,
-    ENROLLMENT,
-    EXPENDITURES,
-    STAFFING,
-)
+from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, EXPENDITURES, STAFFING
 from chalkmart.model.org_years import SUMMARY_MEANS, enrollment_totals, operations_figures
 from chalkmart.model.star import Star
 
@@ -32,7 +26,7 @@ def enrollment_by_school(star: Star) -> DataFrame:
 def attendance(star: Star) -> DataFrame:
     """Attendance per org, year, period and student group."""
     return star.described(ATTENDANCE).selectExpr(
-        *_YEAR, *_ORG, "student_group", "is_all_students", "attend_period", *ATTENDANCE_MEASURES
+        *_YEAR, *_ORG, "student_group", "is_all_students", "attend_period", *ATTENDANCE.measures
     )
 
 

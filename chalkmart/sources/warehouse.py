@@ -26,6 +26,10 @@ YEAR = "school_year"
 _log = logging.getLogger(__name__)
 
 
+class MissingTable(LookupError):
+    """No job has written the table yet."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A manifest entry: column types, and the folders in use with the years taken from each."""
@@ -50,6 +54,8 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The table called `<layer>.<table>`."""
+        if name not in self:
+            raise MissingTable(f"{self.root} has no table {name}")
         if name not in self._opened:
             self._opened[name] = self._open(self.tables[name])
         return self._opened[name]

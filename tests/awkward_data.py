@@ -15,7 +15,7 @@ _ODD_NUMBERS = [
     *"-4 +7 007 101 -0 1,204 1,2,3 12.5 12.345 -0.004 99.995 999.995 .5 5. 94.945% 1000%".split(),
     *"94,2% % , . - * N/A <6 $5 (12) 1e1 1.2E+07 0x10 1_0 --1 1-2 1.2.3 NaN 5d ١٢".split(),
     *("2147483647", "2147483648", "-2147483648", " 12 ", "1 204", "\t12", "12\n", "\u00a012"),
-    *("", " ", None),
+    *("9999999999999999.99", "-9999999999999999.99", "999999999.9", "", " ", None),
 ]
 _CODES = ["01000000", "01000001", "01000002", "01000003", "02000000", "02000001", "03000000"]
 _ODD_CODES = ["1000001", "01000001 ", " 01000002", "", " ", "0", "ab", "AB", "012345678", None]

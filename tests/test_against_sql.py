@@ -23,12 +23,12 @@ def comparisons(request, spark, data_root, awkward_dir, empty_dir):
     """
     data_dir, planning = {
         "sample": (str(data_root / "sf0.01"), {}),
-        "awkward": (awkward_dir, AS_IF_LARGE),
+        "awkward": (awkward_dir, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "3"}),
         "empty": (empty_dir, {}),
     }[request.param]
     selected = (item.callspec.params for item in request.session.items if item.cls is request.cls)
     names = [params["name"] for params in selected if params["comparisons"] == request.param]
-    with settings(spark, planning), ThreadPoolExecutor(max_workers=4) as pool:
+    with settings(spark, planning), ThreadPoolExecutor(max_workers=6) as pool:
         yield {name: pool.submit(compare, spark, name, data_dir) for name in names}
         pool.shutdown(cancel_futures=True)
 

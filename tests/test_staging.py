@@ -130,6 +130,8 @@ def test_the_command_line_takes_csv_files_to_a_view(spark, warehouse, csv_folder
     with pytest.raises(SystemExit, match="holds no staging"):
         main(["rebuild", warehouse.root])
     main(["stage", warehouse.root, csv_folder])
+    with pytest.raises(SystemExit, match="run 'rebuild' first"):
+        main(["check", warehouse.root])
     main(["rebuild", warehouse.root])
     capsys.readouterr()
     main(["check", warehouse.root])

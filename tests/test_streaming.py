@@ -12,7 +12,7 @@ from chalkmart.sources.layouts import SUBJECTS
 from chalkmart.streaming import attendance_feed as feed
 from chalkmart.streaming import queries
 from chalkmart.streaming.feeds import FEED_TABLES, catch_up_on_files, catch_up_on_updates
-from chalkmart.streaming.runner import catch_up
+from chalkmart.streaming.runner import catch_up, follow
 from tests.support import assert_matches_plain_sql, rows_of
 
 PARTS = 3
@@ -24,7 +24,8 @@ def deliver(source_dir: str, inbox: Path, name: str, part: int, file_name: str =
     folder = inbox / f"{name}.parquet"
     folder.mkdir(exist_ok=True)
     rows = table.take(list(range(part, table.num_rows, PARTS)))
-    pq.write_table(rows, folder / f"{file_name or part}.parquet")
+    pq.write_table(rows, inbox / "unfinished")
+    (inbox / "unfinished").rename(folder / f"{file_name or part}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -79,6 +80,21 @@ def test_every_file_is_staged_once_however_often_it_is_announced(warehouse, awkw
     assert warehouse.current().version == tables.version
 
 
+def test_a_running_stream_picks_up_later_files(spark, warehouse, awkward_dir, tmp_path):
+    deliver(awkward_dir, tmp_path, "attendance_updates", 0)
+    updates = stream_input(spark, str(tmp_path), "attendance_updates")
+    stream = follow(warehouse, "quality", updates, feed.keep_daily_quality, every="1 second")
+    try:
+        stream.processAllAvailable()
+        for part in range(1, PARTS):
+            deliver(awkward_dir, tmp_path, "attendance_updates", part)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    days = warehouse.current().read(feed.DAILY_QUALITY)
+    assert_matches_plain_sql(days, queries.stream_attendance_daily_quality, awkward_dir)
+
+
 def test_a_feed_that_has_sent_nothing_gives_an_empty_table(warehouse, tmp_path):
     (tmp_path / "attendance_updates.parquet").mkdir()
     assert catch_up_on_updates(warehouse, str(tmp_path), feed.DAILY_QUALITY).isEmpty()
