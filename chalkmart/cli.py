@@ -12,6 +12,7 @@ from chalkmart.plans.loading.rebuild import rebuild
 from chalkmart.plans.loading.star_load import row_counts
 from chalkmart.plans.quality.star_checks import named_checks
 from chalkmart.plans.refresh.changes import apply_changes
+from chalkmart.plans.reports.catalog import REPORTS
 from chalkmart.plans.staging.deliveries import load_deliveries, stored_staging
 from chalkmart.plans.staging.verification import verify_staging
 from chalkmart.plans.views.catalog import define_tables, define_views, publish_datasets
@@ -68,6 +69,11 @@ def _publish(spark: SparkSession, options: Options) -> DataFrame:
         return publish_datasets(draft, _star(draft, options))
 
 
+def _report(spark: SparkSession, options: Options) -> DataFrame:
+    """Run one of the dashboard's reports on the stored star."""
+    return REPORTS[options.report](_star(Warehouse(spark, options.warehouse).current(), options))
+
+
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run a statement over the stg_, dim_, fact_ and vw_ names."""
     star = _star(Warehouse(spark, options.warehouse).current(), options)
@@ -120,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         "data_dir": {"help": "a folder of input tables"},
         "statement": {"help": "a Spark SQL statement"},
         "name": {"help": "one of: %(choices)s", "choices": list(QUERIES), "metavar": "name"},
+        "report": {"help": "one of: %(choices)s", "choices": list(REPORTS), "metavar": "report"},
         "--staging": {"help": "take staging from this data folder instead of the warehouse"},
         "--output": {"help": "write the whole result as Parquet to this new folder"},
         "--show": {"help": "how many rows to print otherwise", "type": int, "default": 50},
@@ -136,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     add("rebuild", _rebuild, "warehouse", "--staging")
     add("check", _check, "warehouse", "--staging")
     add("publish", _publish, "warehouse", "--staging")
+    add("report", _report, "warehouse", "report", "--staging")
     add("sql", _sql, "warehouse", "statement", "--staging")
     add("refresh", _refresh, "warehouse", "data_dir")
     add("catch-up", _catch_up, "warehouse", "data_dir")

@@ -61,7 +61,9 @@ def with_keys(rows: DataFrame, fact: Fact, keys: Keys) -> DataFrame:
     for dimension in fact.dimensions:
         if dimension.key not in rows.columns:
             rows = keys[dimension].join(rows)
-    return in_layout_of(fact.table, rows)
+    rows = in_layout_of(fact.table, rows)
+    # After a shuffle by org every task holds every year, and would write a small file for each.
+    return rows if keys[SCHOOL].is_small else rows.hint("rebalance", "school_year")
 
 
 def replace_fact_years(draft: Draft, fact: Fact, rows: DataFrame, years: Collection[int]) -> None:

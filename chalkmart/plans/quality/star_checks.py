@@ -60,6 +60,9 @@ MEASURE_CHECKS = (
         f"{IS_TOTAL_SPEND} AND ind_value <= 0",
     ),
 )
+# The two checks on the org keys, likewise.
+SCHOOL_KEY_CHECK = "Enrollment school FK valid"
+SCHOOL_CODE_CHECK = "School codes unique"
 
 
 def named_checks(star: Star, checks: Sequence[MeasureCheck] = MEASURE_CHECKS) -> DataFrame:
@@ -67,8 +70,8 @@ def named_checks(star: Star, checks: Sequence[MeasureCheck] = MEASURE_CHECKS) ->
     (school_key,) = star.join_key(SCHOOL)
     rules = [
         *(RowRule(check.name, check.fact.table, check.fails) for check in checks),
-        ForeignKeyRule("Enrollment school FK valid", ENROLLMENT.table, school_key, SCHOOL.table),
-        UniqueRule("School codes unique", SCHOOL.table, SCHOOL.natural_key),
+        ForeignKeyRule(SCHOOL_KEY_CHECK, ENROLLMENT.table, school_key, SCHOOL.table),
+        UniqueRule(SCHOOL_CODE_CHECK, SCHOOL.table, SCHOOL.natural_key),
     ]
     tables = {fact.table: star.fact(fact) for fact in star.facts}
     tables[SCHOOL.table] = star.dimension(SCHOOL)

@@ -21,7 +21,18 @@ class Grade(NamedTuple):
 GRADES = (
     Grade("PK", "Pre-K"),
     Grade("K", "Kindergarten"),
-    *(Grade(f"G{number}", f"Grade {number}") for number in range(1, 13)),
+    Grade("G1", "Grade 1"),
+    Grade("G2", "Grade 2"),
+    Grade("G3", "Grade 3"),
+    Grade("G4", "Grade 4"),
+    Grade("G5", "Grade 5"),
+    Grade("G6", "Grade 6"),
+    Grade("G7", "Grade 7"),
+    Grade("G8", "Grade 8"),
+    Grade("G9", "Grade 9"),
+    Grade("G10", "Grade 10"),
+    Grade("G11", "Grade 11"),
+    Grade("G12", "Grade 12"),
     Grade("SP", "Special/Ungraded"),
 )
 GRADE_CODES = tuple(grade.code for grade in GRADES)
@@ -38,53 +49,26 @@ ALL_STUDENTS = "All Students"
 ALL_JOBS = "All"
 TOTAL_SPEND = "Total Expenditures"
 
-
-def _counts_and_shares(groups: tuple[str, ...]) -> list[str]:
-    return [f"{group}_{suffix}" for group in groups for suffix in ("cnt", "pct")]
-
-
-_ORG = ("dist_code", "dist_name", "org_code", "org_name", "org_type")
-
 # The columns of each extract, in file order.
 STAGING_COLUMNS = {
-    "enrollment": (
-        "sy",
-        *_ORG,
-        "total_cnt",
-        *GRADE_COLUMNS,
-        *(f"{group}_pct" for group in PUPIL_GROUPS),
-        *_counts_and_shares(PUPIL_NEEDS),
-    ),
-    "attendance": (
-        "sy",
-        "attend_period",
-        *_ORG,
-        "stu_grp",
-        "attend_rate",
-        "cnt_avg_abs",
-        "pct_abs_10_days",
-        "pct_chron_abs_10",
-        "pct_chron_abs_20",
-        "pct_unexc_10_days",
-        "district_and_school",
-    ),
-    "staffing": (
-        "sy",
-        *_ORG,
-        "jobclass_cat",
-        "jobclass",
-        "fte_total",
-        *_counts_and_shares(STAFF_GROUPS),
-    ),
-    "expenditures": (
-        "sy",
-        "dist_code",
-        "dist_name",
-        "ind_cat",
-        "ind_subcat",
-        "ind_value",
-        "ind_value_type",
-    ),
+    "enrollment": """
+        sy dist_code dist_name org_code org_name org_type total_cnt
+        pk_cnt k_cnt g1_cnt g2_cnt g3_cnt g4_cnt g5_cnt g6_cnt g7_cnt g8_cnt g9_cnt g10_cnt g11_cnt
+        g12_cnt sp_cnt
+        aian_pct as_pct baa_pct hl_pct mnhl_pct nhpi_pct wh_pct fe_pct ma_pct nb_pct
+        el_cnt el_pct flne_cnt flne_pct hn_cnt hn_pct li_cnt li_pct ecd_cnt ecd_pct swd_cnt swd_pct
+    """.split(),
+    "attendance": """
+        sy attend_period dist_code dist_name org_code org_name org_type stu_grp
+        attend_rate cnt_avg_abs pct_abs_10_days pct_chron_abs_10 pct_chron_abs_20 pct_unexc_10_days
+        district_and_school
+    """.split(),
+    "staffing": """
+        sy dist_code dist_name org_code org_name org_type jobclass_cat jobclass fte_total
+        aian_cnt aian_pct as_cnt as_pct baa_cnt baa_pct hl_cnt hl_pct mnhl_cnt mnhl_pct
+        nhpi_cnt nhpi_pct wh_cnt wh_pct fe_cnt fe_pct ma_cnt ma_pct
+    """.split(),
+    "expenditures": "sy dist_code dist_name ind_cat ind_subcat ind_value ind_value_type".split(),
 }
 SUBJECTS = tuple(STAGING_COLUMNS)
 

@@ -11,27 +11,14 @@ from chalkmart.model.org_years import operations_figures
 from chalkmart.model.star import LiveStar
 from chalkmart.plans.loading.star_load import key_lookup, keyed_rows, load_star
 from chalkmart.plans.quality.star_checks import named_checks
-from chalkmart.plans.reports import demographics, finance, operations
+from chalkmart.plans.reports import operations
+from chalkmart.plans.reports.catalog import REPORTS
 from chalkmart.plans.views.catalog import VIEWS
 from chalkmart.sources.inputs import StagingFolder
 from chalkmart.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, rows_of, settings
-
-STAR_REPORTS = [
-    *VIEWS.values(),
-    operations.enrollment_headline,
-    operations.attendance_headline,
-    operations.attendance_by_group,
-    operations.trend,
-    operations.by_school,
-    operations.enrollment_by_grade,
-    operations.staffing_by_category,
-    operations.students_per_staff,
-    operations.highest_chronic_absence,
-    finance.spend_per_pupil,
-    finance.spend_by_category,
-    demographics.attendance_gaps,
-]
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings
+
+STAR_REPORTS = VIEWS | REPORTS
 
 
 @pytest.fixture
@@ -49,7 +36,7 @@ def stored(spark, awkward_dir):
         return load_star(draft, StagingFolder(spark, awkward_dir))
 
 
-@pytest.mark.parametrize("report", STAR_REPORTS, ids=lambda report: report.__name__)
+@pytest.mark.parametrize("report", STAR_REPORTS.values(), ids=STAR_REPORTS)
 def test_reports_are_native_and_the_same_on_the_stored_star(spark, stored, plan_of, report):
     from_tables, from_staging = report(stored), report(LiveStar(spark, stored.staging))
     for plan in (plan_of(from_tables), plan_of(from_staging)):
@@ -65,6 +52,16 @@ def test_a_fact_is_keyed_and_described_without_a_shuffle(stored, plan_of):
     assert " Exchange " not in plan_of(stored.described(ATTENDANCE))
 
 
+def test_a_large_load_meets_its_orgs_while_rows_are_wide(spark, stored, plan_of):
+    keys = {each: key_lookup(stored.dimension(each), each) for each in ENROLLMENT.dimensions}
+    with settings(spark, AS_IF_LARGE):
+        keys[SCHOOL] = key_lookup(stored.dimension(SCHOOL), SCHOOL)
+        plan = plan_of(keyed_rows(stored.staging["enrollment"], ENROLLMENT, keys))
+    by_year, *by_org = plan.split(" Exchange ")[1:]
+    assert "REBALANCE" in by_year and "Expand" in by_year
+    assert [side.startswith("hashpartitioning(org_code") for side in by_org] == [True, True]
+
+
 def test_the_summary_shuffles_each_fact_once(spark, stored, plan_of, large_tables):
     # Dynamic pruning would print one side of the join a second time.
     with settings(spark, {"spark.sql.optimizer.dynamicPartitionPruning.enabled": "false"}):
