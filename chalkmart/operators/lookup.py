@@ -33,7 +33,13 @@ class Lookup:
         self.is_small = bytes_in_memory(table) <= int(limit)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join `rows` to the table; `how` is inner, left, left_semi or left_anti."""
+        """Join `rows` to the table; `how` is inner, left, left_semi or left_anti.
+
+        The keys must have the same types on both sides, or a hot key would hash in two ways.
+        """
+        for key in self.on:
+            if rows.schema[key].dataType != self.table.schema[key].dataType:
+                raise TypeError(f"the two sides of a lookup differ in the type of {key}")
         if self.is_small:
             return self._equi_join(rows, F.broadcast(self.table), self.on, how)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -58,7 +58,7 @@ def _cells_and_rules(staging: Staging, rules: DataFrame) -> tuple[DataFrame, Loo
     # Valid targets are pairs of a table's columns, so the layouts bound their number.
     targets = sorted(row[0] for row in bounded.selectExpr(_TARGET).distinct().collect())
     by_target = bounded.selectExpr(
-        f"array_position({array_of(targets)}, {_TARGET}) AS target",
+        f"int(array_position({array_of(targets)}, {_TARGET})) AS target",
         "IF(filter_column IS NULL, '', filter_text) AS filter_text",
         "rule_id",
         "min_value",

@@ -56,7 +56,7 @@ def keep_daily_quality(draft: Draft, updates: DataFrame) -> None:
         "update_id",
         f"{utc_day('coalesce(revised_at, received_at)')} AS revised_day",
         *(f"IF({test}, 1L, 0L) AS {name}" for name, test in _FINDINGS.items()),
-    ).distinct()
+    ).dropDuplicates(["update_id"])
     new = draft.append(_CHECKED_UPDATES, unseen(checked, draft, _CHECKED_UPDATES, "update_id"))
     days = running_totals(new, draft, DAILY_QUALITY, ("revised_day",), tuple(_FINDINGS))
     verdict = pass_fail("bad_keys + rate_failures + chronic_failures")

@@ -1,10 +1,12 @@
 """Every query against its plain SQL statement: on sample, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
 from chalkmart.catalog import QUERIES
+from chalkmart.operators import lookup
 from chalkmart.plain_sql import statement_for
 from tests.support import AS_IF_LARGE, assert_matches_plain_sql, settings
 
@@ -19,7 +21,8 @@ def compare(spark, name, data_dir):
 def comparisons(request, spark, data_root, awkward_dir, empty_dir):
     """The selected comparisons on one data folder, several at a time as each is mostly waiting.
 
-    The awkward tables are planned as if they were large, so that both ways to join are covered.
+    The awkward tables are planned as if they were large, and every key that repeats in them is
+    salted, so that both ways to join are covered.
     """
     data_dir, planning = {
         "sample": (str(data_root / "sf0.01"), {}),
@@ -28,7 +31,8 @@ def comparisons(request, spark, data_root, awkward_dir, empty_dir):
     }[request.param]
     selected = (item.callspec.params for item in request.session.items if item.cls is request.cls)
     names = [params["name"] for params in selected if params["comparisons"] == request.param]
-    with settings(spark, planning), ThreadPoolExecutor(max_workers=6) as pool:
+    repeats_are_hot = mock.patch.multiple(lookup, _SAMPLED_SHARE=1.0, _HOT_SAMPLED_ROWS=2)
+    with settings(spark, planning), repeats_are_hot, ThreadPoolExecutor(max_workers=6) as pool:
         yield {name: pool.submit(compare, spark, name, data_dir) for name in names}
         pool.shutdown(cancel_futures=True)
 

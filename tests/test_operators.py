@@ -53,6 +53,11 @@ def test_a_salted_lookup_spreads_a_third_of_identical_rows(spark, large_tables):
     assert largest_task_share(Lookup(table, ("key",)).join(rows)) < 0.2
 
 
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="type of id"):
+        Lookup(spark.range(3), ("id",)).join(spark.range(3).selectExpr("int(id) AS id"))
+
+
 def test_a_table_is_broadcast_by_its_real_size_not_by_its_file_size(spark, tmp_path):
     path = str(tmp_path / "repetitive")
     spark.range(0, 2000, 1, 1).selectExpr("id", "repeat('x', 1000) AS name").write.parquet(path)
