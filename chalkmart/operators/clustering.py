@@ -16,7 +16,8 @@ SETTLED_SHARE = 0.02
 
 # Centres are cut to this many decimals, which hides the order in which their sums were added.
 _CENTRE_DECIMALS = 10
-_SAME_POINT = 1e-18
+# Up to this squared distance, a point differs from a centre only by rounding.
+_SAME_POINT = 1e-12
 
 
 def refine_groups(
@@ -28,8 +29,8 @@ def refine_groups(
 ) -> DataFrame:
     """Regroup the points until at most `settled_share` of them lie nearer another group's mean.
 
-    `points` should be pinned, as each step scans it once. `group` holds 0 to `group_count - 1`.
-    All groups are used if that many points differ.
+    `points` should be pinned, as each step scans it once. Its features should have unit variance,
+    and `group` holds 0 to `group_count - 1`. All groups are used if that many points differ.
     """
     ungrouped = points.drop(group)
     means, _ = _group_means(points, features, group, group)

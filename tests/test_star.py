@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from chalkmart.model.dimensions import DATE, GRADE, JOBCLASS, SCHOOL, org_rows
 from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, EXPENDITURES
@@ -12,7 +13,7 @@ from chalkmart.model.star import LiveStar, StoredStar
 from chalkmart.operators.checks import ConstraintViolation
 from chalkmart.plans.loading.rebuild import rebuild
 from chalkmart.plans.loading.reconciliation import reconcile_load
-from chalkmart.plans.loading.star_load import load_dimension, replace_fact_years
+from chalkmart.plans.loading.star_load import load_dimension, load_star, replace_fact_years
 from chalkmart.plans.quality import star_checks
 from chalkmart.plans.views import curated
 from chalkmart.plans.views.catalog import VIEWS, publish_datasets
@@ -169,6 +170,22 @@ def test_a_rebuild_after_a_stop_replaces_everything_and_defines_the_views(spark,
     assert rows_of(spark.sql("SELECT sum(total_enrolled) FROM vw_operations_summary")) == [(1107,)]
 
 
+def test_a_load_is_the_same_when_every_scan_dies_once_halfway(staging, built, warehouse):
+    def die_in_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    flaky = {
+        subject: table.mapInArrow(die_in_first_attempt, table.schema)
+        for subject, table in staging.items()
+    }
+    with warehouse.update() as draft:
+        load_star(draft, flaky, (ATTENDANCE,))
+    for table in draft.tables:
+        assert rows_of(draft.read(table)) == rows_of(built.current().read(table))
+
+
 def test_a_repeated_natural_key_stops_the_load(staging, warehouse):
     not_distinct = replace(SCHOOL, find=org_rows)
     with pytest.raises(ConstraintViolation, match="natural key"), warehouse.update() as draft:
