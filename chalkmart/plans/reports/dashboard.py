@@ -14,14 +14,16 @@ from itertools import chain, product
 
 from pyspark.sql import DataFrame
 
+from chalkmart.functions.dates import year_before
 from chalkmart.functions.expressions import literal, named
 from chalkmart.functions.numbers import mean, ratio
 from chalkmart.model.dimensions import IS_SCHOOL
 from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, EXPENDITURES, IS_TOTAL_SPEND
 from chalkmart.model.org_years import SUMMARY_MEANS
 from chalkmart.model.star import Star
+from chalkmart.operators.checks import pass_fail
 from chalkmart.operators.reshape import stack, summarize_groups
-from chalkmart.plans.quality.star_checks import MEASURE_CHECKS
+from chalkmart.plans.quality.star_checks import MEASURE_CHECKS, row_reconciliation
 from chalkmart.plans.reports.finance import IS_PART_OF_SPEND
 
 Slicer = Sequence[tuple[str, ...]]
@@ -37,15 +39,24 @@ FILTERS = (
     "category",
     "subcategory",
     "check_name",
+    "subject",
 )
 MEASURES = (
     "total_enrolled",
+    "enrolled_change",
     *SUMMARY_MEANS,
     "per_pupil_spend",
+    "spend_change",
     "amount",
+    "category_share",
     "values_checked",
     "fail_count",
     "fail_share",
+    "pass_fail",
+    "first_year",
+    "last_year",
+    "staging_rows",
+    "fact_rows",
 )
 
 _YEAR: Slicer = [("school_year",)]
@@ -56,7 +67,7 @@ _ANY_ORG: Slicer = [*_ANY_DISTRICT, ("dist_code", "org_code")]
 
 def measures(star: Star) -> DataFrame:
     """One row per panel and setting of its filters."""
-    panels = [*_operations_page(star), *_finance_page(star), _quality_page(star)]
+    panels = [*_operations_page(star), *_finance_page(star), *_quality_page(star)]
     return stack(panels).selectExpr("page", "panel", "filters", *FILTERS, *MEASURES)
 
 
@@ -73,7 +84,7 @@ def _operations_page(star: Star) -> list[DataFrame]:
         [_ANY_YEAR, _ANY_ORG, [("student_group",)], [(), ("attend_period",)]],
         {measure: mean(measure) for measure in SUMMARY_MEANS},
     )
-    return [enrollment, attendance]
+    return [_with_change(enrollment, "total_enrolled", "enrolled_change"), attendance]
 
 
 def _finance_page(star: Star) -> list[DataFrame]:
@@ -90,10 +101,14 @@ def _finance_page(star: Star) -> list[DataFrame]:
         [_YEAR, _ANY_DISTRICT, [("category",), ("category", "subcategory")]],
         {"amount": "sum(ind_value)"},
     )
-    return [totals, parts]
+    whole = "sum(amount) OVER (PARTITION BY filters, school_year, dist_code, category)"
+    return [
+        _with_change(totals, "per_pupil_spend", "spend_change"),
+        parts.selectExpr("*", f"{ratio('amount', whole)} AS category_share"),
+    ]
 
 
-def _quality_page(star: Star) -> DataFrame:
+def _quality_page(star: Star) -> list[DataFrame]:
     outcomes = []
     for fact in star.facts:
         counts = [
@@ -107,7 +122,7 @@ def _quality_page(star: Star) -> DataFrame:
         ]
         by = ("school_year", "dist_code", "org_code")
         outcomes.append(summarize_groups(star.described(fact), counts, by))
-    return _panel(
+    checks = _panel(
         stack(outcomes),
         ("data quality", "checks"),
         [_ANY_YEAR, _ANY_ORG, [(), ("check_name",)]],
@@ -115,8 +130,25 @@ def _quality_page(star: Star) -> DataFrame:
             "values_checked": "sum(checked)",
             "fail_count": "sum(failed)",
             "fail_share": ratio("sum(failed)", "sum(checked)"),
+            "pass_fail": pass_fail("sum(failed)"),
+            "first_year": "min(school_year)",
+            "last_year": "max(school_year)",
         },
     )
+    lineage = _panel(
+        row_reconciliation(star),
+        ("data quality", "row counts"),
+        [[(), ("subject",)]],
+        {"staging_rows": "sum(staging_rows)", "fact_rows": "sum(fact_rows)"},
+    )
+    return [checks, lineage]
+
+
+def _with_change(panel: DataFrame, measure: str, name: str) -> DataFrame:
+    """Add how a measure has moved since the year before, under the same other filters."""
+    others = [column for column in FILTERS if column in panel.columns and column != "school_year"]
+    before = year_before(measure, "filters", *others)
+    return panel.selectExpr("*", f"{measure} - {before} AS {name}")
 
 
 def _panel(

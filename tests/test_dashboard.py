@@ -6,9 +6,10 @@ import pytest
 
 from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, EXPENDITURES
 from chalkmart.model.star import LiveStar
-from chalkmart.plans.quality.star_checks import named_checks
+from chalkmart.plans.quality.star_checks import coverage, named_checks, row_reconciliation
 from chalkmart.plans.reports.dashboard import FILTERS
 from chalkmart.plans.reports.queries import dashboard_measures
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -82,5 +83,39 @@ def test_failures_add_up_to_the_named_checks_under_every_setting(star, panels):
         assert sum(row.fail_count for row in shown.values()) == sum(failures.values()) > 0
 
 
-def test_no_rows_give_no_measures(spark, empty_dir):
-    assert dashboard_measures(spark, empty_dir).isEmpty()
+@pytest.mark.parametrize(
+    ("panel", "measure", "change"),
+    [
+        ("enrollment", "total_enrolled", "enrolled_change"),
+        ("spend per pupil", "per_pupil_spend", "spend_change"),
+    ],
+)
+def test_changes_compare_with_the_same_setting_a_year_earlier(panels, panel, measure, change):
+    for filters, shown in panels[panel].items():
+        for values, row in shown.items():
+            earlier = "school_year" in filters and shown.get((row.school_year - 1, *values[1:]))
+            has_both = earlier and None not in (row[measure], earlier[measure])
+            assert row[change] == (row[measure] - earlier[measure] if has_both else None)
+
+
+def test_shares_are_of_the_category_under_the_same_filters(panels):
+    settings = panels["spend by category"]
+    for filters in (filters for filters in settings if "subcategory" in filters):
+        for values, row in settings[filters].items():
+            whole = settings[filters[:-1]][values[:-1]].amount
+            share = pytest.approx(float(row.amount / whole)) if whole > 0 else None
+            assert row.category_share == share
+
+
+def test_coverage_and_row_counts_agree_with_the_quality_views(star, panels):
+    staffing = coverage(star).where("subject = 'staffing'").first()
+    shown = panels["checks"][("check_name",)][("Staffing FTE non-negative",)]
+    assert (shown.first_year, shown.last_year) == (staffing.first_year, staffing.last_year)
+    for subject, *counts in row_reconciliation(star).collect():
+        shown = panels["row counts"][("subject",)][(subject,)]
+        assert [shown.staging_rows, shown.fact_rows] == counts
+
+
+def test_empty_tables_show_nothing_but_row_counts_of_zero(spark, empty_dir):
+    shown = rows_of(dashboard_measures(spark, empty_dir), "panel", "staging_rows", "fact_rows")
+    assert shown == [("row counts", 0, 0)] * 5
