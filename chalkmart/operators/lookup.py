@@ -50,7 +50,8 @@ class Lookup:
         copies = self.table.selectExpr(
             "*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt"
         )
-        return self._equi_join(salted, copies, (*self.on, "_salt"), how).drop("_salt")
+        # The hint keeps Spark from broadcasting the table after all, on its own low estimate.
+        return self._equi_join(salted, copies.hint("merge"), (*self.on, "_salt"), how).drop("_salt")
 
     def _hot_key_test(self, rows: DataFrame) -> str:
         """A test for the busiest keys of a sample. It only steers rows; it never drops one."""

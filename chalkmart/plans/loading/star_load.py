@@ -25,7 +25,7 @@ Keys = Mapping[Dimension, Lookup]
 
 
 def load_star(draft: Draft, staging: Staging, facts: Sequence[Fact] = FACTS) -> StoredStar:
-    """Replace the given facts and the dimensions that they refer to."""
+    """Replace the given facts and their dimensions. Other facts need a new load afterwards."""
     dimensions = dimensions_of(facts)
 
     def load_keys(dimension: Dimension) -> Lookup:
@@ -40,7 +40,7 @@ def load_star(draft: Draft, staging: Staging, facts: Sequence[Fact] = FACTS) ->
 
 
 def load_dimension(draft: Draft, dimension: Dimension, staging: Staging) -> DataFrame:
-    """Replace one dimension, and return it as stored."""
+    """Replace one dimension, and return it as stored. Its facts need a new load afterwards."""
     stored = _write_dimension(draft, dimension, staging)
     enforce(draft.read, dimension.constraints)
     return stored
@@ -63,6 +63,7 @@ def with_keys(rows: DataFrame, fact: Fact, keys: Keys) -> DataFrame:
             rows = keys[dimension].join(rows)
     rows = in_layout_of(fact.table, rows)
     # After a shuffle by org every task holds every year, and would write a small file for each.
+    # A rebalance gathers the years, and splits a large one into tasks of the advisory size.
     return rows if keys[SCHOOL].is_small else rows.hint("rebalance", "school_year")
 
 

@@ -14,6 +14,15 @@ FEED_TABLES = {
     feed.DISTRICT_ATTENDANCE: feed.keep_district_attendance,
 }
 
+# Spark cannot prune columns from inside a batch function, so these are dropped from the stream.
+_UNUSED_COLUMNS = (
+    "dist_name",
+    "org_name",
+    "pct_abs_10_days",
+    "pct_unexc_10_days",
+    "district_and_school",
+)
+
 
 def catch_up_on_files(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Stage the files delivered since the last run, and return the daily load log."""
@@ -27,5 +36,5 @@ def catch_up_on_files(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
 def catch_up_on_updates(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame:
     """Apply the attendance updates since the last run to one of `FEED_TABLES`, and return it."""
-    updates = stream_input(warehouse.spark, data_dir, "attendance_updates")
+    updates = stream_input(warehouse.spark, data_dir, "attendance_updates").drop(*_UNUSED_COLUMNS)
     return catch_up(warehouse, table, updates, FEED_TABLES[table])

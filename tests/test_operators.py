@@ -58,13 +58,15 @@ def test_a_lookup_refuses_keys_of_different_types(spark):
         Lookup(spark.range(3), ("id",)).join(spark.range(3).selectExpr("int(id) AS id"))
 
 
-def test_a_table_is_broadcast_by_its_real_size_not_by_its_file_size(spark, tmp_path):
+def test_a_table_is_broadcast_by_its_real_size_not_by_its_file_size(spark, tmp_path, capsys):
     path = str(tmp_path / "repetitive")
     spark.range(0, 2000, 1, 1).selectExpr("id", "repeat('x', 1000) AS name").write.parquet(path)
     table = spark.read.parquet(path)
     with settings(spark, {BROADCAST_LIMIT_SETTING: str(2**20)}):
-        assert not Lookup(table, ("id",)).is_small
-        assert Lookup(table.drop("name"), ("id",)).is_small
+        for side, is_small in ((table, False), (table.drop("name"), True)):
+            lookup = Lookup(side, ("id",))
+            lookup.join(spark.range(10**7)).explain()
+            assert lookup.is_small == ("Broadcast" in capsys.readouterr().out) == is_small
 
 
 def test_rows_are_numbered_in_order_across_many_tasks(spark, large_tables):
