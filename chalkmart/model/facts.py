@@ -78,7 +78,8 @@ class Fact:
     ) -> DataFrame:
         """All `rows`, joined to their org. A wide row is joined once, before it becomes fifteen."""
         if GRADE in self.dimensions:
-            joined = orgs.join(staged.drop(*orgs.added_columns))
+            cells = ("sy", *(grade.column for grade in GRADES))
+            joined = orgs.join(staged.drop(*orgs.added_columns), "inner", cells, skewed_like=staged)
             return self.rows(joined, carry=(*carry, *orgs.added_columns))
         return orgs.join(self.rows(staged, carry=carry))
 

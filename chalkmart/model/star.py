@@ -61,9 +61,12 @@ class StoredStar(Star):
         return self.snapshot.read(fact.table).where(where)
 
     def described(self, fact: Fact, where: str = EVERY_ROW) -> DataFrame:
-        rows = self.fact(fact, where)
+        stored = self.snapshot.read(fact.table)
+        figure = (*(dimension.key for dimension in fact.dimensions), *fact.measures)
+        rows = stored.where(where)
         for dimension in fact.dimensions:
-            rows = self._attributes_by_key(dimension).join(rows)
+            attributes = self._attributes_by_key(dimension)
+            rows = attributes.join(rows, spread_by=figure, skewed_like=stored)
         return rows
 
     def _attributes_by_key(self, dimension: Dimension) -> Lookup:

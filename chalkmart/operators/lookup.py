@@ -1,20 +1,22 @@
 """Joining many rows to a table that is usually small, but grows with the data."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from chalkmart.functions.expressions import is_in
+from chalkmart.sources.folders import pin
 
 BROADCAST_LIMIT_SETTING = "spark.chalkmart.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 _SAMPLED_SHARE = 0.01
-_HOT_SAMPLED_ROWS = 10
-_HOT_KEYS = 1000
+_LEAST_SAMPLED_ROWS = 10
 _SALTS_PER_PARTITION = 4
-_MAX_SALTS = 8192
 
 
 class Lookup:
@@ -24,42 +26,55 @@ class Lookup:
     one is joined by a shuffle in which the busiest keys are salted. Both ways give the same rows.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str], null_matches: bool = False):
+    def __init__(
+        self,
+        table: DataFrame,
+        on: Sequence[str],
+        null_matches: bool = False,
+        may_broadcast: bool = True,
+    ):
         self.table = table
         self.on = tuple(on)
         self.null_matches = null_matches
         self.added_columns = tuple(name for name in table.columns if name not in on)
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.is_small = bytes_in_memory(table) <= int(limit)
-
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        self.is_small = may_broadcast and bytes_in_memory(table) <= int(limit)
+        self._salt_counts: dict[DataFrame, str | None] = {}
+
+    def join(
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        spread_by: Sequence[str] | None = None,
+        skewed_like: DataFrame | None = None,
+    ) -> DataFrame:
         """Join `rows` to the table; `how` is inner, left, left_semi or left_anti.
 
-        The keys must have the same types on both sides, or a hot key would hash in two ways.
+        A hot key's rows are spread by a hash of the columns `spread_by`, by default all. Name only
+        those that the query reads anyway, or none if the key already tells the rows apart. Rows
+        equal in all of them are left to Spark's adaptive skew join. Filters still reach the scan.
+
+        Hot keys are looked for once in each `skewed_like`, by default the rows themselves. The
+        keys must have the same types on both sides, or a hot key would hash in two ways.
         """
         for key in self.on:
             if rows.schema[key].dataType != self.table.schema[key].dataType:
                 raise TypeError(f"the two sides of a lookup differ in the type of {key}")
         if self.is_small:
             return self._equi_join(rows, F.broadcast(self.table), self.on, how)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
-        is_hot = self._hot_key_test(rows)
-        # Salting by task spreads even identical rows, and a retried task picks the same salt.
-        salted = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
-        copies = self.table.selectExpr(
-            "*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt"
-        )
+        spread_by = rows.columns if spread_by is None else spread_by
+        salts = self._salts_for(rows if skewed_like is None else skewed_like) if spread_by else None
         # The hint keeps Spark from broadcasting the table after all, on its own low estimate.
+        if salts is None:
+            return self._equi_join(rows, self.table.hint("merge"), self.on, how)
+        salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {salts}) AS _salt")
+        copies = self.table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         return self._equi_join(salted, copies.hint("merge"), (*self.on, "_salt"), how).drop("_salt")
 
-    def _hot_key_test(self, rows: DataFrame) -> str:
-        """A test for the busiest keys of a sample. It only steers rows; it never drops one."""
-        key_hash = f"xxhash64({', '.join(self.on)})"
-        sampled = rows.sample(_SAMPLED_SHARE, seed=0).selectExpr(f"{key_hash} AS key_hash")
-        busy = sampled.groupBy("key_hash").count().where(f"count >= {_HOT_SAMPLED_ROWS}")
-        busiest = busy.orderBy(F.desc("count")).take(_HOT_KEYS)
-        return is_in(key_hash, [row.key_hash for row in busiest])
+    def _salts_for(self, rows: DataFrame) -> str | None:
+        if rows not in self._salt_counts:
+            self._salt_counts[rows] = _salt_count(rows, self.on)
+        return self._salt_counts[rows]
 
     def _equi_join(
         self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
@@ -72,12 +87,44 @@ class Lookup:
         return joined.drop(*theirs.values())
 
 
+def _salt_count(rows: DataFrame, on: Sequence[str]) -> str | None:
+    """An expression for the number of parts to split each key into, or None if no key is hot.
+
+    A key is hot when a sample shows that it would fill half a shuffle partition, so there are at
+    most twice as many as partitions. Its parts follow its size. The sample only steers rows.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = f"xxhash64({', '.join(on)})"
+    sampled = rows.sample(_SAMPLED_SHARE, seed=0).selectExpr(f"{key_hash} AS key_hash")
+    sizes = pin(sampled.groupBy("key_hash").count())
+    partition_size = sizes.selectExpr("coalesce(sum(count), 0)").collect()[0][0] / partitions
+    hot = sizes.where(f"count >= {max(_LEAST_SAMPLED_ROWS, math.ceil(partition_size / 2))}")
+    keys_by_parts = defaultdict(list)
+    for key, size in hot.collect():
+        parts = 2 ** math.ceil(math.log2(_SALTS_PER_PARTITION * size / partition_size))
+        keys_by_parts[parts].append(key)
+    cases = [f"WHEN {is_in(key_hash, keys)} THEN {parts}" for parts, keys in keys_by_parts.items()]
+    return f"CASE {' '.join(cases)} ELSE 1 END" if cases else None
+
+
 def bytes_in_memory(table: DataFrame) -> int:
-    """An upper bound on the size of a table of scalar columns in a hash join.
+    """An upper bound on the size of a table of scalars, structs and arrays in a hash join.
 
     Spark's own estimate is the compressed file size, which can be far too low for repeated texts.
     """
-    types = table.dtypes
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in types if kind == "string"]
-    row_bytes = " + ".join([f"{40 + 24 * len(types)}L", *texts])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
+    cells = (_bytes_of(field.name, field.dataType) for field in table.schema)
+    return table.selectExpr(f"coalesce(sum(40L + {' + '.join(cells)}), 0)").collect()[0][0]
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    match kind:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case ArrayType():
+            element = _bytes_of("element", kind.elementType)
+            content = f"aggregate({value}, 0L, (total, element) -> total + {element})"
+        case StructType():
+            content = " + ".join(_bytes_of(f"{value}.{each.name}", each.dataType) for each in kind)
+        case _:
+            return "24L"
+    return f"24L + coalesce({content}, 0)"

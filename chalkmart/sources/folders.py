@@ -27,16 +27,16 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(folder)]
 
-    def read_text(self, name: str) -> str:
+    def read_file(self, name: str) -> bytes:
         """The content of a small file."""
         with closing(self._files.open(self._to_path(self.path, name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a small file appear complete or not at all. It must not exist yet."""
         unfinished = self._to_path(self.path, f"_{uuid.uuid4().hex}")
         with closing(self._files.create(unfinished, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         target = self._to_path(self.path, name)
         if self._files.exists(target) or not self._files.rename(unfinished, target):
             raise FileExistsError(f"{self.path}/{name}")

@@ -161,8 +161,9 @@ class Warehouse:
         draft = Draft(self.spark, self.root, before.version + 1, dict(before.tables))
         yield draft
         if draft.tables != before.tables:
-            manifest = {name: asdict(table) for name, table in draft.tables.items()}
-            self._manifests.create_text(f"{draft.version}.json", json.dumps(manifest, indent=1))
+            entries = {name: asdict(table) for name, table in draft.tables.items()}
+            manifest = json.dumps(entries, indent=1).encode()
+            self._manifests.create_file(f"{draft.version}.json", manifest)
             _log.info("published version %d of %s", draft.version, self.root)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
@@ -187,6 +188,6 @@ class Warehouse:
         return sorted(int(name.removesuffix(".json")) for name in names)
 
     def _snapshot(self, version: int) -> Snapshot:
-        manifest = json.loads(self._manifests.read_text(f"{version}.json"))
+        manifest = json.loads(self._manifests.read_file(f"{version}.json"))
         tables = {name: Table(**entry) for name, entry in manifest.items()}
         return Snapshot(self.spark, self.root, version, tables)

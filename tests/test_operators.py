@@ -17,11 +17,12 @@ from chalkmart.operators.checks import (
 )
 from chalkmart.operators.clustering import refine_groups
 from chalkmart.operators.components import connected_components, star_edges
-from chalkmart.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from chalkmart.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, bytes_in_memory
 from chalkmart.operators.numbering import number_rows
 from chalkmart.operators.order_statistics import histogram, with_quantiles, with_rank
 from chalkmart.operators.reshape import distinct_texts, first_per_key
 from chalkmart.operators.together import run_together
+from chalkmart.sources.folders import pin
 from tests.support import rows_of, settings
 
 
@@ -47,12 +48,38 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, large_tables, how
 
 
 def test_a_salted_lookup_spreads_a_third_of_identical_rows(spark, large_tables):
-    rows = spark.range(0, 300_000, 1, 16).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    # The cell takes no part in the salt. It keeps the hot rows from compressing to nothing.
+    columns = ("IF(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS cell")
+    rows = spark.range(0, 300_000, 1, 16).selectExpr(*columns)
+    table = spark.range(300_000).selectExpr("id AS key", "-id AS label")
+    assert largest_task_share(pin(rows.join(table, "key"))) > 0.33
+    scaled_to_these_rows = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    }
+    with settings(spark, scaled_to_these_rows):
+        joined = Lookup(table, ("key",)).join(rows, spread_by=("key",))
+        assert largest_task_share(pin(joined)) < 0.2
+
+
+def test_a_salted_lookup_spreads_a_hot_key_that_lies_in_one_split(spark, large_tables):
+    rows = spark.range(0, 300_000, 1, 3).selectExpr("IF(id < 100000, 0, id) AS key", "id")
     table = spark.range(300_000).selectExpr("id AS key", "-id AS label")
-    assert largest_task_share(rows.join(table, "key")) > 0.33
     assert largest_task_share(Lookup(table, ("key",)).join(rows)) < 0.2
 
 
+def test_keys_far_smaller_than_a_partition_are_not_salted(spark, large_tables, capsys):
+    rows = spark.range(500_000).selectExpr("id % 100 AS key", "id")
+    Lookup(spark.range(100).selectExpr("id AS key"), ("key",)).join(rows).explain()
+    assert "_salt" not in capsys.readouterr().out
+
+
+def test_nested_values_count_towards_the_size_of_a_table(spark):
+    texts = "array_repeat(struct(repeat('x', 100) AS text), 50) AS texts"
+    assert 50_000 < bytes_in_memory(spark.range(10).selectExpr(texts)) < 100_000
+
+
 def test_a_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError, match="type of id"):
         Lookup(spark.range(3), ("id",)).join(spark.range(3).selectExpr("int(id) AS id"))

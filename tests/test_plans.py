@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from chalkmart.catalog import QUERIES
 from chalkmart.model.dimensions import SCHOOL
-from chalkmart.model.facts import ATTENDANCE, ENROLLMENT
+from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, FACTS, dimensions_of
 from chalkmart.model.org_years import operations_figures
-from chalkmart.model.star import LiveStar
+from chalkmart.model.star import LiveStar, StoredStar
 from chalkmart.plans.loading.star_load import key_lookup, keyed_rows, load_star
 from chalkmart.plans.quality.star_checks import named_checks
 from chalkmart.plans.reports import operations
@@ -79,6 +80,41 @@ def test_a_filter_on_the_year_prunes_partitions(stored, plan_of):
     assert re.search(r"PartitionFilters: .*school_year#\d+ = 2026", plan)
 
 
+@pytest.fixture(scope="module")
+def stored_with_a_hot_org(spark, stored):
+    """The stored star, with each fact's rows of one org repeated until they outweigh the rest."""
+    with Warehouse.scratch(spark).update() as draft:
+        for dimension in dimensions_of(FACTS):
+            draft.replace(dimension.table, stored.dimension(dimension))
+        for fact in FACTS:
+            rows = stored.fact(fact)
+            repeats = f"IF(school_key = {rows.first().school_key}, 3000, 1)"
+            repeated = rows.selectExpr("*", f"explode(sequence(1, {repeats})) AS copy").drop("copy")
+            draft.replace(fact.table, repeated, by_year=True)
+        return StoredStar(stored.staging, draft)
+
+
+@pytest.mark.parametrize("subject", [fact.subject for fact in FACTS])
+def test_a_filter_on_the_year_prunes_partitions_below_a_salted_join(
+    spark, stored_with_a_hot_org, plan_of, subject
+):
+    view, star = VIEWS[f"vw_{subject}"], stored_with_a_hot_org
+    expected = rows_of(view(star))
+    with settings(spark, AS_IF_LARGE):
+        salted = view(StoredStar(star.staging, star.snapshot))
+        plan = plan_of(salted.where("school_year = 2026"), "formatted")
+        assert "_salt" in plan and re.search(r"PartitionFilters: .*school_year#\d+ = 2026", plan)
+        assert rows_of(salted) == expected
+
+
+def test_a_salted_load_reads_no_more_columns_than_it_loads(spark, stored, plan_of, large_tables):
+    keys = {each: key_lookup(stored.dimension(each), each) for each in ENROLLMENT.dimensions}
+    repeated = stored.staging["enrollment"].selectExpr("*", "explode(sequence(1, 200)) AS copy")
+    one_org = repeated.withColumn("org_code", F.left("org_code", F.lit(1)))
+    plan = plan_of(keyed_rows(one_org, ENROLLMENT, keys), "formatted")
+    assert "_salt" in plan and "el_pct" not in plan
+
+
 def test_the_value_checks_scan_attendance_once(stored, plan_of):
     assert plan_of(named_checks(stored), "formatted").count("/fact/attendance/") == 1
 

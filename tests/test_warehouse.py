@@ -72,8 +72,8 @@ def test_work_in_hand_goes_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert Path(Warehouse.scratch(spark).root).parent == shared
     with Folder.temporary(spark, "test") as folder:
-        folder.create_text("note", "é")
-        assert folder.read_text("note") == "é"
+        folder.create_file("note", "é".encode())
+        assert folder.read_file("note").decode() == "é"
         assert Path(folder.path).parent == shared
     assert not Path(folder.path).exists()
     assert shared.exists()
