@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkmart.functions.expressions import named
-from chalkmart.llm.buffers import StringTable, block_udf, blocks, sum_between
+from chalkmart.llm.buffers import StringTable, block_udf, blocks, bytes_of, strings_from, sum_between
 from chalkmart.llm.expressions import TEXT
 from chalkmart.llm.lattice import Lattices, PieceVocabulary
 from chalkmart.llm.pretokens import PreTokens
@@ -153,7 +153,8 @@ class HeadScorer:
 
 def split_words(texts: pa.Array) -> PreTokens:
     """The lower-cased words of the texts."""
-    lowered = pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string()))
+    # `ascii_lower` misreads a column whose offsets don't start at zero, as a block's may not.
+    lowered = pc.ascii_lower(strings_from(*bytes_of(texts)).view(pa.large_string()))
     parts = pc.ascii_split_whitespace(lowered)
     is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
     words = parts.flatten().filter(is_word).view(pa.large_binary()).dictionary_encode()
