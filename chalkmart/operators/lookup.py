@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ BROADCAST_LIMIT_SETTING = "spark.chalkmart.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 _SAMPLED_SHARE = 0.01
-_LEAST_SAMPLED_ROWS = 10
+_HOT_SAMPLED_ROWS = 10
+_HOT_SHARE_OF_PARTITION = 0.5
 _SALTS_PER_PARTITION = 4
 
 
@@ -36,11 +38,20 @@ class Lookup:
         self.table = table
         self.on = tuple(on)
         self.null_matches = null_matches
-        self.added_columns = tuple(name for name in table.columns if name not in on)
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.is_small = may_broadcast and bytes_in_memory(table) <= int(limit)
         self._salt_counts: dict[DataFrame, str | None] = {}
 
+    @property
+    def added_columns(self) -> tuple[str, ...]:
+        return tuple(name for name in self.table.columns if name not in self.on)
+
+    def narrowed(self, *columns: str) -> "Lookup":
+        """The lookup of fewer columns beside the key, without measuring the table again."""
+        narrow = copy(self)
+        narrow.table = self.table.selectExpr(*self.on, *columns)
+        return narrow
+
     def join(
         self,
         rows: DataFrame,
@@ -98,10 +109,10 @@ def _salt_count(rows: DataFrame, on: Sequence[str]) -> str | None:
     sampled = rows.sample(_SAMPLED_SHARE, seed=0).selectExpr(f"{key_hash} AS key_hash")
     sizes = pin(sampled.groupBy("key_hash").count())
     partition_size = sizes.selectExpr("coalesce(sum(count), 0)").collect()[0][0] / partitions
-    hot = sizes.where(f"count >= {max(_LEAST_SAMPLED_ROWS, math.ceil(partition_size / 2))}")
+    least = max(_HOT_SAMPLED_ROWS, math.ceil(_HOT_SHARE_OF_PARTITION * partition_size))
     keys_by_parts = defaultdict(list)
-    for key, size in hot.collect():
-        parts = 2 ** math.ceil(math.log2(_SALTS_PER_PARTITION * size / partition_size))
+    for key, size in sizes.where(f"count >= {least}").collect():
+        parts = 2 ** max(math.ceil(math.log2(_SALTS_PER_PARTITION * size / partition_size)), 1)
         keys_by_parts[parts].append(key)
     cases = [f"WHEN {is_in(key_hash, keys)} THEN {parts}" for parts, keys in keys_by_parts.items()]
     return f"CASE {' '.join(cases)} ELSE 1 END" if cases else None

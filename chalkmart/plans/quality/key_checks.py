@@ -1,13 +1,18 @@
 """Checks on the staged texts that keys are made from."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from chalkmart.functions.expressions import all_present, literal, named
+from chalkmart.functions.expressions import all_present, literal
 from chalkmart.functions.text import is_blank, lenient_form
 from chalkmart.model.cells import SCHOOL_YEAR
 from chalkmart.model.dimensions import ORG_SUBJECTS, org_rows
 from chalkmart.operators.checks import pass_fail
-from chalkmart.operators.reshape import stack, summarize_groups, unpivot_columns
+from chalkmart.operators.lookup import Lookup
+from chalkmart.operators.reshape import distinct_texts, stack, summarize_groups, unpivot_columns
+from chalkmart.operators.together import run_together
+from chalkmart.sources.folders import pin
 from chalkmart.sources.inputs import Staging
 from chalkmart.sources.layouts import (
     GRAIN,
@@ -40,7 +45,8 @@ def required_columns(staging: Staging) -> DataFrame:
 
 def grain_duplicates(staging: Staging) -> DataFrame:
     """Per subject, the keys that repeat, and how many of those repeat with other content."""
-    return stack(_grain_duplicates(table, subject) for subject, table in staging.items())
+    checks = [partial(_grain_duplicates, table, subject) for subject, table in staging.items()]
+    return stack(run_together(next(iter(staging.values())).sparkSession, checks))
 
 
 def orphan_codes(staging: Staging, grants: DataFrame) -> DataFrame:
@@ -103,22 +109,18 @@ def coverage_gaps(staging: Staging) -> DataFrame:
 
 
 def _grain_duplicates(table: DataFrame, subject: str) -> DataFrame:
-    """Rows are compared by a 64-bit fingerprint, so that only their keys are shuffled."""
+    """Only keys are shuffled to find the repeats. Their rows alone are then compared in full."""
     grain = GRAIN[subject]
+    key = f"IF({all_present(*grain)}, struct({', '.join(grain)}), NULL) AS key"
+    sizes = table.selectExpr(key).groupBy("key").count()
+    suspect = pin(sizes.where("count > 1 OR key IS NULL"))
     others = [column for column in STAGING_COLUMNS[subject] if column not in grain]
-    # The hash passes over nulls, so a marker has to hold their place.
-    parts = ", ".join(f"{column}, IF({column} IS NULL, true, NULL)" for column in others)
-    keys = (
-        table.selectExpr(*grain, f"xxhash64({parts}) AS fingerprint")
-        .groupBy(*grain)
-        .agg(*named(copies="count(*)", conflict="min(fingerprint) <> max(fingerprint)"))
-    )
-    whole = all_present(*grain)
-    counts = keys.selectExpr(
+    repeats = Lookup(suspect, ("key",)).join(table.selectExpr(key, *others), "left_semi")
+    conflicts = distinct_texts(repeats).groupBy("key").count().where("count > 1")
+    counts = suspect.selectExpr(
         f"'{subject}' AS subject",
-        f"coalesce(sum(copies) FILTER (WHERE NOT {whole}), 0) AS null_key_rows",
-        f"count_if({whole} AND copies > 1) AS repeated_keys",
-        f"coalesce(sum(copies - 1) FILTER (WHERE {whole}), 0) AS surplus_rows",
-        f"count_if({whole} AND conflict) AS conflicting_keys",
-    )
+        "coalesce(sum(count) FILTER (WHERE key IS NULL), 0) AS null_key_rows",
+        "count(key) AS repeated_keys",
+        "coalesce(sum(count - 1) FILTER (WHERE key IS NOT NULL), 0) AS surplus_rows",
+    ).withColumn("conflicting_keys", conflicts.selectExpr("count(*)").scalar())
     return counts.selectExpr("*", f"{pass_fail('null_key_rows + repeated_keys')} AS pass_fail")

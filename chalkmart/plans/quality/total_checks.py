@@ -48,26 +48,39 @@ def district_rollup_mismatch(enrollment: DataFrame) -> DataFrame:
 
 
 def staffing_total_mismatch(star: Star) -> DataFrame:
-    """Org-years whose total staff differs from its job classes by more than rounding explains."""
-    return _off_totals(star.fact(STAFFING), ORG_YEAR, "fte_total", IS_ALL_JOBS, _FTE_ROUNDING)
+    """Stated totals of staff that differ from their job classes by more than rounding explains."""
+    rows = star.fact(STAFFING).selectExpr(*ORG_YEAR, "jobclass_cat", "jobclass", "fte_total")
+    return _off_totals(rows, ORG_YEAR, "fte_total", IS_ALL_JOBS, _FTE_ROUNDING)
 
 
 def spend_total_mismatch(star: Star) -> DataFrame:
     """Spending totals that differ from their category's purposes by more than rounding explains."""
+    keys = (*ORG_YEAR, "ind_cat")
     amounts = star.fact(EXPENDITURES, "ind_value_type = 'Amount'")
-    off = _off_totals(amounts, (*ORG_YEAR, "ind_cat"), "ind_value", IS_TOTAL_SPEND, _SPEND_ROUNDING)
+    rows = amounts.selectExpr(*keys, "ind_subcat", "ind_value")
+    off = _off_totals(rows, keys, "ind_value", IS_TOTAL_SPEND, _SPEND_ROUNDING)
     return off.withColumnsRenamed({"org_code": "dist_code", "ind_cat": "category"})
 
 
 def _off_totals(
     rows: DataFrame, keys: Sequence[str], value: str, is_total: str, rounding: str
 ) -> DataFrame:
-    sums = rows.groupBy(*keys).agg(
+    """Compare each distinct stated total with its detail. A repeated figure counts once.
+
+    `unreadable_cells` counts the detail that is blank, withheld or no number. The sum lacks it, so
+    only a row without any shows that a published figure is wrong.
+    """
+    figures = rows.selectExpr(f"struct({', '.join(keys)}) AS key", f"* EXCEPT ({', '.join(keys)})")
+    totals = figures.where(is_total).selectExpr("key", f"{value} AS stated_total").distinct()
+    details = figures.where(f"NOT {is_total}").distinct().groupBy("key")
+    sums = details.agg(
         *named(
-            stated_total=f"sum({value}) FILTER (WHERE {is_total})",
-            detail_sum=f"sum({value}) FILTER (WHERE NOT {is_total})",
-            leeway=f"count({value}) * {rounding}",
+            detail_sum=f"sum({value})",
+            unreadable_cells=f"count_if({value} IS NULL)",
+            leeway=f"(count({value}) + 1) * {rounding}",
         )
     )
-    compared = sums.selectExpr("*", "stated_total - detail_sum AS difference")
-    return compared.where("abs(difference) > leeway").drop("leeway")
+    compared = totals.join(sums, "key").selectExpr("*", "stated_total - detail_sum AS difference")
+    return compared.where("abs(difference) > leeway").selectExpr(
+        "key.*", "stated_total", "detail_sum", "difference", "unreadable_cells"
+    )

@@ -13,8 +13,11 @@ from tests.support import AS_IF_LARGE, assert_matches_plain_sql, settings
 STATED = [name for name, query in QUERIES.items() if statement_for(query)]
 
 
-def compare(spark, name, data_dir):
-    assert_matches_plain_sql(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
+def compare(spark, name, data_dir, planning):
+    """In a session of its own, so that queries side by side don't redefine each other's views."""
+    session = spark.newSession()
+    with settings(session, planning):
+        assert_matches_plain_sql(QUERIES[name](session, data_dir), QUERIES[name], data_dir)
 
 
 @pytest.fixture(scope="class", params=["sample", "awkward", "empty"])
@@ -31,9 +34,11 @@ def comparisons(request, spark, data_root, awkward_dir, empty_dir):
     }[request.param]
     selected = (item.callspec.params for item in request.session.items if item.cls is request.cls)
     names = [params["name"] for params in selected if params["comparisons"] == request.param]
-    repeats_are_hot = mock.patch.multiple(lookup, _SAMPLED_SHARE=1.0, _HOT_SAMPLED_ROWS=2)
-    with settings(spark, planning), repeats_are_hot, ThreadPoolExecutor(max_workers=6) as pool:
-        yield {name: pool.submit(compare, spark, name, data_dir) for name in names}
+    repeats_are_hot = mock.patch.multiple(
+        lookup, _SAMPLED_SHARE=1.0, _HOT_SAMPLED_ROWS=2, _HOT_SHARE_OF_PARTITION=0
+    )
+    with repeats_are_hot, ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(compare, spark, name, data_dir, planning) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
