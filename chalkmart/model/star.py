@@ -30,6 +30,11 @@ class Star(ABC):
     def dimension(self, dimension: Dimension) -> DataFrame:
         """A dimension's natural key and attributes."""
 
+    @property
+    @abstractmethod
+    def orgs(self) -> Lookup:
+        """The attributes of each org, by the key that facts refer to it with."""
+
     @abstractmethod
     def join_key(self, dimension: Dimension) -> tuple[str, ...]:
         """The columns by which facts refer to a dimension."""
@@ -54,6 +59,10 @@ class StoredStar(Star):
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self.snapshot.read(dimension.table)
 
+    @property
+    def orgs(self) -> Lookup:
+        return self._attributes_by_key(SCHOOL)
+
     def join_key(self, dimension: Dimension) -> tuple[str, ...]:
         return (dimension.key,)
 
@@ -102,17 +111,20 @@ class LiveStar(Star):
     def described(self, fact: Fact, where: str = EVERY_ROW) -> DataFrame:
         staged = self.staging[fact.subject]
         if where == EVERY_ROW:
-            rows = fact.rows_with_org(staged, self._orgs)
+            rows = fact.rows_with_org(staged, self.orgs)
         else:
-            rows = self._orgs.join(fact.rows(staged, where))
+            rows = self.orgs.join(fact.rows(staged, where))
         for dimension in fact.dimensions:
             rows = dimension.with_derived(rows)
         return rows
 
     @cached_property
-    def _orgs(self) -> Lookup:
+    def orgs(self) -> Lookup:
         return Lookup(pin(self.dimension(SCHOOL)), SCHOOL.natural_key)
 
     @cached_property
     def _known_orgs(self) -> Lookup:
+        """Codes alone are quicker to find than the dimension, unless that is built already."""
+        if "orgs" in vars(self):
+            return self.orgs
         return Lookup(pin(org_rows(self.staging).distinct()), SCHOOL.natural_key)

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from chalkmart.functions.expressions import literal
+from chalkmart.functions.expressions import EVERY_ROW, literal
 from chalkmart.functions.numbers import is_percentage
 from chalkmart.model.dimensions import SCHOOL
 from chalkmart.model.facts import (
@@ -23,13 +23,25 @@ from chalkmart.operators.reshape import stack
 
 @dataclass(frozen=True)
 class MeasureCheck:
-    """A check on one measure. With an `issue`, the dashboard also lists its failing rows."""
+    """A check on one measure, in the rows of its `scope`.
+
+    With an `issue`, the dashboard also lists its failing rows.
+    """
 
     name: str
     fact: Fact
     measure: str
-    fails: str
+    is_wrong: str
     issue: str | None = None
+    scope: str = EVERY_ROW
+
+    @property
+    def applies(self) -> str:
+        return f"({self.scope} AND {self.measure} IS NOT NULL)"
+
+    @property
+    def fails(self) -> str:
+        return f"({self.scope} AND {self.is_wrong})"
 
 
 # The value checks, under the names that the dashboard shows. A null never fails one.
@@ -57,7 +69,8 @@ MEASURE_CHECKS = (
         "Per-pupil spend positive",
         EXPENDITURES,
         "ind_value",
-        f"{IS_TOTAL_SPEND} AND ind_value <= 0",
+        "ind_value <= 0",
+        scope=IS_TOTAL_SPEND,
     ),
 )
 # The two checks on the org keys, likewise.

@@ -5,30 +5,47 @@ row. A row has its `page` and `panel`, the names of the `filters` that are set,
 panel's measures. A filter that isn't named in `filters` is null and stands for all values; one that
 is named and null stands for the rows that lack a value.
 
-Some filters cannot be cleared, because the sum over their values would count twice: pupils and
-spending are per year, student groups overlap, and so do spending categories.
+Some filters cannot be cleared, because the sum over their values would count twice: pupils, staff
+and spending are per year, student groups overlap, so do spending categories, and the staff toggle
+`is_all` shows either the totals or their job classes.
+
+Each fact is read once, into sums and counts per org. All panels are rolled up from those.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import chain, product
 
 from pyspark.sql import DataFrame
 
 from chalkmart.functions.dates import year_before
 from chalkmart.functions.expressions import literal, named
-from chalkmart.functions.numbers import mean, ratio
-from chalkmart.model.dimensions import IS_SCHOOL
-from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, EXPENDITURES, IS_TOTAL_SPEND
+from chalkmart.functions.numbers import ratio
+from chalkmart.model.dimensions import IS_SCHOOL, JOBCLASS, SCHOOL
+from chalkmart.model.facts import (
+    ATTENDANCE,
+    ENROLLMENT,
+    EXPENDITURES,
+    FACTS,
+    IS_TOTAL_SPEND,
+    ORG_YEAR,
+    STAFFING,
+    Fact,
+)
 from chalkmart.model.org_years import SUMMARY_MEANS
 from chalkmart.model.star import Star
-from chalkmart.operators.checks import pass_fail
+from chalkmart.operators.checks import UniqueRule, pass_fail
+from chalkmart.operators.lookup import Lookup
 from chalkmart.operators.reshape import stack, summarize_groups
-from chalkmart.plans.quality.star_checks import MEASURE_CHECKS, row_reconciliation
-from chalkmart.plans.reports.finance import IS_PART_OF_SPEND
+from chalkmart.operators.together import run_together
+from chalkmart.plans.quality.star_checks import MEASURE_CHECKS, SCHOOL_CODE_CHECK, SCHOOL_KEY_CHECK
+from chalkmart.sources.folders import pin
 
 Slicer = Sequence[tuple[str, ...]]
 """The positions of one control, each as the filters that it sets."""
 
+Sums = Mapping[Fact, DataFrame]
+
 FILTERS = (
     "school_year",
     "dist_code",
@@ -36,6 +53,9 @@ FILTERS = (
     "grade_code",
     "student_group",
     "attend_period",
+    "is_all",
+    "jobclass_cat",
+    "jobclass",
     "category",
     "subcategory",
     "check_name",
@@ -45,6 +65,7 @@ MEASURES = (
     "total_enrolled",
     "enrolled_change",
     *SUMMARY_MEANS,
+    "fte_total",
     "per_pupil_spend",
     "spend_change",
     "amount",
@@ -55,93 +76,176 @@ MEASURES = (
     "pass_fail",
     "first_year",
     "last_year",
+    "years_covered",
     "staging_rows",
     "fact_rows",
 )
 
+# Amounts that are already per head, going by their labels. Districts' figures are averaged.
+IS_PER_HEAD = r"(concat_ws(' ', ind_cat, ind_subcat) RLIKE r'(?i)\b(per|mean|average|median)\b')"
+
 _YEAR: Slicer = [("school_year",)]
 _ANY_YEAR: Slicer = [(), *_YEAR]
 _ANY_DISTRICT: Slicer = [(), ("dist_code",)]
 _ANY_ORG: Slicer = [*_ANY_DISTRICT, ("dist_code", "org_code")]
+_PLACE = ("school_year", "dist_code", "org_code")
+
+# What tells a fact's figures apart within an org and year.
+_DETAIL = {
+    ENROLLMENT: ("grade_code",),
+    ATTENDANCE: ("student_group", "attend_period"),
+    STAFFING: JOBCLASS.natural_key,
+    EXPENDITURES: ("ind_cat", "ind_subcat", "ind_value_type"),
+}
 
 
 def measures(star: Star) -> DataFrame:
     """One row per panel and setting of its filters."""
-    panels = [*_operations_page(star), *_finance_page(star), *_quality_page(star)]
+
+    def pinned_sums(fact: Fact, orgs: Lookup) -> DataFrame:
+        return pin(org_sums(star.fact(fact), fact, orgs))
+
+    pinned = run_together(star.spark, [partial(pinned_sums, fact, star.orgs) for fact in FACTS])
+    sums = dict(zip(FACTS, pinned))
+    panels = [*_operations_page(sums), *_finance_page(sums), *_quality_page(sums, star)]
     return stack(panels).selectExpr("page", "panel", "filters", *FILTERS, *MEASURES)
 
 
-def _operations_page(star: Star) -> list[DataFrame]:
+def org_sums(rows: DataFrame, fact: Fact, orgs: Lookup) -> DataFrame:
+    """All that the panels need of a fact, as figures that can be added up, with the org's type."""
+    figures = {"fact_rows": "count(*)"}
+    for measure in fact.measures:
+        figures |= {f"{measure}_sum": f"sum({measure})", f"{measure}_count": f"count({measure})"}
+    for number, check in enumerate(MEASURE_CHECKS):
+        if check.fact is fact:
+            figures[f"checked_{number}"] = f"count_if({check.applies})"
+            figures[f"failed_{number}"] = f"count_if({check.fails})"
+    keys = dict.fromkeys((*orgs.on, *ORG_YEAR, *_DETAIL[fact]))
+    known = orgs.narrowed("org_type", "dist_code", "true AS is_known")
+    return known.join(rows.groupBy(*keys).agg(*named(**figures)), "left", spread_by=())
+
+
+def _operations_page(sums: Sums) -> list[DataFrame]:
     enrollment = _panel(
-        star.described(ENROLLMENT).where(IS_SCHOOL),
+        sums[ENROLLMENT].where(IS_SCHOOL).withColumnRenamed("enrolled_sum", "total_enrolled"),
         ("operations", "enrollment"),
         [_YEAR, _ANY_ORG, [(), ("grade_code",)]],
-        {"total_enrolled": "sum(enrolled)"},
+        ("total_enrolled",),
     )
     attendance = _panel(
-        star.described(ATTENDANCE).where(IS_SCHOOL),
+        sums[ATTENDANCE].where(IS_SCHOOL),
         ("operations", "attendance"),
         [_ANY_YEAR, _ANY_ORG, [("student_group",)], [(), ("attend_period",)]],
-        {measure: mean(measure) for measure in SUMMARY_MEANS},
+        [f"{measure}_{part}" for measure in SUMMARY_MEANS for part in ("sum", "count")],
+    )
+    staff = JOBCLASS.with_derived(sums[STAFFING].where(IS_SCHOOL))
+    staffing = _panel(
+        staff.withColumnRenamed("fte_total_sum", "fte_total"),
+        ("operations", "staffing"),
+        [_YEAR, _ANY_ORG, [("is_all",)], [(), ("jobclass_cat",), JOBCLASS.natural_key]],
+        ("fte_total",),
     )
-    return [_with_change(enrollment, "total_enrolled", "enrolled_change"), attendance]
+    return [
+        _with_change(enrollment, "total_enrolled", "enrolled_change"),
+        attendance.selectExpr("*", *(f"{_mean(name)} AS {name}" for name in SUMMARY_MEANS)),
+        staffing,
+    ]
 
 
-def _finance_page(star: Star) -> list[DataFrame]:
-    names = {"org_code": "dist_code", "ind_cat": "category", "ind_subcat": "subcategory"}
+def _finance_page(sums: Sums) -> list[DataFrame]:
+    """A category's amount is the sum over its subcategories, and only those have a share."""
+    spending = sums[EXPENDITURES].drop("dist_code").withColumnRenamed("org_code", "dist_code")
+    value = ("ind_value_sum", "ind_value_count")
     totals = _panel(
-        star.fact(EXPENDITURES, IS_TOTAL_SPEND).withColumnsRenamed(names),
+        spending.where(IS_TOTAL_SPEND),
         ("finance", "spend per pupil"),
         [_ANY_YEAR, _ANY_DISTRICT],
-        {"per_pupil_spend": mean("ind_value")},
+        value,
+    ).selectExpr("*", f"{_mean('ind_value')} AS per_pupil_spend")
+    labels = ("ind_cat AS category", "ind_subcat AS subcategory", f"int({IS_PER_HEAD}) AS rates")
+    purposes = spending.selectExpr("*", *labels).where(
+        f"ind_value_type = 'Amount' AND NOT {IS_TOTAL_SPEND}"
+        " AND ind_cat IS NOT NULL AND ind_value_count > 0"
     )
     parts = _panel(
-        star.fact(EXPENDITURES, IS_PART_OF_SPEND).withColumnsRenamed(names),
+        purposes,
         ("finance", "spend by category"),
-        [_YEAR, _ANY_DISTRICT, [("category",), ("category", "subcategory")]],
-        {"amount": "sum(ind_value)"},
+        [_YEAR, _ANY_DISTRICT, [("category", "subcategory")]],
+        (*value, "rates"),
     )
-    whole = "sum(amount) OVER (PARTITION BY filters, school_year, dist_code, category)"
+    amount = "IF(rates > 0, ind_value_sum / ind_value_count, ind_value_sum)"
+    parts = parts.selectExpr("*", f"CAST({amount} AS decimal(28,2)) AS amount")
+    category = ("page", "panel", "filters", "school_year", "dist_code", "category")
+    whole = f"sum(amount) OVER (PARTITION BY {', '.join(category)})"
+    wholes = parts.groupBy(*category).agg(*named(amount="sum(amount)"))
     return [
         _with_change(totals, "per_pupil_spend", "spend_change"),
         parts.selectExpr("*", f"{ratio('amount', whole)} AS category_share"),
+        wholes.selectExpr("* EXCEPT (filters)", "replace(filters, ',subcategory') AS filters"),
     ]
 
 
-def _quality_page(star: Star) -> list[DataFrame]:
-    outcomes = []
-    for fact in star.facts:
-        counts = [
-            {
-                "check_name": literal(check.name),
-                "checked": f"count({check.measure})",
-                "failed": f"count_if({check.fails})",
-            }
-            for check in MEASURE_CHECKS
-            if check.fact is fact
-        ]
-        by = ("school_year", "dist_code", "org_code")
-        outcomes.append(summarize_groups(star.described(fact), counts, by))
+def _quality_page(sums: Sums, star: Star) -> list[DataFrame]:
     checks = _panel(
-        stack(outcomes),
+        stack([*(_check_outcomes(sums[fact], fact) for fact in FACTS), _code_outcome(star)]),
         ("data quality", "checks"),
         [_ANY_YEAR, _ANY_ORG, [(), ("check_name",)]],
-        {
-            "values_checked": "sum(checked)",
-            "fail_count": "sum(failed)",
-            "fail_share": ratio("sum(failed)", "sum(checked)"),
-            "pass_fail": pass_fail("sum(failed)"),
-            "first_year": "min(school_year)",
-            "last_year": "max(school_year)",
-        },
+        ("values_checked", "fail_count"),
+    ).selectExpr(
+        "*",
+        f"{ratio('fail_count', 'values_checked')} AS fail_share",
+        f"{pass_fail('fail_count')} AS pass_fail",
+    )
+    loaded = stack(
+        rows.selectExpr(f"'{fact.subject}' AS subject", *_PLACE, "fact_rows")
+        for fact, rows in sums.items()
+    )
+    years = _panel(
+        loaded, ("data quality", "coverage"), [_YEAR, _ANY_ORG, [(), ("subject",)]], ("fact_rows",)
+    ).selectExpr("* EXCEPT (filters)", "regexp_replace(filters, '^school_year,?', '') AS filters")
+    ends = named(first_year="min(school_year)", last_year="max(school_year)")
+    by_setting = years.groupBy("page", "panel", "filters", "dist_code", "org_code", "subject")
+    coverage = by_setting.agg(*ends, *named(years_covered="count(*)"))
+    staged = (
+        table.selectExpr(f"'{subject}' AS subject", "count(*) AS staging_rows", "0L AS fact_rows")
+        for subject, table in star.staging.items()
     )
     lineage = _panel(
-        row_reconciliation(star),
+        stack([loaded, *staged]),
         ("data quality", "row counts"),
         [[(), ("subject",)]],
-        {"staging_rows": "sum(staging_rows)", "fact_rows": "sum(fact_rows)"},
+        ("staging_rows", "fact_rows"),
     )
-    return [checks, lineage]
+    return [checks, coverage, lineage]
+
+
+def _check_outcomes(sums: DataFrame, fact: Fact) -> DataFrame:
+    outcomes = [
+        _outcome(check.name, f"sum(checked_{number})", f"sum(failed_{number})")
+        for number, check in enumerate(MEASURE_CHECKS)
+        if check.fact is fact
+    ]
+    if fact is ENROLLMENT:
+        orphans = "sum(IF(is_known, 0, fact_rows))"
+        outcomes.append(_outcome(SCHOOL_KEY_CHECK, "sum(fact_rows)", orphans))
+    return summarize_groups(sums, outcomes, _PLACE)
+
+
+def _code_outcome(star: Star) -> DataFrame:
+    """The check on the org dimension as a whole, which has no year, district or org."""
+    rule = UniqueRule(SCHOOL_CODE_CHECK, SCHOOL.table, SCHOOL.natural_key)
+    # A star without surrogate keys has already found the codes for its lookup.
+    codes = star.orgs.table if star.orgs.on == SCHOOL.natural_key else star.dimension(SCHOOL)
+    outcome = summarize_groups(codes, [_outcome(rule.name, "count(*)", rule.fail_count)])
+    return outcome.where("values_checked > 0")
+
+
+def _outcome(name: str, checked: str, failed: str) -> dict[str, str]:
+    return {"check_name": literal(name), "values_checked": checked, "fail_count": failed}
+
+
+def _mean(measure: str) -> str:
+    return ratio(f"{measure}_sum", f"{measure}_count")
 
 
 def _with_change(panel: DataFrame, measure: str, name: str) -> DataFrame:
@@ -152,13 +256,21 @@ def _with_change(panel: DataFrame, measure: str, name: str) -> DataFrame:
 
 
 def _panel(
-    rows: DataFrame, title: tuple[str, str], slicers: Sequence[Slicer], figures: Mapping[str, str]
+    rows: DataFrame, title: tuple[str, str], slicers: Sequence[Slicer], figures: Sequence[str]
 ) -> DataFrame:
-    """The figures for every combination of the slicers' positions, from one pass over the rows."""
+    """The sums of the figures for every combination of the slicers' positions.
+
+    Settings without an org are summed from the districts' rows, which are far fewer.
+    """
     settings = [list(chain(*positions)) for positions in product(*slicers)]
-    columns = [name for name in FILTERS if any(name in setting for setting in settings)]
-    are_set = ", ".join(f"IF(grouping({name}) = 0, '{name}', NULL)" for name in columns)
+    sums = {name: f"sum({name})" for name in figures}
     page, panel = map(literal, title)
-    return rows.groupingSets(settings, *columns).agg(
-        *named(page=page, panel=panel, filters=f"concat_ws(',', {are_set})", **figures)
-    )
+    levels = []
+    for has_org in (True, False):
+        if own := [setting for setting in settings if ("org_code" in setting) == has_org]:
+            columns = [name for name in FILTERS if any(name in setting for setting in own)]
+            are_set = ", ".join(f"IF(grouping({name}) = 0, '{name}', NULL)" for name in columns)
+            labelled = named(page=page, panel=panel, filters=f"concat_ws(',', {are_set})", **sums)
+            finest = rows if has_org else rows.groupBy(*columns).agg(*named(**sums))
+            levels.append(finest.groupingSets(own, *columns).agg(*labelled))
+    return stack(levels)

@@ -1,15 +1,22 @@
 """Each dashboard row against filtering the fact rows by hand, as a viewer would."""
 
+import re
 from collections import defaultdict
+from decimal import ROUND_HALF_UP
 
 import pytest
+from pyspark.sql import functions as F
 
-from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, EXPENDITURES
+from chalkmart.model.dimensions import SCHOOL
+from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, EXPENDITURES, FACTS, STAFFING
 from chalkmart.model.star import LiveStar
+from chalkmart.plans.loading.star_load import load_star
 from chalkmart.plans.quality.star_checks import coverage, named_checks, row_reconciliation
-from chalkmart.plans.reports.dashboard import FILTERS
+from chalkmart.plans.reports.dashboard import FILTERS, IS_PER_HEAD, measures, org_sums
 from chalkmart.plans.reports.queries import dashboard_measures
-from tests.support import rows_of
+from chalkmart.sources.folders import pin
+from chalkmart.sources.inputs import StagingFolder
+from tests.support import rows_of, write_data_folder
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +37,43 @@ def panels(spark, awkward_dir):
     return found
 
 
+@pytest.fixture(scope="module")
+def hand_dir(tmp_path_factory):
+    """Two districts and one school, with few enough figures to work out by hand."""
+    school = {"sy": "2026", "org_code": "A1", "org_type": "School", "dist_code": "A"}
+    districts = [{"org_code": code, "org_type": "District", "dist_code": code} for code in "AB"]
+    spending = [
+        ("2024", "Per Pupil", "Total Expenditures", "140", "260"),
+        ("2020", "Per Pupil", "Total Expenditures", "0", "90"),
+        ("2024", "Per Pupil", "Teaching", "100", "200"),
+        ("2024", "Per Pupil", "Meals", "40", "60"),
+        ("2024", "By Fund", "General", "1,000", "2,000"),
+    ]
+    return write_data_folder(
+        tmp_path_factory.mktemp("by_hand"),
+        stg_enrollment=[school | org | {"k_cnt": "5"} for org in ({}, *districts)],
+        stg_attendance=[
+            school | {"sy": year, "stu_grp": "All Students", "attend_rate": rate}
+            for year, rate in (("2025", "101%"), ("2026", "90%"), ("2026", "*"))
+        ],
+        stg_staffing=[
+            school | {"jobclass_cat": job, "jobclass": job, "fte_total": fte}
+            for job, fte in (("All", "10"), ("Teacher", "7"), ("Nurse", "2"))
+        ],
+        stg_expenditures=[
+            {"sy": year, "dist_code": code, "ind_cat": category, "ind_subcat": purpose}
+            | {"ind_value": value, "ind_value_type": "Amount"}
+            for year, category, purpose, *values in spending
+            for code, value in zip("AB", values)
+        ],
+    )
+
+
+@pytest.fixture(scope="module")
+def by_hand(spark, hand_dir):
+    return pin(dashboard_measures(spark, hand_dir))
+
+
 def mean(values):
     return pytest.approx(float(sum(values) / len(values)))
 
@@ -62,27 +106,106 @@ def test_attendance_is_averaged_within_a_student_group(star, panels, measure):
     assert_panel(panels["attendance"], measure, schools, measure, mean)
 
 
+def test_staff_totals_and_their_classes_are_never_added(star, panels):
+    schools = star.described(STAFFING).where("org_type = 'School'")
+    assert len(panels["staffing"]) == 9
+    assert all({"school_year", "is_all"} <= set(filters) for filters in panels["staffing"])
+    assert_panel(panels["staffing"], "fte_total", schools, "fte_total", sum)
+
+
 def test_finance_keeps_the_total_apart_from_its_purposes(star, panels):
     spending = star.fact(EXPENDITURES).selectExpr(
         "*", "org_code AS dist_code", "ind_cat AS category", "ind_subcat AS subcategory"
     )
     totals = spending.where("subcategory = 'Total Expenditures'")
     parts = spending.where("subcategory <> 'Total Expenditures' AND ind_value_type = 'Amount'")
-    assert len(panels["spend per pupil"]) == len(panels["spend by category"]) == 4
+    parts = parts.dropna().selectExpr("*", f"struct(ind_value, {IS_PER_HEAD}) AS figure")
+
+    def amount(figures):
+        total = sum(value for value, _ in figures)
+        return (total / len(figures)).quantize(total, ROUND_HALF_UP) if figures[0][1] else total
+
+    settings = panels["spend by category"]
+    in_detail = {filters: settings[filters] for filters in settings if "subcategory" in filters}
+    assert len(panels["spend per pupil"]) == len(settings) == 4
     assert_panel(panels["spend per pupil"], "per_pupil_spend", totals, "ind_value", mean)
-    assert_panel(panels["spend by category"], "amount", parts.dropna(), "ind_value", sum)
+    assert_panel(in_detail, "amount", parts, "figure", amount)
+    for filters, shown in in_detail.items():
+        wholes = defaultdict(int)
+        for values, row in shown.items():
+            wholes[values[:-1]] += row.amount
+        assert {values: row.amount for values, row in settings[filters[:-1]].items()} == wholes
 
 
 def test_failures_add_up_to_the_named_checks_under_every_setting(star, panels):
     failures = {row.check_name: row.fail_count for row in named_checks(star).collect()}
+    by_name = panels["checks"][("check_name",)]
     assert len(panels["checks"]) == 12
-    for (name,), row in panels["checks"][("check_name",)].items():
-        assert row.fail_count == failures[name]
-        assert row.fail_share == pytest.approx(row.fail_count / row.values_checked)
+    assert {name: row.fail_count for (name,), row in by_name.items()} == failures
     for shown in panels["checks"].values():
         assert sum(row.fail_count for row in shown.values()) == sum(failures.values()) > 0
 
 
+def test_checks_count_only_the_values_in_their_scope(by_hand):
+    shown = by_hand.where("filters = 'check_name'")
+    assert rows_of(shown, "check_name", "values_checked", "fail_count", "fail_share") == [
+        ("Attendance rate 0-100", 2, 1, 0.5),
+        ("Chronic absence 0-100", 0, 0, None),
+        ("Enrollment non-negative", 3, 0, 0.0),
+        ("Enrollment school FK valid", 3, 0, 0.0),
+        ("Per-pupil spend positive", 4, 1, 0.25),
+        ("School codes unique", 3, 0, 0.0),
+        ("Staffing FTE non-negative", 3, 0, 0.0),
+    ]
+    overall = by_hand.where("panel = 'checks' AND filters = ''")
+    assert rows_of(overall, "values_checked", "fail_count", "pass_fail") == [(18, 2, "FAIL")]
+
+
+def test_amounts_per_pupil_are_averaged_over_districts_and_funds_are_added(by_hand):
+    shown = by_hand.where("panel = 'spend by category' AND dist_code IS NULL")
+    assert rows_of(shown, "category", "subcategory", "amount", "category_share") == [
+        ("By Fund", None, 3000, None),
+        ("By Fund", "General", 3000, 1.0),
+        ("Per Pupil", None, 200, None),
+        ("Per Pupil", "Meals", 50, 0.25),
+        ("Per Pupil", "Teaching", 150, 0.75),
+    ]
+
+
+def test_the_staff_toggle_and_the_years_of_each_subject(by_hand):
+    staff = by_hand.where("filters = 'school_year,is_all'")
+    assert rows_of(staff, "is_all", "fte_total") == [(False, 9), (True, 10)]
+    years = by_hand.where("panel = 'coverage' AND filters IN ('', 'subject')")
+    assert rows_of(years, "subject", "first_year", "last_year", "years_covered") == [
+        (None, 2020, 2026, 4),
+        ("attendance", 2025, 2026, 2),
+        ("enrollment", 2026, 2026, 1),
+        ("expenditures", 2020, 2024, 2),
+        ("staffing", 2026, 2026, 1),
+    ]
+
+
+def test_broken_keys_fail_the_page(spark, warehouse, hand_dir):
+    with warehouse.update() as draft:
+        stored = load_star(draft, StagingFolder(spark, hand_dir))
+        districts = draft.read(SCHOOL.table).where("org_type = 'District'")
+        twin = districts.where("org_code = 'A'").withColumn("school_key", F.lit(99).cast("long"))
+        draft.replace(SCHOOL.table, districts.union(twin))
+    shown = measures(stored).where("filters = 'check_name' AND check_name ILIKE '%school%'")
+    expected = [("Enrollment school FK valid", 1), ("School codes unique", 1)]
+    assert rows_of(shown, "check_name", "fail_count") == expected
+
+
+def test_facts_are_summed_once_before_any_filter_is_applied(star, capsys):
+    for fact in FACTS:
+        org_sums(star.fact(fact), fact, star.orgs).explain()
+        plan = capsys.readouterr().out
+        # The one expansion of enrollment is that of its wide rows into grades.
+        assert (plan.count("FileScan"), plan.count("Expand")) == (1, fact is ENROLLMENT)
+    measures(star).explain("formatted")
+    assert re.findall("ReadSchema: (.*)", capsys.readouterr().out) == ["struct<>"] * 4
+
+
 @pytest.mark.parametrize(
     ("panel", "measure", "change"),
     [
@@ -108,9 +231,9 @@ def test_shares_are_of_the_category_under_the_same_filters(panels):
 
 
 def test_coverage_and_row_counts_agree_with_the_quality_views(star, panels):
-    staffing = coverage(star).where("subject = 'staffing'").first()
-    shown = panels["checks"][("check_name",)][("Staffing FTE non-negative",)]
-    assert (shown.first_year, shown.last_year) == (staffing.first_year, staffing.last_year)
+    for subject, *years in coverage(star).collect():
+        shown = panels["coverage"][("subject",)][(subject,)]
+        assert [shown.first_year, shown.last_year, shown.years_covered] == years
     for subject, *counts in row_reconciliation(star).collect():
         shown = panels["row counts"][("subject",)][(subject,)]
         assert [shown.staging_rows, shown.fact_rows] == counts
