@@ -1,12 +1,24 @@
 """Row-level access: which user may see which org's rows."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
-from chalkmart.model.dimensions import SCHOOL
+from chalkmart.functions.expressions import EVERY_ROW, literal, named
+from chalkmart.model.dimensions import SCHOOL, Dimension
+from chalkmart.model.facts import (
+    ATTENDANCE,
+    ENROLLMENT,
+    EXPENDITURES,
+    FACTS,
+    ORG_YEAR,
+    STAFFING,
+    Fact,
+)
 from chalkmart.model.org_years import HEADLINE_COLUMNS, operations_figures
 from chalkmart.model.star import Star
 from chalkmart.operators.lookup import Lookup
-from chalkmart.operators.reshape import unpivot_groups
+from chalkmart.operators.reshape import stack, summarize_groups, unpivot_groups
 from chalkmart.sources.folders import pin
 
 _SCOPE = ("access_level", "scope_code")
@@ -14,6 +26,50 @@ _SCOPES_OF_AN_ORG = (
     {"access_level": "'school'", "scope_code": "org_code"},
     {"access_level": "'district'", "scope_code": "dist_code"},
 )
+# For each curated view: the fact behind it, and how many of an org's rows it shows for one year.
+_VIEW_ROWS = {
+    "vw_enrollment": (ENROLLMENT, "count"),
+    "vw_enrollment_by_school": (ENROLLMENT, "1"),
+    "vw_attendance": (ATTENDANCE, "count"),
+    "vw_staffing": (STAFFING, "count"),
+    "vw_expenditures": (EXPENDITURES, "count"),
+    "vw_operations_summary": (ENROLLMENT, "1"),
+}
+
+
+class UserStar(Star):
+    """The part of a star that one user may see. Every curated view and report works on it.
+
+    A user without a valid grant sees no rows. Staging is not shown at all.
+    """
+
+    def __init__(self, star: Star, grants: DataFrame, user_name: str):
+        super().__init__(star.spark, {name: rows.limit(0) for name, rows in star.staging.items()})
+        own_grants = grants.where(grants["user_name"] == user_name)
+        shown = entitlements(star.dimension(SCHOOL), own_grants).drop("user_name")
+        self._star = star
+        self._shown = Lookup(pin(shown), ("org_code",))
+
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        members = self._star.dimension(dimension)
+        return self._restrict(members) if dimension is SCHOOL else members
+
+    @cached_property
+    def orgs(self) -> Lookup:
+        everyone = self._star.orgs
+        return Lookup(pin(self.dimension(SCHOOL).selectExpr(*everyone.table.columns)), everyone.on)
+
+    def join_key(self, dimension: Dimension) -> tuple[str, ...]:
+        return self._star.join_key(dimension)
+
+    def fact(self, fact: Fact, where: str = EVERY_ROW) -> DataFrame:
+        return self._restrict(self._star.fact(fact, where))
+
+    def described(self, fact: Fact, where: str = EVERY_ROW) -> DataFrame:
+        return self._restrict(self._star.described(fact, where))
+
+    def _restrict(self, rows: DataFrame) -> DataFrame:
+        return self._shown.join(rows, "left_semi")
 
 
 def entitlements(orgs: DataFrame, grants: DataFrame) -> DataFrame:
@@ -35,3 +91,27 @@ def summary_by_user(star: Star, grants: DataFrame) -> DataFrame:
     """Enrollment and attendance per user, for the orgs granted to them."""
     figures = operations_figures(star).selectExpr(*HEADLINE_COLUMNS)
     return for_each_user(figures, entitlements(star.dimension(SCHOOL), grants))
+
+
+def visibility_audit(star: Star, grants: DataFrame) -> DataFrame:
+    """For each user and curated view, the `visible_rows` and `visible_orgs` in their `UserStar`.
+
+    Rows are counted per org before they meet the users, so no view is copied for each user.
+    """
+    per_view = []
+    for fact in FACTS:
+        years = star.fact(fact).groupBy(*ORG_YEAR).count()
+        own = (f"{rows} AS {view}" for view, (each, rows) in _VIEW_ROWS.items() if each is fact)
+        per_view.append(years.selectExpr("org_code", *own))
+    sums = named(**{view: f"sum({view})" for view in _VIEW_ROWS})
+    per_org = Lookup(pin(stack(per_view).groupBy("org_code").agg(*sums)), ("org_code",))
+    shown = per_org.join(pin(entitlements(star.dimension(SCHOOL), grants)))
+    counts = [
+        {
+            "view_name": literal(view),
+            "visible_rows": f"coalesce(sum({view}), 0)",
+            "visible_orgs": f"count({view})",
+        }
+        for view in _VIEW_ROWS
+    ]
+    return summarize_groups(stack([shown, grants.selectExpr("user_name")]), counts, ("user_name",))

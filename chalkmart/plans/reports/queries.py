@@ -92,6 +92,12 @@ def operations_summary_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.summary_by_user(LiveStar.over(spark, data_dir), grants)
 
 
+def curated_views_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and orgs each user can see in each of the six curated views."""
+    grants = read_input(spark, data_dir, "access_grants")
+    return access.visibility_audit(LiveStar.over(spark, data_dir), grants)
+
+
 def operations_summary_repaired_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollment and attendance per org and year, after mending codes and the rollup label."""
     staging = repair_keys(StagingFolder(spark, data_dir, ("enrollment", "attendance")))
