@@ -3,19 +3,29 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkmart.catalog import QUERIES
 from chalkmart.model.star import StoredStar
+from chalkmart.plans.loading.increments import add_deliveries
+from chalkmart.plans.loading.lengths import OverlongValues
 from chalkmart.plans.loading.rebuild import rebuild
 from chalkmart.plans.loading.star_load import row_counts
 from chalkmart.plans.quality.star_checks import named_checks
 from chalkmart.plans.refresh.changes import apply_changes
+from chalkmart.plans.reports.access import UserStar
 from chalkmart.plans.reports.catalog import REPORTS
-from chalkmart.plans.staging.deliveries import load_deliveries, stored_staging
+from chalkmart.plans.staging.arrivals import ingest_folder
+from chalkmart.plans.staging.deliveries import MixedSources, load_deliveries, stored_staging
 from chalkmart.plans.staging.verification import verify_staging
-from chalkmart.plans.views.catalog import define_tables, define_views, publish_datasets
+from chalkmart.plans.views.catalog import (
+    CURATED_VIEWS,
+    define_tables,
+    define_views,
+    publish_datasets,
+)
 from chalkmart.session import build_session
 from chalkmart.sources.csv_folder import read_csv_folder
 from chalkmart.sources.inputs import Staging, StagingFolder, read_input
@@ -34,6 +44,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = options.run(SparkSession.getActiveSession() or build_session(), options)
     except MissingTable as error:
         raise SystemExit(f"{error}: run 'rebuild' first") from error
+    except MixedSources as error:
+        raise SystemExit(str(error)) from error
+    except OverlongValues as error:
+        _hand_over(error.values, options)
+        raise SystemExit(f"{error}: nothing was published") from error
+    _hand_over(result, options)
+
+
+def _hand_over(result: DataFrame, options: Options) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -46,6 +65,18 @@ def _stage(spark: SparkSession, options: Options) -> DataFrame:
         return load_deliveries(draft, *read_csv_folder(spark, options.csv_folder))
 
 
+def _ingest(spark: SparkSession, options: Options) -> DataFrame:
+    """Stage only those CSV files of a folder that are new."""
+    return ingest_folder(Warehouse(spark, options.warehouse), options.csv_folder)
+
+
+def _add(spark: SparkSession, options: Options) -> DataFrame:
+    """Stage a folder's new CSV files and add their rows to the stored star."""
+    outside = StagingFolder(spark, options.staging) if options.staging else None
+    load = partial(add_deliveries, outside=outside)
+    return ingest_folder(Warehouse(spark, options.warehouse), options.csv_folder, load)
+
+
 def _verify(spark: SparkSession, options: Options) -> DataFrame:
     """Run the sanity checks on staging."""
     with Warehouse(spark, options.warehouse).update() as draft:
@@ -55,7 +86,7 @@ def _verify(spark: SparkSession, options: Options) -> DataFrame:
 def _rebuild(spark: SparkSession, options: Options) -> DataFrame:
     """Build the dimensions and facts afresh from staging."""
     warehouse = Warehouse(spark, options.warehouse)
-    return rebuild(warehouse, _staging(warehouse.current(), options))
+    return rebuild(warehouse, _staging(warehouse.current(), options), options.check_lengths)
 
 
 def _check(spark: SparkSession, options: Options) -> DataFrame:
@@ -74,6 +105,13 @@ def _report(spark: SparkSession, options: Options) -> DataFrame:
     return REPORTS[options.report](_star(Warehouse(spark, options.warehouse).current(), options))
 
 
+def _view(spark: SparkSession, options: Options) -> DataFrame:
+    """Show a curated view as one user may see it, by a data folder's access grants."""
+    star = _star(Warehouse(spark, options.warehouse).current(), options)
+    grants = read_input(spark, options.data_dir, "access_grants")
+    return CURATED_VIEWS[options.view](UserStar(star, grants, options.user))
+
+
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run a statement over the stg_, dim_, fact_ and vw_ names."""
     star = _star(Warehouse(spark, options.warehouse).current(), options)
@@ -127,6 +165,9 @@ def _parser() -> argparse.ArgumentParser:
         "statement": {"help": "a Spark SQL statement"},
         "name": {"help": "one of: %(choices)s", "choices": list(QUERIES), "metavar": "name"},
         "report": {"help": "one of: %(choices)s", "choices": list(REPORTS), "metavar": "report"},
+        "view": {"help": "one of: %(choices)s", "choices": list(CURATED_VIEWS), "metavar": "view"},
+        "user": {"help": "a user's name in the access grants"},
+        "--check-lengths": {"help": "stop at texts that are too long", "action": "store_true"},
         "--staging": {"help": "take staging from this data folder instead of the warehouse"},
         "--output": {"help": "write the whole result as Parquet to this new folder"},
         "--show": {"help": "how many rows to print otherwise", "type": int, "default": 50},
@@ -139,11 +180,14 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **arguments[argument])
 
     add("stage", _stage, "warehouse", "csv_folder")
+    add("ingest", _ingest, "warehouse", "csv_folder")
     add("verify", _verify, "warehouse", "--staging")
-    add("rebuild", _rebuild, "warehouse", "--staging")
+    add("rebuild", _rebuild, "warehouse", "--staging", "--check-lengths")
+    add("add", _add, "warehouse", "csv_folder", "--staging")
     add("check", _check, "warehouse", "--staging")
     add("publish", _publish, "warehouse", "--staging")
     add("report", _report, "warehouse", "report", "--staging")
+    add("view", _view, "warehouse", "view", "user", "data_dir", "--staging")
     add("sql", _sql, "warehouse", "statement", "--staging")
     add("refresh", _refresh, "warehouse", "data_dir")
     add("catch-up", _catch_up, "warehouse", "data_dir")

@@ -1,5 +1,7 @@
 """Facts at their common grain of one row per org and year, where joins cannot multiply rows."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from chalkmart.functions.expressions import EVERY_ROW, named
@@ -7,9 +9,12 @@ from chalkmart.functions.numbers import mean
 from chalkmart.model.dimensions import IS_ALL_STUDENTS, IS_SCHOOL, SCHOOL
 from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, ORG_YEAR
 from chalkmart.model.star import Star
+from chalkmart.operators.checks import ConstraintViolation
+from chalkmart.operators.reshape import stack
 
 SUMMARY_MEANS = ("attend_rate", "avg_days_absent", "pct_chronic_abs_10")
 HEADLINE_COLUMNS = (*ORG_YEAR, "total_enrolled", "attend_rate")
+MAX_YEARS = 10_000
 
 
 def enrollment_totals(enrollment: DataFrame) -> DataFrame:
@@ -45,7 +50,26 @@ def with_latest_year(rows: DataFrame, among: DataFrame | None = None) -> DataFra
     return rows.withColumn("latest_year", years.selectExpr("max(school_year)").scalar())
 
 
+def yearly_row_counts(
+    before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], label: str
+) -> DataFrame:
+    """`rows_before` and `rows_after` per school year and table, whose name is in `label`."""
+    rows = stack(
+        table.selectExpr(f"'{name}' AS {label}", "school_year", f"{state is after} AS is_after")
+        for state in (before, after)
+        for name, table in state.items()
+    )
+    counts = named(rows_before="count_if(NOT is_after)", rows_after="count_if(is_after)")
+    return rows.groupBy(label, "school_year").agg(*counts)
+
+
 def years_in(rows: DataFrame) -> list[int]:
-    """The school years that occur: the partitions that the rows belong to."""
-    years = rows.selectExpr("school_year").distinct().collect()
-    return sorted(year for (year,) in years if year is not None)
+    """The school years that occur: the partitions that the rows belong to.
+
+    Over `MAX_YEARS` can only come from other values in the year's column, and stop the job.
+    """
+    found = rows.selectExpr("school_year").where("school_year IS NOT NULL").distinct()
+    years = found.orderBy("school_year").take(MAX_YEARS + 1)
+    if len(years) > MAX_YEARS:
+        raise ConstraintViolation(f"over {MAX_YEARS} school years: are a file's columns shifted?")
+    return [year for (year,) in years]

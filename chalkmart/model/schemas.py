@@ -36,6 +36,22 @@ TABLE_SCHEMAS = {
         ind_value decimal(18,2), ind_value_type string""",
 }
 
+# Declared lengths of the stored texts, in characters. They are enforced only on request.
+TEXT_LENGTHS = {
+    "dim.date": {"sy_label": 9},
+    "dim.school": {
+        "org_code": 20,
+        "org_name": 200,
+        "org_type": 50,
+        "dist_code": 20,
+        "dist_name": 200,
+    },
+    "dim.student_group": {"student_group": 100},
+    "dim.jobclass": {"jobclass_cat": 200, "jobclass": 200},
+    "fact.attendance": {"attend_period": 20},
+    "fact.expenditures": {"ind_cat": 200, "ind_subcat": 200, "ind_value_type": 50},
+}
+
 
 def in_layout_of(table: str, rows: DataFrame) -> DataFrame:
     """The rows with the table's columns and types. A column that they lack is null."""

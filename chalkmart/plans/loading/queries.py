@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkmart.model.dimensions import DATE, JOBCLASS, SCHOOL, STUDENT_GROUP, Dimension
-from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, EXPENDITURES, STAFFING, Fact
-from chalkmart.model.org_years import HEADLINE_COLUMNS
+from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, EXPENDITURES, FACTS, STAFFING, Fact
+from chalkmart.model.org_years import HEADLINE_COLUMNS, yearly_row_counts
+from chalkmart.plans.loading.increments import add_deliveries
+from chalkmart.plans.loading.lengths import OVERLONG_COLUMNS, OverlongValues
 from chalkmart.plans.loading.rebuild import rebuild, summarize_deliveries
 from chalkmart.plans.loading.reconciliation import reconcile_load, unmatched_enrollment
 from chalkmart.plans.loading.star_load import load_dimension, load_star
@@ -17,6 +19,26 @@ def warehouse_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild(Warehouse.scratch(spark), StagingFolder(spark, data_dir))
 
 
+def warehouse_length_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star with its text lengths enforced, and return the values that stop it, if any."""
+    try:
+        rebuild(Warehouse.scratch(spark), StagingFolder(spark, data_dir), check_lengths=True)
+    except OverlongValues as stop:
+        return stop.values
+    return spark.createDataFrame([], OVERLONG_COLUMNS)
+
+
+def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the delivered files to a loaded star, and count each year's facts before and after."""
+    warehouse, staging = Warehouse.scratch(spark), StagingFolder(spark, data_dir)
+    with warehouse.update() as before:
+        load_star(before, staging)
+    with warehouse.update() as after:
+        add_deliveries(after, *read_landing(spark, data_dir), run=1, outside=staging)
+    states = ({fact.subject: each.read(fact.table) for fact in FACTS} for each in (before, after))
+    return yearly_row_counts(*states, label="subject")
+
+
 def files_to_operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollment and attendance per org and year, all the way from the delivered CSV files."""
     summary = summarize_deliveries(Warehouse.scratch(spark), *read_landing(spark, data_dir))

@@ -7,23 +7,30 @@ from pyspark.sql import DataFrame
 from chalkmart.model.dimensions import DIMENSIONS
 from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, FACTS
 from chalkmart.operators.together import run_together
+from chalkmart.plans.loading.lengths import enforce_lengths
 from chalkmart.plans.loading.star_load import load_star, row_counts
 from chalkmart.plans.quality.star_checks import row_reconciliation
 from chalkmart.plans.refresh.summary import SUMMARY, write_summary
 from chalkmart.plans.staging.deliveries import load_deliveries, stored_staging
-from chalkmart.plans.views.catalog import define_views
+from chalkmart.plans.views.catalog import keep_views_current
 from chalkmart.sources.inputs import Staging
 from chalkmart.sources.warehouse import Warehouse
 
 
-def rebuild(warehouse: Warehouse, staging: Staging) -> DataFrame:
-    """Replace all dimensions and facts at once, define the views, and count the written rows."""
+def rebuild(warehouse: Warehouse, staging: Staging, check_lengths: bool = False) -> DataFrame:
+    """Replace all dimensions and facts at once, define the views, and count the written rows.
+
+    Releases and corrections that were applied are lost, with a warning. With `check_lengths`, a
+    text beyond its declared length raises `OverlongValues`, and nothing is published.
+    """
     warehouse.create_layers()
     with warehouse.update() as draft:
         star = load_star(draft, staging)
+        if check_lengths:
+            enforce_lengths(draft)
         if SUMMARY in draft:
             write_summary(draft, star)
-    define_views(star)
+    keep_views_current(warehouse, staging)
     return row_counts(draft, [each.table for each in (*DIMENSIONS, *FACTS)])
 
 

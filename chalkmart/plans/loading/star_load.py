@@ -3,13 +3,15 @@
 A broken constraint raises before the draft is published, so a bad load is never seen.
 """
 
+import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chalkmart.model.dimensions import SCHOOL, Dimension
+from chalkmart.model.dimensions import DATE, SCHOOL, Dimension
 from chalkmart.model.facts import FACTS, Fact, dimensions_of
+from chalkmart.model.org_years import years_in
 from chalkmart.model.schemas import in_layout_of
 from chalkmart.model.star import StoredStar
 from chalkmart.operators.checks import enforce
@@ -23,6 +25,8 @@ from chalkmart.sources.warehouse import Draft, Snapshot
 Keys = Mapping[Dimension, Lookup]
 """For each dimension, the lookup from natural to surrogate key."""
 
+_log = logging.getLogger(__name__)
+
 
 def load_star(draft: Draft, staging: Staging, facts: Sequence[Fact] = FACTS) -> StoredStar:
     """Replace the given facts and their dimensions. Other facts need a new load afterwards."""
@@ -86,8 +90,11 @@ def _write_dimension(draft: Draft, dimension: Dimension, staging: Staging) -> Da
     for fact in FACTS:
         if dimension in fact.dimensions:
             draft.forget(fact.table)
-            draft.forget(fact.ledger)
+            if draft.forget(fact.ledger):
+                _log.warning("%s loses the changes applied to it; refresh it again", fact.table)
     members = number_rows(dimension.members(staging), dimension.natural_key, dimension.key)
+    if dimension is DATE:
+        _log.info("loading %d school years", len(years_in(members)))
     return draft.replace(dimension.table, in_layout_of(dimension.table, members))
 
 

@@ -5,6 +5,7 @@ Taking the latest of the stored and the new ones gives the same result in any or
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,10 +14,10 @@ from chalkmart.model.cells import SCHOOL_YEAR
 from chalkmart.model.facts import ATTENDANCE, ORG_YEAR
 from chalkmart.model.org_years import years_in
 from chalkmart.operators.lookup import Lookup
-from chalkmart.operators.reshape import first_per_key
+from chalkmart.operators.reshape import first_per_key, stack
 from chalkmart.plans.loading.star_load import Keys, replace_fact_years, with_keys
 from chalkmart.sources.folders import pin
-from chalkmart.sources.warehouse import Draft
+from chalkmart.sources.warehouse import Draft, Snapshot
 
 FIGURE = (*ORG_YEAR, "student_group", "attend_period")
 UNUSABLE_UPDATES = "quarantine.attendance_updates"
@@ -29,29 +30,53 @@ def revisions(updates: DataFrame, where: str = EVERY_ROW, carry: Sequence[str] =
     return ATTENDANCE.rows(updates, where, carry=(*revision, *carry))
 
 
-def upsert_revisions(draft: Draft, table: str, incoming: DataFrame) -> list[int]:
-    """Keep the current revision of each figure in `table`, and return the years rewritten."""
-    years = years_in(incoming)
+class Revised(NamedTuple):
+    """What a batch has changed: the revisions that are now current, and those that they replace."""
+
+    won: DataFrame
+    outdated: DataFrame
+
+
+def upsert_revisions(draft: Draft, table: str, incoming: DataFrame) -> Revised | None:
+    """Append the revisions that beat their figure's stored one. None if there is nothing to write.
+
+    Outdated revisions stay until their folder is packed, so read the table by `current_revisions`.
+    """
     if table not in draft:
-        draft.replace(table, first_per_key(incoming, FIGURE, LATEST_FIRST), by_year=True)
-    elif years:
-        # Only the figures that a batch mentions are ranked again; the rest are just copied.
-        incoming = pin(first_per_key(incoming, FIGURE, LATEST_FIRST))
-        mentioned, stored = _figures_in(incoming), draft.read_years(table, years)
-        rivals = incoming.unionByName(mentioned.join(stored, "left_semi"))
-        others = mentioned.join(stored, "left_anti")
-        current = first_per_key(rivals, FIGURE, LATEST_FIRST).unionByName(others)
-        draft.replace_years(table, current, years)
-    return years
+        won = draft.replace(table, _latest(incoming), by_year=True)
+        return Revised(won, won.limit(0))
+    incoming = pin(_latest(incoming))
+    stored = _figures_in(incoming).join(draft.read_years(table, years_in(incoming)), "left_semi")
+    rivals = stack([_latest(stored), incoming.selectExpr("*", "true AS is_new")])
+    # Each figure has at most two rows here. An update that is stored already loses the tie.
+    order = ", ".join((*LATEST_FIRST, "is_new NULLS FIRST"))
+    is_revised = f"first(is_new) OVER (PARTITION BY {', '.join(FIGURE)} ORDER BY {order})"
+    revised = pin(rivals.selectExpr("*", f"{is_revised} AS is_revised").where("is_revised"))
+    if revised.isEmpty():
+        return None
+    won, outdated = (
+        revised.where(side).selectExpr(*incoming.columns) for side in ("is_new", "is_new IS NULL")
+    )
+    return Revised(draft.append(table, won, by_year=True, condense=_latest), outdated)
+
+
+def current_revisions(snapshot: Snapshot, table: str) -> DataFrame:
+    """The current revision of each figure. Within one folder, there is only that."""
+    stored = snapshot.read(table)
+    return _latest(stored) if len(snapshot.tables[table].folders) > 1 else stored
 
 
 def merge_updates(draft: Draft, updates: DataFrame, keys: Keys) -> list[int]:
-    """Merge updates into the stored attendance fact, and return the years rewritten."""
-    years = upsert_revisions(draft, ATTENDANCE.ledger, revisions(updates))
+    """Merge updates into the stored attendance fact, and return the years rewritten.
+
+    Only updates that beat the ledger take part, so old and repeated ones rewrite nothing.
+    """
+    revised = upsert_revisions(draft, ATTENDANCE.ledger, revisions(updates))
+    years = years_in(revised.won) if revised else []
     if years:
-        current = draft.read_years(ATTENDANCE.ledger, years)
-        kept = _figures_in(current).join(draft.read_years(ATTENDANCE.table, years), "left_anti")
-        standing = current.where("NOT is_withdrawn").drop("revised_at", "is_withdrawn")
+        stored = draft.read_years(ATTENDANCE.table, years)
+        kept = _figures_in(revised.won).join(stored, "left_anti")
+        standing = revised.won.where("NOT is_withdrawn").drop("revised_at", "is_withdrawn")
         merged = kept.unionByName(with_keys(standing, ATTENDANCE, keys))
         replace_fact_years(draft, ATTENDANCE, merged, years)
     return years
@@ -65,5 +90,9 @@ def set_aside_unusable(draft: Draft, updates: DataFrame) -> None:
     draft.append(UNUSABLE_UPDATES, unusable)
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, FIGURE, LATEST_FIRST)
+
+
 def _figures_in(rows: DataFrame) -> Lookup:
     return Lookup(rows.selectExpr(*FIGURE), FIGURE, null_matches=True)

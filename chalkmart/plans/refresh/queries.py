@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkmart.model.dimensions import SCHOOL
 from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, Fact
-from chalkmart.model.org_years import HEADLINE_COLUMNS
+from chalkmart.model.org_years import HEADLINE_COLUMNS, yearly_row_counts
 from chalkmart.model.star import LiveStar
+from chalkmart.plans.loading.rebuild import rebuild
 from chalkmart.plans.loading.star_load import load_dimension, load_star
 from chalkmart.plans.refresh.changes import apply_changes
 from chalkmart.plans.refresh.dimensions import upsert_dimension, with_change_type
@@ -53,6 +54,18 @@ def operations_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return draft.read(SUMMARY).selectExpr(*HEADLINE_COLUMNS)
 
 
+def views_follow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's rows in four named views, read before and after both feeds are applied."""
+    warehouse = Warehouse.scratch(spark)
+    rebuild(warehouse, StagingFolder(spark, data_dir))
+    names = ("vw_enrollment", "vw_enrollment_by_school", "vw_attendance", "vw_operations_summary")
+    before = {name: spark.table(name) for name in names}
+    releases = read_input(spark, data_dir, "enrollment_releases")
+    with warehouse.update() as draft:
+        apply_changes(draft, releases, read_input(spark, data_dir, "attendance_updates"))
+    return yearly_row_counts(before, {name: spark.table(name) for name in names}, "view_name")
+
+
 def enrollment_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the republished years would change, to be read before they are applied."""
     staged = read_input(spark, data_dir, "stg_enrollment")

@@ -23,6 +23,10 @@ from chalkmart.sources.warehouse import Draft, Snapshot
 FILE_LOG = "stg.file_log"
 REJECTED_LINES = "quarantine.lines"
 
+# The sources of deliveries. Each numbers its files in its own way.
+LANDING_TABLES = "landing tables"
+CSV_FOLDER = "CSV folder"
+
 WriteTable = Callable[[str, DataFrame], DataFrame]
 
 _ALL_LINES_WRITTEN = RowRule(
@@ -32,6 +36,22 @@ _ALL_LINES_WRITTEN = RowRule(
 )
 
 
+class MixedSources(ValueError):
+    """The staged files come from another source, whose ids would be mistaken for these."""
+
+
+def require_source(snapshot: Snapshot, source: str) -> None:
+    """Raise `MixedSources` unless the files that are logged so far are from `source`."""
+    in_use = source_of(snapshot.read(FILE_LOG)) if FILE_LOG in snapshot else source
+    if in_use != source:
+        raise MixedSources(f"{snapshot.root} is staged from the {in_use}, not from the {source}")
+
+
+def source_of(files: DataFrame) -> str:
+    """Where the files come from. Those of a folder have a `path`."""
+    return CSV_FOLDER if "path" in files.columns else LANDING_TABLES
+
+
 def load_deliveries(
     draft: Draft, files: DataFrame, lines: DataFrame, subjects: Sequence[str] = SUBJECTS
 ) -> DataFrame:
@@ -40,6 +60,7 @@ def load_deliveries(
     Other subjects' files and tables are left alone. The quarantine and the file log, which is
     returned, tell of this load only.
     """
+    require_source(draft, source_of(files))
     other_subjects = [subject for subject in SUBJECTS if subject not in subjects]
     wanted = mark_superseded(files).where(f"{is_in('subject', other_subjects)} IS NOT TRUE")
     return stage_files(draft.replace, wanted, lines, subjects)
@@ -61,8 +82,19 @@ def mark_superseded(files: DataFrame) -> DataFrame:
     return marked.selectExpr(*files.columns, "is_newest IS NULL AS is_superseded")
 
 
+def next_run(snapshot: Snapshot) -> int:
+    """The number of the next load that adds to the file log."""
+    if FILE_LOG not in snapshot:
+        return 1
+    return snapshot.read(FILE_LOG).selectExpr("coalesce(max(load_run), 0) + 1").collect()[0][0]
+
+
 def stage_files(
-    write: WriteTable, files: DataFrame, lines: DataFrame, subjects: Sequence[str] = SUBJECTS
+    write: WriteTable,
+    files: DataFrame,
+    lines: DataFrame,
+    subjects: Sequence[str] = SUBJECTS,
+    run: int = 1,
 ) -> DataFrame:
     """Write each line of the marked files to staging or to quarantine, then log each file.
 
@@ -86,7 +118,8 @@ def stage_files(
             return data_lines.selectExpr("file_id", "false AS is_loaded")
 
         written = run_together(spark, [quarantine, *(partial(stage, each) for each in subjects)])
-    log = write(FILE_LOG, _file_log(reviewed, stack(written)))
+    entries = _file_log(reviewed, stack(written))
+    log = write(FILE_LOG, entries.selectExpr("*", f"{run} AS load_run"))
     enforce(lambda _: log, [_ALL_LINES_WRITTEN])
     return log
 
@@ -109,10 +142,7 @@ def _review_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         WHEN subject = get({array_of(SUBJECTS)}, header_index) THEN 'loaded'
         ELSE 'bad header' END"""
     return files.join(contents, "file_id", "left").selectExpr(
-        "file_id",
-        "file_name",
-        "subject",
-        "received_at",
+        *files.drop("is_superseded").columns,
         f"{status} AS status",
         "coalesce(data_lines, 0) AS data_lines",
     )

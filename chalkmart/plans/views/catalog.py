@@ -5,21 +5,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chalkmart.model.facts import dimensions_of
-from chalkmart.model.star import Star
+from chalkmart.model.dimensions import DIMENSIONS
+from chalkmart.model.facts import FACTS, dimensions_of
+from chalkmart.model.star import Star, StoredStar
 from chalkmart.operators.together import run_together
 from chalkmart.plans.loading.star_load import row_counts
 from chalkmart.plans.quality import star_checks
 from chalkmart.plans.views import curated
-from chalkmart.sources.warehouse import Draft
+from chalkmart.sources.inputs import Staging
+from chalkmart.sources.warehouse import Draft, Snapshot, Warehouse
 
-VIEWS: dict[str, Callable[[Star], DataFrame]] = {
+CURATED_VIEWS: dict[str, Callable[[Star], DataFrame]] = {
     "vw_enrollment": curated.enrollment,
     "vw_enrollment_by_school": curated.enrollment_by_school,
     "vw_attendance": curated.attendance,
     "vw_staffing": curated.staffing,
     "vw_expenditures": curated.expenditures,
     "vw_operations_summary": curated.operations_summary,
+}
+VIEWS = CURATED_VIEWS | {
     "vw_dq_rowcounts": star_checks.row_reconciliation,
     "vw_dq_coverage": star_checks.coverage,
     "vw_dq_checks": star_checks.named_checks,
@@ -39,6 +43,25 @@ def define_views(star: Star) -> None:
     run_together(star.spark, [partial(define_view, star, name) for name in VIEWS])
 
 
+def keep_views_current(warehouse: Warehouse, staging: Staging) -> None:
+    """Define all views over the stored star, and again whenever a job here changes that.
+
+    Readers of the names then see each refresh without doing anything. What another application
+    publishes shows after the next call.
+    """
+    tables = [each.table for each in (*DIMENSIONS, *FACTS)]
+    shown = None
+
+    def define(snapshot: Snapshot) -> None:
+        nonlocal shown
+        state = [snapshot.tables.get(name) for name in tables]
+        if state != shown and None not in state:
+            define_views(StoredStar(staging, snapshot))
+            shown = state
+
+    warehouse.follow(define)
+
+
 def define_tables(star: Star) -> None:
     """Name the tables under the views for SQL too, as `stg_...`, `dim_...` and `fact_...`."""
     for fact in star.facts:

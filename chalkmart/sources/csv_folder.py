@@ -1,48 +1,87 @@
-"""Reading a folder of CSV files as deliveries: one row per file and one per line."""
+"""Reading a folder of CSV files as deliveries: one row per file and one per line.
+
+A sender may label its files in the `.json` files of a folder `labels` beside them. Each line names
+a `file` and gives its `file_id`, `file_name` and `subject`. Labels come after their files, and in a
+folder with labels a file waits until it has one.
+
+Without labels, a file's subject is the one in its name, and ids rise with the time of modification.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkmart.functions.expressions import named
+from chalkmart.functions.expressions import is_in, named
 from chalkmart.operators.lookup import Lookup
 from chalkmart.operators.numbering import number_rows
 from chalkmart.sources.folders import pin
 from chalkmart.sources.layouts import SUBJECTS
 
+_CSV_FILES = {"pathGlobFilter": "*.{csv,CSV}", "recursiveFileLookup": True}
+_LABEL_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
+_LABEL = "file string, file_id bigint, file_name string, subject string"
+_IN_LABELS = "/labels/[^/]*$"
+_PLAIN_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+_FILE = ("file_id", "file_name", "subject", "received_at", "path")
+
 
 def read_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The `.csv` files anywhere under `folder`, and their lines. Files of no bytes are not seen.
+    """The `.csv` files anywhere under `folder`, and their lines."""
+    files = pin(list_csv_files(spark, folder))
+    return files, read_csv_lines(files, folder)
 
-    A file's subject is the one in its name, and ids rise with the time of modification. Large files
-    are read in splits by many tasks, and a count per split then gives each line its number.
+
+def list_csv_files(spark: SparkSession, folder: str, seen: DataFrame | None = None) -> DataFrame:
+    """The folder's files but those `seen` in an earlier listing. No CSV file is opened.
+
+    A file without a label that is written again in place is a new one. A file of no bytes is known
+    only by its label.
     """
-    text = spark.read.text(folder, pathGlobFilter="*.{csv,CSV}", recursiveFileLookup=True)
+    listing = spark.read.load(folder, "binaryFile", **_CSV_FILES).selectExpr(
+        "_metadata.file_path AS path",
+        "modificationTime AS received_at",
+        f"{_PLAIN_PATH} AS place",
+    )
+    labels = (
+        spark.read.json(folder, _LABEL, mode="FAILFAST", **_LABEL_FILES)
+        .where(f"_metadata.file_path RLIKE '{_IN_LABELS}'")
+        .selectExpr("*", f"regexp_replace({_PLAIN_PATH}, '{_IN_LABELS}', '/') || file AS place")
+    )
+    if not labels.isEmpty():
+        labelled = labels.distinct().join(listing, "place", "left").selectExpr(*_FILE)
+        if seen is None:
+            return labelled
+        return labelled.join(seen, ["file_id", "file_name"], "left_anti")
+    arrival, last_id = ("received_at", "path"), 0
+    if seen is not None:
+        listing = listing.join(seen, list(arrival), "left_anti")
+        last_id = seen.selectExpr("coalesce(max(file_id), 0)").collect()[0][0]
+    name = "substring_index(place, '/', -1) AS file_name"
+    subject = f"regexp_substr(lower(file_name), '{'|'.join(SUBJECTS)}') AS subject"
+    numbered = number_rows(listing, arrival, "file_id", after=last_id)
+    return numbered.selectExpr("*", name, subject).selectExpr(*_FILE)
+
+
+def read_csv_lines(files: DataFrame, folder: str, paths: Iterable[str] | None = None) -> DataFrame:
+    """The lines of listed files. With their `paths`, no other file of the folder is opened.
+
+    Large files are read in splits by many tasks, and a count per split gives each line its number.
+    """
+    text = files.sparkSession.read.text(folder, **_CSV_FILES)
+    if paths is not None:
+        text = text.where(is_in("_metadata.file_path", paths))
     lines = pin(
         text.selectExpr(
             "_metadata.file_path AS path",
-            "_metadata.file_modification_time AS received_at",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS line_id",
             "value AS line_text",
         )
     )
-    splits = pin(
-        lines.groupBy("path", "received_at", "split").agg(
-            *named(first_id="min(line_id)", size="count(*)")
-        )
-    )
-    arrival = ("received_at", "path")
-    files = number_rows(splits.selectExpr(*arrival).distinct(), arrival, "file_id")
-    lines_before = "sum(size) OVER (PARTITION BY path ORDER BY split) - size"
-    shifts = splits.join(files.drop("received_at"), "path").selectExpr(
+    splits = lines.groupBy("path", "split").agg(*named(first_id="min(line_id)", size="count(*)"))
+    lines_before = "sum(size) OVER (PARTITION BY file_id ORDER BY split) - size"
+    shifts = splits.join(files, "path").selectExpr(
         "path", "split", "file_id", f"{lines_before} + 1 - first_id AS shift"
     )
     numbered = Lookup(pin(shifts), ("path", "split")).join(lines)
-    return (
-        files.selectExpr(
-            "file_id",
-            "substring_index(path, '/', -1) AS file_name",
-            f"regexp_substr(lower(file_name), '{'|'.join(SUBJECTS)}') AS subject",
-            "received_at",
-        ),
-        numbered.selectExpr("file_id", "CAST(line_id + shift AS int) AS line_no", "line_text"),
-    )
+    return numbered.selectExpr("file_id", "CAST(line_id + shift AS int) AS line_no", "line_text")

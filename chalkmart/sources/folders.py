@@ -27,6 +27,13 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(folder)]
 
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._to_path(self.path, name))
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._to_path(self.path)).getLength()
+
     def read_file(self, name: str) -> bytes:
         """The content of a small file."""
         with closing(self._files.open(self._to_path(self.path, name))) as stream:

@@ -10,9 +10,12 @@ One job writes to a warehouse at a time. Nothing here deletes data; see `unused_
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from itertools import count
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +25,9 @@ from chalkmart.sources.folders import Folder, new_shared_folder
 
 LAYERS = ("stg", "dim", "fact")
 YEAR = "school_year"
+MAX_FOLDERS = 16
+
+Rewrite = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
 
@@ -64,6 +70,11 @@ class Snapshot:
         """Some years of a table that is stored by year. Other years' files are not opened."""
         return self.read(name).where(is_in(YEAR, years))
 
+    def read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
+        """The rows that some of a table's folders hold."""
+        table = self.tables[name]
+        return self._open(replace(table, folders={each: table.folders[each] for each in folders}))
+
     def _open(self, table: Table) -> DataFrame:
         schema = ", ".join(f"{column} {kind}" for column, kind in table.columns.items())
         reader = self.spark.read.schema(schema)
@@ -84,12 +95,32 @@ class Draft(Snapshot):
         self._enter(name, self._write(name, rows, by_year))
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that is not stored by year, creating it if need be."""
-        added = self._write(name, rows, by_year=False)
+    def append(
+        self, name: str, rows: DataFrame, by_year: bool = False, condense: Rewrite | None = None
+    ) -> DataFrame:
+        """Add rows to a table as a new folder, creating the table if need be.
+
+        Beyond `MAX_FOLDERS`, the smallest folders are packed into one. `condense` may then merge
+        their rows, in a way that doesn't change what readers make of the table.
+        """
+        added = self._write(name, rows, by_year)
+        written = self._open(added)
         folders = self._folders_to_extend(name, added) | added.folders
-        self._enter(name, Table(added.columns, False, folders))
-        return self._open(added)
+        if name not in self or not written.isEmpty():
+            self._enter(name, Table(added.columns, by_year, folders))
+            if len(folders) > MAX_FOLDERS:
+                self.rewrite(name, self._smallest(folders), condense)
+        return written
+
+    def rewrite(self, name: str, folders: Collection[str], change: Rewrite | None = None) -> None:
+        """Replace some folders of a table with one that holds their rows after `change`."""
+        table, rows = self.tables[name], self.read_folders(name, folders)
+        rows = (change(rows) if change else rows).selectExpr(*table.columns)
+        gathered = rows.hint("rebalance", YEAR) if table.by_year else rows.hint("rebalance")
+        packed = self._write(name, gathered, table.by_year)
+        before = self._folders_to_extend(name, packed)
+        kept = {folder: years for folder, years in before.items() if folder not in folders}
+        self._enter(name, replace(table, folders=kept | packed.folders))
 
     def replace_years(self, name: str, rows: DataFrame, years: Collection[int]) -> DataFrame:
         """Make `rows` all that the table holds for `years`. A year without rows is emptied."""
@@ -102,10 +133,10 @@ class Draft(Snapshot):
         self._enter(name, Table(added.columns, True, kept | added.folders))
         return self._open(added)
 
-    def forget(self, name: str) -> None:
-        """Leave a table out of the next manifest, if it is there."""
-        self.tables.pop(name, None)
+    def forget(self, name: str) -> bool:
+        """Leave a table out of the next manifest, and tell whether it was there."""
         self._opened.pop(name, None)
+        return self.tables.pop(name, None) is not None
 
     def _enter(self, name: str, table: Table) -> None:
         self.tables[name] = table
@@ -119,6 +150,20 @@ class Draft(Snapshot):
         years = [int(entry.split("=")[1]) for entry in entries if entry.startswith(f"{YEAR}=")]
         return Table(dict(rows.dtypes), by_year, {folder: sorted(years)})
 
+    def _smallest(self, folders: Collection[str]) -> list[str]:
+        """The two smallest folders, and each further one that is at most twice all before it.
+
+        A large folder thus waits until the small ones have caught up, and is seldom written again.
+        """
+        sizes = {folder: Folder(self.spark, f"{self.root}/{folder}").size() for folder in folders}
+        chosen, total = [], 0
+        for folder in sorted(folders, key=sizes.get):
+            if len(chosen) >= 2 and sizes[folder] > 2 * total:
+                break
+            chosen.append(folder)
+            total += sizes[folder]
+        return chosen
+
     def _folders_to_extend(self, name: str, added: Table) -> dict[str, list[int]]:
         if name not in self:
             return {}
@@ -131,6 +176,8 @@ class Draft(Snapshot):
 class Warehouse:
     """The tables under `root`, which need not exist yet."""
 
+    _followers: ClassVar[dict[SparkSession, tuple[str, Callable[[Snapshot], None]]]] = {}
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -148,8 +195,16 @@ class Warehouse:
 
     def current(self) -> Snapshot:
         """The tables as last published."""
-        versions = self._versions()
-        return self._snapshot(versions[-1]) if versions else Snapshot(self.spark, self.root, 0, {})
+        version = self._newest_version()
+        return self._snapshot(version) if version else Snapshot(self.spark, self.root, 0, {})
+
+    def follow(self, follower: Callable[[Snapshot], None]) -> None:
+        """Call `follower` with the current tables, and whenever this application publishes others.
+
+        A session has one follower, as it has one set of view names. A new one takes its place.
+        """
+        self._followers[self.spark] = (self.root, follower)
+        follower(self.current())
 
     @contextmanager
     def update(self) -> Iterator[Draft]:
@@ -165,10 +220,13 @@ class Warehouse:
             manifest = json.dumps(entries, indent=1).encode()
             self._manifests.create_file(f"{draft.version}.json", manifest)
             _log.info("published version %d of %s", draft.version, self.root)
+            for session, (root, follower) in list(self._followers.items()):
+                if root == self.root and session.sparkContext is self.spark.sparkContext:
+                    follower(Snapshot(session, root, draft.version, dict(draft.tables)))
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that the newest manifests don't name. They can go while no job is writing."""
-        snapshots = [self._snapshot(version) for version in self._versions()]
+        snapshots = [self._snapshot(version) for version in range(1, self._newest_version() + 1)]
         used = {
             folder
             for snapshot in snapshots[-keep_versions:]
@@ -183,9 +241,14 @@ class Warehouse:
         }
         return [f"{self.root}/{folder}" for folder in sorted(written - used)]
 
-    def _versions(self) -> list[int]:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return sorted(int(name.removesuffix(".json")) for name in names)
+    def _newest_version(self) -> int:
+        """Versions count from 1 without a gap, so a binary search finds it without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return f"{version}.json" not in self._manifests
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
     def _snapshot(self, version: int) -> Snapshot:
         manifest = json.loads(self._manifests.read_file(f"{version}.json"))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 
 from chalkmart.functions.dates import MICROSECONDS_PER_DAY, utc_day
 from chalkmart.functions.expressions import named
-from chalkmart.functions.numbers import is_percentage, mean
+from chalkmart.functions.numbers import is_percentage, ratio
 from chalkmart.model.dimensions import IS_ALL_STUDENTS, IS_SCHOOL
 from chalkmart.model.facts import ATTENDANCE
 from chalkmart.operators.checks import pass_fail
+from chalkmart.operators.reshape import stack
 from chalkmart.plans.refresh.attendance import revisions, upsert_revisions
-from chalkmart.sources.warehouse import Draft
+from chalkmart.sources.warehouse import Draft, Snapshot
 from chalkmart.streaming.runner import running_totals, unseen
 
 CURRENT_REVISIONS = "live.attendance"
@@ -18,6 +19,7 @@ DISTRICT_ATTENDANCE = "live.district_attendance"
 
 _CHECKED_UPDATES = "ledger.checked_updates"
 _ORG_ATTENDANCE = "ledger.org_attendance"
+_DISTRICT_FIGURE = ("dist_code", "school_year", "attend_period")
 
 _FINDINGS = {
     "updates": "true",
@@ -34,19 +36,22 @@ def keep_current_revisions(draft: Draft, updates: DataFrame) -> None:
 
 
 def keep_district_attendance(draft: Draft, updates: DataFrame) -> None:
-    """Average the schools' standing figures per district, again for each year that a batch touches.
+    """Add the schools' new figures to their districts' sums, and take off those that they replace.
 
-    A replaced or withdrawn figure thus leaves no trace, even if its school has changed district.
+    The sums are exact, so a replaced or withdrawn figure leaves no trace, even if its school has
+    changed district.
     """
     incoming = revisions(updates, IS_ALL_STUDENTS, carry=("org_type", "dist_code"))
-    years = upsert_revisions(draft, _ORG_ATTENDANCE, incoming)
-    districts = (
-        draft.read_years(_ORG_ATTENDANCE, years)
-        .where(f"{IS_SCHOOL} AND NOT is_withdrawn")
-        .groupBy("dist_code", "school_year", "attend_period")
-        .agg(*named(schools="count(*)", attend_rate=mean("attend_rate")))
-    )
-    draft.replace_years(DISTRICT_ATTENDANCE, districts, years)
+    if revised := upsert_revisions(draft, _ORG_ATTENDANCE, incoming):
+        changes = stack([_signed(revised.won, 1), _signed(revised.outdated, -1)])
+        draft.append(DISTRICT_ATTENDANCE, _district_sums(changes), condense=_district_sums)
+
+
+def district_attendance(snapshot: Snapshot) -> DataFrame:
+    """The number of schools and their mean rate per district, year and period."""
+    sums = _district_sums(snapshot.read(DISTRICT_ATTENDANCE)).where("schools > 0")
+    rate = f"{ratio('rate_sum', 'rates')} AS attend_rate"
+    return sums.selectExpr(*_DISTRICT_FIGURE, "schools", rate)
 
 
 def keep_daily_quality(draft: Draft, updates: DataFrame) -> None:
@@ -61,3 +66,18 @@ def keep_daily_quality(draft: Draft, updates: DataFrame) -> None:
     days = running_totals(new, draft, DAILY_QUALITY, ("revised_day",), tuple(_FINDINGS))
     verdict = pass_fail("bad_keys + rate_failures + chronic_failures")
     draft.replace(DAILY_QUALITY, days.selectExpr("*", f"{verdict} AS pass_fail"))
+
+
+def _signed(figures: DataFrame, sign: int) -> DataFrame:
+    return figures.where(f"{IS_SCHOOL} AND NOT is_withdrawn").selectExpr(
+        *_DISTRICT_FIGURE,
+        f"{sign} AS schools",
+        f"IF(attend_rate IS NULL, 0, {sign}) AS rates",
+        f"{sign} * attend_rate AS rate_sum",
+    )
+
+
+def _district_sums(changes: DataFrame) -> DataFrame:
+    rate_sum = "CAST(sum(rate_sum) AS decimal(18,2))"
+    sums = named(schools="sum(schools)", rates="sum(rates)", rate_sum=rate_sum)
+    return changes.groupBy(*_DISTRICT_FIGURE).agg(*sums)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from chalkmart.plans.refresh.attendance import current_revisions
+from chalkmart.plans.staging.deliveries import LANDING_TABLES, require_source
 from chalkmart.sources.inputs import read_input, stream_input
-from chalkmart.sources.warehouse import Draft, Warehouse
+from chalkmart.sources.warehouse import Draft, Snapshot, Warehouse
 from chalkmart.streaming import attendance_feed as feed
 from chalkmart.streaming.file_ingest import DAILY_LOADS, ingest_files
 from chalkmart.streaming.runner import catch_up
@@ -30,11 +32,21 @@ def catch_up_on_files(warehouse: Warehouse, data_dir: str) -> DataFrame:
     def ingest(draft: Draft, files: DataFrame) -> None:
         ingest_files(draft, files, read_input(draft.spark, data_dir, "landing_lines"))
 
+    require_source(warehouse.current(), LANDING_TABLES)
     deliveries = stream_input(warehouse.spark, data_dir, "landing_files")
-    return catch_up(warehouse, DAILY_LOADS, deliveries, ingest)
+    return catch_up(warehouse, DAILY_LOADS, deliveries, ingest).read(DAILY_LOADS)
 
 
 def catch_up_on_updates(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame:
     """Apply the attendance updates since the last run to one of `FEED_TABLES`, and return it."""
     updates = stream_input(warehouse.spark, data_dir, "attendance_updates").drop(*_UNUSED_COLUMNS)
-    return catch_up(warehouse, table, updates, FEED_TABLES[table])
+    return read_feed(catch_up(warehouse, table, updates, FEED_TABLES[table]), table)
+
+
+def read_feed(snapshot: Snapshot, table: str) -> DataFrame:
+    """One of `FEED_TABLES`, with the changes that batches have appended to it resolved."""
+    if table == feed.CURRENT_REVISIONS:
+        return current_revisions(snapshot, table)
+    if table == feed.DISTRICT_ATTENDANCE:
+        return feed.district_attendance(snapshot)
+    return snapshot.read(table)

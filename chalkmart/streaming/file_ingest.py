@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 
 from chalkmart.functions.dates import utc_day
-from chalkmart.plans.staging.deliveries import FILE_LOG, stage_files
+from chalkmart.plans.staging.deliveries import (
+    FILE_LOG,
+    next_run,
+    require_source,
+    source_of,
+    stage_files,
+)
 from chalkmart.sources.warehouse import Draft
 from chalkmart.streaming.runner import id_range, running_totals, unseen
 
@@ -17,8 +23,10 @@ def ingest_files(draft: Draft, files: DataFrame, lines: DataFrame) -> None:
 
     A file's lines must be in `lines` by the time that the file is listed.
     """
+    require_source(draft, source_of(files))
     new = unseen(files, draft, FILE_LOG, "file_id").selectExpr("*", "false AS is_superseded")
-    logged = stage_files(draft.append, new, lines.where(id_range(files, "file_id"))).selectExpr(
+    their_lines = lines.where(id_range(files, "file_id"))
+    logged = stage_files(draft.append, new, their_lines, run=next_run(draft)).selectExpr(
         "*",
         f"{utc_day('received_at')} AS received_day",
         "1L AS files",

@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chalkmart.functions.expressions import named
 from chalkmart.operators.reshape import stack
-from chalkmart.sources.warehouse import Draft, Warehouse
+from chalkmart.sources.warehouse import Draft, Snapshot, Warehouse
 
 ApplyBatch = Callable[[Draft, DataFrame], None]
 
+_ID_SPANS = 32
+
 
 def follow(
     warehouse: Warehouse,
@@ -39,13 +41,13 @@ def follow(
 
 def catch_up(
     warehouse: Warehouse, table: str, source: DataFrame, apply_batch: ApplyBatch
-) -> DataFrame:
-    """Apply all that has arrived, and return `table`, which is created even if nothing has."""
+) -> Snapshot:
+    """Apply all that has arrived, and return the tables. `table` is made even if nothing has."""
     follow(warehouse, table, source, apply_batch).awaitTermination()
     with warehouse.update() as draft:
         if table not in draft:
             apply_batch(draft, warehouse.spark.createDataFrame([], source.schema))
-    return draft.read(table)
+    return draft
 
 
 def unseen(rows: DataFrame, draft: Draft, log: str, id_column: str) -> DataFrame:
@@ -56,9 +58,17 @@ def unseen(rows: DataFrame, draft: Draft, log: str, id_column: str) -> DataFrame
 
 
 def id_range(rows: DataFrame, id_column: str) -> str:
-    """A filter for the span of the rows' ids. Ids rise with time, so it skips most stored files."""
-    low, high = rows.selectExpr(f"min({id_column})", f"max({id_column})").collect()[0]
-    return "false" if low is None else f"{id_column} BETWEEN {low} AND {high}"
+    """A filter for a few spans that hold the rows' ids.
+
+    Ids rise with time, so it skips most stored files, also when a late id comes among new ones.
+    """
+    ends = named(low=f"min({id_column})", high=f"max({id_column})")
+    low, high = rows.agg(*ends).collect()[0]
+    if low is None:
+        return "false"
+    spans = rows.groupBy(*named(span=f"{id_column} DIV {(high - low) // _ID_SPANS + 1}")).agg(*ends)
+    tests = (f"{id_column} BETWEEN {span.low} AND {span.high}" for span in spans.collect())
+    return f"({' OR '.join(tests)})"
 
 
 def running_totals(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkmart.operators.lookup import BROADCAST_LIMIT_SETTING
 from chalkmart.plain_sql import statement_for
-from chalkmart.sources.layouts import INPUT_SCHEMAS
+from chalkmart.sources.layouts import INPUT_SCHEMAS, STAGING_COLUMNS
 
 # Plan as for tables too large to broadcast or to fit one shuffle partition.
 AS_IF_LARGE = {
@@ -53,6 +53,16 @@ def write_data_folder(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def header(subject: str) -> str:
+    """The first line of a subject's CSV file."""
+    return ",".join(STAGING_COLUMNS[subject]).upper()
+
+
+def line(subject: str, **cells: str) -> str:
+    """A CSV line of a subject. Cells that aren't given are empty."""
+    return ",".join(cells.get(column, "") for column in STAGING_COLUMNS[subject])
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with nulls first."""
     return _sorted_rows((frame.selectExpr(*columns) if columns else frame).toArrow())

@@ -1,7 +1,6 @@
 """Refreshes don't depend on order, batching or repeats, and leave other years alone."""
 
 from datetime import UTC, datetime
-
 from typing import NamedTuple
 
 import pytest
@@ -9,6 +8,7 @@ import pytest
 from chalkmart.model.dimensions import DATE, SCHOOL, STUDENT_GROUP
 from chalkmart.model.facts import ATTENDANCE, ENROLLMENT
 from chalkmart.model.org_years import HEADLINE_COLUMNS
+from chalkmart.plans.loading.rebuild import rebuild
 from chalkmart.plans.loading.star_load import load_star
 from chalkmart.plans.refresh import changes, queries
 from chalkmart.plans.refresh.amended import amended_attendance, amended_enrollment
@@ -17,7 +17,7 @@ from chalkmart.plans.refresh.changes import apply_changes
 from chalkmart.plans.refresh.summary import SUMMARY, write_summary
 from chalkmart.sources.inputs import StagingFolder, read_input
 from chalkmart.sources.warehouse import Snapshot, Warehouse
-from tests.support import assert_matches_plain_sql, input_frame, rows_of
+from tests.support import assert_matches_plain_sql, input_frame, rows_of, write_data_folder
 
 SURROGATE_KEYS = ("school_key", "date_key", "grade_key", "student_group_key")
 
@@ -125,3 +125,35 @@ def test_only_the_touched_years_are_rewritten_and_a_stop_undoes_all(spark, histo
         assert {moved_year for moved_year, _ in moved} == {year}
     assert draft.read_years(ENROLLMENT.table, [2024]).isEmpty()
     assert warehouse.current().tables == before.tables
+
+
+def test_a_replay_publishes_nothing(spark, history, awkward_dir):
+    releases = read_input(spark, awkward_dir, "enrollment_releases")
+    with history.warehouse.update() as draft:
+        years = apply_changes(draft, releases, read_input(spark, awkward_dir, "attendance_updates"))
+    assert years == []
+    assert history.warehouse.current().version == history.refreshed.version
+
+
+def test_views_follow_a_refresh_and_a_rebuild_warns_that_it_undoes_it(spark, tmp_path, caplog):
+    org = {"sy": "2026", "org_code": "A"}
+    figure = org | {"stu_grp": "All Students"}
+    data_dir = write_data_folder(
+        tmp_path / "data",
+        stg_enrollment=[org | {"k_cnt": "5"}],
+        stg_attendance=[figure | {"attend_rate": "90%"}],
+        attendance_updates=[figure | {"update_id": 1, "attend_rate": "101%"}],
+    )
+
+    def shown():
+        rates = spark.sql("SELECT attend_rate FROM vw_operations_summary")
+        return rows_of(rates), spark.table("vw_dq_flagged").count()
+
+    root = str(tmp_path / "warehouse")
+    rebuild(Warehouse(spark, root), StagingFolder(spark, data_dir))
+    assert shown() == ([(90.0,)], 0)
+    with Warehouse(spark, root).update() as draft:
+        apply_changes(draft, updates=read_input(spark, data_dir, "attendance_updates"))
+    assert shown() == ([(101.0,)], 1) and "loses" not in caplog.text
+    rebuild(Warehouse(spark, root), StagingFolder(spark, data_dir))
+    assert shown() == ([(90.0,)], 0) and "fact.attendance loses the changes" in caplog.text

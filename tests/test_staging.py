@@ -17,16 +17,14 @@ from chalkmart.plans.staging.deliveries import (
 from chalkmart.plans.staging.verification import verify_staging
 from chalkmart.sources.csv_folder import read_csv_folder
 from chalkmart.sources.inputs import StagingFolder, read_landing
-from chalkmart.sources.layouts import STAGING_COLUMNS
-from tests.support import assert_matches_plain_sql, rows_of, settings, write_data_folder
-
-
-def header(subject: str) -> str:
-    return ",".join(STAGING_COLUMNS[subject]).upper()
-
-
-def line(subject: str, **cells: str) -> str:
-    return ",".join(cells.get(column, "") for column in STAGING_COLUMNS[subject])
+from tests.support import (
+    assert_matches_plain_sql,
+    header,
+    line,
+    rows_of,
+    settings,
+    write_data_folder,
+)
 
 
 @pytest.fixture

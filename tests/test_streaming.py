@@ -11,9 +11,9 @@ from chalkmart.sources.inputs import stream_input
 from chalkmart.sources.layouts import SUBJECTS
 from chalkmart.streaming import attendance_feed as feed
 from chalkmart.streaming import queries
-from chalkmart.streaming.feeds import FEED_TABLES, catch_up_on_files, catch_up_on_updates
-from chalkmart.streaming.runner import catch_up, follow
-from tests.support import assert_matches_plain_sql, rows_of
+from chalkmart.streaming.feeds import FEED_TABLES, catch_up_on_files, catch_up_on_updates, read_feed
+from chalkmart.streaming.runner import catch_up, follow, id_range
+from tests.support import assert_matches_plain_sql, input_frame, rows_of
 
 PARTS = 3
 
@@ -98,3 +98,38 @@ def test_a_running_stream_picks_up_later_files(spark, warehouse, awkward_dir, tm
 def test_a_feed_that_has_sent_nothing_gives_an_empty_table(warehouse, tmp_path):
     (tmp_path / "attendance_updates.parquet").mkdir()
     assert catch_up_on_updates(warehouse, str(tmp_path), feed.DAILY_QUALITY).isEmpty()
+
+
+@pytest.mark.parametrize("table", [feed.CURRENT_REVISIONS, feed.DISTRICT_ATTENDANCE])
+def test_a_batch_writes_only_what_it_changes(spark, warehouse, monkeypatch, table):
+    def update(update_id, org, district, rate):
+        figure = {"sy": "2026", "stu_grp": "All Students", "org_type": "School", "org_code": org}
+        return figure | {"update_id": update_id, "dist_code": district, "attend_rate": rate}
+
+    def rows_written(*updates):
+        before = warehouse.current().tables
+        with warehouse.update() as draft:
+            FEED_TABLES[table](draft, input_frame(spark, "attendance_updates", updates))
+        added = {name: draft.tables[name].folders.keys() - before[name].folders for name in before}
+        return sum(draft.read_folders(name, new).count() for name, new in added.items() if new)
+
+    monkeypatch.setattr("chalkmart.sources.warehouse.MAX_FOLDERS", 2)
+    rows_written(*(update(number, str(number), "A", "90") for number in range(100)))
+    assert 1 <= rows_written(update(200, "7", "B", "50")) <= 3
+    assert rows_written(update(200, "7", "B", "50"), update(150, "7", "A", "10")) == 0
+    rows_written(update(300, "7", "C", "60"))
+    rows_written(update(301, "8", "C", "70"))
+
+    tables = warehouse.current()
+    assert all(len(each.folders) <= 2 for each in tables.tables.values())
+    if table == feed.DISTRICT_ATTENDANCE:
+        shown = rows_of(read_feed(tables, table), "dist_code", "schools", "attend_rate")
+        assert shown == [("A", 98, 90.0), ("C", 2, 65.0)]
+    else:
+        shown = rows_of(read_feed(tables, table), "count(*)", "sum(attend_rate)")
+        assert shown == [(100, 98 * 90 + 60 + 70)]
+
+
+def test_one_late_id_does_not_widen_the_search_to_all_since(spark):
+    batch = spark.range(1000).selectExpr("IF(id = 0, 5, 90000 + id) AS id")
+    assert spark.range(100_000).where(id_range(batch, "id")).count() == 1000

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from chalkmart.sources.folders import Folder, shared_root
-from chalkmart.sources.warehouse import Warehouse
+from chalkmart.sources.warehouse import MAX_FOLDERS, Warehouse
 from tests.support import rows_of
 
 
@@ -83,3 +83,26 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("by_year", [False, True])
+def test_many_appends_leave_few_folders_and_spare_the_large_one(spark, warehouse, by_year):
+    def batch(start, end):
+        return spark.range(start, end, 1, 1).selectExpr("int(id % 2) AS school_year", "id")
+
+    with warehouse.update() as draft:
+        draft.append("stg.a", batch(-300_000, 0), by_year)
+        (large,) = draft.tables["stg.a"].folders
+        for number in range(MAX_FOLDERS + 3):
+            draft.append("stg.a", batch(number, number + 1), by_year)
+            assert len(draft.tables["stg.a"].folders) <= MAX_FOLDERS
+    assert large in draft.tables["stg.a"].folders
+    assert rows_of(draft.read("stg.a").where("id >= 0")) == rows_of(batch(0, MAX_FOLDERS + 3))
+
+
+def test_the_newest_manifest_is_found_among_any_number(warehouse):
+    manifests = Path(warehouse.root) / "_manifests"
+    manifests.mkdir(parents=True)
+    for version in range(20):
+        assert warehouse.current().version == version
+        (manifests / f"{version + 1}.json").write_text("{}")
