@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from chalkmart.llm.buffers import block_udf, bytes_of, join_between
+from chalkmart.llm.buffers import block_udf, bytes_of, decoded, join_between
 from chalkmart.llm.expressions import TEXT, unused_name, with_expressions
 from chalkmart.llm.pretokens import PreTokens
+from chalkmart.llm.string_tables import Cache
 from chalkmart.llm.token_ids import ID_TYPE, pack_ids
 from chalkmart.llm.tokenizer_files import allows_cuts
-from chalkmart.llm.workers import Cache, share
+from chalkmart.llm.workers import share
 
 Merges = dict[tuple[int, int], tuple[int, int]]
 """For a pair of ids, the rank of its merge and the id that it becomes."""
@@ -120,22 +121,22 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         cut = PreTokens.of(texts)
-        return cut.join(self._cache(cut.distinct.to_pylist()))
+        return cut.join(self._cache(cut.distinct))
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The vocabulary's strings for each row's packed ids, concatenated."""
         content, offsets = bytes_of(packed)
         ids = np.minimum(content.view(ID_TYPE), len(self._spellings) - 1)
         joined = join_between(self._spellings.take(ids), offsets // ID_TYPE.itemsize)
-        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+        return pa.array(decoded(joined), pa.string())
 
     @cached_property
-    def _cache(self) -> Cache[bytes]:
-        return Cache(lambda pre_tokens: pack_ids(map(self._ids, pre_tokens)))
+    def _cache(self) -> Cache:
+        return Cache(lambda pre_tokens: pack_ids(map(self._ids, decoded(pre_tokens))))
 
-    def _ids(self, pre_token: bytes) -> list[int]:
+    def _ids(self, pre_token: str) -> list[int]:
         ids = []
-        for part in self._special.split(pre_token.decode(errors="replace")):
+        for part in self._special.split(pre_token):
             if part in self._special_ids:
                 ids.append(self._special_ids[part])
                 continue

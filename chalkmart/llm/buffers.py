@@ -5,14 +5,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2 * 2**20
 
-_BYTE_WEIGHTS = np.cumprod(np.full(256, 0x9E3779B97F4A7C15, dtype=np.uint64))
-
 
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets of their starts and of the last end."""
@@ -28,6 +25,13 @@ def strings_from(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def decoded(strings: pa.Array) -> list[str]:
+    """Binary strings as Python's. Bytes that aren't UTF-8 become U+FFFD."""
+    # For short strings, the way through NumPy is ten times as fast as `to_pylist`.
+    items = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [item.decode("utf-8", "replace") for item in items]
+
+
 def join_between(strings: pa.Array, bounds: np.ndarray) -> pa.Array:
     """The strings from each bound up to the next, concatenated."""
     content, offsets = bytes_of(strings)
@@ -62,49 +66,3 @@ def block_udf(function: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[
 
     udf = F.arrow_udf(by_blocks, kind)
     return lambda strings: udf(strings.cast("binary"))
-
-
-class StringTable:
-    """A hash table of distinct byte strings in flat arrays: open addressing, linear probing.
-
-    It takes about 35 bytes a string beside the string itself, and is searched by whole columns.
-    """
-
-    def __init__(self, strings: pa.Array):
-        self.strings = strings.cast(pa.large_binary())
-        self._hashes = _hash(self.strings)
-        self._bits = len(strings).bit_length() + 1
-        homes = self._homes(self._hashes)
-        order = np.argsort(homes)
-        steps = np.arange(len(order))
-        # Runs of occupied slots go on past the last home instead of wrapping round.
-        places = np.maximum.accumulate(homes[order] - steps) + steps
-        self._slots = np.full(places.max(initial=2**self._bits) + 2, -1, np.int32)
-        self._slots[places] = order
-
-    def find(self, wanted: pa.Array) -> np.ndarray:
-        """The number in `strings` of each wanted string, or -1. Hits are compared byte for byte."""
-        wanted = wanted.cast(pa.large_binary())
-        hashes = _hash(wanted)
-        found = np.full(len(wanted), -1, np.int64)
-        searching, places = np.arange(len(wanted)), self._homes(hashes)
-        while len(searching):
-            occupied = self._slots[places] >= 0
-            searching, places = searching[occupied], places[occupied]
-            entries = self._slots[places]
-            hit = self._hashes[entries] == hashes[searching]
-            hit[hit.copy()] = pc.equal(self.strings.take(entries[hit]), wanted.take(searching[hit]))
-            found[searching[hit]] = entries[hit]
-            searching, places = searching[~hit], places[~hit] + 1
-        return found
-
-    def _homes(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(64 - self._bits)).astype(np.int64)
-
-
-def _hash(strings: pa.Array) -> np.ndarray:
-    """A polynomial hash of each string, whose high bits are well mixed."""
-    content, offsets = bytes_of(strings)
-    weights = _BYTE_WEIGHTS[places_in_runs(np.diff(offsets)).astype(np.uint8)]
-    running = np.cumulative_sum(weights * content + weights, include_initial=True)
-    return np.diff(running[offsets])

@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkmart.llm.buffers import block_udf
+from chalkmart.llm.buffers import block_udf, decoded
 from chalkmart.llm.expressions import TEXT, unused_name, with_expressions
 from chalkmart.llm.sampling import hash_sample, passage_of
 from chalkmart.llm.workers import share
@@ -127,8 +127,7 @@ def _guess(documents: DataFrame, dictionaries: LanguageDictionaries) -> Column:
     shared = share(documents.sparkSession, LanguageDictionaries(dictionaries.contents))
 
     def guess_all(texts: pa.Array) -> pa.Array:
-        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-        return pa.array(list(map(shared.value.guess, decoded)), _GUESS)
+        return pa.array(list(map(shared.value.guess, decoded(texts))), _GUESS)
 
     return block_udf(guess_all, "lang_pred string, score double")(F.expr(TEXT))
 

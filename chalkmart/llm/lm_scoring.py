@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkmart.functions.expressions import named
-from chalkmart.llm.buffers import StringTable, block_udf, blocks, bytes_of, strings_from, sum_between
+from chalkmart.llm.buffers import block_udf, blocks, bytes_of, strings_from, sum_between
 from chalkmart.llm.expressions import TEXT
 from chalkmart.llm.lattice import Lattices, PieceVocabulary
 from chalkmart.llm.pretokens import PreTokens
-from chalkmart.llm.workers import Cache, share
+from chalkmart.llm.string_tables import LONGEST_KEY, StringTable
+from chalkmart.llm.workers import share
 from chalkmart.operators.lookup import Lookup
 from chalkmart.sources.folders import pin
 
@@ -198,7 +199,7 @@ def _expected_uses(
 
 def _most_frequent(word_counts: DataFrame, most: int) -> pa.Table:
     """At most `most` short words. A histogram of under 200 rows gives the cut without a sort."""
-    short = word_counts.where(f"octet_length(word) <= {Cache.LONGEST_KEY}")
+    short = word_counts.where(f"octet_length(word) <= {LONGEST_KEY}")
     ranked = short.selectExpr("*", "floor(4 * log2(count)) AS level")
     excluded, room = -1, most
     for level, words in sorted(ranked.groupBy("level").count().collect(), reverse=True):

@@ -19,7 +19,7 @@ _SPACES = (
 _PUNCTUATION = b"\n!,.:;?"
 
 _SPACE_CODES = np.array([int.from_bytes(space.encode()) for space in _SPACES])
-_IS_PUNCTUATION = np.array([byte in _PUNCTUATION for byte in range(256)])
+_IS_PUNCTUATION = bytes(byte in _PUNCTUATION for byte in range(256))
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _ENDS_A_SPACE = np.isin(np.arange(256), _SPACE_CODES & 0xFF)
 
@@ -55,9 +55,9 @@ class PreTokens:
         """For each text, the sum of one number per distinct pre-token."""
         return sum_between(values[self.codes], self.bounds)
 
-    def join(self, values: list[bytes]) -> pa.Array:
+    def join(self, values: pa.Array) -> pa.Array:
         """For each text, the concatenation of one byte string per distinct pre-token."""
-        return join_between(pa.array(values, pa.large_binary()).take(self.codes), self.bounds)
+        return join_between(values.take(self.codes), self.bounds)
 
 
 def would_cut(tokens: list[str]) -> bool:
@@ -66,10 +66,11 @@ def would_cut(tokens: list[str]) -> bool:
 
 
 def _cuts(content: np.ndarray) -> np.ndarray:
-    marks = np.flatnonzero(_IS_PUNCTUATION[content[1:]]) + 1
+    is_mark = np.frombuffer(content.tobytes().translate(_IS_PUNCTUATION), bool)
+    marks = np.flatnonzero(is_mark[1:]) + 1
     spaces = np.flatnonzero(content[1:] == ord(" ")) + 1
     follows_space = _ENDS_A_SPACE[content[spaces - 1]]
-    follows_space[follows_space.copy()] = _follows_space(content, spaces[follows_space])
+    follows_space[np.flatnonzero(follows_space)] = _follows_space(content, spaces[follows_space])
     return np.concatenate([marks[_IS_LETTER[content[marks - 1]]], spaces[~follows_space]])
 
 

@@ -15,11 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkmart.llm.buffers import StringTable, block_udf, blocks
+from chalkmart.llm.buffers import block_udf, blocks
 from chalkmart.llm.expressions import TEXT
 from chalkmart.llm.pretokens import PreTokens
+from chalkmart.llm.string_tables import LONGEST_KEY, Cache, StringTable
 from chalkmart.llm.tokenizer_files import LibraryTokenizer
-from chalkmart.llm.workers import Cache, share, ship_library
+from chalkmart.llm.workers import share, ship_library
 
 _REPORTS_PER_ENTRY = 4
 
@@ -52,7 +53,7 @@ def frequent_pre_tokens(documents: DataFrame, text: str, most: int) -> pa.Array:
             for block in blocks(batch["text"]):
                 cut = PreTokens.of(batch["text"][block])
                 seen = {"pre_token": cut.distinct.cast(pa.binary()), "times": cut.frequencies()}
-                is_short = pc.binary_length(cut.distinct).to_numpy() <= Cache.LONGEST_KEY
+                is_short = pc.binary_length(cut.distinct).to_numpy() <= LONGEST_KEY
                 yield pa.record_batch(seen).filter(is_short & (seen["times"] > 1))
 
     ship_library(documents.sparkSession)
@@ -70,7 +71,7 @@ class TokenCounter:
     def __init__(self, tokenizer: LibraryTokenizer, frequent: pa.Array):
         self._tokenizer = tokenizer
         self._table = StringTable(frequent)
-        self._table_lengths = np.array(self._lengths(frequent.to_pylist()), np.uint16)
+        self._table_lengths = self._lengths(frequent).to_numpy().astype(np.uint16)
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each of the prefixed texts."""
@@ -79,12 +80,12 @@ class TokenCounter:
         missed = entries < 0
         lengths = np.empty(len(entries), np.int64)
         lengths[~missed] = self._table_lengths[entries[~missed]]
-        lengths[missed] = self._cache(cut.distinct.filter(missed).to_pylist())
+        lengths[missed] = self._cache(cut.distinct.filter(missed)).to_numpy()
         return pa.array(cut.total(lengths))
 
     @cached_property
-    def _cache(self) -> Cache[int]:
+    def _cache(self) -> Cache:
         return Cache(self._lengths)
 
-    def _lengths(self, pre_tokens: list[bytes]) -> list[int]:
-        return list(map(len, self._tokenizer.encode(pre_tokens)))
+    def _lengths(self, pre_tokens: pa.Array) -> pa.Array:
+        return pa.array(map(len, self._tokenizer.encode(pre_tokens)), pa.int32())

@@ -13,13 +13,13 @@ from chalkmart.llm.workers import ship_library
 ID_TYPE = np.dtype("<u4")
 
 
-def pack_ids(id_lists: Iterable[list[int]], kind: np.dtype = ID_TYPE) -> list[bytes]:
-    """Each list of ids as bytes."""
+def pack_ids(id_lists: Iterable[list[int]], kind: np.dtype = ID_TYPE) -> pa.Array:
+    """Each list of ids as one binary string."""
     id_lists = list(id_lists)
     lengths = np.fromiter(map(len, id_lists), np.int64, len(id_lists))
     offsets = np.cumulative_sum(lengths, include_initial=True)
     ids = np.fromiter(chain.from_iterable(id_lists), kind, offsets[-1])
-    return strings_from(ids, offsets * kind.itemsize).to_pylist()
+    return strings_from(ids, offsets * kind.itemsize)
 
 
 def id_array(packed: Column) -> Column:

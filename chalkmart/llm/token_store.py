@@ -29,10 +29,11 @@ from chalkmart.functions.expressions import array_of
 from chalkmart.llm.buffers import blocks, strings_from
 from chalkmart.llm.pretokens import PreTokens
 from chalkmart.llm.sampling import hash_sample, passage_of
+from chalkmart.llm.string_tables import Cache
 from chalkmart.llm.token_ids import ID_TYPE, pack_ids
 from chalkmart.llm.token_shards import ShardReader, ShardWriter
 from chalkmart.llm.tokenizer_files import LibraryTokenizer
-from chalkmart.llm.workers import Cache, share, ship_library
+from chalkmart.llm.workers import share, ship_library
 from chalkmart.sources.folders import Folder
 
 _CATALOG = "file string, part long, first_doc_id long, last_doc_id long, n_tokens long"
@@ -151,7 +152,7 @@ class IdEncoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each of the prefixed texts, and then the end id."""
         cut = PreTokens.of(texts, self._tokenizer.may_cut)
-        joined = cut.join(self._cache(cut.distinct.to_pylist()))
+        joined = cut.join(self._cache(cut.distinct))
         return [ids + self._end for ids in joined.to_pylist()]
 
     def rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
@@ -162,7 +163,7 @@ class IdEncoder:
                 yield from zip(part["doc_id"].to_pylist(), self.encode(part["text"]))
 
     @cached_property
-    def _cache(self) -> Cache[bytes]:
+    def _cache(self) -> Cache:
         return Cache(lambda pre_tokens: pack_ids(self._tokenizer.encode(pre_tokens), self.id_type))
 
 

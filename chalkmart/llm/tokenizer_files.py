@@ -9,9 +9,11 @@ import os
 from abc import ABC, abstractmethod
 from pathlib import Path
 
+import pyarrow as pa
 import sentencepiece
 import tokenizers
 
+from chalkmart.llm.buffers import decoded
 from chalkmart.llm.pretokens import would_cut
 
 SPACE_SIGN = "\u2581"
@@ -45,9 +47,9 @@ class LibraryTokenizer(ABC):
         kind = JsonTokenizer if path.endswith(".json") else PieceTokenizer
         return kind(Path(path).read_bytes())
 
-    def encode(self, pre_tokens: list[bytes]) -> list[list[int]]:
+    def encode(self, pre_tokens: pa.Array) -> list[list[int]]:
         """The ids of each pre-token. Bytes that aren't UTF-8 are read as U+FFFD."""
-        return self._encode([pre_token.decode(errors="replace") for pre_token in pre_tokens])
+        return self._encode(decoded(pre_tokens))
 
     def prefixed(self, text: str) -> str:
         """An expression for what is to be cut and encoded in place of the expression `text`."""

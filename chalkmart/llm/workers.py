@@ -1,9 +1,8 @@
-"""Getting this library and its models to the Python workers, and remembering results there."""
+"""Getting this library and its models to the Python workers."""
 
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Sequence
 from pathlib import Path
 from weakref import WeakSet
 
@@ -39,36 +38,3 @@ def share[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
     """
     ship_library(spark)
     return spark.sparkContext.broadcast(model)
-
-
-class Cache[Value]:
-    """Remembers the results of `compute` for at most `capacity` short keys.
-
-    When it is full, the newer half goes. Frequent keys are met first, so they stay.
-    """
-
-    LONGEST_KEY = 64
-
-    def __init__(self, compute: Callable[[list[bytes]], Sequence[Value]], capacity: int = 600_000):
-        self._compute = compute
-        self._capacity = capacity
-        self._known: dict[bytes, Value] = {}
-
-    def __len__(self) -> int:
-        return len(self._known)
-
-    def __call__(self, keys: list[bytes]) -> list[Value]:
-        """The value of each key. All that are missing are computed in one call."""
-        values = list(map(self._known.get, keys))
-        missing = [place for place, value in enumerate(values) if value is None]
-        if not missing:
-            return values
-        if len(self._known) + len(missing) > self._capacity:
-            while len(self._known) > self._capacity // 2:
-                self._known.popitem()
-        new_keys = [keys[place] for place in missing]
-        for place, key, value in zip(missing, new_keys, self._compute(new_keys), strict=True):
-            values[place] = value
-            if len(key) <= self.LONGEST_KEY and len(self._known) < self._capacity:
-                self._known[key] = value
-        return values
