@@ -1,8 +1,9 @@
 """All ways to spell words with the pieces of a vocabulary, and sums over them in log space."""
 
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,28 +50,42 @@ class PieceVocabulary:
         return children, piece_at
 
 
+class Edges(NamedTuple):
+    """Pieces, each with the nodes before and after it."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
+
+
 class Lattices:
     """The lattices of many words side by side. Each word is spelled with a space before it.
 
     A node is a place between two bytes, and an edge is a piece that spells the bytes between two
-    nodes. The recursions take one step for each place in a word, in all words at once.
+    nodes. The recursions take one step for each place in a word, in all words at once. Edges are
+    found for one band of places at a time, which keeps even a word of megabytes within memory.
     """
 
-    def __init__(self, words: pa.Array, vocabulary: PieceVocabulary):
+    def __init__(self, words: pa.Array, vocabulary: PieceVocabulary, band_places: int = 2**16):
         content, offsets = bytes_of(words)
         nodes_of_word = np.diff(offsets) + 2
-        self._word_of = np.repeat(np.arange(len(words)), nodes_of_word)
+        longest = nodes_of_word.max(initial=0)
         # Narrow integers are sorted in linear time.
-        narrow = np.min_scalar_type(nodes_of_word.max(initial=0))
-        self._place = places_in_runs(nodes_of_word).astype(narrow)
+        self._place = places_in_runs(nodes_of_word).astype(np.min_scalar_type(longest))
         self._last = np.cumsum(nodes_of_word) - 1
-        self._first = self._last - nodes_of_word + 1
         is_last = np.zeros(len(self._place), bool)
         is_last[self._last] = True
         byte_after = np.full(len(self._place), ord(" "), np.uint8)
         byte_after[(self._place > 0) & ~is_last] = content
-        edges = zip(*_matches(byte_after, is_last, *vocabulary.trie))
-        self._starts, self._ends, self._pieces = map(np.concatenate, edges)
+        place = self._place
+
+        @lru_cache(maxsize=1)
+        def edges_from(band: int) -> Edges:
+            starts = np.flatnonzero((place >= band) & (place < band + band_places) & ~is_last)
+            matches = _matches(starts, byte_after, is_last, *vocabulary.trie)
+            return Edges(*map(np.concatenate, zip(*matches)))
+
+        self._bands, self._edges_from = range(0, longest - 1, band_places), edges_from
 
     def log_likelihoods(self, log_weights: np.ndarray) -> np.ndarray:
         """For each word, the log of the summed weights of all its segmentations."""
@@ -79,53 +94,54 @@ class Lattices:
     def expected_counts(self, log_weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, when segmentations are taken as likely as they are."""
         forward, backward = self._forward(log_weights), self._backward(log_weights)
-        words = self._word_of[self._starts]
-        through = forward[self._starts] + log_weights[self._pieces] + backward[self._ends]
-        uses = word_counts[words] * np.exp(through - forward[self._last][words])
-        return np.bincount(self._pieces, uses, len(log_weights))
+        counts = np.zeros(len(log_weights))
+        for starts, ends, pieces in map(self._edges_from, self._bands):
+            words = np.searchsorted(self._last, starts)
+            through = forward[starts] + log_weights[pieces] + backward[ends]
+            uses = word_counts[words] * np.exp(through - forward[self._last][words])
+            counts += np.bincount(pieces, uses, len(log_weights))
+        return counts
 
     def _forward(self, log_weights: np.ndarray) -> np.ndarray:
-        order = np.argsort(self._place[self._starts], kind="stable")
-        return self._sweep(self._first, self._starts, self._ends, order, log_weights)
+        """For each node, the log weight of all paths from its word's start."""
+        paths = np.where(self._place == 0, 0.0, -np.inf)
+        for starts, ends, pieces in map(self._edges_from, self._bands):
+            order = np.argsort(self._place[starts], kind="stable")
+            self._extend(paths, starts[order], ends[order], log_weights[pieces[order]])
+        return paths
 
     def _backward(self, log_weights: np.ndarray) -> np.ndarray:
-        order = np.argsort(self._place[self._ends], kind="stable")[::-1]
-        return self._sweep(self._last, self._ends, self._starts, order, log_weights)
-
-    def _sweep(
-        self,
-        origins: np.ndarray,
-        sources: np.ndarray,
-        targets: np.ndarray,
-        order: np.ndarray,
-        log_weights: np.ndarray,
-    ) -> np.ndarray:
-        """The log weight of all paths from the origins to each node.
-
-        Edges that leave the same place all reach different nodes, so they are one array operation.
-        """
-        sources, targets, weights = sources[order], targets[order], log_weights[self._pieces[order]]
+        """For each node, the log weight of all paths to its word's end."""
         paths = np.full(len(self._place), -np.inf)
-        paths[origins] = 0.0
+        paths[self._last] = 0.0
+        for starts, ends, pieces in map(self._edges_from, reversed(self._bands)):
+            order = np.argsort(self._place[ends], kind="stable")[::-1]
+            self._extend(paths, ends[order], starts[order], log_weights[pieces[order]])
+        return paths
+
+    def _extend(
+        self, paths: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray
+    ) -> None:
+        """Follow sorted edges. Those from one place reach different nodes, and go at once."""
         steps = np.flatnonzero(np.diff(self._place[sources])) + 1
         for start, stop in pairwise([0, *steps.tolist(), len(sources)]):
             reached = targets[start:stop]
             arriving = paths[sources[start:stop]] + weights[start:stop]
             paths[reached] = np.logaddexp(paths[reached], arriving)
-        return paths
 
 
 def _matches(
-    byte_after: np.ndarray, is_last: np.ndarray, children: np.ndarray, piece_at: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Walk the trie from every node at once, giving the starts, ends and pieces of each length."""
-    starts = ends = np.flatnonzero(~is_last)
-    states = np.zeros(len(starts), children.dtype)
-    while True:
+    starts: np.ndarray,
+    byte_after: np.ndarray,
+    is_last: np.ndarray,
+    children: np.ndarray,
+    piece_at: np.ndarray,
+) -> Iterator[Edges]:
+    """Walk the trie from all the starts at once, giving the edges of each length in turn."""
+    ends, states = starts, np.zeros(len(starts), children.dtype)
+    while len(starts):
         states, ends = children[states, byte_after[ends]], ends + 1
         is_piece = piece_at[states] >= 0
-        yield starts[is_piece], ends[is_piece], piece_at[states[is_piece]]
+        yield Edges(starts[is_piece], ends[is_piece], piece_at[states[is_piece]])
         goes_on = (states > 0) & ~is_last[ends]
-        if not goes_on.any():
-            return
         starts, ends, states = starts[goes_on], ends[goes_on], states[goes_on]

@@ -63,7 +63,8 @@ def test_a_later_block_of_a_batch_is_split_into_its_own_words():
     assert words.bounds.tolist() == [0, 2, 2, 3]
 
 
-def test_the_recursions_sum_over_every_segmentation(path):
+@pytest.mark.parametrize("band_places", [1, 5, 2**16])
+def test_the_recursions_sum_over_every_segmentation(path, band_places):
     vocabulary = PieceVocabulary(path)
     numbers = {piece: number for number, piece in enumerate(vocabulary.pieces)}
     words, counts = ["a", "interesting", "éß", "🙂", "x\x00"], np.array([3, 1, 2, 5, 1])
@@ -74,7 +75,8 @@ def test_the_recursions_sum_over_every_segmentation(path):
         totals.append(sum(weights))
         for way, weight in zip(ways, weights):
             np.add.at(uses, way, count * weight / totals[-1])
-    lattices, log_weights = Lattices(pa.array(words), vocabulary), np.log(vocabulary.probabilities)
+    lattices = Lattices(pa.array(words), vocabulary, band_places)
+    log_weights = np.log(vocabulary.probabilities)
     np.testing.assert_allclose(lattices.log_likelihoods(log_weights), np.log(totals))
     np.testing.assert_allclose(lattices.expected_counts(log_weights, counts), uses)
 
