@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from chalkmart.llm import queries
+from chalkmart.llm.__main__ import main
 from chalkmart.llm.plain_sql import statement_for
 from chalkmart.llm.simhash import fingerprint
 from chalkmart.llm.tokenizer_files import tokenizer_path
@@ -124,3 +125,8 @@ def test_eight_shards_differ_by_less_than_a_document(spark, data_dir, texts):
     assert rows_of(shards.drop("shard", "slot")) == expected
     sizes = np.array(rows_of(shards.groupBy("shard").sum("size")))[:, 1]
     assert len(sizes) == 8 and np.abs(sizes - sizes.mean()).max() <= max(map(len, raw.values())) + 1
+
+
+def test_the_command_line_writes_a_result(spark, data_dir, texts, tmp_path):
+    main(["balanced_shards", data_dir, str(tmp_path / "shards")])
+    assert pq.read_table(tmp_path / "shards").num_rows == len(texts)
