@@ -96,22 +96,37 @@ def summary_by_user(star: Star, grants: DataFrame) -> DataFrame:
 def visibility_audit(star: Star, grants: DataFrame) -> DataFrame:
     """For each user and curated view, the `visible_rows` and `visible_orgs` in their `UserStar`.
 
-    Rows are counted per org before they meet the users, so no view is copied for each user.
+    Each grant meets one row of counts, also when its district has a third of all orgs. Within a
+    district, a user's grant on all of it takes the place of those on its schools.
     """
-    per_view = []
-    for fact in FACTS:
-        years = star.fact(fact).groupBy(*ORG_YEAR).count()
-        own = (f"{rows} AS {view}" for view, (each, rows) in _VIEW_ROWS.items() if each is fact)
-        per_view.append(years.selectExpr("org_code", *own))
-    sums = named(**{view: f"sum({view})" for view in _VIEW_ROWS})
-    per_org = Lookup(pin(stack(per_view).groupBy("org_code").agg(*sums)), ("org_code",))
-    shown = per_org.join(pin(entitlements(star.dimension(SCHOOL), grants)))
+    scopes = Lookup(pin(_counts_per_scope(star)), _SCOPE)
+    figures = [name for name in scopes.added_columns if name != "dist_code"]
+    granted = scopes.join(grants.selectExpr("user_name", *_SCOPE).distinct(), "left")
+    widest = "coalesce(max({0}) FILTER (WHERE access_level = 'district'), sum({0}), 0)"
+    per_district = granted.groupBy("user_name", "dist_code").agg(
+        *named(**{name: widest.format(name) for name in figures})
+    )
     counts = [
         {
             "view_name": literal(view),
-            "visible_rows": f"coalesce(sum({view}), 0)",
-            "visible_orgs": f"count({view})",
+            "visible_rows": f"sum({view}_rows)",
+            "visible_orgs": f"sum({view}_orgs)",
         }
         for view in _VIEW_ROWS
     ]
-    return summarize_groups(stack([shown, grants.selectExpr("user_name")]), counts, ("user_name",))
+    return summarize_groups(per_district, counts, ("user_name",))
+
+
+def _counts_per_scope(star: Star) -> DataFrame:
+    """Each view's rows and orgs, for every org and district that a grant can name."""
+    per_year = []
+    for fact in FACTS:
+        own = (f"{rows} AS {view}" for view, (each, rows) in _VIEW_ROWS.items() if each is fact)
+        per_year.append(star.fact(fact).groupBy(*ORG_YEAR).count().selectExpr("org_code", *own))
+    sums = named(**{view: f"sum({view})" for view in _VIEW_ROWS})
+    orgs = stack(per_year).groupBy("org_code").agg(*sums).join(star.dimension(SCHOOL), "org_code")
+    scoped = unpivot_groups(orgs, ("dist_code", *_VIEW_ROWS), _SCOPES_OF_AN_ORG)
+    return scoped.groupBy(*_SCOPE, "dist_code").agg(
+        *named(**{f"{view}_rows": f"sum({view})" for view in _VIEW_ROWS}),
+        *named(**{f"{view}_orgs": f"count({view})" for view in _VIEW_ROWS}),
+    )
