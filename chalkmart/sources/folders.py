@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,7 +63,7 @@ class Folder:
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach: `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset, and is then given a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -70,12 +71,17 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="chalkmart-")
+        root = _local_folder().name
     if in_use is None:
         context.setCheckpointDir(root)
     return root
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="chalkmart-", ignore_cleanup_errors=True)
+
+
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a shared folder that no other run uses."""
     return f"{shared_root(spark).rstrip('/')}/chalkmart-{purpose}-{uuid.uuid4().hex}"
