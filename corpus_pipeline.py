@@ -5,6 +5,8 @@ but the last return the columns that they were given, whatever their names. No d
 rows, and null ids and repeated rows are treated as each stage's operator says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from chalkmart.llm.language_id import LanguageDictionaries, drop_unidentified
 from chalkmart.llm.line_dedup import drop_shared_lines
 from chalkmart.llm.queries import encode_with_digests, read_table
 from chalkmart.llm.simhash import drop_near_duplicates
+from chalkmart.session import build_session
 from chalkmart.sources.folders import new_shared_folder
 
 
@@ -77,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir", help="a folder with the tables documents and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
