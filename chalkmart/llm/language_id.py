@@ -21,6 +21,9 @@ MIN_MARGIN = 0.02
 _PASSAGE_LENGTH = 1024
 # A long text would soon be its own best dictionary, so it is compressed in separate stretches.
 _STRETCH_BYTES = 2048
+# Zstandard stores a text as it is unless compression saves enough. With this after it, it always
+# does, so that a few words already give different sizes.
+_FILLER = bytes(32)
 _LETTER = regex.compile(r"\p{L}")
 _GUESS = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
@@ -65,7 +68,7 @@ class LanguageDictionaries:
             return UNDETERMINED, 0.0
         folded = _fold(text)
         starts = range(0, len(folded), _STRETCH_BYTES)
-        stretches = [folded[start : start + _STRETCH_BYTES] for start in starts]
+        stretches = [folded[start : start + _STRETCH_BYTES] + _FILLER for start in starts]
 
         def size_with(language: str | None) -> int:
             return sum(map(len, map(self._compressors[language].compress, stretches)))

@@ -2,7 +2,12 @@
 
 import pytest
 
-from chalkmart.llm.language_id import LanguageDictionaries, drop_unidentified, identify_languages
+from chalkmart.llm.language_id import (
+    MIN_MARGIN,
+    LanguageDictionaries,
+    drop_unidentified,
+    identify_languages,
+)
 from tests.llm.support import (
     assert_clashes_pass_through,
     frame,
@@ -43,6 +48,11 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(dictionaries):
     assert dictionaries.guess(text)[0] == dictionaries.guess(text.upper())[0] == "cc"
 
 
+def test_a_few_words_are_enough_to_break_the_tie(dictionaries):
+    language, margin = dictionaries.guess("Que mente ardo.")
+    assert language == "cc" and margin > MIN_MARGIN
+
+
 def test_odd_rows_get_a_guess_and_narrow_ones_are_rejected(spark, dictionaries):
     rows = [*odd_documents(), (50, "12 + 3 = 15"), (51, "日本語")]
     guessed = identify_languages(frame(spark, rows), dictionaries)
