@@ -24,34 +24,21 @@ def assign_shards(
 
     Nulls sort first, and a size that is null or under 1 counts as 1; so does a null text. Rows that
     tie in `order`, repeated ones too, keep their input order and each get a slot. No rows give no
-    rows. All other columns pass through, whatever their names, so select only those needed.
+    rows. All other columns pass through, whatever their names, at the cost of one shuffle.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    whole = f"struct({', '.join(_kept_columns(rows))}) AS whole"
     # Once pinned, the arrival numbers hold, and let even a third of equal keys span many ranges.
-    keyed = pin(
+    numbered = pin(
         rows.selectExpr(
-            whole,
+            f"struct({', '.join(_kept_columns(rows))}) AS whole",
             f"bigint(greatest({size}, 1)) AS size",
-            f"struct({', '.join(order)}, monotonically_increasing_id()) AS key",
+            f"struct({', '.join(order)}) AS key",
+            "monotonically_increasing_id() AS arrival",
         )
     )
-    ranged = pin(keyed.repartitionByRange("key").selectExpr("*", "spark_partition_id() AS part"))
-    so_far = "OVER (PARTITION BY part ORDER BY key ROWS UNBOUNDED PRECEDING)"
-    placed = (
-        ranged.selectExpr("*", f"sum(size) {so_far} AS bytes", f"count(*) {so_far} AS rows")
-        .join(F.broadcast(_offsets(ranged)), "part")
-        .selectExpr(
-            "whole",
-            "rows_before + rows AS number",
-            f"int(CAST(2 * (bytes_before + bytes) - size AS DECIMAL(20)) * {shards} "
-            "DIV (2 * all_bytes)) AS shard",
-        )
-    )
-    firsts = pin(placed.groupBy("shard").agg(*named(first_number="min(number)")))
-    slotted = placed.join(F.broadcast(firsts), "shard")
-    return slotted.selectExpr("whole.*", "shard", "number - first_number AS slot")
+    places = _places(numbered.drop("whole"), shards)
+    return numbered.join(places, "arrival").selectExpr("whole.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -63,6 +50,26 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ranges.write.parquet(path, partitionBy="shard")
 
 
+def _places(sizes: DataFrame, shards: int) -> DataFrame:
+    """The `shard` and `slot` of each `arrival`, from running sums within ranges of the order."""
+    ranges = sizes.repartitionByRange("key", "arrival")
+    ranged = pin(ranges.selectExpr("*", "spark_partition_id() AS part"))
+    so_far = "OVER (PARTITION BY part ORDER BY key, arrival ROWS UNBOUNDED PRECEDING)"
+    twice_the_middle = "CAST(2 * (bytes_before + bytes) - size AS decimal(20))"
+    placed = (
+        ranged.selectExpr("*", f"sum(size) {so_far} AS bytes", f"count(*) {so_far} AS rows")
+        .join(F.broadcast(_offsets(ranged)), "part")
+        .selectExpr(
+            "arrival",
+            "rows_before + rows AS number",
+            f"int({twice_the_middle} * {shards} DIV (2 * all_bytes)) AS shard",
+        )
+    )
+    firsts = pin(placed.groupBy("shard").agg(*named(first_number="min(number)")))
+    slotted = placed.join(F.broadcast(firsts), "shard")
+    return slotted.selectExpr("arrival", "shard", "number - first_number AS slot")
+
+
 def _offsets(ranged: DataFrame) -> DataFrame:
     """One row for each range, with what the ranges before it hold. Only these meet in one task."""
     totals = ranged.groupBy("part").agg(*named(bytes="sum(size)", rows="count(*)"))
