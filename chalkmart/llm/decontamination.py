@@ -64,7 +64,9 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5
 ) -> DataFrame:
     """The rows that `mark_contamination` finds clean, with all their columns unchanged."""
-    contaminated = passage_hits(documents, benchmark, window, gram).select("row_key").distinct()
+    # With one id for all items, a passage that many of them share is joined only once.
+    as_one = benchmark.selectExpr("0 AS item_id", "text")
+    contaminated = passage_hits(documents, as_one, window, gram).select("row_key").distinct()
     return join_findings(documents, pin(contaminated), "left_anti")
 
 
