@@ -37,16 +37,17 @@ def list_csv_files(spark: SparkSession, folder: str, seen: DataFrame | None = No
     A file without a label that is written again in place is a new one. A file of no bytes is known
     only by its label.
     """
-    listing = spark.read.load(folder, "binaryFile", **_CSV_FILES).selectExpr(
-        "_metadata.file_path AS path",
-        "modificationTime AS received_at",
-        f"{_PLAIN_PATH} AS place",
-    )
+    # Labels are listed first, so that the listing of files has every one that they name.
     labels = (
         spark.read.json(folder, _LABEL, mode="FAILFAST", **_LABEL_FILES)
         .where(f"_metadata.file_path RLIKE '{_IN_LABELS}'")
         .selectExpr("*", f"regexp_replace({_PLAIN_PATH}, '{_IN_LABELS}', '/') || file AS place")
     )
+    listing = spark.read.load(folder, "binaryFile", **_CSV_FILES).selectExpr(
+        "_metadata.file_path AS path",
+        "modificationTime AS received_at",
+        f"{_PLAIN_PATH} AS place",
+    )
     if not labels.isEmpty():
         labelled = labels.distinct().join(listing, "place", "left").selectExpr(*_FILE)
         if seen is None:

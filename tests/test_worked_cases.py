@@ -50,9 +50,10 @@ def test_a_repeated_total_is_not_doubled_and_withheld_detail_is_counted(run):
 
 def test_spending_totals_are_compared_one_by_one_within_their_category(run):
     total = "Total Expenditures"
-    rounded = [*[spent("A", total, "17,607")] * 2, spent("A", "x", "17,000"), spent("A", "y", "606")]
+    rounded = [(total, "17,607"), (total, "17,607"), ("x", "17,000"), ("y", "606")]
     withheld = [(total, "900"), ("x", "600"), ("y", "N/A")]
-    rows = [*rounded, *(spent("B", *figure, category=None) for figure in withheld)]
+    rows = [spent("A", *figure) for figure in rounded]
+    rows += [spent("B", *figure, category=None) for figure in withheld]
     off = run("dq_spend_total_mismatch", stg_enrollment=[org("A"), org("B")], stg_expenditures=rows)
     assert rows_of(off) == [("B", 2024, None, 900, 600, 300, 1)]
 
@@ -131,7 +132,8 @@ def test_an_overlong_text_stops_a_load_only_on_request(spark, warehouse, tmp_pat
         return StagingFolder(spark, write_data_folder(tmp_path / name, stg_attendance=rows))
 
     fitting = present("A", "90%") | {"attend_period": "é" * 20}
-    overlong = staging("overlong", *[fitting | {"attend_period": "é" * 20 + " ", "sy": "10000"}] * 2)
+    too_long = fitting | {"attend_period": "é" * 20 + " ", "sy": "10000"}
+    overlong = staging("overlong", too_long, too_long)
     assert rebuild(warehouse, staging("fitting", fitting), check_lengths=True).count() == 9
     with pytest.raises(OverlongValues) as stop:
         rebuild(warehouse, overlong, check_lengths=True)
@@ -147,5 +149,6 @@ def test_an_overlong_text_stops_a_load_only_on_request(spark, warehouse, tmp_pat
 def test_codes_in_the_year_column_stop_a_load(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(org_years, "MAX_YEARS", 5)
     shifted = [org("A", str(code), k_cnt="1") for code in range(1000001, 1000007)]
+    data_dir = write_data_folder(tmp_path, stg_enrollment=shifted)
     with pytest.raises(ConstraintViolation, match="over 5 school years"):
-        rebuild(warehouse, StagingFolder(spark, write_data_folder(tmp_path, stg_enrollment=shifted)))
+        rebuild(warehouse, StagingFolder(spark, data_dir))
