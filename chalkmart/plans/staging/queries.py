@@ -12,7 +12,7 @@ def staging_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all deliveries into the four staging tables, and tell what became of each file."""
     with Warehouse.scratch(spark).update() as draft:
         log = load_deliveries(draft, *read_landing(spark, data_dir))
-    return log.drop("file_name", "received_at")
+    return log.drop("file_name", "received_at", "load_run")
 
 
 def staging_csv_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
