@@ -34,7 +34,8 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add or replace `ids`, as the tokenizers library encodes `text` without added tokens.
 
     Special strings in a text become their ids. A null or empty text has no ids, and a long one is
-    never truncated. Only `text` is read, so null ids and repeated rows are like any other.
+    never truncated. Only `text` is read, so null ids and repeated rows are like any other. Other
+    columns pass through, and no rows give no rows.
     """
     codec = share(documents.sparkSession, BytePairCodec(tokenizer_file))
     to_ids = block_udf(lambda texts: codec.value.encode(texts), "binary")

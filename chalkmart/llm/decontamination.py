@@ -42,7 +42,8 @@ def mark_contamination(
 
     A null or empty text has no words, on either side. An item without an id marks words but is not
     listed; items that share an id are listed once. Documents with null or repeated ids are each
-    judged by their own text. An empty benchmark marks nothing.
+    judged by their own whole text, however long. An empty benchmark marks nothing, and no documents
+    give no rows. Other columns pass through.
     """
     by_row = passage_hits(documents, benchmark, window, gram).groupBy("row_key")
     found = by_row.agg(

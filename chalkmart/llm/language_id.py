@@ -105,7 +105,8 @@ def identify_languages(
 
     A guess is rejected if its margin is under `min_margin`, as that of a tie is. A text that is
     null or has no letter is `und`, scores 0 and is rejected; so is every text if no language was
-    learned. Null ids and repeated rows make no difference. Columns of those names are replaced.
+    learned. Null ids and repeated rows make no difference. Columns of those names are replaced,
+    and no rows give no rows.
     """
     guess = unused_name(documents, "guess")
     return with_expressions(

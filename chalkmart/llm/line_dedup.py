@@ -31,7 +31,8 @@ def drop_shared_lines(
 
     A null or empty text is one empty line and stays as it is; a text that loses all its lines
     becomes empty. Rows that share an id are one document: they count once and keep a line together.
-    The same holds for all rows without an id, which rank below any id. No row is dropped.
+    The same holds for all rows without an id, which rank below any id. Texts and lines of any
+    length are taken whole. No row is dropped, and no rows give no rows.
     """
     dropped = unused_name(documents, "dropped")
     findings = shared_line_positions(documents, min_length, min_documents)

@@ -82,7 +82,8 @@ def score_documents(
 
     `score` is the model's log10 probability of the whole text. `base_score` is that under add-one
     smoothed counts of tokens. A null or empty text is the end alone. Rows with null or repeated ids
-    are each scored by their own text. Other columns are not read.
+    are each scored by their own text. Texts and words of any length are summed in log space, and
+    never underflow. Other columns are not read, and no rows give no rows.
 
     The `head_size` most frequent words at most are broadcast and looked up where the texts lie. All
     other words are joined to their counts by a shuffle, which the hot words thus never enter.

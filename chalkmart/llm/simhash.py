@@ -34,7 +34,8 @@ def near_duplicate_groups(
     Null, empty and blank texts have the fingerprint zero, and link like any other. Rows that share
     an id are each placed by their own text; if they tie for first, the lower `row_key` wins, so
     only repeated rows are first together. A row without an id is first only in a group without
-    any, whose `component_id` is null. Other columns are not read.
+    any, whose `component_id` is null. Long texts are hashed whole, and a tied vote leaves its bit
+    unset. Other columns are not read, and no rows give no rows.
     """
     ship_library(documents.sparkSession)
     simhash = block_udf(lambda texts: _fingerprints(texts, shingle_words), "long")(F.expr(TEXT))

@@ -30,7 +30,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, table_size: int = 2*
 
     A null or empty text has no bytes and no tokens, and a long one is counted whole. Only `text` is
     read, so null ids and repeated rows are counted like any other. Columns of those two names are
-    replaced. The broadcast table holds at most `table_size` pre-tokens of at most 64 bytes.
+    replaced, and no rows give no rows. The broadcast table holds at most `table_size` pre-tokens of
+    at most 64 bytes.
     """
     tokenizer = LibraryTokenizer.read(tokenizer_file)
     text = tokenizer.prefixed("text")
