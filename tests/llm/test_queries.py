@@ -12,11 +12,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from chalkmart.llm import queries
-from chalkmart.llm.__main__ import main
+from chalkmart.llm.__main__ import QUERIES, main
 from chalkmart.llm.plain_sql import statement_for
 from chalkmart.llm.simhash import fingerprint
 from chalkmart.llm.tokenizer_files import tokenizer_path
-from tests.llm.support import words_of
+from tests.llm.support import frame, with_clashes, words_of
 from tests.support import assert_same_rows, rows_of
 
 
@@ -127,6 +127,28 @@ def test_eight_shards_differ_by_less_than_a_document(spark, data_dir, texts):
     assert len(sizes) == 8 and np.abs(sizes - sizes.mean()).max() <= max(map(len, raw.values())) + 1
 
 
+@pytest.fixture(scope="module", params=[0, 3], ids=["no rows", "only nulls"])
+def hollow_folder(request, spark, tmp_path_factory):
+    """A data folder whose tables hold nothing but clashing columns, and its number of documents."""
+    folder = tmp_path_factory.mktemp("hollow")
+    documents = with_clashes(frame(spark, [()] * request.param, "lang"))
+    tables = {
+        "documents": documents,
+        "benchmark": documents.withColumn("item_id", documents["doc_id"]),
+        "embeddings": documents.selectExpr("*", "doc_id AS vec_id", "array(float(NULL)) embedding"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder), request.param
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_hollow_tables_give_a_row_for_each_document(spark, hollow_folder, query):
+    folder, rows = hollow_folder
+    expected = 0 if query is queries.nearest_neighbours else rows
+    assert len(query(spark, folder).collect()) == expected
+
+
 def test_the_command_line_writes_a_result(spark, data_dir, texts, tmp_path):
     main(["balanced_shards", data_dir, str(tmp_path / "shards")])
     assert pq.read_table(tmp_path / "shards").num_rows == len(texts)
