@@ -17,15 +17,18 @@ from chalkmart.sources.inputs import Staging
 from chalkmart.sources.warehouse import Warehouse
 
 
-def rebuild(warehouse: Warehouse, staging: Staging, check_lengths: bool = False) -> DataFrame:
+def rebuild(
+    warehouse: Warehouse, staging: Staging | None = None, check_lengths: bool = False
+) -> DataFrame:
     """Replace all dimensions and facts at once, define the views, and count the written rows.
 
-    Releases and corrections that were applied are lost, with a warning. With `check_lengths`, a
-    text beyond its declared length raises `OverlongValues`, and nothing is published.
+    Without `staging`, the warehouse's own is loaded. Releases and corrections that were applied are
+    lost, with a warning. With `check_lengths`, a text beyond its declared length raises
+    `OverlongValues`, and nothing is published.
     """
     warehouse.create_layers()
     with warehouse.update() as draft:
-        star = load_star(draft, staging)
+        star = load_star(draft, staging or stored_staging(draft))
         if check_lengths:
             enforce_lengths(draft)
         if SUMMARY in draft:

@@ -11,9 +11,10 @@ from chalkmart.model.star import Star, StoredStar
 from chalkmart.operators.together import run_together
 from chalkmart.plans.loading.star_load import row_counts
 from chalkmart.plans.quality import star_checks
+from chalkmart.plans.staging.deliveries import stored_staging
 from chalkmart.plans.views import curated
 from chalkmart.sources.inputs import Staging
-from chalkmart.sources.warehouse import Draft, Snapshot, Warehouse
+from chalkmart.sources.warehouse import LAYERS, Draft, Snapshot, Warehouse
 
 CURATED_VIEWS: dict[str, Callable[[Star], DataFrame]] = {
     "vw_enrollment": curated.enrollment,
@@ -43,20 +44,20 @@ def define_views(star: Star) -> None:
     run_together(star.spark, [partial(define_view, star, name) for name in VIEWS])
 
 
-def keep_views_current(warehouse: Warehouse, staging: Staging) -> None:
+def keep_views_current(warehouse: Warehouse, staging: Staging | None = None) -> None:
     """Define all views over the stored star, and again whenever a job here changes that.
 
     Readers of the names then see each refresh without doing anything. What another application
-    publishes shows after the next call.
+    publishes shows after the next call. Without `staging`, that of the warehouse is followed too.
     """
-    tables = [each.table for each in (*DIMENSIONS, *FACTS)]
+    tables = {each.table for each in (*DIMENSIONS, *FACTS)}
     shown = None
 
     def define(snapshot: Snapshot) -> None:
         nonlocal shown
-        state = [snapshot.tables.get(name) for name in tables]
-        if state != shown and None not in state:
-            define_views(StoredStar(staging, snapshot))
+        state = {name: each for name, each in snapshot.tables.items() if name.startswith(LAYERS)}
+        if state != shown and state.keys() >= tables:
+            define_views(StoredStar(staging or stored_staging(snapshot), snapshot))
             shown = state
 
     warehouse.follow(define)

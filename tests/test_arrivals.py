@@ -13,6 +13,7 @@ from chalkmart.model.dimensions import DIMENSIONS, SCHOOL
 from chalkmart.model.facts import ENROLLMENT, FACTS
 from chalkmart.model.star import LiveStar, StoredStar
 from chalkmart.operators.checks import ConstraintViolation
+from chalkmart.plans.loading.rebuild import rebuild
 from chalkmart.plans.staging import arrivals
 from chalkmart.plans.staging.arrivals import ingest_folder, staged_records
 from chalkmart.plans.staging.deliveries import REJECTED_LINES, MixedSources, stored_staging
@@ -111,7 +112,7 @@ def test_added_files_give_the_star_of_a_rebuild(spark, warehouse, inbox):
     inbox.send("enrollment 2.csv", "enrollment", pupils("M", 1), pupils("M", 9, year="2019"))
     inbox.send("expenditures.csv", "expenditures", spending)
     main(["ingest", warehouse.root, str(inbox.path)])
-    main(["rebuild", warehouse.root])
+    rebuild(warehouse)
     (first_load,) = warehouse.current().tables[ENROLLMENT.table].folders
     inbox.send("enrollment 1.csv", "enrollment", pupils("M", 3))
     inbox.send("attendance.csv", "attendance", {"sy": "2027", "org_code": "A", "stu_grp": "Girls"})
@@ -121,6 +122,8 @@ def test_added_files_give_the_star_of_a_rebuild(spark, warehouse, inbox):
     staging = stored_staging(tables)
     stored, rebuilt = StoredStar(staging, tables), LiveStar(spark, staging)
     assert [stored.fact(fact).count() for fact in FACTS] == [3, 1, 0, 1]
+    followed = spark.table("vw_dq_rowcounts").where("subject <> 'attendance'")
+    assert rows_of(followed, "sum(staging_rows)", "sum(fact_rows)") == [(4, 4)]
     for fact in FACTS:
         expected = rebuilt.described(fact)
         assert rows_of(stored.described(fact), *expected.columns) == rows_of(expected)
