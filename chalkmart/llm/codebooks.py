@@ -42,6 +42,11 @@ class Codebooks:
         first, second = np.array_split(query, 2)
         return -self.first @ first, -self.second @ second
 
+    def cell_distances(self, query: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The summed distance to each of the cells."""
+        first, second = self.distances(query)
+        return first[cells // len(second)] + second[cells % len(second)]
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells by ascending summed distance, at a logarithmic cost for each that is taken.
 

@@ -33,7 +33,7 @@ from chalkmart.llm.string_tables import Cache
 from chalkmart.llm.token_ids import ID_TYPE, pack_ids
 from chalkmart.llm.token_shards import ShardReader, ShardWriter
 from chalkmart.llm.tokenizer_files import LibraryTokenizer
-from chalkmart.llm.workers import share, ship_library
+from chalkmart.llm.workers import share, ship_library, shuffle_partitions
 from chalkmart.sources.folders import Folder
 
 _CATALOG = "file string, part long, first_doc_id long, last_doc_id long, n_tokens long"
@@ -134,10 +134,8 @@ class TokenStore:
             is_inside = "id -> id >= first_doc_id AND id <= last_doc_id"
             shards = shards.where(f"exists({array_of(wanted)}, {is_inside})")
         ship_library(self.spark)
-        # A fixed number, since Spark would merge these tiny rows into one task.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         columns = "doc_id long, start long, n_tokens long, ids binary"
-        return shards.repartition(tasks).mapInArrow(read_shards, columns)
+        return shards.repartition(shuffle_partitions(self.spark)).mapInArrow(read_shards, columns)
 
 
 class IdEncoder:

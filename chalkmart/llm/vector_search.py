@@ -10,6 +10,7 @@ component. Of the rows that share an id, the one with the greatest vector stands
 vectors count as ending in zeros.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,16 +26,20 @@ from chalkmart.functions.expressions import named
 from chalkmart.llm.buffers import places_in_runs
 from chalkmart.llm.codebooks import Codebooks, matrix_of
 from chalkmart.llm.sampling import hash_sample
-from chalkmart.llm.workers import share
+from chalkmart.llm.workers import share, shuffle_partitions
 from chalkmart.operators.lookup import Lookup
 from chalkmart.sources.folders import pin
 
 MAX_CENTROIDS = 1024
 
 _ROWS_PER_CELL = 16
+_ROUTES_AT_ONCE = 256
+_ROUTE_COLUMNS = "vec_id long, embedding array<double>, last_cell long, blocks array<long>"
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _MATCH_COLUMNS = "query_id long, vec_id long, score double"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -48,20 +53,18 @@ class Layout:
         """The block of each entry. A hash of its id, `draws`, picks its place within its cell."""
         return (self._starts[cells] + draws % self.cell_sizes[cells]) // self.block_rows
 
-    def visits(self, query: np.ndarray, probes: int, least: int) -> list[tuple[int, np.ndarray]]:
-        """Each block with the query's cells in it: `probes` cells, and on to `least` entries."""
+    def route(self, query: np.ndarray, probes: int, least: int) -> tuple[int, np.ndarray]:
+        """Walk `probes` cells, and on to `least` entries. Gives the last cell and all blocks."""
         walk = self.codebooks.traverse(query)
         taken = list(islice(walk, probes))
         entries = self.cell_sizes[taken].sum()
         while entries < least and (cell := next(walk, None)) is not None:
             taken.append(cell)
             entries += self.cell_sizes[cell]
-        cells = np.sort(np.array(taken, np.int32))
-        cells = cells[self.cell_sizes[cells] > 0]
+        cells = np.array(taken)[self.cell_sizes[taken] > 0]
         first = self._starts[cells] // self.block_rows
         spans = (self._starts[cells + 1] - 1) // self.block_rows - first + 1
-        blocks, cuts = np.unique(np.repeat(first, spans) + places_in_runs(spans), return_index=True)
-        return list(zip(blocks.tolist(), np.split(np.repeat(cells, spans), cuts[1:])))
+        return taken[-1], np.unique(np.repeat(first, spans) + places_in_runs(spans))
 
     @cached_property
     def _starts(self) -> np.ndarray:
@@ -79,7 +82,10 @@ class MultiIndex:
     def build(
         cls, vectors: DataFrame, sample_size: int = 2**15, block_rows: int = 2**13
     ) -> "MultiIndex":
-        """Index every usable row. The codebooks are fitted on at most `sample_size` vectors."""
+        """Index every usable row, in equal blocks of up to about `block_rows`.
+
+        The codebooks are fitted on at most `sample_size` distinct vectors, drawn from all rows.
+        """
         usable = pin(usable_vectors(vectors))
         rows, longest = usable.selectExpr("count(*)", "max(size(embedding))").first()
         dimensions = max(longest or 0, 2)
@@ -97,7 +103,8 @@ class MultiIndex:
         filled = entries.groupBy("cell").count().toArrow()
         cell_sizes = np.zeros(codebooks.n_cells, np.int64)
         cell_sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
-        return cls(entries, Layout(codebooks, cell_sizes, block_rows))
+        blocks = rows // block_rows + 1
+        return cls(entries, Layout(codebooks, cell_sizes, rows // blocks + 1))
 
     def search(
         self, queries: DataFrame, k: int, probes: int, lane_queries: int = 2**10
@@ -114,22 +121,24 @@ class MultiIndex:
         layout = share(queries.sparkSession, self.layout)
         dimensions = self.layout.codebooks.dimensions
 
-        @F.arrow_udf("array<struct<block: long, cells: array<int>>>")
-        def visits_of(embedding: pa.Array) -> pa.Array:
-            vectors = matrix_of(embedding, dimensions)
-            visits = [layout.value.visits(query, probes, k + 1) for query in vectors]
-            visit = pa.struct({"block": pa.int64(), "cells": pa.list_(pa.int32())})
-            return pa.array(visits, pa.list_(visit))
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in pa.table(batch).to_batches(_ROUTES_AT_ONCE):
+                    vectors = matrix_of(part["embedding"], dimensions)
+                    lasts, blocks = zip(*(layout.value.route(q, probes, k + 1) for q in vectors))
+                    routed = part.append_column("last_cell", pa.array(lasts))
+                    yield routed.append_column("blocks", pa.array(blocks, pa.list_(pa.int64())))
 
         @F.arrow_udf("long")
         def block_of(cell: pa.Array, draw: pa.Array) -> pa.Array:
             return pa.array(layout.value.blocks_of(cell.to_numpy(), draw.to_numpy()))
 
         def rerank(entries: pa.Table, visits: pa.Table) -> pa.Table:
-            return _rerank(entries, visits, dimensions, k)
+            return _rerank(entries, visits, layout.value.codebooks, k)
 
-        routed = self._asked(queries).withColumn("visits", visits_of("embedding"))
-        visits = pin(routed).selectExpr("vec_id", "embedding", "inline(visits)")
+        asked = self._asked(queries).repartition(shuffle_partitions(queries.sparkSession))
+        routes = pin(asked.mapInArrow(route, _ROUTE_COLUMNS))
+        visits = routes.selectExpr("* EXCEPT (blocks)", "explode(blocks) AS block")
         demand = visits.groupBy("block").agg(*named(lanes=f"ceil(count(*) / {lane_queries})"))
         lanes = Lookup(pin(demand), ("block",))
         blocked = self.entries.withColumn("block", block_of("cell", F.xxhash64("vec_id")))
@@ -143,10 +152,9 @@ class MultiIndex:
     ) -> int:
         """The fewest cells that give this `recall`, measured against brute force over all entries.
 
-        At most `sample_size` of the queries are measured. Equal vectors count once.
+        At most `sample_size` of the queries are measured, drawn from all of them.
         """
-        asked = self._asked(queries).groupBy("embedding").agg(*named(vec_id="min(vec_id)"))
-        whole = asked.selectExpr("struct(vec_id, embedding) AS query")
+        whole = self._asked(queries).selectExpr("struct(vec_id, embedding) AS query")
         sample = hash_sample(whole, "query", sample_size).select("query.*").toArrow()
         nearest = self.brute_force(sample, k).select("query_id", "vec_id")
         # There are at most `k` rows for each sampled query.
@@ -155,10 +163,13 @@ class MultiIndex:
         codebooks, needed = self.layout.codebooks, []
         vectors = matrix_of(sample["embedding"], codebooks.dimensions)
         for query_id, query in zip(sample["vec_id"].to_numpy(), vectors):
-            distances = np.add.outer(*codebooks.distances(query)).ravel()
+            distances = codebooks.cell_distances(query, np.arange(codebooks.n_cells))
             cells = truth["cell"].to_numpy()[truth["query_id"].to_numpy() == query_id]
             needed += [np.count_nonzero(distances <= distances[cell]) for cell in cells]
-        return int(np.quantile(needed, recall, method="higher")) if needed else 1
+        probes = int(np.quantile(needed or [1], recall, method="higher"))
+        found = sum(each <= probes for each in needed)
+        _log.info("%d cells hold %d of %d true neighbours", probes, found, len(needed))
+        return probes
 
     def brute_force(self, queries: pa.Table, k: int) -> DataFrame:
         """The exact result of `search` for a few usable queries, from one scan of all entries."""
@@ -176,8 +187,9 @@ class MultiIndex:
 
     def _asked(self, queries: DataFrame) -> DataFrame:
         """The usable queries, without the components that no entry has."""
-        shortened = f"slice(embedding, 1, {self.layout.codebooks.dimensions}) AS embedding"
-        return usable_vectors(queries).selectExpr("vec_id", shortened)
+        shortened = f"slice(embedding, 1, {self.layout.codebooks.dimensions})"
+        embedding = f"CAST({shortened} AS array<double>) AS embedding"
+        return usable_vectors(queries).selectExpr("vec_id", embedding)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -188,17 +200,21 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return by_id.agg(*named(embedding="max(embedding)"))
 
 
-def _rerank(entries: pa.Table, visits: pa.Table, dimensions: int, k: int) -> pa.Table:
-    """Each query's best among the entries of its cells in one block."""
-    entries = entries.sort_by("cell")
-    cells, ids = entries["cell"].to_numpy(), entries["vec_id"].to_numpy()
-    vectors, queries = (matrix_of(rows["embedding"], dimensions) for rows in (entries, visits))
+def _rerank(entries: pa.Table, visits: pa.Table, codebooks: Codebooks, k: int) -> pa.Table:
+    """Each query's best among one block's entries in the cells that it has walked.
+
+    Those are the cells no farther than its last, so no list of them has to be shuffled.
+    """
+    ids = entries["vec_id"].to_numpy()
+    cells, cell_of_entry = np.unique(entries["cell"].to_numpy(), return_inverse=True)
+    vectors = matrix_of(entries["embedding"], codebooks.dimensions)
+    queries = matrix_of(visits["embedding"], codebooks.dimensions)
+    walks = zip(visits["vec_id"].to_numpy(), queries, visits["last_cell"].to_numpy())
     best = []
-    for query_id, query, visited in zip(visits["vec_id"].to_numpy(), queries, visits["cells"]):
-        firsts = np.searchsorted(cells, visited.values.to_numpy())
-        sizes = np.searchsorted(cells, visited.values.to_numpy(), side="right") - firsts
-        rows = np.repeat(firsts, sizes) + places_in_runs(sizes)
-        best.append(_best(query_id, query, ids[rows], vectors[rows], k))
+    for query_id, query, last_cell in walks:
+        distances = codebooks.cell_distances(query, np.append(cells, last_cell))
+        walked = np.flatnonzero(distances[cell_of_entry] <= distances[-1])
+        best.append(_best(query_id, query, ids[walked], vectors.take(walked, axis=0), k))
     return _matches_table(best)
 
 

@@ -38,3 +38,8 @@ def share[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
     """
     ship_library(spark)
     return spark.sparkContext.broadcast(model)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks for rows that are small but mean much work, which Spark would merge."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
