@@ -186,8 +186,10 @@ def _finance_page(sums: Sums) -> list[DataFrame]:
 
 
 def _quality_page(sums: Sums, star: Star) -> list[DataFrame]:
+    per_org = (_org_outcomes(rows, fact) for fact, rows in sums.items())
+    outcomes = pin(stack([*per_org, _code_outcome(star)]))
     checks = _panel(
-        stack([*(_check_outcomes(sums[fact], fact) for fact in FACTS), _code_outcome(star)]),
+        outcomes.where("check_name IS NOT NULL"),
         ("data quality", "checks"),
         [_ANY_YEAR, _ANY_ORG, [(), ("check_name",)]],
         ("values_checked", "fail_count"),
@@ -196,39 +198,39 @@ def _quality_page(sums: Sums, star: Star) -> list[DataFrame]:
         f"{ratio('fail_count', 'values_checked')} AS fail_share",
         f"{pass_fail('fail_count')} AS pass_fail",
     )
-    loaded = stack(
-        rows.selectExpr(f"'{fact.subject}' AS subject", *_PLACE, "fact_rows")
-        for fact, rows in sums.items()
-    )
-    years = _panel(
-        loaded, ("data quality", "coverage"), [_YEAR, _ANY_ORG, [(), ("subject",)]], ("fact_rows",)
-    ).selectExpr("* EXCEPT (filters)", "regexp_replace(filters, '^school_year,?', '') AS filters")
+    loaded = outcomes.where("check_name IS NULL").withColumnRenamed("values_checked", "fact_rows")
+    return [checks, _coverage(loaded), _row_counts(loaded, star)]
+
+
+def _coverage(loaded: DataFrame) -> DataFrame:
+    """The years under each setting, counted from the rows that it has with the year set too."""
+    slicers = [_YEAR, _ANY_ORG, [(), ("subject",)]]
+    years = _panel(loaded, ("data quality", "coverage"), slicers, ("fact_rows",))
+    filters = named(filters="regexp_replace(filters, '^school_year,?', '')")
     ends = named(first_year="min(school_year)", last_year="max(school_year)")
-    by_setting = years.groupBy("page", "panel", "filters", "dist_code", "org_code", "subject")
-    coverage = by_setting.agg(*ends, *named(years_covered="count(*)"))
+    by_setting = years.groupBy("page", "panel", *filters, "dist_code", "org_code", "subject")
+    return by_setting.agg(*ends, *named(years_covered="count(*)"))
+
+
+def _row_counts(loaded: DataFrame, star: Star) -> DataFrame:
     staged = (
         table.selectExpr(f"'{subject}' AS subject", "count(*) AS staging_rows", "0L AS fact_rows")
         for subject, table in star.staging.items()
     )
-    lineage = _panel(
-        stack([loaded, *staged]),
-        ("data quality", "row counts"),
-        [[(), ("subject",)]],
-        ("staging_rows", "fact_rows"),
-    )
-    return [checks, coverage, lineage]
+    title, counts = ("data quality", "row counts"), ("staging_rows", "fact_rows")
+    return _panel(stack([loaded, *staged]), title, [[(), ("subject",)]], counts)
 
 
-def _check_outcomes(sums: DataFrame, fact: Fact) -> DataFrame:
-    outcomes = [
-        _outcome(check.name, f"sum(checked_{number})", f"sum(failed_{number})")
-        for number, check in enumerate(MEASURE_CHECKS)
-        if check.fact is fact
-    ]
+def _org_outcomes(sums: DataFrame, fact: Fact) -> DataFrame:
+    """Per org and year, a row for each check of the fact, and a nameless one for all its rows."""
+    outcomes = [_outcome(None, "sum(fact_rows)", "0L")]
+    for number, check in enumerate(MEASURE_CHECKS):
+        if check.fact is fact:
+            outcomes.append(_outcome(check.name, f"sum(checked_{number})", f"sum(failed_{number})"))
     if fact is ENROLLMENT:
         orphans = "sum(IF(is_known, 0, fact_rows))"
         outcomes.append(_outcome(SCHOOL_KEY_CHECK, "sum(fact_rows)", orphans))
-    return summarize_groups(sums, outcomes, _PLACE)
+    return summarize_groups(sums, outcomes, _PLACE).selectExpr("*", f"'{fact.subject}' AS subject")
 
 
 def _code_outcome(star: Star) -> DataFrame:
@@ -240,7 +242,7 @@ def _code_outcome(star: Star) -> DataFrame:
     return outcome.where("values_checked > 0")
 
 
-def _outcome(name: str, checked: str, failed: str) -> dict[str, str]:
+def _outcome(name: str | None, checked: str, failed: str) -> dict[str, str]:
     return {"check_name": literal(name), "values_checked": checked, "fail_count": failed}
 
 
@@ -260,7 +262,7 @@ def _panel(
 ) -> DataFrame:
     """The sums of the figures for every combination of the slicers' positions.
 
-    Settings without an org are summed from the districts' rows, which are far fewer.
+    Where orgs can be chosen, the other settings are summed from the districts' far fewer rows.
     """
     settings = [list(chain(*positions)) for positions in product(*slicers)]
     sums = {name: f"sum({name})" for name in figures}
@@ -271,6 +273,6 @@ def _panel(
             columns = [name for name in FILTERS if any(name in setting for setting in own)]
             are_set = ", ".join(f"IF(grouping({name}) = 0, '{name}', NULL)" for name in columns)
             labelled = named(page=page, panel=panel, filters=f"concat_ws(',', {are_set})", **sums)
-            finest = rows if has_org else rows.groupBy(*columns).agg(*named(**sums))
+            finest = rows.groupBy(*columns).agg(*named(**sums)) if levels else rows
             levels.append(finest.groupingSets(own, *columns).agg(*labelled))
     return stack(levels)
