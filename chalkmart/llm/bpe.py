@@ -5,7 +5,6 @@ Ids travel as binary columns of little-endian unsigned 32-bit integers; see `id_
 
 import json
 import re
-from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -118,11 +117,12 @@ class BytePairCodec:
         self._spellings = pa.array(spellings, pa.large_binary())
         # Which characters are letters depends on the Unicode version, so the library splits words.
         self._splitter = ByteLevel(add_prefix_space=False)
+        self._cache = Cache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         cut = PreTokens.of(texts)
-        return cut.join(self._cache(cut.distinct))
+        return cut.join(self._cache.get(cut.distinct, self._packed_ids))
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The vocabulary's strings for each row's packed ids, concatenated."""
@@ -131,9 +131,8 @@ class BytePairCodec:
         joined = join_between(self._spellings.take(ids), offsets // ID_TYPE.itemsize)
         return pa.array(decoded(joined), pa.string())
 
-    @cached_property
-    def _cache(self) -> Cache:
-        return Cache(lambda pre_tokens: pack_ids(map(self._ids, decoded(pre_tokens))))
+    def _packed_ids(self, pre_tokens: pa.Array) -> pa.Array:
+        return pack_ids(map(self._ids, decoded(pre_tokens)))
 
     def _ids(self, pre_token: str) -> list[int]:
         ids = []

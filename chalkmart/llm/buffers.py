@@ -59,10 +59,16 @@ def blocks(strings: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
 
 
 def block_udf(function: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[Column], Column]:
-    """A column function of result type `kind` that gets its input as blocks of binary strings."""
+    """A column function of result type `kind` that gets its input as blocks of binary strings.
 
-    def by_blocks(strings: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(strings[block]) for block in blocks(strings)])
+    Each block's result is sent on at once. Freed memory goes back to the system after each batch,
+    since a worker outlives its task.
+    """
+
+    def by_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for strings in batches:
+            yield from (function(strings[block]) for block in blocks(strings))
+            pa.default_memory_pool().release_unused()
 
     udf = F.arrow_udf(by_blocks, kind)
     return lambda strings: udf(strings.cast("binary"))

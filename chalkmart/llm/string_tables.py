@@ -33,10 +33,10 @@ class StringTable:
         self._slots = np.full(places.max(initial=2**self._bits) + 2, -1, np.int32)
         self._slots[places] = order
 
-    def find(self, wanted: pa.Array) -> np.ndarray:
+    def find(self, wanted: pa.Array, hashes: np.ndarray | None = None) -> np.ndarray:
         """The number in `strings` of each wanted string, or -1. Hits are compared byte for byte."""
         wanted = wanted.cast(pa.large_binary())
-        hashes = _hash(wanted)
+        hashes = _hash(wanted) if hashes is None else hashes
         found = np.full(len(wanted), -1, np.int64)
         searching, places = np.arange(len(wanted)), self._homes(hashes)
         while len(searching):
@@ -55,47 +55,50 @@ class StringTable:
 
 
 class Cache:
-    """Remembers the results of `compute` for at most `capacity` short strings.
+    """Remembers what was computed for at most `capacity` short strings.
 
-    New results form a table of their own, and tables of like size are merged, so there are only a
-    few. When the cache is full its newer half goes. Frequent strings are met first, so they stay.
+    New results form a table of their own. Tables of like size are merged, but never beyond a sixth
+    of the capacity, which bounds the memory that a merge takes. When the cache is full its newer
+    half goes. Frequent strings are met first, so they stay.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 1_500_000):
-        self._compute = compute
+    def __init__(self, capacity: int = 1_500_000):
         self._capacity = capacity
         self._tables: list[tuple[StringTable, pa.Array]] = []
 
     def __len__(self) -> int:
         return sum(len(values) for _, values in self._tables)
 
-    def __call__(self, keys: pa.Array) -> pa.Array:
+    def get(self, keys: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The value of each of the distinct keys. All that are missing are computed in one call."""
-        missing = np.arange(len(keys))
+        keys = keys.cast(pa.large_binary())
+        hashes, missing = _hash(keys), np.arange(len(keys))
         places, parts = [], []
         for table, values in self._tables:
-            entries = table.find(keys.take(missing))
+            entries = table.find(keys.take(missing), hashes[missing])
             places.append(missing[entries >= 0])
             parts.append(values.take(entries[entries >= 0]))
             missing = missing[entries < 0]
-        new_keys = keys.take(missing).cast(pa.large_binary())
-        computed = self._compute(new_keys)
-        is_short = pc.less_equal(pc.binary_length(new_keys), LONGEST_KEY)
-        self._add(new_keys.filter(is_short), computed.filter(is_short))
+        new_keys = keys.take(missing)
+        computed = compute(new_keys)
+        short = np.flatnonzero(pc.binary_length(new_keys).to_numpy() <= LONGEST_KEY)
+        kept = short[: self._capacity // 2]
+        self._add(new_keys.take(kept), computed.take(kept))
         order = np.empty(len(keys), np.int64)
         order[np.concatenate([*places, missing])] = np.arange(len(keys))
         return pa.concat_arrays([*parts, computed]).take(order)
 
     def _add(self, keys: pa.Array, values: pa.Array) -> None:
-        is_full = len(self) + len(keys) > self._capacity
-        while self._tables and (is_full or len(self._tables[-1][1]) <= 2 * len(keys)):
+        if len(self) + len(keys) > self._capacity:
+            while len(self) > self._capacity // 2:
+                self._tables.pop()
+        largest = self._capacity // 6
+        while self._tables and len(self._tables[-1][1]) <= min(2 * len(keys), largest - len(keys)):
             older, older_values = self._tables.pop()
             keys = pa.concat_arrays([older.strings, keys])
             values = pa.concat_arrays([older_values, values])
-        if is_full:
-            kept = np.arange(self._capacity // 2)
-            keys, values = keys.take(kept), values.take(kept)
-        self._tables.append((StringTable(keys), values))
+        if len(keys):
+            self._tables.append((StringTable(keys), values))
 
 
 def _hash(strings: pa.Array) -> np.ndarray:

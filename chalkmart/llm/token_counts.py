@@ -7,7 +7,6 @@ changes the time that a count takes, and never the count.
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -67,12 +66,13 @@ def frequent_pre_tokens(documents: DataFrame, text: str, most: int) -> pa.Array:
 
 
 class TokenCounter:
-    """The two tiers. The table is built with the counter, and the cache in each worker."""
+    """The two tiers. The table is built with the counter, and each worker fills its cache."""
 
     def __init__(self, tokenizer: LibraryTokenizer, frequent: pa.Array):
         self._tokenizer = tokenizer
         self._table = StringTable(frequent)
         self._table_lengths = self._lengths(frequent).to_numpy().astype(np.uint16)
+        self._cache = Cache()
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each of the prefixed texts."""
@@ -81,12 +81,8 @@ class TokenCounter:
         missed = entries < 0
         lengths = np.empty(len(entries), np.int64)
         lengths[~missed] = self._table_lengths[entries[~missed]]
-        lengths[missed] = self._cache(cut.distinct.filter(missed)).to_numpy()
+        lengths[missed] = self._cache.get(cut.distinct.filter(missed), self._lengths).to_numpy()
         return pa.array(cut.total(lengths))
 
-    @cached_property
-    def _cache(self) -> Cache:
-        return Cache(self._lengths)
-
     def _lengths(self, pre_tokens: pa.Array) -> pa.Array:
         return pa.array(map(len, self._tokenizer.encode(pre_tokens)), pa.int32())

@@ -16,7 +16,6 @@ import hashlib
 import json
 import uuid
 from collections.abc import Collection, Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -146,11 +145,12 @@ class IdEncoder:
         fits_16_bits = max(tokenizer.vocabulary_size - 1, end_id) < 2**16
         self.id_type = np.dtype("<u2") if fits_16_bits else ID_TYPE
         self._end = np.array([end_id], self.id_type).tobytes()
+        self._cache = Cache()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each of the prefixed texts, and then the end id."""
         cut = PreTokens.of(texts, self._tokenizer.may_cut)
-        joined = cut.join(self._cache(cut.distinct))
+        joined = cut.join(self._cache.get(cut.distinct, self._packed_ids))
         return [ids + self._end for ids in joined.to_pylist()]
 
     def rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
@@ -160,9 +160,8 @@ class IdEncoder:
                 part = batch[block]
                 yield from zip(part["doc_id"].to_pylist(), self.encode(part["text"]))
 
-    @cached_property
-    def _cache(self) -> Cache:
-        return Cache(lambda pre_tokens: pack_ids(self._tokenizer.encode(pre_tokens), self.id_type))
+    def _packed_ids(self, pre_tokens: pa.Array) -> pa.Array:
+        return pack_ids(self._tokenizer.encode(pre_tokens), self.id_type)
 
 
 def _train_dictionary(texts: DataFrame, encoder: IdEncoder, passages: int, size: int) -> bytes:

@@ -50,11 +50,15 @@ def test_texts_are_cut_before_spaces_and_punctuation():
 
 
 def test_a_full_cache_stays_bounded_and_keeps_its_first_keys():
-    asked = []
-    cache = Cache(lambda keys: asked.extend(keys.to_pylist()) or keys, capacity=10)
+    asked, cache = [], Cache(capacity=24)
+
+    def echo(keys):
+        asked.extend(keys.to_pylist())
+        return keys
+
     for number in range(100):
         keys = [b"%d" % number, b"x" * 65, b"", b"%d" % (number + 1)]
-        assert cache(pa.array(keys)).to_pylist() == keys and len(cache) <= 10
+        assert cache.get(pa.array(keys), echo).to_pylist() == keys and len(cache) <= 24
     assert (asked.count(b""), asked.count(b"x" * 65)) == (1, 100)
 
 
