@@ -21,7 +21,7 @@ from chalkmart.llm.string_tables import LONGEST_KEY, Cache, StringTable
 from chalkmart.llm.tokenizer_files import LibraryTokenizer
 from chalkmart.llm.workers import share, ship_library
 
-_REPORTS_PER_ENTRY = 4
+_REPORTS = 12
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, table_size: int = 2**17) -> DataFrame:
@@ -44,24 +44,26 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, table_size: int = 2*
 def frequent_pre_tokens(documents: DataFrame, text: str, most: int) -> pa.Array:
     """Up to `most` pre-tokens that are worth a place in the first tier.
 
-    Tasks report the pre-tokens that repeat within a block of texts, and Spark stops them once a
-    few times `most` reports are in. Frequent ones show in any block, so nothing has to be shuffled.
+    Tasks report the pre-tokens that repeat within each block of texts, and Spark stops them once a
+    few reports are in. Frequent ones show in any block, so nothing has to be shuffled.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
                 cut = PreTokens.of(batch["text"][block])
-                seen = {"pre_token": cut.distinct.cast(pa.binary()), "times": cut.frequencies()}
-                is_short = pc.binary_length(cut.distinct).to_numpy() <= LONGEST_KEY
-                yield pa.record_batch(seen).filter(is_short & (seen["times"] > 1))
+                times = cut.frequencies()
+                times[pc.binary_length(cut.distinct).to_numpy() > LONGEST_KEY] = 0
+                best = np.argsort(-times)[: min(most, np.count_nonzero(times > 1))]
+                pre_tokens = pa.array([cut.distinct.take(best).to_pylist()], pa.list_(pa.binary()))
+                yield pa.record_batch({"pre_tokens": pre_tokens, "times": [times[best]]})
 
     ship_library(documents.sparkSession)
     texts = documents.selectExpr(f"binary({text}) AS text")
-    reports = texts.mapInArrow(report, "pre_token binary, times long")
+    reports = texts.mapInArrow(report, "pre_tokens array<binary>, times array<long>")
     totals: Counter[bytes] = Counter()
-    for pre_token, times in reports.take(_REPORTS_PER_ENTRY * most):
-        totals[bytes(pre_token)] += times
+    for pre_tokens, times in reports.take(_REPORTS):
+        totals.update(dict(zip(map(bytes, pre_tokens), times)))
     return pa.array([pre_token for pre_token, _ in totals.most_common(most)], pa.binary())
 
 
