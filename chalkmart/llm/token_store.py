@@ -80,9 +80,10 @@ class TokenStore:
             raise FileExistsError(f"{path} is not empty")
         tokenizer = LibraryTokenizer.read(tokenizer_file)
         encoder = IdEncoder(tokenizer, end_id)
-        shared, id_bytes = share(spark, encoder), encoder.id_type.itemsize
         texts = documents.selectExpr("bigint(doc_id)", f"{tokenizer.prefixed('text')} AS text")
         dictionary = _train_dictionary(texts, encoder, sample_passages, dictionary_bytes)
+        # By now the encoder's cache holds the sample's pre-tokens, so every worker starts warm.
+        shared, id_bytes = share(spark, encoder), encoder.id_type.itemsize
 
         def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = TaskContext.get().partitionId()
@@ -149,7 +150,7 @@ class IdEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each of the prefixed texts, and then the end id."""
-        cut = PreTokens.of(texts, self._tokenizer.may_cut)
+        cut = PreTokens.of(self._tokenizer.simplified(texts), self._tokenizer.may_cut)
         joined = cut.join(self._cache.get(cut.distinct, self._packed_ids))
         return [ids + self._end for ids in joined.to_pylist()]
 

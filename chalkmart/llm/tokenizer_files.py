@@ -23,6 +23,9 @@ SPACE_SIGN = "\u2581"
 _WITHOUT_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 # The pattern of word-level vocabularies, which keep its matches and drop the white space between.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_FOLD = bytes(range(256)).lower().replace(b"\n", b" ")
+# The first bytes in UTF-8 of the accents that can combine with A-Z.
+_COMBINING_MARK_STARTS = (b"\xcc", b"\xcd")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -55,6 +58,10 @@ class LibraryTokenizer(ABC):
         """An expression for what is to be cut and encoded in place of the expression `text`."""
         return f"IF({text} <> '', concat('{self.prefix}', {text}), '')"
 
+    def simplified(self, texts: pa.Array) -> pa.Array:
+        """Texts with the same ids and, where the tokenizer allows, fewer distinct pre-tokens."""
+        return texts
+
     @abstractmethod
     def _encode(self, texts: list[str]) -> list[list[int]]: ...
 
@@ -85,13 +92,31 @@ class JsonTokenizer(LibraryTokenizer):
     """A tokenizers file. Texts may be cut if its own splitting makes all of those cuts."""
 
     def __init__(self, content: bytes):
+        definition = json.loads(content)
         self.prefix = ""
-        self.may_cut = allows_cuts(json.loads(content))
+        self.may_cut = allows_cuts(definition)
+        steps = {step["type"] for step in (definition["normalizer"] or {}).get("normalizers", [])}
+        self._folds = self.may_cut and steps >= {"Lowercase", "Replace"}
+        added = (token["content"].encode().translate(_FOLD) for token in definition["added_tokens"])
+        self._unfoldable = (*_COMBINING_MARK_STARTS, *added)
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
+    def simplified(self, texts: pa.Array) -> pa.Array:
+        if not self._folds:
+            return texts
+        return pa.array(map(self._fold, texts.cast(pa.binary()).to_pylist()), pa.binary())
+
+    def _fold(self, text: bytes) -> bytes:
+        """Lower-case A-Z and make line ends spaces, as the tokenizer is going to.
+
+        It finds added tokens and composes accents before that, so a text with either is left alone.
+        """
+        folded = text.translate(_FOLD)
+        return text if any(each in folded for each in self._unfoldable) else folded
+
     def _encode(self, texts: list[str]) -> list[list[int]]:
         # Spark gives a task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

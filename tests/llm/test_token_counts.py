@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -50,10 +50,12 @@ def assert_counts_like_the_library(spark, path, **options):
 @pytest.mark.parametrize("name", NAMES)
 @settings(max_examples=400, deadline=None, database=None)
 @given(text=tricky_texts.filter(bool))
+@example(text="J\u030c T\u0308")
+@example(text="<|ENDOFTEXT|> A\nB")
 def test_pre_tokens_encode_as_the_whole_text_does(name, text):
     path = tokenizer_path(name)
     tokenizer = read_once(path)
-    cut = PreTokens.of(pa.array([tokenizer.prefix + text]))
+    cut = PreTokens.of(tokenizer.simplified(pa.array([tokenizer.prefix + text])))
     ids = tokenizer.encode(cut.distinct.take(cut.codes))
     assert tokenizer.may_cut and sum(ids, []) == library_encoder(path)(text)
 
