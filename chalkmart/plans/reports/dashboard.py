@@ -39,6 +39,7 @@ from chalkmart.operators.lookup import Lookup
 from chalkmart.operators.reshape import stack, summarize_groups
 from chalkmart.operators.together import run_together
 from chalkmart.plans.quality.star_checks import MEASURE_CHECKS, SCHOOL_CODE_CHECK, SCHOOL_KEY_CHECK
+from chalkmart.plans.reports.rollup import LOT, Rollup, task_count
 from chalkmart.sources.folders import pin
 
 Slicer = Sequence[tuple[str, ...]]
@@ -107,14 +108,23 @@ def measures(star: Star) -> DataFrame:
 
     pinned = run_together(star.spark, [partial(pinned_sums, fact, star.orgs) for fact in FACTS])
     sums = dict(zip(FACTS, pinned))
-    panels = [*_operations_page(sums), *_finance_page(sums), *_quality_page(sums, star)]
+    rollup = Rollup(star.orgs.table)
+    panels = [
+        *_operations_page(rollup, sums),
+        *_finance_page(rollup, sums),
+        *_quality_page(rollup, sums, star),
+    ]
     return stack(panels).selectExpr("page", "panel", "filters", *FILTERS, *MEASURES)
 
 
 def org_sums(rows: DataFrame, fact: Fact, orgs: Lookup) -> DataFrame:
-    """All that the panels need of a fact, as figures that can be added up, with the org's type."""
+    """All that the panels need of a fact, as figures that can be added up, with the org's type.
+
+    A fact has about one row per sum, so summing ahead of the shuffle would only fill memory.
+    The one shuffle by org serves both the sums and the join.
+    """
     figures = {"fact_rows": "count(*)"}
-    for measure in fact.measures:
+    for measure in SUMMARY_MEANS if fact is ATTENDANCE else fact.measures:
         figures |= {f"{measure}_sum": f"sum({measure})", f"{measure}_count": f"count({measure})"}
     for number, check in enumerate(MEASURE_CHECKS):
         if check.fact is fact:
@@ -122,17 +132,20 @@ def org_sums(rows: DataFrame, fact: Fact, orgs: Lookup) -> DataFrame:
             figures[f"failed_{number}"] = f"count_if({check.fails})"
     keys = dict.fromkeys((*orgs.on, *ORG_YEAR, *_DETAIL[fact]))
     known = orgs.narrowed("org_type", "dist_code", "true AS is_known")
-    return known.join(rows.groupBy(*keys).agg(*named(**figures)), "left", spread_by=())
+    by_org = rows.repartition(task_count(orgs.table), *orgs.on)
+    return known.join(by_org.groupBy(*keys).agg(*named(**figures)), "left", spread_by=())
 
 
-def _operations_page(sums: Sums) -> list[DataFrame]:
+def _operations_page(rollup: Rollup, sums: Sums) -> list[DataFrame]:
     enrollment = _panel(
+        rollup,
         sums[ENROLLMENT].where(IS_SCHOOL).withColumnRenamed("enrolled_sum", "total_enrolled"),
         ("operations", "enrollment"),
         [_YEAR, _ANY_ORG, [(), ("grade_code",)]],
         ("total_enrolled",),
     )
     attendance = _panel(
+        rollup,
         sums[ATTENDANCE].where(IS_SCHOOL),
         ("operations", "attendance"),
         [_ANY_YEAR, _ANY_ORG, [("student_group",)], [(), ("attend_period",)]],
@@ -140,85 +153,98 @@ def _operations_page(sums: Sums) -> list[DataFrame]:
     )
     staff = JOBCLASS.with_derived(sums[STAFFING].where(IS_SCHOOL))
     staffing = _panel(
+        rollup,
         staff.withColumnRenamed("fte_total_sum", "fte_total"),
         ("operations", "staffing"),
         [_YEAR, _ANY_ORG, [("is_all",)], [(), ("jobclass_cat",), JOBCLASS.natural_key]],
         ("fte_total",),
     )
     return [
-        _with_change(enrollment, "total_enrolled", "enrolled_change"),
-        attendance.selectExpr("*", *(f"{_mean(name)} AS {name}" for name in SUMMARY_MEANS)),
-        staffing,
+        *(_with_change(level, "total_enrolled", "enrolled_change") for level in enrollment),
+        stack(attendance).selectExpr("*", *(f"{_mean(name)} AS {name}" for name in SUMMARY_MEANS)),
+        *staffing,
     ]
 
 
-def _finance_page(sums: Sums) -> list[DataFrame]:
-    """A category's amount is the sum over its subcategories, and only those have a share."""
+def _finance_page(rollup: Rollup, sums: Sums) -> list[DataFrame]:
     spending = sums[EXPENDITURES].drop("dist_code").withColumnRenamed("org_code", "dist_code")
     value = ("ind_value_sum", "ind_value_count")
     totals = _panel(
+        rollup,
         spending.where(IS_TOTAL_SPEND),
         ("finance", "spend per pupil"),
         [_ANY_YEAR, _ANY_DISTRICT],
         value,
-    ).selectExpr("*", f"{_mean('ind_value')} AS per_pupil_spend")
+    )
+    totals = [level.selectExpr("*", f"{_mean('ind_value')} AS per_pupil_spend") for level in totals]
     labels = ("ind_cat AS category", "ind_subcat AS subcategory", f"int({IS_PER_HEAD}) AS rates")
     purposes = spending.selectExpr("*", *labels).where(
         f"ind_value_type = 'Amount' AND NOT {IS_TOTAL_SPEND}"
         " AND ind_cat IS NOT NULL AND ind_value_count > 0"
     )
     parts = _panel(
+        rollup,
         purposes,
         ("finance", "spend by category"),
         [_YEAR, _ANY_DISTRICT, [("category", "subcategory")]],
         (*value, "rates"),
     )
+    return [
+        *(_with_change(level, "per_pupil_spend", "spend_change") for level in totals),
+        *chain.from_iterable(map(_categories, parts)),
+    ]
+
+
+def _categories(parts: DataFrame) -> list[DataFrame]:
+    """A category's amount is the sum over its subcategories, and only those have a share."""
     amount = "IF(rates > 0, ind_value_sum / ind_value_count, ind_value_sum)"
     parts = parts.selectExpr("*", f"CAST({amount} AS decimal(28,2)) AS amount")
     category = ("page", "panel", "filters", "school_year", "dist_code", "category")
     whole = f"sum(amount) OVER (PARTITION BY {', '.join(category)})"
     wholes = parts.groupBy(*category).agg(*named(amount="sum(amount)"))
     return [
-        _with_change(totals, "per_pupil_spend", "spend_change"),
         parts.selectExpr("*", f"{ratio('amount', whole)} AS category_share"),
         wholes.selectExpr("* EXCEPT (filters)", "replace(filters, ',subcategory') AS filters"),
     ]
 
 
-def _quality_page(sums: Sums, star: Star) -> list[DataFrame]:
+def _quality_page(rollup: Rollup, sums: Sums, star: Star) -> list[DataFrame]:
     per_org = (_org_outcomes(rows, fact) for fact, rows in sums.items())
     outcomes = pin(stack([*per_org, _code_outcome(star)]))
     checks = _panel(
+        rollup,
         outcomes.where("check_name IS NOT NULL"),
         ("data quality", "checks"),
         [_ANY_YEAR, _ANY_ORG, [(), ("check_name",)]],
         ("values_checked", "fail_count"),
-    ).selectExpr(
+    )
+    verdicts = stack(checks).selectExpr(
         "*",
         f"{ratio('fail_count', 'values_checked')} AS fail_share",
         f"{pass_fail('fail_count')} AS pass_fail",
     )
     loaded = outcomes.where("check_name IS NULL").withColumnRenamed("values_checked", "fact_rows")
-    return [checks, _coverage(loaded), _row_counts(loaded, star)]
+    return [verdicts, _coverage(rollup, loaded), *_row_counts(rollup, loaded, star)]
 
 
-def _coverage(loaded: DataFrame) -> DataFrame:
+def _coverage(rollup: Rollup, loaded: DataFrame) -> DataFrame:
     """The years under each setting, counted from the rows that it has with the year set too."""
     slicers = [_YEAR, _ANY_ORG, [(), ("subject",)]]
-    years = _panel(loaded, ("data quality", "coverage"), slicers, ("fact_rows",))
+    years = _panel(rollup, loaded, ("data quality", "coverage"), slicers, ("fact_rows",))
     filters = named(filters="regexp_replace(filters, '^school_year,?', '')")
     ends = named(first_year="min(school_year)", last_year="max(school_year)")
-    by_setting = years.groupBy("page", "panel", *filters, "dist_code", "org_code", "subject")
-    return by_setting.agg(*ends, *named(years_covered="count(*)"))
+    span = (*ends, *named(years_covered="count(*)"))
+    setting = ("page", "panel", *filters, "dist_code", LOT, "org_code", "subject")
+    return stack(level.groupBy(*setting).agg(*span) for level in years)
 
 
-def _row_counts(loaded: DataFrame, star: Star) -> DataFrame:
+def _row_counts(rollup: Rollup, loaded: DataFrame, star: Star) -> list[DataFrame]:
     staged = (
         table.selectExpr(f"'{subject}' AS subject", "count(*) AS staging_rows", "0L AS fact_rows")
         for subject, table in star.staging.items()
     )
     title, counts = ("data quality", "row counts"), ("staging_rows", "fact_rows")
-    return _panel(stack([loaded, *staged]), title, [[(), ("subject",)]], counts)
+    return _panel(rollup, stack([loaded, *staged]), title, [[(), ("subject",)]], counts)
 
 
 def _org_outcomes(sums: DataFrame, fact: Fact) -> DataFrame:
@@ -253,26 +279,19 @@ def _mean(measure: str) -> str:
 def _with_change(panel: DataFrame, measure: str, name: str) -> DataFrame:
     """Add how a measure has moved since the year before, under the same other filters."""
     others = [column for column in FILTERS if column in panel.columns and column != "school_year"]
-    before = year_before(measure, "filters", *others)
+    before = year_before(measure, "filters", LOT, *others)
     return panel.selectExpr("*", f"{measure} - {before} AS {name}")
 
 
 def _panel(
-    rows: DataFrame, title: tuple[str, str], slicers: Sequence[Slicer], figures: Sequence[str]
-) -> DataFrame:
-    """The sums of the figures for every combination of the slicers' positions.
-
-    Where orgs can be chosen, the other settings are summed from the districts' far fewer rows.
-    """
-    settings = [list(chain(*positions)) for positions in product(*slicers)]
-    sums = {name: f"sum({name})" for name in figures}
+    rollup: Rollup,
+    rows: DataFrame,
+    title: tuple[str, str],
+    slicers: Sequence[Slicer],
+    figures: Sequence[str],
+) -> list[DataFrame]:
+    """The sums of the figures for every combination of the slicers' positions, level by level."""
+    settings = [sorted(chain(*positions), key=FILTERS.index) for positions in product(*slicers)]
     page, panel = map(literal, title)
-    levels = []
-    for has_org in (True, False):
-        if own := [setting for setting in settings if ("org_code" in setting) == has_org]:
-            columns = [name for name in FILTERS if any(name in setting for setting in own)]
-            are_set = ", ".join(f"IF(grouping({name}) = 0, '{name}', NULL)" for name in columns)
-            labelled = named(page=page, panel=panel, filters=f"concat_ws(',', {are_set})", **sums)
-            finest = rows.groupBy(*columns).agg(*named(**sums)) if levels else rows
-            levels.append(finest.groupingSets(own, *columns).agg(*labelled))
-    return stack(levels)
+    levels = rollup.levels(rows, settings, figures)
+    return [level.selectExpr("*", f"{page} AS page", f"{panel} AS panel") for level in levels]

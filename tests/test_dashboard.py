@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,37 @@ def by_hand(spark, hand_dir):
     return pin(dashboard_measures(spark, hand_dir))
 
 
+@pytest.fixture(scope="module")
+def crowded(spark, tmp_path_factory):
+    """The dashboard of 500 schools in one district, 300 in none and 2 in another."""
+    schools = [
+        {"sy": year, "org_code": f"{code}-{number}", "org_type": "School", "dist_code": code}
+        for code, size in (("A", 500), (None, 300), ("B", 2))
+        for number, year in product(range(size), ("2025", "2026"))
+    ]
+    rates = (("Midyear", "80%"), ("Full Year", "90%"))
+    data_dir = write_data_folder(
+        tmp_path_factory.mktemp("crowded"),
+        stg_enrollment=[school | {"k_cnt": school["sy"][-1]} for school in schools],
+        stg_attendance=[
+            school | {"stu_grp": "All Students", "attend_period": period, "attend_rate": rate}
+            for school, (period, rate) in product(schools, rates)
+        ],
+    )
+    return dashboard_measures(spark, data_dir)
+
+
+def shuffled_rows(node):
+    """The rows that the shuffles of an executed plan have written."""
+    name, children = node.nodeName(), node.children()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(shuffled_rows(children.apply(place)) for place in range(children.size()))
+
+
 def mean(values):
     return pytest.approx(float(sum(values) / len(values)))
 
@@ -206,6 +238,27 @@ def test_facts_are_summed_once_before_any_filter_is_applied(star, capsys):
     assert re.findall("ReadSchema: (.*)", capsys.readouterr().out) == ["struct<>"] * 4
 
 
+def test_sums_are_not_shuffled_again_for_every_setting(crowded):
+    attendance = crowded.where("panel = 'attendance'")
+    fact_rows = 802 * 4
+    assert len(attendance.collect()) == (802 + 3 + 1) * 9
+    assert 0 < shuffled_rows(attendance._jdf.queryExecution().executedPlan()) < 1.1 * fact_rows
+
+
+def test_a_large_district_still_has_one_row_per_setting(crowded):
+    pupils = crowded.where("panel = 'enrollment' AND filters = 'school_year,dist_code'")
+    assert rows_of(pupils, "dist_code", "school_year", "total_enrolled", "enrolled_change") == [
+        (None, 2025, 1500, None),
+        (None, 2026, 1800, 300),
+        ("A", 2025, 2500, None),
+        ("A", 2026, 3000, 500),
+        ("B", 2025, 10, None),
+        ("B", 2026, 12, 2),
+    ]
+    years = crowded.where("panel = 'coverage' AND filters = 'dist_code'")
+    assert rows_of(years, "dist_code", "years_covered") == [(None, 2), ("A", 2), ("B", 2)]
+
+
 @pytest.mark.parametrize(
     ("panel", "measure", "change"),
     [
