@@ -78,10 +78,17 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 def assert_matches_plain_sql(result: DataFrame, query, data_dir: str) -> None:
     """The result has the columns, types and rows of the query's statement in DuckDB."""
+    assert_matches_statement(result, statement_for(query), data_dir, INPUT_SCHEMAS)
+
+
+def assert_matches_statement(
+    result: DataFrame, statement: str, data_dir: str, tables: Iterable[str]
+) -> None:
+    """The result has the columns, types and rows of a statement over the folder's tables."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
+        for name in tables:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        expected = _without_time_zones(database.sql(statement_for(query)).to_arrow_table())
+        expected = _without_time_zones(database.sql(statement).to_arrow_table())
     actual = _without_time_zones(result.toArrow())
     assert actual.schema == expected.schema
     assert_same_rows(_sorted_rows(actual), _sorted_rows(expected))
