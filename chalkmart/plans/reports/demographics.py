Shuffle attendance once in attendance_group_gaps

Symptom: attendance_group_gaps wrote and read 134 MB of shuffle for 34 MB of input.
Evidence: Summing before the first shuffle only took 3.30 million rows down to 3.27 million (65 MB), and the window then shuffled them all again on a shorter key (69 MB).
Fix: The new group_within partitions by org, year and period, so the means and the window share one shuffle. A pass over the keys sets the number of tasks and finds hot keys, which are still summed before they move.
Effect: at 1 GB of input CPU 611 -> 437 s, shuffle 1.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.10 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 2450 -> 1621 s, shuffle 9.29 -> 3.29 GB, spill 3.62 -> 0.00 GB, read 0.40 -> 0.61 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 522 -> 544 s, shuffle 1.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.10 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -8,6 +8,7 @@ from chalkmart.model.cells import COUNT, FTE, PERCENT
 from chalkmart.model.dimensions import IS_ALL_JOBS, IS_ALL_STUDENTS, IS_SCHOOL
 from chalkmart.model.facts import ATTENDANCE, ORG_YEAR, STAFFING, org_year_rows
 from chalkmart.model.star import Star
+from chalkmart.operators.grouping import group_within
 from chalkmart.operators.reshape import summarize_groups, unpivot_groups
 from chalkmart.sources.layouts import PUPIL_GROUPS, PUPIL_NEEDS, STAFF_GROUPS
 
@@ -54,12 +55,11 @@ def staff_groups(staffing: DataFrame) -> DataFrame:
 
 def attendance_gaps(star: Star) -> DataFrame:
     """Each group's attendance beside that of all students in the same org, year and period."""
-    rates = (
-        star.fact(ATTENDANCE)
-        .groupBy(*ORG_YEAR, "attend_period", "student_group")
-        .agg(*named(group_rate=rounded_mean("attend_rate", "decimal(5,2)")))
-    )
-    same_report = "OVER (PARTITION BY org_code, school_year, attend_period)"
+    report = (*ORG_YEAR, "attend_period")
+    rows = star.fact(ATTENDANCE).selectExpr(*report, "student_group", "attend_rate")
+    rate = named(group_rate=rounded_mean("attend_rate", "decimal(5,2)"))
+    rates = group_within(rows, report, ("student_group",), rate)
+    same_report = f"OVER (PARTITION BY {', '.join(report)})"
     overall = f"max(IF({IS_ALL_STUDENTS}, group_rate, NULL)) {same_report}"
     return (
         rates.selectExpr("*", f"{overall} AS all_students_rate")

@@ -134,3 +134,7 @@ def test_orgs_are_thinned_out_before_their_shuffle(spark, awkward_dir, plan_of):
 def test_top_schools_are_cut_down_before_their_shuffle(stored, plan_of):
     plan = plan_of(operations.highest_chronic_absence(stored))
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_group_gaps_shuffle_attendance_once(spark, awkward_dir, plan_of):
+    assert plan_of(QUERIES["attendance_group_gaps"](spark, awkward_dir)).count(" Exchange ") == 1

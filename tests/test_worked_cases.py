@@ -152,3 +152,18 @@ def test_codes_in_the_year_column_stop_a_load(spark, warehouse, tmp_path, monkey
     data_dir = write_data_folder(tmp_path, stg_enrollment=shifted)
     with pytest.raises(ConstraintViolation, match="over 5 school years"):
         rebuild(warehouse, StagingFolder(spark, data_dir))
+
+
+def test_group_gaps_count_repeats_and_take_a_missing_period_as_one_of_its_own(run):
+    # Made up for the test, unreadable cells included.
+    girls = [present("A1", rate, group="Girls") for rate in ("80%", "80%", "90.03%", "90.03%", "*")]
+    alone = [{**present("A1", "120", group="Boys"), "attend_period": "Midyear"}]
+    withheld = [present("A1", None, group="Boys"), present("A2", "*")]
+    halves = [present("A2", rate, group="Boys") for rate in ("70.01", "70.02")]
+    keyless = [{**girls[0], key: None} for key in ("org_code", "sy", "stu_grp")]
+    rows = [present("A1", "90%"), *girls, *alone, *withheld, *halves, *keyless]
+    assert rows_of(run("attendance_group_gaps", stg_attendance=rows)) == [
+        ("A1", 2026, None, "Girls", Decimal("85.02"), 90, Decimal("-4.98")),
+        ("A1", 2026, "Midyear", "Boys", 120, None, None),
+        ("A2", 2026, None, "Boys", Decimal("70.02"), None, None),
+    ]
