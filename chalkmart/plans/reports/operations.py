@@ -153,10 +153,13 @@ def highest_chronic_absence(star: Star, schools: int = TOP_SCHOOLS) -> DataFrame
 
 
 def _district_rates(attendance: DataFrame, star: Star, by: Sequence[str]) -> DataFrame:
-    """Means over a district's rows, built from one sum and one count per school."""
-    sums = {f"{rate}_sum": f"sum({rate})" for rate in _RATES}
+    """Means over a district's rows, built from one sum and one count per school.
+
+    The sums are in whole hundredths. Adding up decimal sums would shuffle much wider numbers.
+    """
+    sums = {f"{rate}_sum": f"CAST(sum({rate}) * 100 AS bigint)" for rate in _RATES}
     counts = {f"{rate}_count": f"count({rate})" for rate in _RATES}
-    means = {rate: ratio(f"sum({rate}_sum)", f"sum({rate}_count)") for rate in _RATES}
+    means = {rate: ratio(f"sum({rate}_sum) * 0.01", f"sum({rate}_count)") for rate in _RATES}
     per_org = attendance.groupBy("org_code", *by).agg(*named(**sums, **counts))
     per_district = schools_only(per_org, star).groupBy("dist_code", *by)
     return per_district.agg(*named(schools="count(*)", **means))

@@ -138,3 +138,9 @@ def test_top_schools_are_cut_down_before_their_shuffle(stored, plan_of):
 
 def test_group_gaps_shuffle_attendance_once(spark, awkward_dir, plan_of):
     assert plan_of(QUERIES["attendance_group_gaps"](spark, awkward_dir)).count(" Exchange ") == 1
+
+
+def test_district_rates_shuffle_no_wide_decimals(spark, awkward_dir, plan_of):
+    plan = plan_of(QUERIES["attendance_group_toggle"](spark, awkward_dir), "formatted")
+    # Spark keeps this flag beside every sum that it cannot hold in a long.
+    assert "isEmpty" not in plan

@@ -167,3 +167,18 @@ def test_group_gaps_count_repeats_and_take_a_missing_period_as_one_of_its_own(ru
         ("A1", 2026, "Midyear", "Boys", 120, None, None),
         ("A2", 2026, None, "Boys", Decimal("70.02"), None, None),
     ]
+
+
+def test_district_rates_are_exact_means_of_all_rows_and_count_a_school_once(run):
+    # Made up for the test, unreadable cells included.
+    repeated = [present("A1", "999.99%")] * 2 + [present("A2", "-0.07"), present("A3", "*")]
+    moved = [{**present("A2", "0.29"), "dist_code": "Z"}]
+    withheld = [present("A1", None, group="Girls")]
+    no_district = [{**present("B1", "90.1"), "dist_code": None, "pct_chron_abs_10": "0.07"}]
+    keyless = [{**repeated[0], key: None} for key in ("org_code", "sy", "stu_grp")]
+    rows = [present("A", "50"), *repeated, *moved, *withheld, *no_district, *keyless]
+    assert rows_of(run("attendance_group_toggle", stg_attendance=rows)) == [
+        (None, 2026, "All Students", True, 1, 90.1, 0.07),
+        ("A", 2026, "All Students", True, 3, 2000.2 / 4, None),
+        ("A", 2026, "Girls", False, 1, None, None),
+    ]
