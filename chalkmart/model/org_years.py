@@ -1,6 +1,6 @@
 """Facts at their common grain of one row per org and year, where joins cannot multiply rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +10,7 @@ from chalkmart.model.dimensions import IS_ALL_STUDENTS, IS_SCHOOL, SCHOOL
 from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, ORG_YEAR
 from chalkmart.model.star import Star
 from chalkmart.operators.checks import ConstraintViolation
+from chalkmart.operators.grouping import group_within
 from chalkmart.operators.reshape import stack
 
 SUMMARY_MEANS = ("attend_rate", "avg_days_absent", "pct_chronic_abs_10")
@@ -36,12 +37,20 @@ def operations_figures(star: Star, where: str = EVERY_ROW) -> DataFrame:
     return enrollment_totals(star.fact(ENROLLMENT, where)).join(attendance, list(ORG_YEAR), "left")
 
 
-def schools_only(per_org: DataFrame, star: Star) -> DataFrame:
+def schools_only(per_org: DataFrame, star: Star, hashed: bool = False) -> DataFrame:
     """Keep the schools and add their attributes, so that no district is counted twice.
 
-    `per_org` must already be grouped by org, which leaves no hot key for the join.
+    `per_org` must already be grouped by org, which leaves no hot key for the join. If `hashed`,
+    each task looks its rows up in its own share of the schools, and sorts neither side.
     """
-    return per_org.join(star.dimension(SCHOOL).where(IS_SCHOOL), "org_code")
+    schools = star.dimension(SCHOOL).where(IS_SCHOOL)
+    return per_org.join(schools.hint("shuffle_hash") if hashed else schools, "org_code")
+
+
+def sums_per_school(rows: DataFrame, star: Star, by: Sequence[str], **sums: str) -> DataFrame:
+    """The `sums` per school and `by`, with its attributes. Grouping and join share one shuffle."""
+    per_org = group_within(rows, SCHOOL.natural_key, by, named(**sums))
+    return schools_only(per_org, star, hashed=True)
 
 
 def with_latest_year(rows: DataFrame, among: DataFrame | None = None) -> DataFrame:

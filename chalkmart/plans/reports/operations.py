@@ -24,6 +24,7 @@ from chalkmart.model.org_years import (
     enrollment_totals,
     operations_figures,
     schools_only,
+    sums_per_school,
     with_latest_year,
 )
 from chalkmart.model.star import Star
@@ -33,6 +34,11 @@ DISTRICT_YEAR = ("dist_code", "school_year")
 TOP_SCHOOLS = 10
 
 _RATES = ("attend_rate", "pct_chronic_abs_10")
+# The sums are in whole hundredths. Adding up decimal sums would shuffle much wider numbers.
+_RATE_PARTS = {
+    **{f"{rate}_sum": f"CAST(sum({rate}) * 100 AS bigint)" for rate in _RATES},
+    **{f"{rate}_count": f"count({rate})" for rate in _RATES},
+}
 
 
 def enrollment_headline(star: Star) -> DataFrame:
@@ -53,12 +59,14 @@ def enrollment_headline(star: Star) -> DataFrame:
 def attendance_headline(star: Star) -> DataFrame:
     """All Students attendance and chronic absence per district in the latest year."""
     rows = with_latest_year(star.fact(ATTENDANCE, IS_ALL_STUDENTS))
-    return _district_rates(rows.where("school_year = latest_year"), star, ("school_year",))
+    per_org = rows.where("school_year = latest_year").groupBy(*ORG_YEAR).agg(*named(**_RATE_PARTS))
+    return _district_rates(schools_only(per_org, star), ("school_year",))
 
 
 def attendance_by_group(star: Star) -> DataFrame:
     """Attendance per district, year and student group. Groups overlap, so none is pooled."""
-    rates = _district_rates(star.fact(ATTENDANCE), star, ("school_year", "student_group"))
+    by = ("school_year", "student_group")
+    rates = _district_rates(sums_per_school(star.fact(ATTENDANCE), star, by, **_RATE_PARTS), by)
     return STUDENT_GROUP.with_derived(rates).selectExpr(
         *DISTRICT_YEAR, "student_group", "is_all_students", "schools", *_RATES
     )
@@ -152,14 +160,7 @@ def highest_chronic_absence(star: Star, schools: int = TOP_SCHOOLS) -> DataFrame
     return placed.where(f"place <= {schools}")
 
 
-def _district_rates(attendance: DataFrame, star: Star, by: Sequence[str]) -> DataFrame:
-    """Means over a district's rows, built from one sum and one count per school.
-
-    The sums are in whole hundredths. Adding up decimal sums would shuffle much wider numbers.
-    """
-    sums = {f"{rate}_sum": f"CAST(sum({rate}) * 100 AS bigint)" for rate in _RATES}
-    counts = {f"{rate}_count": f"count({rate})" for rate in _RATES}
+def _district_rates(per_school: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Means over a district's rows, built from one sum and one count per school."""
     means = {rate: ratio(f"sum({rate}_sum) * 0.01", f"sum({rate}_count)") for rate in _RATES}
-    per_org = attendance.groupBy("org_code", *by).agg(*named(**sums, **counts))
-    per_district = schools_only(per_org, star).groupBy("dist_code", *by)
-    return per_district.agg(*named(schools="count(*)", **means))
+    return per_school.groupBy("dist_code", *by).agg(*named(schools="count(*)", **means))

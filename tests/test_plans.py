@@ -10,6 +10,7 @@ from chalkmart.model.dimensions import SCHOOL
 from chalkmart.model.facts import ATTENDANCE, ENROLLMENT, FACTS, dimensions_of
 from chalkmart.model.org_years import operations_figures
 from chalkmart.model.star import LiveStar, StoredStar
+from chalkmart.operators import grouping
 from chalkmart.plans.loading.star_load import key_lookup, keyed_rows, load_star
 from chalkmart.plans.quality.star_checks import named_checks
 from chalkmart.plans.reports import operations
@@ -144,3 +145,23 @@ def test_district_rates_shuffle_no_wide_decimals(spark, awkward_dir, plan_of):
     plan = plan_of(QUERIES["attendance_group_toggle"](spark, awkward_dir), "formatted")
     # Spark keeps this flag beside every sum that it cannot hold in a long.
     assert "isEmpty" not in plan
+
+
+@pytest.mark.parametrize("name", ["attendance_group_toggle"])
+def test_a_toggle_groups_and_joins_its_orgs_in_one_shuffle(spark, awkward_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
+    assert not re.search(r"hashpartitioning\(org_code#\d+, school_year|Broadcast", plan)
+    # One for the fact, two that find each org's attributes, and one by district.
+    assert plan.count(" Exchange ") == 4
+
+
+@pytest.mark.parametrize("name", ["attendance_group_gaps", "attendance_group_toggle"])
+def test_a_report_is_the_same_when_hot_keys_are_summed_first(
+    stored_with_a_hot_org, plan_of, monkeypatch, name
+):
+    expected = rows_of(REPORTS[name](stored_with_a_hot_org))
+    monkeypatch.setattr(grouping, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(grouping, "_ROWS_PER_TASK", 3000)
+    report = REPORTS[name](stored_with_a_hot_org)
+    assert "xxhash64" in plan_of(report)
+    assert rows_of(report) == expected
