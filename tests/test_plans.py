@@ -21,6 +21,7 @@ from chalkmart.sources.warehouse import Warehouse
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings
 
 STAR_REPORTS = VIEWS | REPORTS
+TOGGLES = ("attendance_group_toggle", "staffing_total_toggle")
 
 
 @pytest.fixture
@@ -141,8 +142,9 @@ def test_group_gaps_shuffle_attendance_once(spark, awkward_dir, plan_of):
     assert plan_of(QUERIES["attendance_group_gaps"](spark, awkward_dir)).count(" Exchange ") == 1
 
 
-def test_district_rates_shuffle_no_wide_decimals(spark, awkward_dir, plan_of):
-    plan = plan_of(QUERIES["attendance_group_toggle"](spark, awkward_dir), "formatted")
+@pytest.mark.parametrize("name", TOGGLES)
+def test_a_toggle_shuffles_no_wide_decimals(spark, awkward_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, awkward_dir), "formatted")
     # Spark keeps this flag beside every sum that it cannot hold in a long.
     assert "isEmpty" not in plan
 

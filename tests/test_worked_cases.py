@@ -182,3 +182,19 @@ def test_district_rates_are_exact_means_of_all_rows_and_count_a_school_once(run)
         ("A", 2026, "All Students", True, 3, 2000.2 / 4, None),
         ("A", 2026, "Girls", False, 1, None, None),
     ]
+
+
+def test_district_staff_is_exact_and_keeps_the_total_apart_from_its_detail(run):
+    # Made up for the test, unreadable cells included.
+    largest = [staff("A1", "All", "999,999,999.9")] * 2 + [staff("A2", "All", "-0.15")]
+    half_all = [{**staff("A1", "All", "0.3"), "jobclass": job} for job in ("Aide", "Clerk")]
+    withheld = [staff("A1", "Nurse", "*"), staff("A2", "Nurse", None)]
+    no_district = [{**staff("B1", "Nurse", "0"), "dist_code": None}]
+    keyless = [{**largest[0], key: None} for key in ("org_code", "sy", "jobclass_cat", "jobclass")]
+    rows = [staff("A", "All", "7"), *largest, *half_all, *withheld, *no_district, *keyless]
+    assert rows_of(run("staffing_total_toggle", stg_staffing=rows)) == [
+        (None, 2026, False, "Nurse", 1, 0),
+        ("A", 2026, False, "All", 1, Decimal("0.6")),
+        ("A", 2026, False, "Nurse", 2, None),
+        ("A", 2026, True, "All", 2, Decimal("1999999999.6")),
+    ]
