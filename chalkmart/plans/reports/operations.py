@@ -115,16 +115,11 @@ def enrollment_by_grade(star: Star) -> DataFrame:
 def staffing_by_category(star: Star) -> DataFrame:
     """Staff per district and year, as the reported total and, apart from it, by job category."""
     by = ("school_year", "is_all", "jobclass_cat")
+    rows = JOBCLASS.with_derived(star.fact(STAFFING))
     # Whole tenths add up in a long. A decimal sum would shuffle much wider numbers.
-    per_org = (
-        JOBCLASS.with_derived(star.fact(STAFFING))
-        .groupBy("org_code", *by)
-        .agg(*named(tenths="sum(CAST(fte_total * 10 AS bigint))"))
-    )
-    return (
-        schools_only(per_org, star)
-        .groupBy("dist_code", *by)
-        .agg(*named(schools="count(*)", fte_total="CAST(sum(tenths) * 0.1 AS decimal(20,1))"))
+    per_school = sums_per_school(rows, star, by, tenths="sum(CAST(fte_total * 10 AS bigint))")
+    return per_school.groupBy("dist_code", *by).agg(
+        *named(schools="count(*)", fte_total="CAST(sum(tenths) * 0.1 AS decimal(20,1))")
     )
 
 

@@ -149,7 +149,7 @@ def test_a_toggle_shuffles_no_wide_decimals(spark, awkward_dir, plan_of, name):
     assert "isEmpty" not in plan
 
 
-@pytest.mark.parametrize("name", ["attendance_group_toggle"])
+@pytest.mark.parametrize("name", TOGGLES)
 def test_a_toggle_groups_and_joins_its_orgs_in_one_shuffle(spark, awkward_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, awkward_dir))
     assert not re.search(r"hashpartitioning\(org_code#\d+, school_year|Broadcast", plan)
@@ -157,7 +157,7 @@ def test_a_toggle_groups_and_joins_its_orgs_in_one_shuffle(spark, awkward_dir, p
     assert plan.count(" Exchange ") == 4
 
 
-@pytest.mark.parametrize("name", ["attendance_group_gaps", "attendance_group_toggle"])
+@pytest.mark.parametrize("name", ["attendance_group_gaps", *TOGGLES])
 def test_a_report_is_the_same_when_hot_keys_are_summed_first(
     stored_with_a_hot_org, plan_of, monkeypatch, name
 ):
