@@ -37,20 +37,19 @@ def operations_figures(star: Star, where: str = EVERY_ROW) -> DataFrame:
     return enrollment_totals(star.fact(ENROLLMENT, where)).join(attendance, list(ORG_YEAR), "left")
 
 
-def schools_only(per_org: DataFrame, star: Star, hashed: bool = False) -> DataFrame:
+def schools_only(per_org: DataFrame, star: Star) -> DataFrame:
     """Keep the schools and add their attributes, so that no district is counted twice.
 
-    `per_org` must already be grouped by org, which leaves no hot key for the join. If `hashed`,
-    each task looks its rows up in its own share of the schools, and sorts neither side.
+    `per_org` must already be grouped by org, which leaves no hot key for the join.
     """
-    schools = star.dimension(SCHOOL).where(IS_SCHOOL)
-    return per_org.join(schools.hint("shuffle_hash") if hashed else schools, "org_code")
+    return per_org.join(star.dimension(SCHOOL).where(IS_SCHOOL), "org_code")
 
 
 def sums_per_school(rows: DataFrame, star: Star, by: Sequence[str], **sums: str) -> DataFrame:
     """The `sums` per school and `by`, with its attributes. Grouping and join share one shuffle."""
     per_org = group_within(rows, SCHOOL.natural_key, by, named(**sums))
-    return schools_only(per_org, star, hashed=True)
+    # A task's sums stay few at any size, so they can be hashed, and neither side is sorted.
+    return schools_only(per_org.hint("shuffle_hash"), star)
 
 
 def with_latest_year(rows: DataFrame, among: DataFrame | None = None) -> DataFrame:

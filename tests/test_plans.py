@@ -155,6 +155,7 @@ def test_a_toggle_groups_and_joins_its_orgs_in_one_shuffle(spark, awkward_dir, p
     assert not re.search(r"hashpartitioning\(org_code#\d+, school_year|Broadcast", plan)
     # One for the fact, two that find each org's attributes, and one by district.
     assert plan.count(" Exchange ") == 4
+    assert re.search("ShuffledHashJoin.*BuildLeft", plan)
 
 
 @pytest.mark.parametrize("name", ["attendance_group_gaps", *TOGGLES])
